@@ -33,6 +33,15 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work that takes far longer per byte than Spark assumes when it merges shuffle partitions."""
+    n_cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return n_cores
+    # A cluster may still be growing, and shorter tasks lose less work with an executor.
+    return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cartoncast.errors import StorageError
+from cartoncast.session import task_count
 from cartoncast.sources.descriptions import COLUMN_DESCRIPTIONS
 from cartoncast.sources.files import Location, escape_glob
 
@@ -39,6 +40,8 @@ class TableSpec:
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    # Opening a file costs the same however small it is, so hundreds of folders need all cores to write.
+    has_many_partitions: bool = False
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,16 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._load(folders, commit.columns)
 
+    def create_if_missing(self, rows: DataFrame) -> Table:
+        """Start the table with these rows, unless it exists."""
+        if not self.exists():
+            self._commit(Commit(), *self._write(rows), progress=None)
+        return self
+
     def replace(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        folders, columns, stored = self._write(rows, audit)
+        folders, columns = self._write(rows)
+        stored = self._audited(folders, columns, audit)
         self._commit(self.last_commit(), folders, columns, progress)
         return stored
 
@@ -109,7 +119,8 @@ class Table:
         Other partitions are not rewritten, and read null in columns that are new. Those in ``clear`` are
         emptied even when no row falls in them.
         """
-        folders, columns, stored = self._write(rows, audit)
+        folders, columns = self._write(rows)
+        stored = self._audited(folders, columns, audit)
         previous = self.last_commit()
         replaced = {*clear, *map(_partition_of, folders)}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
@@ -135,24 +146,30 @@ class Table:
         unused = set(self._folders_of("*")) - set(self.last_commit().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame, audit: Audit | None) -> tuple[list[str], list[dict], DataFrame]:
-        schema = _described(rows.schema)
-        rows = rows.to(schema)
+    def _write(self, rows: DataFrame) -> tuple[list[str], list[dict]]:
+        """Write the rows to a new folder that is not yet part of the table."""
+        schema, write_id = _described(rows.schema), uuid4().hex
+        writer = self._arranged(rows.to(schema)).write.partitionBy(*self.spec.partition_by)
+        writer.parquet(f"{self.path}/write-{write_id}")
+        return self._folders_of(write_id), schema.jsonValue()["fields"]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Either way a large one is split, so no task gets it whole."""
         levels = list(self.spec.partition_by)
-        if levels:
-            # Rebalancing merges small partitions and splits large ones, so no task gets a hot one whole.
-            rows = (
-                rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
-                .hint("rebalance", *levels)
-                .sortWithinPartitions(*levels, *self.spec.key)
-            )
-        write_id = uuid4().hex
-        rows.write.partitionBy(*levels).parquet(f"{self.path}/write-{write_id}")
-        folders, columns = self._folders_of(write_id), schema.jsonValue()["fields"]
+        if not levels:
+            return rows
+        rows = rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
+        if self.spec.has_many_partitions:
+            rows = rows.repartitionByRange(task_count(self.spark), *levels, *self.spec.key)
+        else:
+            rows = rows.hint("rebalance", *levels)
+        return rows.sortWithinPartitions(*levels, *self.spec.key)
+
+    def _audited(self, folders: list[str], columns: list[dict], audit: Audit | None) -> DataFrame:
         stored = self._load(folders, columns)
         if audit:
             audit(stored)
-        return folders, columns, stored
+        return stored
 
     def _folders_of(self, write_id: str) -> list[str]:
         pattern = "/".join([f"write-{write_id}", *(f"{level}=*" for level in self.spec.partition_by)])

@@ -62,6 +62,7 @@ _SPECS = (
         "Stock, sales rate and days of cover per SKU and day.",
         ("snapshot_date", "sku"),
         {"day": "snapshot_date"},
+        has_many_partitions=True,
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
     TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", ("sku",)),
@@ -94,7 +95,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root) if root else scratch_folder(spark, "warehouse")
+        self.root = str(root) if root else scratch_folder(spark, "warehouse").path
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self.root, TABLES[name])
