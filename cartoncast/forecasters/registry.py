@@ -12,6 +12,7 @@ from cartoncast.forecasters.arima import ARIMA, fit_arima, forecast_arima
 from cartoncast.forecasters.baselines import BASELINES, trailing_mean_forecasts
 from cartoncast.forecasters.kalman import KALMAN, fit_trends, forecast_trends
 from cartoncast.forecasters.pooled import POOLED, pooled_forecast
+from cartoncast.forecasters.pretrained import PRETRAINED, pretrained_forecast
 from cartoncast.settings import Settings
 
 Step = Callable[[DataFrame, Settings], DataFrame]
@@ -37,6 +38,7 @@ _FORECASTERS = {
     KALMAN: Forecaster(forecast_trends, fit_trends, must_fit=True),
     ARIMA: Forecaster(forecast_arima, fit_arima),
     POOLED: Forecaster(pooled_forecast),
+    PRETRAINED: Forecaster(pretrained_forecast),
 }
 
 

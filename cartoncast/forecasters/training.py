@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartoncast.functions.literals import literal, literals
+from cartoncast.session import task_count
 from cartoncast.settings import Settings
 
 _IS_ELIGIBLE = "has_min_history AND is_active"
@@ -48,13 +49,8 @@ def training_histories(weekly: DataFrame, holdouts: Sequence[int]) -> DataFrame:
 
 
 def spread_evenly(histories: DataFrame) -> DataFrame:
-    """Give every core a share. Fitting takes far longer per byte than Spark assumes when it sizes tasks."""
-    spark = histories.sparkSession
-    n_tasks = spark.sparkContext.defaultParallelism
-    if not spark.sparkContext.master.startswith("local"):
-        # A cluster may still be growing, and shorter tasks lose less work with an executor.
-        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return histories.repartition(n_tasks, "sku")
+    """Give every core a share of the SKUs, however few bytes their histories take."""
+    return histories.repartition(task_count(histories.sparkSession), "sku")
 
 
 def with_steps(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -44,7 +44,12 @@ def scoped_days(inputs: Inputs, settings: Settings) -> DataFrame:
 def build_demand_tables(
     inputs: Inputs, warehouse: Warehouse, settings: Settings, *, full_refresh: bool = False
 ) -> DemandTables:
-    """Upsert the labels and rewrite daily and weekly demand. A table that fails its checks is not published."""
+    """Upsert the labels and rewrite daily and weekly demand. A table that fails its checks is not published.
+
+    Once the stock jobs keep a history in this warehouse, it takes the place of the given one.
+    """
+    if warehouse["stock_history"].exists():
+        inputs = inputs.replacing(stock_history=warehouse["stock_history"].read())
 
     def rewrite_demand() -> tuple[DataFrame, DataFrame]:
         daily = publish_checked(warehouse, DAILY_CHECKS, daily_demand(scoped_days(inputs, settings), settings))

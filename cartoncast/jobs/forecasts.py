@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from cartoncast.errors import EmptyResultError
 from cartoncast.forecasters.registry import forecaster_named
+from cartoncast.forecasters.training import training_histories
 from cartoncast.functions.literals import literal
 from cartoncast.operators.vintages import judge_deliveries
 from cartoncast.session import side_by_side
@@ -23,8 +24,14 @@ from cartoncast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def train_models(histories: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def run_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Retrain the run's models, store their vintages, and return those."""
+    return store_vintages(train_models(weekly, warehouse, settings), warehouse)
+
+
+def train_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Retrain the run's models, replace their stored per-SKU fits, and return their forecasts."""
+    histories = materialize(training_histories(weekly, [settings.holdout_weeks]), "histories")
     trainings = [partial(_train, name, histories, warehouse, settings) for name in settings.models]
     return reduce(DataFrame.unionByName, side_by_side(warehouse.spark, *trainings))
 

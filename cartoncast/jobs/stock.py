@@ -101,7 +101,4 @@ def sheet_rows(inputs: Inputs) -> DataFrame:
 
 def _history_table(inputs: Inputs, warehouse: Warehouse) -> Table:
     """The warehouse's stock history, which starts as a copy of the given one."""
-    history = warehouse["stock_history"]
-    if not history.exists():
-        history.replace(inputs.or_empty("stock_history"))
-    return history
+    return warehouse["stock_history"].create_if_missing(inputs.or_empty("stock_history"))

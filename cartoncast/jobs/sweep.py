@@ -31,14 +31,8 @@ SWEEP_MODELS = (NAIVE, KALMAN, ARIMA, POOLED)
 BY_HOLDOUT = ("holdout_weeks",)
 
 
-def run_sweep(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    settings: Settings,
-    holdouts: Sequence[int] = HOLDOUTS,
-    models: Sequence[str] = SWEEP_MODELS,
-) -> DataFrame:
-    """Hold the whole contest at every holdout, replace the last sweep's tables, and return the winners.
+def run_sweep(inputs: Inputs, warehouse: Warehouse, settings: Settings, holdouts: Sequence[int]) -> DataFrame:
+    """Let the run's models compete at every holdout, replace the last sweep's tables, and return the winners.
 
     The holdout is just another key column, so all contests share the same few stages. The vintage store
     and the winners in force are not touched.
@@ -52,8 +46,8 @@ def run_sweep(
 
     weekly = build_demand_tables(inputs, warehouse, settings).weekly
     histories = materialize(training_histories(weekly, holdouts), "histories")
-    forecasts = reduce(DataFrame.unionByName, (forecaster_named(name)(histories, settings) for name in models))
-    scored = score_weeks(forecasts, weekly, settings, BY_HOLDOUT)
+    forecasts = [forecaster_named(name)(histories, settings) for name in settings.models]
+    scored = score_weeks(reduce(DataFrame.unionByName, forecasts), weekly, settings, BY_HOLDOUT)
     metrics = warehouse["sweep_metrics"].replace(tagged(model_metrics(scored, BY_HOLDOUT)))
     winners = warehouse["sweep_winners"].replace(tagged(select_winners(metrics, settings, BY_HOLDOUT)))
     for holdout, model, n_skus, _, pct_volume in sorted(sweep_summary(winners).collect()):

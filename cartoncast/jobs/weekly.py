@@ -12,7 +12,6 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from cartoncast.forecasters.training import training_histories
 from cartoncast.functions.literals import literal
 from cartoncast.jobs.demand import DemandTables, build_demand_tables
 from cartoncast.jobs.forecasts import current_vintages, store_vintages, take_in_deliveries, train_models
@@ -76,14 +75,9 @@ def evaluate_then_publish(inputs: Inputs, warehouse: Warehouse, evaluation: Sett
 
 def forecast(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     """Store this run's vintages and any that were delivered from outside."""
-
-    def train() -> DataFrame:
-        histories = materialize(training_histories(demand.weekly, [settings.holdout_weeks]), "histories")
-        return train_models(histories, warehouse, settings)
-
     own_forecasts, _ = side_by_side(
         inputs.spark,
-        train,
+        lambda: train_models(demand.weekly, warehouse, settings),
         lambda: take_in_deliveries(inputs.or_empty("forecast_vintages"), warehouse, settings.run_date),
     )
     store_vintages(own_forecasts, warehouse)
@@ -102,9 +96,7 @@ def evaluate(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, setting
 
 def snapshot_winners(winners: DataFrame, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     """Make these winners the history's only rows of the run date. A new history starts from the given one."""
-    history = warehouse["winner_history"]
-    if not history.exists():
-        history.replace(inputs.or_empty("winner_history"))
+    history = warehouse["winner_history"].create_if_missing(inputs.or_empty("winner_history"))
     snapshot = winners.selectExpr(
         f"{literal(settings.run_date)} AS evaluation_run_date", f"bigint({settings.holdout_weeks}) AS holdout_weeks", "*"
     )

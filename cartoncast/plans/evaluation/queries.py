@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.forecasters.baselines import BASELINES, trailing_mean_forecasts
 from cartoncast.forecasters.training import training_histories
 from cartoncast.jobs import weekly as weekly_job
-from cartoncast.jobs.sweep import BY_HOLDOUT, HOLDOUTS, run_sweep
+from cartoncast.jobs.sweep import BY_HOLDOUT, HOLDOUTS, SWEEP_MODELS, run_sweep
 from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import evaluation, winners
 from cartoncast.operators.checks import WINNER_CHECKS
@@ -18,6 +19,8 @@ from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.warehouse import Warehouse
 
+SWEEP = replace(EVALUATION, models=SWEEP_MODELS)
+
 
 def weekly_evaluation_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
@@ -77,7 +80,7 @@ def holdout_sweep_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = EVALUATION,
+    settings: Settings = SWEEP,
     holdouts: Sequence[int] = HOLDOUTS,
 ) -> DataFrame:
     """Repeat the contest of the fitted models at every holdout, and return the winners."""

@@ -10,13 +10,13 @@ from cartoncast.forecasters import kalman
 from cartoncast.forecasters.arima import ARIMA
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.forecasters.pooled import POOLED
+from cartoncast.forecasters.pretrained import PRETRAINED
 from cartoncast.forecasters.training import training_histories
-from cartoncast.jobs.forecasts import sort_deliveries, store_vintages, train_models
+from cartoncast.jobs.forecasts import run_models, sort_deliveries, store_vintages
 from cartoncast.operators import vintages
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Flow
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
-from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def naive_forecast_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
 ) -> DataFrame:
     """Store and return the benchmark's vintage: each SKU's mean of its last four training weeks."""
-    return _run_model(NAIVE, _histories(spark, data_dir, settings), output_dir, settings)
+    return _run_model(NAIVE, spark, data_dir, output_dir, settings)
 
 
 def kalman_forecast_job(
@@ -34,21 +34,28 @@ def kalman_forecast_job(
 
     Holdout, horizon, confidence and minimum training weeks come from the settings.
     """
-    return _run_model(kalman.KALMAN, _histories(spark, data_dir, settings), output_dir, settings)
+    return _run_model(kalman.KALMAN, spark, data_dir, output_dir, settings)
 
 
 def arima_forecast_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
 ) -> DataFrame:
     """Choose and fit an ARIMA model for every SKU, then store the models and return the stored vintage."""
-    return _run_model(ARIMA, _histories(spark, data_dir, settings), output_dir, settings)
+    return _run_model(ARIMA, spark, data_dir, output_dir, settings)
 
 
 def pooled_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
 ) -> DataFrame:
     """Learn one model across all SKUs, then store and return its vintage."""
-    return _run_model(POOLED, materialize(_histories(spark, data_dir, settings), "histories"), output_dir, settings)
+    return _run_model(POOLED, spark, data_dir, output_dir, settings)
+
+
+def pretrained_forecast_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
+) -> DataFrame:
+    """Forecast every SKU with a small pretrained model, fitting nothing, then store and return the vintage."""
+    return _run_model(PRETRAINED, spark, data_dir, output_dir, settings)
 
 
 def kalman_trend_states(
@@ -117,6 +124,6 @@ def _histories(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return training_histories(Flow(spark, data_dir, settings).weekly, [settings.holdout_weeks])
 
 
-def _run_model(name: str, histories: DataFrame, output_dir: str | None, settings: Settings) -> DataFrame:
-    warehouse = Warehouse(histories.sparkSession, output_dir)
-    return store_vintages(train_models(histories, warehouse, replace(settings, models=(name,))), warehouse)
+def _run_model(name: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
+    weekly = Flow(spark, data_dir, settings).weekly
+    return run_models(weekly, Warehouse(spark, output_dir), replace(settings, models=(name,)))

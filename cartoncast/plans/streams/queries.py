@@ -10,50 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from cartoncast.plans.flow import PRODUCTION
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
+from cartoncast.sources.tables import Table
 from cartoncast.sources.warehouse import Warehouse
-from cartoncast.streaming import orders, stock, vintages
-from cartoncast.streaming.live import read_arrivals
+from cartoncast.streaming.catalog import live_table
+from cartoncast.streaming.vintages import latest_accepted
 
 
 def stream_sku_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """SKU labels from the order stream; a late old order never overwrites a newer label."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    return orders.live_sku_labels(_arrivals(inputs, "order_lines"), inputs, warehouse).catch_up().read()
+    return _caught_up("live_sku_labels", spark, data_dir, output_dir).read()
 
 
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PRODUCTION
 ) -> DataFrame:
     """Daily sales in scope from the order stream, with old days corrected for late lines."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    return orders.live_daily_sales(_arrivals(inputs, "order_lines"), inputs, warehouse, settings).catch_up().read()
+    return _caught_up("live_daily_sales", spark, data_dir, output_dir, settings).read()
 
 
 def stream_stock_cover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PRODUCTION
 ) -> DataFrame:
     """The run date's days of cover, corrected as order lines keep arriving."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    return orders.live_stock_cover(_arrivals(inputs, "order_lines"), inputs, warehouse, settings).catch_up().read()
+    return _caught_up("live_stock_cover", spark, data_dir, output_dir, settings).read()
 
 
 def stream_forecast_tracking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly sales against the delivered forecasts, flagging weeks that break through the upper bound."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    return orders.live_forecast_tracking(_arrivals(inputs, "order_lines"), inputs, warehouse).catch_up().read()
+    return _caught_up("live_forecast_tracking", spark, data_dir, output_dir).read()
 
 
 def stream_stockout_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether and since when each SKU is sold out, from the stream of stock readings."""
-    readings = _arrivals(Inputs(spark, data_dir), "stock_history")
-    return stock.live_stockout_state(readings, Warehouse(spark, output_dir)).catch_up().read()
+    return _caught_up("live_stockout_state", spark, data_dir, output_dir).read()
 
 
 def stream_latest_vintages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each outside model's latest valid vintage, from the stream of deliveries."""
-    deliveries = _arrivals(Inputs(spark, data_dir), "forecast_vintages")
-    return vintages.latest_accepted(vintages.live_deliveries(deliveries, Warehouse(spark, output_dir)).catch_up())
+    return latest_accepted(_caught_up("live_deliveries", spark, data_dir, output_dir))
 
 
-def _arrivals(inputs: Inputs, table_name: str) -> DataFrame:
-    return read_arrivals(inputs.spark, inputs.path(table_name), table_name)
+def _caught_up(
+    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = PRODUCTION
+) -> Table:
+    return live_table(name, Inputs(spark, data_dir), Warehouse(spark, output_dir), settings).catch_up()

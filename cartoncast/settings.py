@@ -39,6 +39,8 @@ class Settings:
     # The models that the weekly run trains itself; delivered vintages compete as well.
     models: tuple[str, ...] = ("naive_4wk_avg", "kalman_llt", "arima_plus")
     kalman_min_train_weeks: int = 8
+    # A file written by ``pretrain``, to use in place of the packaged pretrained model.
+    pretrained_model_path: str = ""
 
     # A miss is extreme above this relative error or, in a week without demand, from this size.
     extreme_ape: float = 0.5
@@ -71,6 +73,8 @@ class Settings:
         for name, minimum in minimums.items():
             if getattr(self, name) < minimum:
                 raise ValueError(f"{name} must be at least {minimum}")
+        if not self.models or len(set(self.models)) < len(self.models):
+            raise ValueError("models must name at least one model, and none twice")
         if not 0 < self.confidence_level < 1:
             raise ValueError("confidence_level must lie between 0 and 1")
         if not 0 < self.ceiling_quantile <= 1:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartoncast.settings import Settings
 from cartoncast.sources.files import Location, escape_glob
+from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.schemas import RAW_TABLES
 from cartoncast.sources.scratch import materialized
 from cartoncast.sources.tables import Table
+from cartoncast.sources.warehouse import Warehouse
 
 
 def read_arrivals(spark: SparkSession, path: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,6 +31,15 @@ def read_arrivals(spark: SparkSession, path: str, table_name: str, files_per_bat
     return reader.parquet(pattern)
 
 
+@dataclass(frozen=True)
+class StreamContext:
+    """What a stream works with beside its own rows: static tables, a place for its table, and settings."""
+
+    inputs: Inputs
+    warehouse: Warehouse
+    settings: Settings
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, and how its batches change a table."""

@@ -13,17 +13,14 @@ from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import stage_product_categories
 from cartoncast.operators.stock import recent_sales, with_cover
 from cartoncast.operators.vintages import accepted_forecasts, freshest_forecasts
-from cartoncast.settings import Settings
-from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.scratch import materialize
-from cartoncast.sources.warehouse import Warehouse
-from cartoncast.streaming.live import LiveTable, add_to_totals
+from cartoncast.streaming.live import LiveTable, StreamContext, add_to_totals
 
 
-def live_sku_labels(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> LiveTable:
+def live_sku_labels(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Labels that always equal a full rebuild: the state remembers each SKU's latest line."""
-    table = warehouse["live_sku_labels"]
-    categories = stage_product_categories(inputs["product_categories"])
+    table = context.warehouse["live_sku_labels"]
+    categories = stage_product_categories(context.inputs["product_categories"])
 
     def merge(latest: DataFrame, progress: str | None) -> None:
         table.upsert(label_skus(latest, categories), progress=progress)
@@ -31,34 +28,34 @@ def live_sku_labels(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> L
     return LiveTable(table, latest_lines(lines), merge)
 
 
-def live_daily_sales(lines: DataFrame, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LiveTable:
+def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Daily sales of the SKUs in scope; a late line corrects the day on which it was ordered."""
-    table = warehouse["live_daily_sales"]
+    table = context.warehouse["live_daily_sales"]
 
     def merge(sales: DataFrame, progress: str | None) -> None:
         totals = ["sum(net_qty) AS net_qty", "sum(n_lines) AS n_lines"]
-        add_to_totals(table, in_scope(sales, inputs, settings), progress, totals)
+        add_to_totals(table, in_scope(sales, context.inputs, context.settings), progress, totals)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=daily_sales)
 
 
-def live_stock_cover(lines: DataFrame, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LiveTable:
+def live_stock_cover(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Days of cover of the run date's stock. Each date is a stream of its own, with its own table."""
-    table = warehouse.for_day("live_stock_cover", settings.run_date)
-    stock = materialize(fetched_snapshot(inputs, settings.run_date).select("sku", "inventory_qty"), "snapshot")
+    table = context.warehouse.for_day("live_stock_cover", context.settings.run_date)
+    stock = materialize(fetched_snapshot(context.inputs, context.settings.run_date).select("sku", "inventory_qty"), "snapshot")
 
     def merge(sales: DataFrame, progress: str | None) -> None:
         # The first batch also enters the SKUs that have not sold.
         changed = stock.join(sales, "sku", "inner" if table.exists() else "left")
-        table.upsert(with_cover(changed, settings), progress=progress)
+        table.upsert(with_cover(changed, context.settings), progress=progress)
 
-    return LiveTable(table, recent_sales(lines, settings.run_date, settings), merge)
+    return LiveTable(table, recent_sales(lines, context.settings.run_date, context.settings), merge)
 
 
-def live_forecast_tracking(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> LiveTable:
+def live_forecast_tracking(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Each week's sales so far beside its delivered forecasts, flagged while above the upper bound."""
-    table = warehouse["live_forecast_tracking"]
-    forecasts = materialize(freshest_forecasts(accepted_forecasts(inputs["forecast_vintages"])), "forecasts")
+    table = context.warehouse["live_forecast_tracking"]
+    forecasts = materialize(freshest_forecasts(accepted_forecasts(context.inputs["forecast_vintages"])), "forecasts")
 
     def weekly_sales(sold: DataFrame) -> DataFrame:
         week = F.expr(f"{week_start('sales_date')} AS week_start")

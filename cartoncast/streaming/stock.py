@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartoncast.operators.stock import stockout_state
-from cartoncast.sources.warehouse import Warehouse
-from cartoncast.streaming.live import LiveTable
+from cartoncast.streaming.live import LiveTable, StreamContext
 
 
-def live_stockout_state(readings: DataFrame, warehouse: Warehouse) -> LiveTable:
+def live_stockout_state(readings: DataFrame, context: StreamContext) -> LiveTable:
     """Per SKU, whether it is sold out and since when. Each batch yields only the SKUs that it has readings of."""
-    table = warehouse["live_stockout_state"]
+    table = context.warehouse["live_stockout_state"]
     return LiveTable(table, stockout_state(readings), lambda states, progress: table.upsert(states, progress=progress))

@@ -9,16 +9,15 @@ from cartoncast.operators.vintages import count_copies, judge_deliveries
 from cartoncast.sources.inputs import as_vintage
 from cartoncast.sources.schemas import VINTAGE_COLUMNS
 from cartoncast.sources.tables import Table
-from cartoncast.sources.warehouse import Warehouse
-from cartoncast.streaming.live import LiveTable
+from cartoncast.streaming.live import LiveTable, StreamContext
 
 
-def live_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LiveTable:
+def live_deliveries(deliveries: DataFrame, context: StreamContext) -> LiveTable:
     """All distinct delivered rows with their verdicts.
 
     A later row can contradict an accepted one, so each vintage that a batch touches is judged anew.
     """
-    table = warehouse["live_deliveries"]
+    table = context.warehouse["live_deliveries"]
 
     def merge(rows: DataFrame, progress: str | None) -> None:
         touched = []
