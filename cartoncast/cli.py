@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from zoneinfo import ZoneInfo
 from cartoncast.errors import CartoncastError
 from cartoncast.jobs import forecasts, stock, sweep, weekly
 from cartoncast.operators.backfill import LAYOUTS
+from cartoncast.plans.directory import all_queries
 from cartoncast.session import build_session
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -76,6 +78,9 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("table", choices=LIVE_TABLES)
     job.add_argument("--interval", help="such as '1 minute'; default: stop after the files present")
     job.add_argument("--files-per-batch", type=int)
+
+    job = add_job("query", _query, "run a ready-made query and keep its result under reports/NAME")
+    job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
@@ -130,3 +135,10 @@ def _backfill(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings
 def _stream(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     live = live_table(options.table, inputs, warehouse, settings, options.files_per_batch)
     live.start(options.interval).awaitTermination()
+
+
+def _query(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
+    query = all_queries()[options.name]
+    takes_settings = "settings" in inspect.signature(query).parameters
+    result = query(inputs.spark, options.data, **({"settings": settings} if takes_settings else {}))
+    warehouse.report(options.name).replace(result).show()

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cartoncast.forecasters.training import as_forecasts, spread_evenly, with_steps
 from cartoncast.functions.literals import literal, literals
-from cartoncast.functions.series import trailing_mean, trailing_stddev
 from cartoncast.settings import Settings
 
 POOLED = "pooled_ar"
@@ -67,8 +66,9 @@ def fit_pooled(histories: DataFrame, settings: Settings) -> DataFrame:
 def apply_pooled(histories: DataFrame, model: DataFrame, settings: Settings, model_name: str) -> DataFrame:
     """Forecast with a learned model. One without ``holdout_weeks`` serves every holdout."""
     cell = [column for column in _CELL if column in model.columns]
+    latest = _with_running_sums(histories).selectExpr("*", "size(history) AS n_known")
     steps = (
-        with_steps(_with_features(histories), settings)
+        with_steps(_with_features(latest), settings)
         .join(F.broadcast(model), cell, "left")
         .withColumn("expected", F.expr(f"base + volatility * coalesce({_CORRECTION}, 0)"))
     )
@@ -83,34 +83,40 @@ def apply_pooled(histories: DataFrame, model: DataFrame, settings: Settings, mod
     )
 
 
-def _with_features(histories: DataFrame) -> DataFrame:
-    """Add ``base``, ``volatility`` and the gaps. A short history's volatility leans on its level."""
-    spread = trailing_stddev("history", _BASE_WEEKS, "base")
-    volatility = f"sqrt(pow({spread}, 2) + pow(base / 2, 2) / least(size(history), {_BASE_WEEKS}) + 1)"
-    gaps = (f"({trailing_mean('history', n_weeks)} - base) / volatility AS gap_{n_weeks}" for n_weeks in _FEATURE_WEEKS)
-    age_band = " + ".join(f"int(size(history) >= {n_weeks})" for n_weeks in _AGE_BANDS)
+def _with_running_sums(histories: DataFrame) -> DataFrame:
+    """Add ``sums`` and ``squares``, whose n-th elements cover the first n weeks. Any mean is then two lookups."""
+
+    def running(term: str) -> str:
+        return f"aggregate(history, array(0D), (totals, qty) -> concat(totals, array(element_at(totals, -1) + {term})))"
+
+    return histories.selectExpr("*", f"{running('qty')} AS sums", f"{running('qty * qty')} AS squares")
+
+
+def _with_features(summed: DataFrame) -> DataFrame:
+    """Add ``base``, ``volatility`` and the gaps as of week ``n_known``. A young SKU's volatility leans on its level."""
+
+    def mean(totals: str, n_weeks: int) -> str:
+        return f"({totals}[n_known] - {totals}[greatest(n_known - {n_weeks}, 0)]) / least(n_known, {n_weeks})"
+
+    n_base = f"least(n_known, {_BASE_WEEKS})"
+    variance = f"greatest({mean('squares', _BASE_WEEKS)} - base * base, 0) * {n_base} / greatest({n_base} - 1, 1)"
+    age_band = " + ".join(f"int(n_known >= {n_weeks})" for n_weeks in _AGE_BANDS)
     return (
-        histories.selectExpr("*", f"{trailing_mean('history', _BASE_WEEKS)} AS base", f"{age_band} AS age_band")
-        .selectExpr("*", f"{volatility} AS volatility")
-        .selectExpr("* EXCEPT (history)", *gaps)
+        summed.selectExpr("*", f"{mean('sums', _BASE_WEEKS)} AS base", f"{age_band} AS age_band")
+        .selectExpr("*", f"sqrt({variance} + base * base / (4 * {n_base}) + 1) AS volatility")
+        .selectExpr("*", *(f"({mean('sums', n)} - base) / volatility AS gap_{n}" for n in _FEATURE_WEEKS))
     )
 
 
 def _examples(histories: DataFrame, settings: Settings) -> DataFrame:
     """One row per past week and step: the features as they were then, and the ``outcome`` that followed."""
-    pasts = (
-        histories.where("size(history) > 1")
-        .selectExpr("*", "explode(sequence(1, size(history) - 1)) AS n_known")
-        .selectExpr(
-            "holdout_weeks",
-            "slice(history, 1, n_known) AS history",
-            f"slice(history, n_known + 1, {settings.horizon_weeks}) AS future",
-        )
+    pasts = _with_running_sums(histories.where("size(history) > 1")).selectExpr(
+        "*", "explode(sequence(1, size(history) - 1)) AS n_known"
     )
     return (
         _with_features(pasts)
-        .selectExpr("*", "posexplode(future) AS (n_between, qty)")
-        .selectExpr("holdout_weeks", "age_band", "n_between + 1 AS step", *_FEATURES, "(qty - base) / volatility AS outcome")
+        .selectExpr("*", f"explode(sequence(1, least({settings.horizon_weeks}, size(history) - n_known))) AS step")
+        .selectExpr(*_CELL, *_FEATURES, "(history[n_known + step - 1] - base) / volatility AS outcome")
     )
 
 

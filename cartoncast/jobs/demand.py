@@ -13,20 +13,21 @@ from cartoncast.operators.daily import daily_demand, eventful_days
 from cartoncast.operators.orders import demand_lines
 from cartoncast.operators.scope import keep_in_scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import low_stock_days, stockout_readings
-from cartoncast.operators.weekly import calendar_weeks, complete_weeks, weekly_demand
+from cartoncast.operators.weekly import calendar_weeks, complete_weeks, sku_histories, weekly_demand
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
+from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class DemandTables:
-    """The stored and validated tables on which the rest of a run builds."""
+    """What the rest of a run needs of the stored and validated tables."""
 
     labels: DataFrame
-    daily: DataFrame
     weekly: DataFrame
+    sku_histories: DataFrame
 
 
 def in_scope(rows: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
@@ -53,13 +54,14 @@ def build_demand_tables(
 
     def rewrite_demand() -> tuple[DataFrame, DataFrame]:
         daily = publish_checked(warehouse, DAILY_CHECKS, daily_demand(scoped_days(inputs, settings), settings))
-        weekly = weekly_demand(complete_weeks(calendar_weeks(daily)), settings)
-        return daily, publish_checked(warehouse, WEEKLY_CHECKS, weekly)
+        weeks = materialize(calendar_weeks(daily), "weeks")
+        weekly = publish_checked(warehouse, WEEKLY_CHECKS, weekly_demand(complete_weeks(weeks), settings))
+        return weekly, sku_histories(weeks, settings)
 
-    (daily, weekly), labels, _ = side_by_side(
+    (weekly, histories), labels, _ = side_by_side(
         inputs.spark,
         rewrite_demand,
         lambda: refresh_labels_once(inputs, warehouse, full_refresh=full_refresh),
         lambda: validate(warehouse, LOW_STOCK_CHECKS, low_stock_days(inputs["stock_history"])),
     )
-    return DemandTables(labels, daily, weekly)
+    return DemandTables(labels, weekly, histories)

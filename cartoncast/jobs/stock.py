@@ -9,11 +9,10 @@ from functools import reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartoncast.errors import EmptyResultError
-from cartoncast.functions.literals import literal, literals
-from cartoncast.operators.backfill import DEFECTS, LAYOUTS, legacy_log_rows, worst_daily_readings
+from cartoncast.functions.literals import literal
+from cartoncast.operators.backfill import DEFECTS, LAYOUTS, legacy_log_rows, readings_of_missing_dates
 from cartoncast.operators.stock import inventory_snapshot, product_variants, recent_sales, stock_cover
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
@@ -42,8 +41,9 @@ def run_daily_stock(inputs: Inputs, warehouse: Warehouse, run_instant: datetime,
         lambda: warehouse["daily_stock"].replace(snapshot),
         lambda: report_unreadable(inputs, warehouse, *PAYLOAD_BODIES),
     )
-    sales = recent_sales(inputs["order_lines"], snapshot_date, settings)
-    return history.replace_partitions(stock_cover(snapshot, sales, settings))
+    cover = stock_cover(snapshot, recent_sales(inputs["order_lines"], snapshot_date, settings), settings)
+    month = (snapshot_date.replace(day=1).isoformat(),)
+    return history.replace_where(cover, f"snapshot_date = {literal(snapshot_date)}", within=[month])
 
 
 def parsed(inputs: Inputs, source: str) -> DataFrame:
@@ -77,21 +77,15 @@ def run_backfill(inputs: Inputs, warehouse: Warehouse, csv_paths: Mapping[str, s
     """
     sheets = {name: read_sheet(inputs.spark, path, name) for name, path in (csv_paths or {}).items()}
     rows = sheet_rows(inputs.replacing(**sheets))
-    conditions = {"n_valid": "is_valid", **DEFECTS}
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    # One short row per calendar day serves both the report and the choice of dates.
-    days, history = side_by_side(
-        inputs.spark, rows.groupBy("snapshot_date").agg(*counts).collect, lambda: _history_table(inputs, warehouse)
-    )
-    defects = {name: sum(day[name] for day in days) for name in DEFECTS}
-    log.log(logging.WARNING if any(defects.values()) else logging.INFO, "unusable sheet rows: %s", defects)
-
-    loaded = set(history.partitions())
-    new_dates = [day.snapshot_date for day in days if day.n_valid and (day.snapshot_date.isoformat(),) not in loaded]
-    log.info("the sheets hold %d dates that the history lacks", len(new_dates))
-    if not new_dates:
-        return history.read(partitions=[])
-    return history.replace_partitions(worst_daily_readings(rows.where(f"snapshot_date IN ({literals(new_dates)})")))
+    counts = rows.selectExpr(*(f"count_if({condition}) AS {name}" for name, condition in DEFECTS.items()))
+    defects, history = side_by_side(inputs.spark, counts.first, lambda: _history_table(inputs, warehouse))
+    log.log(logging.WARNING if any(defects) else logging.INFO, "unusable sheet rows: %s", defects.asDict())
+
+    missing = materialize(readings_of_missing_dates(rows, history.read()), "backfill")
+    if missing.isEmpty():
+        log.info("the history has every date of the sheets already")
+        return missing
+    return history.append(missing)
 
 
 def sheet_rows(inputs: Inputs) -> DataFrame:

@@ -22,12 +22,10 @@ from cartoncast.operators.display import forecast_display
 from cartoncast.operators.evaluation import model_metrics, score_weeks
 from cartoncast.operators.totals import choose_models, merge_listings, model_totals, sku_demand_totals
 from cartoncast.operators.vintages import cap_forecasts
-from cartoncast.operators.weekly import calendar_weeks, sku_histories
 from cartoncast.operators.winners import describe_winners, select_winners, winners_in_force
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
-from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
 
@@ -110,17 +108,26 @@ def stored_winners(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Write base demand and the dashboard table, register the latter as a view, and return base demand."""
+    """Write base demand, register the view ``forecast_display`` over it, and return base demand."""
     current = cap_forecasts(current_vintages(warehouse, settings.run_date), demand.weekly, settings)
     choices = choose_models(model_totals(current, settings), winners, settings)
-    histories = sku_histories(calendar_weeks(demand.daily), settings)
-    totals = sku_demand_totals(choices, histories, demand.labels, settings)
+    totals = sku_demand_totals(choices, demand.sku_histories, demand.labels, settings)
     base_demand = publish_checked(warehouse, BASE_DEMAND_CHECKS, merge_listings(totals))
-    display = forecast_display(current, demand.weekly, demand.labels, base_demand)
-    warehouse["forecast_display"].replace(display).createOrReplaceTempView("forecast_display")
+    display = open_display(warehouse, settings)
+    if settings.store_display:
+        warehouse["forecast_display"].replace(display)
     return base_demand
 
 
+def open_display(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Register and return the dashboard view, in any session. It caps on reading, by these settings."""
+    weekly, labels, base_demand = (warehouse[name].read() for name in ("weekly_demand", "sku_labels", "base_demand"))
+    current = cap_forecasts(current_vintages(warehouse, settings.run_date), weekly, settings)
+    display = forecast_display(current, weekly, labels, base_demand)
+    display.createOrReplaceTempView("forecast_display")
+    return display
+
+
 def _require_fitting_holdout(mode: Mode, settings: Settings) -> None:
     """An evaluation with nothing to score would wipe the winners; production must not hide recent weeks."""
     if (settings.holdout_weeks > 0) != (mode is Mode.EVALUATION):

@@ -15,7 +15,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
 
     A window would send a whole group through one task. Here the rows are sorted into ranges, each range
     numbers its own rows, and only one count per range and group is windowed to find the offsets. The order
-    should end in a key, so that a much repeated value is spread over ranges too.
+    should end in a key, so that a much repeated value is spread over ranges too. Spark reads the rows
+    twice, first to choose the ranges.
     """
     sort_order = [*by, *order]
     numbered = materialize(
@@ -50,4 +51,5 @@ def with_quartile(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     """Add ``quartile``, 1 to 4, as ``ntile(4)`` would: sizes differ by at most one, larger ones first."""
     quartile_ends = [f"{n} * (group_size DIV 4) + least({n}, group_size % 4)" for n in (1, 2, 3)]
     quartile = " + ".join(["1L", *(f"int(position > {end})" for end in quartile_ends)])
-    return with_position(rows, order, by).withColumn("quartile", F.expr(quartile)).drop("position", "group_size")
+    ranked = with_position(materialize(rows, "unranked"), order, by)
+    return ranked.withColumn("quartile", F.expr(quartile)).drop("position", "group_size")

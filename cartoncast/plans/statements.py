@@ -10,7 +10,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _WHOLE_STATEMENT = re.compile(r"\$([a-z_]+)")
 
@@ -23,9 +23,9 @@ def statement(name: str) -> str:
 
 
 def _steps(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_FILES[name].read_text()) for other in line.split(", ")]
+    used = [other for line in _USES.findall(SQL_FILES[name].read_text()) for other in line.split(", ")]
     return list(dict.fromkeys([step for other in used for step in _steps(other)] + [name]))
 
 
 def _body(name: str) -> str:
-    return _WHOLE_STATEMENT.sub(lambda match: f"({statement(match[1])})", _FILES[name].read_text())
+    return _WHOLE_STATEMENT.sub(lambda match: f"({statement(match[1])})", SQL_FILES[name].read_text())

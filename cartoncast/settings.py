@@ -56,6 +56,8 @@ class Settings:
     # Spread of the model totals up to which they agree, and above which they disagree.
     divergence_low: float = 0.25
     divergence_high: float = 0.75
+    # Also write the dashboard view as a table, for readers without Spark. It repeats all weeks per model.
+    store_display: bool = False
 
     # Days of sales behind the stock cover, and the zone in which a stock day is dated.
     sales_window_days: int = 14

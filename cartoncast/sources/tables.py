@@ -16,10 +16,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartoncast.errors import StorageError
-from cartoncast.session import task_count
 from cartoncast.sources.descriptions import COLUMN_DESCRIPTIONS
 from cartoncast.sources.files import Location, escape_glob
 
@@ -36,12 +35,12 @@ class TableSpec:
 
     name: str
     description: str
-    # Identifies a row. Partitioned files are sorted by it, so Parquet statistics can skip pages.
+    # Identifies a row.
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    # Opening a file costs the same however small it is, so hundreds of folders need all cores to write.
-    has_many_partitions: bool = False
+    # Whether a partition's rows are gathered into few files and sorted by key, so that reads can skip pages.
+    clustered: bool = True
 
 
 @dataclass(frozen=True)
@@ -75,12 +74,11 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows, known without reading any."""
-        return sorted(_partition_of(folder) for folder in self.last_commit().folders)
+        return sorted({_partition_of(folder) for folder in self.last_commit().folders})
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that these rows belong in: one short tuple per folder, never per row."""
-        names = [f"coalesce(string({value}), '')" for value in self.spec.partition_by.values()]
-        return [tuple(row) for row in rows.selectExpr(*names).distinct().collect()]
+        return [tuple(row) for row in rows.selectExpr(*self._partition_names()).distinct().collect()]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later writes do not affect the result."""
@@ -102,31 +100,48 @@ class Table:
     def replace(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         folders, columns = self._write(rows)
-        stored = self._audited(folders, columns, audit)
+        stored = self._load(folders, columns)
+        if audit:
+            audit(stored)
         self._commit(self.last_commit(), folders, columns, progress)
         return stored
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        *,
-        clear: Iterable[Partition] = (),
-        audit: Audit | None = None,
-        progress: str | None = None,
+        self, rows: DataFrame, *, clear: Iterable[Partition] = (), progress: str | None = None
     ) -> DataFrame:
         """Replace the partitions that these rows fall in, and return the rows as stored.
 
         Other partitions are not rewritten, and read null in columns that are new. Those in ``clear`` are
         emptied even when no row falls in them.
         """
-        folders, columns = self._write(rows)
-        stored = self._audited(folders, columns, audit)
         previous = self.last_commit()
+        folders, columns = self._write(rows)
         replaced = {*clear, *map(_partition_of, folders)}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
-        all_columns = {column["name"]: column for column in previous.columns + columns}
-        self._commit(previous, kept + folders, list(all_columns.values()), progress)
-        return stored
+        self._commit(previous, kept + folders, previous.columns + columns, progress)
+        return self._load(folders, columns)
+
+    def replace_where(self, rows: DataFrame, condition: str, within: Iterable[Partition]) -> DataFrame:
+        """Put rows in place of those of some partitions that meet the condition, and return them as stored.
+
+        Only folders that hold such rows are rewritten, so the first write of a day merely adds a folder.
+        """
+        previous = self.last_commit()
+        write_name = "regexp_extract(_metadata.file_path, '.*/(write-[0-9a-f]+)/')"
+        matches = self.read(within).where(condition)
+        found = set()
+        if matches.inputFiles():
+            found = set(matches.selectExpr(write_name, *self._partition_names()).distinct().collect())
+        hit = [folder for folder in previous.folders if (folder.split("/")[0], *_partition_of(folder)) in found]
+        kept = [folder for folder in previous.folders if folder not in hit]
+        if hit:
+            kept += self._write(self._load(hit, previous.columns).where(f"({condition}) IS NOT TRUE"))[0]
+        return self._add(rows, previous, kept)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows without touching any stored one, and return them as stored."""
+        previous = self.last_commit()
+        return self._add(rows, previous, previous.folders)
 
     def upsert(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
         """Add rows, each displacing the stored row with its key, and return the whole table."""
@@ -146,30 +161,28 @@ class Table:
         unused = set(self._folders_of("*")) - set(self.last_commit().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    def _add(self, rows: DataFrame, previous: Commit, kept: list[str]) -> DataFrame:
+        folders, columns = self._write(rows)
+        self._commit(previous, kept + folders, previous.columns + columns, progress=None)
+        return self._load(folders, columns)
+
     def _write(self, rows: DataFrame) -> tuple[list[str], list[dict]]:
         """Write the rows to a new folder that is not yet part of the table."""
-        schema, write_id = _described(rows.schema), uuid4().hex
-        writer = self._arranged(rows.to(schema)).write.partitionBy(*self.spec.partition_by)
-        writer.parquet(f"{self.path}/write-{write_id}")
-        return self._folders_of(write_id), schema.jsonValue()["fields"]
+        rows, write_id = _described(rows), uuid4().hex
+        self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/write-{write_id}")
+        return self._folders_of(write_id), rows.schema.toNullable().jsonValue()["fields"]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Either way a large one is split, so no task gets it whole."""
+        """Bring each partition's rows together. Rebalancing splits a large one, so no task gets it whole."""
         levels = list(self.spec.partition_by)
-        if not levels:
-            return rows
-        rows = rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
-        if self.spec.has_many_partitions:
-            rows = rows.repartitionByRange(task_count(self.spark), *levels, *self.spec.key)
-        else:
-            rows = rows.hint("rebalance", *levels)
-        return rows.sortWithinPartitions(*levels, *self.spec.key)
-
-    def _audited(self, folders: list[str], columns: list[dict], audit: Audit | None) -> DataFrame:
-        stored = self._load(folders, columns)
-        if audit:
-            audit(stored)
-        return stored
+        if levels:
+            rows = rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
+        if levels and self.spec.clustered:
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.spec.key)
+        return rows
+
+    def _partition_names(self) -> list[str]:
+        return [f"coalesce(string({value}), '')" for value in self.spec.partition_by.values()]
 
     def _folders_of(self, write_id: str) -> list[str]:
         pattern = "/".join([f"write-{write_id}", *(f"{level}=*" for level in self.spec.partition_by)])
@@ -183,6 +196,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, previous: Commit, folders: list[str], columns: list[dict], progress: str | None) -> None:
+        columns = list({column["name"]: column for column in columns}.values())
         commit = Commit(previous.number + 1, self.spec.description, columns, folders, progress or previous.progress)
         Location(self.spark, f"{self.path}/_commits/{commit.number:012d}.json").create_text(json.dumps(asdict(commit)))
 
@@ -192,10 +206,8 @@ def _partition_of(folder: str) -> Partition:
     return tuple("" if value == _NAME_OF_EMPTY_VALUE else value for value in values)
 
 
-def _described(schema: StructType) -> StructType:
-    """The schema with each column's description as its comment."""
-    described = StructType()
-    for column in schema:
-        comment = COLUMN_DESCRIPTIONS.get(column.name)
-        described.add(StructField(column.name, column.dataType, metadata={"comment": comment} if comment else {}))
-    return described
+def _described(rows: DataFrame) -> DataFrame:
+    """The rows with each column's description as its comment, which Parquet files keep too."""
+    return rows.select(
+        [F.expr(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS.get(name, "")}) for name in rows.columns]
+    )

@@ -33,6 +33,7 @@ _SPECS = (
         "Each distinct row of the latest intake of outside forecasts, kept apart by the verdict on it.",
         _FORECAST_KEY,
         {"outcome": "verdict"},
+        clustered=False,
     ),
     TableSpec("forecast_vintages", "The uncapped forecasts of every model and run date.", _FORECAST_KEY, _BY_VINTAGE),
     TableSpec("scored_weeks", "Forecasts beside the held-out weeks they were for.", ("model_name", "sku", "week_start")),
@@ -61,8 +62,7 @@ _SPECS = (
         "stock_history",
         "Stock, sales rate and days of cover per SKU and day.",
         ("snapshot_date", "sku"),
-        {"day": "snapshot_date"},
-        has_many_partitions=True,
+        {"month": month_start("snapshot_date")},
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
     TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", ("sku",)),
@@ -109,6 +109,10 @@ class Warehouse:
         description = f"Parameters and final state of each SKU's latest {model_name} model."
         return Table(self.spark, self.root, TableSpec(f"models/{model_name}", description, ("sku",)))
 
+    def report(self, query_name: str) -> Table:
+        """The latest kept result of a ready-made query."""
+        return Table(self.spark, self.root, TableSpec(f"reports/{query_name}", f"The result of {query_name}.", ()))
+
     def violations(self, table_name: str) -> Table:
         """What broke a data check when the named table was last built."""
         description = f"The rows, keys or series of {table_name} that broke a data check."

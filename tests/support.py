@@ -7,7 +7,6 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future
 from datetime import date, timedelta
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -16,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartoncast import Settings, Warehouse, plans
-from cartoncast.plans.statements import statement
+from cartoncast import Settings, Warehouse
+from cartoncast.plans.directory import all_queries
+from cartoncast.plans.statements import SQL_FILES, statement
 from cartoncast.sources.schemas import RAW_TABLES
 
 MONDAY = date(2025, 1, 6)
@@ -90,12 +90,7 @@ def _sort_key(row: tuple) -> list:
 
 def queries_with_sql() -> list[Callable]:
     """The ready-made queries that have a statement of their result beside them."""
-    found = []
-    for path in sorted(Path(plans.__file__).parent.glob("*/*.sql")):
-        module = import_module(f"{plans.__name__}.{path.parent.name}.queries")
-        if hasattr(module, path.stem):
-            found.append(getattr(module, path.stem))
-    return found
+    return [query for name, query in all_queries().items() if name in SQL_FILES]
 
 
 class SqlTables:
