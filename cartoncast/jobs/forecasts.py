@@ -60,8 +60,10 @@ def store_vintages(forecasts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge outside forecasts, store them apart by verdict, and return them all."""
-    return warehouse["delivered_forecasts"].replace(judge_deliveries(as_vintage(deliveries)))
+    """Judge outside forecasts, store the rejected ones with their verdict, and return them all."""
+    judged = materialize(judge_deliveries(as_vintage(deliveries)), "deliveries")
+    warehouse["rejected_forecasts"].replace_partitions(judged.where("verdict != 'accepted'"))
+    return judged
 
 
 def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
@@ -74,11 +76,10 @@ def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: da
         f"(model_name != {literal(model)} OR forecast_run_date >= DATE{literal(run)})"
         for model, run in newest_vintages(store.partitions(), run_date)
     ]
-    sort_deliveries(deliveries.where(" AND ".join(is_open)), warehouse)
-    judged = warehouse["delivered_forecasts"]
+    judged = sort_deliveries(deliveries.where(" AND ".join(is_open)), warehouse)
     # A second delivery may contradict every row of a stored vintage, which then has to go.
-    contradicted = store.partitions_of(judged.read([("conflict",)]))
-    store.replace_partitions(judged.read([("accepted",)]).select(*VINTAGE_COLUMNS), clear=contradicted)
+    contradicted = store.partitions_of(judged.where("verdict = 'conflict'"))
+    store.replace_partitions(judged.where("verdict = 'accepted'").select(*VINTAGE_COLUMNS), clear=contradicted)
 
 
 def newest_vintages(vintages: Iterable[Partition], as_of: date = date.max) -> list[Partition]:

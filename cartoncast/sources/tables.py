@@ -35,12 +35,10 @@ class TableSpec:
 
     name: str
     description: str
-    # Identifies a row.
+    # Identifies a row. Partitioned files are sorted by it, so Parquet statistics can skip pages.
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    # Whether a partition's rows are gathered into few files and sorted by key, so that reads can skip pages.
-    clustered: bool = True
 
 
 @dataclass(frozen=True)
@@ -175,11 +173,13 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large one, so no task gets it whole."""
         levels = list(self.spec.partition_by)
-        if levels:
-            rows = rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
-        if levels and self.spec.clustered:
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.spec.key)
-        return rows
+        if not levels:
+            return rows
+        return (
+            rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
+            .hint("rebalance", *levels)
+            .sortWithinPartitions(*levels, *self.spec.key)
+        )
 
     def _partition_names(self) -> list[str]:
         return [f"coalesce(string({value}), '')" for value in self.spec.partition_by.values()]

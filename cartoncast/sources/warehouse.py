@@ -28,13 +28,7 @@ _SPECS = (
         ("sku", "week_start"),
         {"month": month_start("week_start")},
     ),
-    TableSpec(
-        "delivered_forecasts",
-        "Each distinct row of the latest intake of outside forecasts, kept apart by the verdict on it.",
-        _FORECAST_KEY,
-        {"outcome": "verdict"},
-        clustered=False,
-    ),
+    TableSpec("rejected_forecasts", "Delivered forecast rows that were refused, and why.", _FORECAST_KEY, _BY_VINTAGE),
     TableSpec("forecast_vintages", "The uncapped forecasts of every model and run date.", _FORECAST_KEY, _BY_VINTAGE),
     TableSpec("scored_weeks", "Forecasts beside the held-out weeks they were for.", ("model_name", "sku", "week_start")),
     TableSpec("model_metrics", "Accuracy and interval quality per model and SKU.", ("model_name", "sku")),

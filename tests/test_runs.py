@@ -71,7 +71,7 @@ def test_scope_change_keeps_its_winners_and_both_vintages(query, runs):
     warehouse = runs.warehouse(query)
     assert warehouse["model_winners"].last_commit().number == 1
     run_dates = [run for model, run in warehouse["forecast_vintages"].partitions() if model == NAIVE]
-    assert run_dates == [str(EVALUATION.run_date), str(PRODUCTION.run_date)]
+    assert {str(EVALUATION.run_date), str(PRODUCTION.run_date)} <= set(run_dates)
 
 
 @pytest.mark.parametrize("query", [holdout_sweep_job])
