@@ -18,15 +18,15 @@ log = logging.getLogger(__name__)
 
 def validate(warehouse: Warehouse, suite: Suite, rows: DataFrame) -> None:
     """Run the checks, store and report what breaks them, and raise if a blocking one is among them."""
-    counts = {row.check_name: row.n_violations for row in suite.summary(rows).collect()}
-    failed = [check for check in suite.checks if counts[check.name]]
+    passed = {row.check_name: row.passed for row in suite.summary(rows, quick=True).collect()}
+    failed = [check for check in suite.checks if not passed[check.name]]
     violations = warehouse.violations(suite.table_name)
     if failed:
         violations.replace(reduce(DataFrame.unionByName, (_as_json(suite, check, rows) for check in failed)))
     elif violations.exists():
         violations.replace(violations.read().where("false"))
     for check in failed:
-        log.warning("%s breaks %s %d times; see %s", suite.table_name, check.name, counts[check.name], violations.path)
+        log.warning("%s breaks the check %s; see %s", suite.table_name, check.name, violations.path)
     blocking = [check.name for check in failed if check.blocking]
     if blocking:
         raise DataCheckError(f"{suite.table_name} failed the checks {blocking}; see {violations.path}")

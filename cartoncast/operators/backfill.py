@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartoncast.functions.literals import literal, literals
 from cartoncast.functions.text import parse_leading_date, parse_number, trimmed
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.stock import IS_SOLD_OUT
 
 # What the sheets show, in lower case, where a SKU is missing.
@@ -93,4 +94,5 @@ def worst_daily_readings(log_rows: DataFrame) -> DataFrame:
 
 def readings_of_missing_dates(log_rows: DataFrame, history: DataFrame) -> DataFrame:
     """What a backfill would add to this history: a date counts as loaded once any SKU has a row on it."""
-    return worst_daily_readings(log_rows).join(history.select("snapshot_date").distinct(), "snapshot_date", "left_anti")
+    loaded_dates = broadcast_if_small(history.select("snapshot_date").distinct())
+    return worst_daily_readings(log_rows).join(loaded_dates, "snapshot_date", "left_anti")

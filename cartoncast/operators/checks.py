@@ -44,7 +44,7 @@ def non_negative(column: str) -> Check:
 
 
 def unique() -> Check:
-    return Check("unique", "key", "n_rows > 1")
+    return Check("unique", "key", "n_rows > n_keys")
 
 
 def no_gaps(step_days: int) -> Check:
@@ -60,10 +60,14 @@ class Suite:
     period: str | None = None
     series: str = "sku"
 
-    def summary(self, rows: DataFrame) -> DataFrame:
-        """One row per check with the number of violations."""
-        level = "series" if self.period else "key"
-        totals = self._roll_up(self._at_level(rows, level), level, [])
+    def summary(self, rows: DataFrame, *, quick: bool = False) -> DataFrame:
+        """One row per check with the number of violations.
+
+        With ``quick``, 64 days of a series are shuffled as one bitmap instead of key by key. The outcomes
+        are the same, but repeated keys within such a block count as one violation.
+        """
+        groups = self._blocks(rows) if quick and self.period else self._keys(rows)
+        totals = self._roll_up(self._series(groups), "series") if self.period else self._roll_up(groups, "key")
         counts = ", ".join(f"{literal(check.name)}, coalesce(n_{check.name}, 0)" for check in self.checks)
         return totals.selectExpr("n_rows", f"explode(map({counts})) AS (check_name, n_violations)").selectExpr(
             f"{literal(self.table_name)} AS table_name",
@@ -76,19 +80,27 @@ class Suite:
     def violations(self, rows: DataFrame, check_name: str) -> DataFrame:
         """The rows, keys or series that break the named check."""
         check = {check.name: check for check in self.checks}[check_name]
-        counters = [f"n_{other.name}" for other in self.checks]
-        return self._at_level(rows, check.level).where(check.fails).drop(*counters)
-
-    def _at_level(self, rows: DataFrame, level: str) -> DataFrame:
-        if level == "row":
-            return rows
-        keys = self._roll_up(rows, "row", [self.series, self.period] if self.period else [self.series])
-        if level == "key":
-            return keys
+        if check.level != "row":
+            rows = self._keys(rows) if check.level == "key" else self._series(self._keys(rows))
+        return rows.where(check.fails).drop("n_keys", *(f"n_{other.name}" for other in self.checks))
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        if not self.period:
+            return self._roll_up(rows, "row", [self.series], ["1 AS n_keys"])
+        span = [f"{self.period} AS first_period", f"{self.period} AS last_period"]
+        return self._roll_up(rows, "row", [self.series, self.period], ["1 AS n_keys", *span])
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        day = f"unix_date({self.period})"
+        n_keys = f"coalesce(bit_count(bit_or(shiftleft(1L, pmod({day}, 64)))), 1) AS n_keys"
         span = [f"min({self.period}) AS first_period", f"max({self.period}) AS last_period"]
-        return self._roll_up(keys, "key", [self.series], span)
+        return self._roll_up(rows, "row", [self.series, f"shiftright({day}, 6)"], [n_keys, *span])
+
+    def _series(self, groups: DataFrame) -> DataFrame:
+        span = ["min(first_period) AS first_period", "max(last_period) AS last_period"]
+        return self._roll_up(groups, "key", [self.series], span)
 
-    def _roll_up(self, rows: DataFrame, level: str, by: list[str], extra: Iterable[str] = ()) -> DataFrame:
+    def _roll_up(self, rows: DataFrame, level: str, by: Iterable[str] = (), extra: Iterable[str] = ()) -> DataFrame:
         """Group one level, counting its own violations and carrying on the counts from the levels below."""
         aggregates = ["count(*) AS n_rows" if level == "row" else "sum(n_rows) AS n_rows", *extra]
         for check in self.checks:
@@ -97,7 +109,7 @@ class Suite:
                 aggregates.append(f"count_if({check.fails}) AS {counter}")
             elif counter in rows.columns:
                 aggregates.append(f"sum({counter}) AS {counter}")
-        return rows.groupBy(*by).agg(*map(F.expr, aggregates))
+        return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
 
 LABEL_CHECKS = Suite("sku_labels", (not_null("sku"), unique()))
@@ -143,7 +155,7 @@ def check_column(rows: DataFrame, table_name: str, column: str, check: Check) ->
     else:
         values = (
             rows.groupBy(F.expr(f"{column} AS value"))
-            .agg(F.expr("count(*) AS n_rows"))
+            .agg(F.expr("count(*) AS n_rows"), F.expr("1 AS n_keys"))
             .withColumn("is_bad", F.expr(f"value IS NOT NULL AND {check.fails}"))
         )
     return values.selectExpr(

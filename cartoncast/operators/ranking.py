@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
         )
     )
     return (
-        numbered.join(offsets, ["ranked_group", "range_id"])
+        numbered.join(broadcast_if_small(offsets), ["ranked_group", "range_id"])
         .withColumn("position", F.expr("row_id + row_offset"))
         .drop("ranked_group", "range_id", "row_id", "row_offset")
     )

@@ -12,9 +12,11 @@ from cartoncast.functions.dates import is_monday
 from cartoncast.functions.forecasts import capped
 from cartoncast.functions.literals import literal
 from cartoncast.functions.numbers import is_finite
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.weekly import QUANTILE_ACCURACY
 from cartoncast.settings import Settings
 from cartoncast.sources.schemas import VINTAGE_COLUMNS
+from cartoncast.sources.scratch import materialize
 
 VINTAGE_KEY = ["model_name", "forecast_run_date"]
 FORECAST_KEY = [*VINTAGE_KEY, "sku", "forecast_week_start"]
@@ -27,6 +29,7 @@ _IS_COMPLETE = " AND ".join(
 _IS_ON_GRID = (
     f"{is_monday('forecast_week_start')} AND {is_monday('train_end_week')} AND forecast_week_start > train_end_week"
 )
+_IS_SOUND = f"{_IS_COMPLETE} AND {_IS_ON_GRID}"
 
 
 def accepted_forecasts(deliveries: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def _sound_forecasts(deliveries: DataFrame) -> DataFrame:
     """One row per forecast that has a complete version on the grid, and whether such versions differ."""
     differs = " OR ".join(f"min({name}) != max({name})" for name in _VALUES)
     return (
-        deliveries.where(f"{_IS_COMPLETE} AND {_IS_ON_GRID}")
+        deliveries.where(_IS_SOUND)
         .groupBy(*FORECAST_KEY)
         .agg(F.expr(f"{differs} AS is_contradicted"), *(F.expr(f"min({name}) AS {name}") for name in _VALUES))
     )
@@ -71,8 +74,24 @@ def _sound_forecasts(deliveries: DataFrame) -> DataFrame:
 
 def latest_vintages(forecasts: DataFrame) -> DataFrame:
     """Each model's newest vintage. Older ones do not fill its gaps."""
-    newest = forecasts.groupBy("model_name").agg(F.expr("max(forecast_run_date) AS forecast_run_date"))
-    return forecasts.join(newest, VINTAGE_KEY, "left_semi").select(*VINTAGE_COLUMNS)
+    return forecasts.join(_newest_runs(forecasts), VINTAGE_KEY, "left_semi").select(*VINTAGE_COLUMNS)
+
+
+def latest_accepted_vintages(deliveries: DataFrame) -> DataFrame:
+    """``latest_vintages`` of the accepted rows, without shuffling the ever-growing pile of older vintages.
+
+    Those are judged only if a model's newest vintage is contradicted in every row.
+    """
+    newest = _newest_runs(deliveries.where(_IS_SOUND))
+    accepted = materialize(accepted_forecasts(deliveries.join(newest, VINTAGE_KEY, "left_semi")), "latest")
+    if accepted.select("model_name").distinct().count() == newest.count():
+        return accepted
+    return latest_vintages(accepted_forecasts(deliveries))
+
+
+def _newest_runs(forecasts: DataFrame) -> DataFrame:
+    newest_run = F.expr("max(forecast_run_date) AS forecast_run_date")
+    return broadcast_if_small(forecasts.groupBy("model_name").agg(newest_run))
 
 
 def freshest_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cartoncast.forecasters.training import training_histories
 from cartoncast.functions.literals import literal
 from cartoncast.jobs.demand import scoped_days
 from cartoncast.operators import daily, evaluation, labels, scope, totals, vintages, weekly, winners
+from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.scratch import materialize
@@ -20,6 +21,8 @@ from cartoncast.sources.scratch import materialize
 PRODUCTION = Settings(run_date=date(2026, 3, 4))
 EVALUATION = Settings(run_date=date(2026, 3, 3), holdout_weeks=10)
 
+_IS_NAIVE = f"model_name = {literal(NAIVE)}"
+
 
 class Flow:
     """Demand tables as lazy plans, for results that read them once."""
@@ -55,15 +58,15 @@ class Flow:
 
 
 class Contest(Flow):
-    """The delivered models against the naive benchmark. Weekly demand is read often, so it is computed once."""
+    """The delivered models against the naive benchmark. What is read more than once is computed once."""
 
     @cached_property
-    def weekly(self) -> DataFrame:
-        return materialize(super().weekly, "weekly")
+    def labels(self) -> DataFrame:
+        return materialize(super().labels, "labels")
 
     @cached_property
-    def accepted(self) -> DataFrame:
-        return vintages.accepted_forecasts(self.inputs["forecast_vintages"])
+    def weekly(self) -> DataFrame:
+        return materialize(super().weekly, "weekly")
 
     def naive(self, run: Settings) -> DataFrame:
         """The benchmark's vintage of a run."""
@@ -71,18 +74,15 @@ class Contest(Flow):
 
     def vintages(self, run: Settings) -> DataFrame:
         """All uncapped vintages known on the run date."""
-        run_date = literal(run.run_date)
-        is_replaced = f"model_name = {literal(NAIVE)} AND forecast_run_date = {run_date}"
-        delivered = self.accepted.where(f"forecast_run_date <= {run_date} AND NOT ({is_replaced})")
-        return delivered.unionByName(self.naive(run))
+        return vintages.accepted_forecasts(self._deliveries(run)).unionByName(self.naive(run))
 
     def latest(self, run: Settings) -> DataFrame:
         """Each model's latest vintage, uncapped."""
-        return vintages.latest_vintages(self.vintages(run))
-
-    def current(self, run: Settings) -> DataFrame:
-        """Each model's latest vintage, capped."""
-        return vintages.cap_forecasts(self.latest(run), self.weekly, run)
+        delivered, naive = side_by_side(
+            self.inputs.spark, lambda: vintages.latest_accepted_vintages(self._deliveries(run)), lambda: self.naive(run)
+        )
+        both = delivered.unionByName(naive)
+        return both if delivered.where(_IS_NAIVE).isEmpty() else vintages.latest_vintages(both)
 
     def scored(self, run: Settings) -> DataFrame:
         """The latest vintages beside the weeks that they were for."""
@@ -92,10 +92,22 @@ class Contest(Flow):
         """The winners that an evaluation would choose."""
         return winners.select_winners(evaluation.model_metrics(self.scored(run)), run)
 
-    def choices(self, current: DataFrame) -> DataFrame:
+    @cached_property
+    def current(self) -> DataFrame:
+        """Each model's latest vintage, capped."""
+        return vintages.cap_forecasts(self.latest(self.settings), self.weekly, self.settings)
+
+    @cached_property
+    def choices(self) -> DataFrame:
         """The model in force for each SKU of the current forecasts, with its total."""
         in_force = winners.winners_in_force(self.inputs["winner_history"])
-        return totals.choose_models(totals.model_totals(current, self.settings), in_force, self.settings)
+        return totals.choose_models(totals.model_totals(self.current, self.settings), in_force, self.settings)
+
+    def _deliveries(self, run: Settings) -> DataFrame:
+        """What had been delivered by the run date, except the vintage that the run makes itself."""
+        run_date = literal(run.run_date)
+        is_replaced = f"{_IS_NAIVE} AND forecast_run_date = {run_date}"
+        return self.inputs["forecast_vintages"].where(f"forecast_run_date <= {run_date} AND NOT ({is_replaced})")
 
 
 class Publication(Contest):
@@ -105,6 +117,8 @@ class Publication(Contest):
     def calendar_weeks(self) -> DataFrame:
         return materialize(super().calendar_weeks, "weeks")
 
-    def sku_totals(self, current: DataFrame, sku_labels: DataFrame) -> DataFrame:
+    @cached_property
+    def sku_totals(self) -> DataFrame:
         """Each listed SKU's demand over the order window."""
-        return totals.sku_demand_totals(self.choices(current), self.sku_histories, sku_labels, self.settings)
+        choices, sku_labels = side_by_side(self.inputs.spark, lambda: self.choices, lambda: self.labels)
+        return totals.sku_demand_totals(choices, self.sku_histories, sku_labels, self.settings)

@@ -89,7 +89,7 @@ def capped_forecasts(spark: SparkSession, data_dir: str, settings: Settings = PR
 
 def current_forecasts(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Each model's latest capped vintage as of the run date."""
-    return Contest(spark, data_dir, settings).current(settings)
+    return Contest(spark, data_dir, settings).current
 
 
 def vintage_same_day_rerun(
@@ -104,7 +104,7 @@ def vintage_same_day_rerun(
     The last two share a run date, so production replaces the repeat and nothing else.
     """
     contest, warehouse = Contest(spark, data_dir, production), Warehouse(spark, output_dir)
-    store_vintages(contest.accepted, warehouse)
+    store_vintages(vintages.accepted_forecasts(contest.inputs["forecast_vintages"]), warehouse)
     for run in (evaluation, replace(evaluation, run_date=production.run_date), production):
         store_vintages(contest.naive(run), warehouse)
     return vintages.vintage_inventory(warehouse["forecast_vintages"].read())

@@ -14,10 +14,8 @@ from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import display, totals
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Publication
-from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
-from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
 # The product ranges that are about to be taken into the scope.
@@ -63,35 +61,35 @@ def scope_change_run(
 
 def model_choice(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """The model that supplies each SKU's figure: its stored winner, or else the fallback."""
-    return _choices(spark, data_dir, settings).select("sku", "chosen_model", "is_fallback_model")
+    return Contest(spark, data_dir, settings).choices.select("sku", "chosen_model", "is_fallback_model")
 
 
 def chosen_model_totals(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Each SKU's chosen forecast, summed over the order window."""
-    return totals.chosen_model_totals(_choices(spark, data_dir, settings))
+    return totals.chosen_model_totals(Contest(spark, data_dir, settings).choices)
 
 
 def dropped_skus(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """SKUs that are missing from base demand because their chosen model has no forecast for them."""
-    return totals.dropped_skus(_choices(spark, data_dir, settings))
+    return totals.dropped_skus(Contest(spark, data_dir, settings).choices)
 
 
 def model_divergence(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """How far the models disagree on each SKU's total."""
-    current = Contest(spark, data_dir, settings).current(settings)
+    current = Contest(spark, data_dir, settings).current
     return totals.model_divergence(totals.model_totals(current, settings), settings)
 
 
 def bootstrap_totals(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Run-rate totals for the SKUs that sell but that no model forecasts yet."""
     flow = Publication(spark, data_dir, settings)
-    return totals.bootstrap_totals(flow.sku_histories, flow.latest(settings), settings)
+    forecasts = flow.latest(settings)
+    return totals.bootstrap_totals(flow.sku_histories, forecasts, settings)
 
 
 def sku_demand_totals(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Each listed SKU's demand in cartons and units, with its label, age and model agreement."""
-    flow = Publication(spark, data_dir, settings)
-    return flow.sku_totals(flow.current(settings), flow.labels)
+    return Publication(spark, data_dir, settings).sku_totals
 
 
 def base_demand(
@@ -105,11 +103,8 @@ def base_demand(
 def forecast_display(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Every model's forecasts and bands beside the weekly actuals, in single units."""
     flow = Publication(spark, data_dir, settings)
-    current, labels = side_by_side(
-        spark, lambda: materialize(flow.current(settings), "current"), lambda: materialize(flow.labels, "labels")
-    )
-    published = totals.merge_listings(flow.sku_totals(current, labels))
-    return display.forecast_display(current, flow.weekly, labels, published)
+    published = totals.merge_listings(flow.sku_totals)
+    return display.forecast_display(flow.current, flow.weekly, flow.labels, published)
 
 
 def buyer_review_list(
@@ -117,16 +112,10 @@ def buyer_review_list(
 ) -> DataFrame:
     """SKUs to look at before ordering: the models disagree, or the best one often missed in the evaluation."""
     flow = Publication(spark, data_dir, settings)
-    sku_totals = flow.sku_totals(flow.current(settings), flow.labels)
-    return totals.buyer_review_list(sku_totals, flow.winners(evaluation), settings)
+    return totals.buyer_review_list(flow.sku_totals, flow.winners(evaluation), settings)
 
 
 def demand_against_stock(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Each business SKU's base demand beside the stock fetched on the run date."""
     merged = totals.merge_listings(sku_demand_totals(spark, data_dir, settings))
     return totals.demand_against_stock(merged, fetched_snapshot(Inputs(spark, data_dir), settings.run_date), settings)
-
-
-def _choices(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    contest = Contest(spark, data_dir, settings)
-    return contest.choices(contest.current(settings))

@@ -63,6 +63,14 @@ def test_latest_vintage_is_chosen_per_model(spark):
     assert tuples(latest, "model_name", "sku") == [("outside", "B"), ("stale", "A")]
 
 
+@pytest.mark.parametrize(("second_value", "run_day"), [(10.0, 8), (11.0, 7)])
+def test_wholly_rejected_vintage_is_not_the_latest(spark, second_value, run_day):
+    rows = [forecast(), forecast(forecast_run_date=day(9), forecast_value=nan), forecast(model_name="stale")]
+    rows += [forecast(forecast_run_date=day(8), forecast_value=value) for value in (10.0, second_value)]
+    latest = vintages.latest_accepted_vintages(frame(spark, "forecast_vintages", rows))
+    assert tuples(latest, "model_name", "forecast_run_date") == [("outside", day(run_day)), ("stale", day(7))]
+
+
 def test_cap_lowers_then_floors_and_leaves_the_bounds(spark):
     values = {"capped": 10.0, "no_cap": 1e9, "absent": 10.0, "negative": -4.0, "negative_cap": 10.0}
     typical = {"capped": 2.0, "no_cap": None, "negative": 2.0, "negative_cap": -1.0}

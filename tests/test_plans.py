@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cartoncast import Inputs
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.stock import recent_sales
 from cartoncast.plans.evaluation.queries import baseline_sweep_winners
 from cartoncast.plans.flow import PRODUCTION, Flow
@@ -56,4 +57,13 @@ def test_sales_window_reaches_the_scan(large, data_dir, plan_of):
 
 @pytest.mark.parametrize("build", [forecast_display, baseline_sweep_winners])
 def test_nothing_that_grows_is_broadcast_or_paired(build, large, data_dir, plan_of):
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(build(large, data_dir)))
+    plan = plan_of(build(large, data_dir))
+    assert not re.search("NestedLoop|Cartesian|Python", plan)
+    assert all("LocalTableScan" in source for source in re.findall(r"- BroadcastExchange.*\n(.*)", plan))
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_summary_is_broadcast_only_within_its_limit(large, plan_of, max_rows, is_broadcast):
+    joined = large.range(100).join(broadcast_if_small(large.range(10), max_rows), "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 10

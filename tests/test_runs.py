@@ -42,7 +42,7 @@ def test_production_publishes_and_leaves_the_evaluation_alone(query, runs, sql,
     expected = sql_with_fitted_models(data_dir, sql, warehouse)
     assert_same_table(result, expected["base_demand"].select(result.column_names))
     published = {"sku_labels", "daily_demand", "weekly_demand", "base_demand"}
-    assert stored_tables(warehouse) == published | {"delivered_forecasts", "forecast_vintages"}
+    assert stored_tables(warehouse) == published | {"rejected_forecasts", "forecast_vintages"}
     for name in published:
         assert_same_table(warehouse[name].read().toArrow(), expected[name])
     assert_same_table(weekly.open_display(warehouse, PRODUCTION).toArrow(), expected["forecast_display"])
