@@ -19,3 +19,7 @@ class SchemaMismatchError(CartoncastError):
 
 class StorageError(CartoncastError):
     """A table or the shared scratch folder cannot be used."""
+
+
+class SettingsError(CartoncastError, ValueError):
+    """A run was asked for with values that make no sense."""

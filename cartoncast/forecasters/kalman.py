@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cartoncast.errors import SettingsError
 from cartoncast.forecasters.batches import map_histories
 from cartoncast.forecasters.training import as_normal_forecasts, with_steps
 from cartoncast.settings import Settings
@@ -64,7 +65,7 @@ def forecast_trends(models: DataFrame, settings: Settings) -> DataFrame:
 def trend_states(histories: DataFrame, settings: Settings, variances: tuple[float, float, float]) -> DataFrame:
     """Each SKU's level and slope as known in every week, given the variances of noise, level and slope."""
     if min(variances) < 0 or max(variances) == 0:
-        raise ValueError("variances must not be negative, and one must be positive")
+        raise SettingsError("variances must not be negative, and one must be positive")
 
     def follow(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
         states = list(_filter(_from_first_week(demand, observed), *variances))

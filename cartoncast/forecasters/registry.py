@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cartoncast.errors import SettingsError
 from cartoncast.forecasters.arima import ARIMA, fit_arima, forecast_arima
 from cartoncast.forecasters.baselines import BASELINES, trailing_mean_forecasts
 from cartoncast.forecasters.kalman import KALMAN, fit_trends, forecast_trends
@@ -45,12 +46,12 @@ _FORECASTERS = {
 def register_forecaster(name: str, forecaster: Forecaster) -> None:
     """Make a model available to ``Settings.models``. Its rows must carry the name as ``model_name``."""
     if name in _FORECASTERS:
-        raise ValueError(f"there is a forecaster named {name} already")
+        raise SettingsError(f"there is a forecaster named {name} already")
     _FORECASTERS[name] = forecaster
 
 
 def forecaster_named(name: str) -> Forecaster:
     """Look a model up."""
     if name not in _FORECASTERS:
-        raise ValueError(f"unknown model {name}; there are {sorted(_FORECASTERS)}")
+        raise SettingsError(f"unknown model {name}; there are {sorted(_FORECASTERS)}")
     return _FORECASTERS[name]

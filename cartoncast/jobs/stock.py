@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from cartoncast.errors import EmptyResultError
+from cartoncast.errors import EmptyResultError, SettingsError
 from cartoncast.functions.literals import literal
 from cartoncast.operators.backfill import DEFECTS, LAYOUTS, legacy_log_rows, readings_of_missing_dates
 from cartoncast.operators.stock import inventory_snapshot, product_variants, recent_sales, stock_cover
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 def run_daily_stock(inputs: Inputs, warehouse: Warehouse, run_instant: datetime, settings: Settings) -> DataFrame:
     """Record the fetched stock and its cover under the shop's current date, and return that date's rows."""
     if run_instant.tzinfo is None:
-        raise ValueError("the run instant needs a time zone")
+        raise SettingsError("the run instant needs a time zone")
     snapshot_date = run_instant.astimezone(ZoneInfo(settings.shop_time_zone)).date()
     snapshot = materialize(fetched_snapshot(inputs, snapshot_date), "snapshot")
     if snapshot.isEmpty():

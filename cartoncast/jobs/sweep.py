@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from cartoncast.errors import SettingsError
 from cartoncast.forecasters.arima import ARIMA
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.forecasters.kalman import KALMAN
@@ -38,7 +39,7 @@ def run_sweep(inputs: Inputs, warehouse: Warehouse, settings: Settings, holdouts
     and the winners in force are not touched.
     """
     if not holdouts or min(holdouts) < 1:
-        raise ValueError("a sweep needs holdouts of at least one week")
+        raise SettingsError("a sweep needs holdouts of at least one week")
 
     def tagged(rows: DataFrame) -> DataFrame:
         run_date = f"{literal(settings.run_date)} AS sweep_run_date"

@@ -12,6 +12,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from cartoncast.errors import SettingsError
+from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.functions.literals import literal
 from cartoncast.jobs.demand import DemandTables, build_demand_tables
 from cartoncast.jobs.forecasts import current_vintages, store_vintages, take_in_deliveries, train_models
@@ -50,7 +52,7 @@ def run(
     mode = Mode(mode)
     if mode is Mode.SKU_REFRESH:
         return refresh_labels(inputs, warehouse, full_refresh=full_refresh)
-    _require_fitting_holdout(mode, settings)
+    _check_settings(mode, settings)
     demand = build_demand_tables(inputs, warehouse, settings, full_refresh=full_refresh)
     forecast(demand, inputs, warehouse, settings)
     if mode is Mode.PRODUCTION:
@@ -62,7 +64,7 @@ def run(
 
 def evaluate_then_publish(inputs: Inputs, warehouse: Warehouse, evaluation: Settings, publish_date: date) -> DataFrame:
     """Choose fresh winners and publish with them, as is due after a change of scope; return base demand."""
-    _require_fitting_holdout(Mode.EVALUATION, evaluation)
+    _check_settings(Mode.EVALUATION, evaluation)
     production = replace(evaluation, run_date=publish_date, holdout_weeks=0)
     demand = build_demand_tables(inputs, warehouse, evaluation)
     forecast(demand, inputs, warehouse, evaluation)
@@ -128,7 +130,10 @@ def open_display(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return display
 
 
-def _require_fitting_holdout(mode: Mode, settings: Settings) -> None:
-    """An evaluation with nothing to score would wipe the winners; production must not hide recent weeks."""
+def _check_settings(mode: Mode, settings: Settings) -> None:
+    """Refuse an unknown model or an unsuitable holdout before any table is touched."""
+    for name in settings.models:
+        forecaster_named(name)
+    # An evaluation with nothing to score would wipe the winners; production must not hide recent weeks.
     if (settings.holdout_weeks > 0) != (mode is Mode.EVALUATION):
-        raise ValueError(f"a holdout of {settings.holdout_weeks} weeks does not suit the {mode} mode")
+        raise SettingsError(f"a holdout of {settings.holdout_weeks} weeks does not suit the {mode} mode")

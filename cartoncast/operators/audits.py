@@ -9,7 +9,7 @@ from cartoncast.functions.dates import is_monday, month_start, week_start
 from cartoncast.functions.literals import literal
 from cartoncast.functions.products import current_sku
 from cartoncast.operators.checks import DAILY_CHECKS, WEEKLY_CHECKS, Suite
-from cartoncast.operators.orders import screen_order_lines
+from cartoncast.operators.orders import customer_lines, screen_order_lines
 from cartoncast.operators.scope import with_scope_key
 from cartoncast.sources.scratch import materialize
 
@@ -119,3 +119,46 @@ def demand_reconciliation(lines: DataFrame, staged_categories: DataFrame, keys:
         .groupBy(F.expr(f"{month_start('order_date')} AS order_month"), "outcome")
         .agg(*counts)
     )
+
+
+def late_order_profile(lines: DataFrame) -> DataFrame:
+    """Per order week, the demand lines that were last changed after the week had ended, and how long after.
+
+    A run on the following Monday lacks those changes in its most recent week.
+    """
+    return (
+        screen_order_lines(customer_lines(lines).where("order_date IS NOT NULL"))
+        .where("verdict = 'demand'")
+        .selectExpr("net_qty", "last_updated_at", f"{week_start('order_date')} AS week_start")
+        .withColumn("days_late", F.expr("datediff(date(last_updated_at), week_start + 6)"))
+        .groupBy("week_start")
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("sum(net_qty) AS total_qty"),
+            F.expr("count_if(days_late > 0) AS n_late_lines"),
+            F.expr("sum(if(days_late > 0, net_qty, 0)) AS late_qty"),
+            F.expr("avg(days_late) FILTER (WHERE days_late > 0) AS mean_days_late"),
+        )
+        .withColumn("late_share", F.expr("try_divide(late_qty, total_qty)"))
+    )
+
+
+def repeated_line_demand(lines: DataFrame) -> DataFrame:
+    """SKUs whose demand counts a line number more than once, with the cartons beyond its latest version."""
+    return (
+        screen_order_lines(customer_lines(lines).where("order_date IS NOT NULL"))
+        .where("verdict = 'demand'")
+        .groupBy(F.expr(f"{current_sku('sku')} AS sku"), "line_id")
+        .agg(
+            F.expr("count(*) AS n_versions"),
+            F.expr("sum(net_qty) AS counted_qty"),
+            F.expr("max(struct(last_updated_at, net_qty)).net_qty AS latest_qty"),
+        )
+        .groupBy("sku")
+        .agg(
+            F.expr("count_if(n_versions > 1) AS n_repeated_lines"),
+            F.expr("sum(counted_qty) AS counted_qty"),
+            F.expr("sum(counted_qty - latest_qty) AS excess_qty"),
+        )
+        .where("n_repeated_lines > 0")
+    )

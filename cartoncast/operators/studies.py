@@ -1,4 +1,4 @@
-"""What-if studies that put numbers on the method's choices: the estimate, the ceiling and the cap."""
+"""What-if studies that put numbers on the method's choices: estimate, ceiling, cap and winner rule."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from cartoncast.forecasters.baselines import BASELINES, NAIVE
 from cartoncast.functions.forecasts import capped, is_extreme_miss, is_well_stocked
 from cartoncast.functions.literals import literal, literals
+from cartoncast.functions.numbers import nine_decimals
 from cartoncast.operators.daily import stocked_sales_rate
 from cartoncast.operators.evaluation import WAPE
 from cartoncast.operators.ranking import with_quartile
 from cartoncast.operators.vintages import with_typical_week
 from cartoncast.operators.weekly import reference_quantile, with_reference_qty
+from cartoncast.operators.winners import best_models
 from cartoncast.settings import Settings
 
 # The quantiles that could anchor the spike ceiling.
@@ -23,6 +25,9 @@ CEILING_REFERENCES = {"median": 0.5, "p75": 0.75, "max": 1.0}
 _SAME_WEEKDAY_LAGS = (7, 14, 21, 28)
 # A forecast counts as lowered when the cap takes more than this off it.
 _CAP_TOLERANCE = 1e-6
+# Weeks per selling week, and squared variation of their demand, from which a series counts as sporadic
+# and as uneven (Syntetos, Boylan and Croston, On the Categorization of Demand Patterns, 2005).
+_SPORADIC_INTERVAL, _UNEVEN_VARIATION = 1.32, 0.49
 
 
 def ceiling_reference_study(complete: DataFrame, settings: Settings) -> DataFrame:
@@ -192,3 +197,63 @@ def output_cap_study(uncapped: DataFrame, weekly: DataFrame, multiples: Sequence
             F.expr("sum(total_after) AS total_after"),
         )
     )
+
+
+def calibration_gate_study(metrics: DataFrame, settings: Settings) -> DataFrame:
+    """Which models would take over which SKUs if only those with honest bands could beat the benchmark."""
+    is_admitted = f"coverage_rate >= {literal(settings.min_coverage_rate)} OR model_name = {literal(NAIVE)}"
+    entries = metrics.selectExpr("*", "explode(array(false, true)) AS is_gated").where(f"NOT is_gated OR {is_admitted}")
+    return (
+        best_models(entries, settings, by=["is_gated"])
+        .groupBy("sku")
+        .agg(
+            F.expr("max(selected_model) FILTER (WHERE NOT is_gated) AS selected_model"),
+            F.expr(f"coalesce(max(selected_model) FILTER (WHERE is_gated), {literal(NAIVE)}) AS gated_model"),
+            F.expr("max(total_actual) FILTER (WHERE NOT is_gated) AS total_actual"),
+        )
+        .groupBy("selected_model", "gated_model")
+        .agg(F.expr("count(*) AS n_skus"), F.expr("sum(total_actual) AS total_actual"))
+    )
+
+
+def winner_payoff(scored: DataFrame, winners: DataFrame, settings: Settings) -> DataFrame:
+    """Following the stored winners against always using the fallback or the benchmark.
+
+    Only the SKU weeks that all three strategies forecast are counted, so the rows are comparable.
+    """
+    strategies = f"map('winner', selected_model, 'fallback', {literal(settings.fallback_model)}, 'naive', {literal(NAIVE)})"
+    return (
+        scored.join(winners, "sku")
+        .selectExpr("*", f"explode({strategies}) AS (strategy, strategy_model)")
+        .where("model_name = strategy_model")
+        .withColumn("n_strategies", F.expr("count(*) OVER (PARTITION BY sku, week_start)"))
+        .where("n_strategies = 3")
+        .groupBy("strategy")
+        .agg(
+            F.expr("count(*) AS n_weeks"),
+            F.expr("count_if(is_extreme_week) / count(*) AS extreme_week_rate"),
+            F.expr(f"{WAPE} AS wape"),
+        )
+    )
+
+
+def demand_patterns(weekly: DataFrame) -> DataFrame:
+    """Class each SKU as smooth, erratic, intermittent or lumpy, by how often and how evenly it sells."""
+    selling = "FILTER (WHERE net_qty_unconstrained > 0)"
+    is_uneven = f"{nine_decimals('squared_variation')} >= {literal(_UNEVEN_VARIATION)}"
+    pattern = f"""CASE
+        WHEN n_selling_weeks = 0 THEN 'no demand'
+        WHEN demand_interval >= {literal(_SPORADIC_INTERVAL)} THEN if({is_uneven}, 'lumpy', 'intermittent')
+        ELSE if({is_uneven}, 'erratic', 'smooth')
+    END"""
+    variation = f"var_pop(net_qty_unconstrained) {selling} / pow(avg(net_qty_unconstrained) {selling}, 2)"
+    return (
+        weekly.groupBy("sku")
+        .agg(
+            F.expr("count(*) AS n_weeks"),
+            F.expr(f"count(*) {selling} AS n_selling_weeks"),
+            F.expr(f"try_divide(count(*), count(*) {selling}) AS demand_interval"),
+            F.expr(f"{variation} AS squared_variation"),
+        )
+        .withColumn("pattern", F.expr(pattern))
+    )

@@ -41,10 +41,11 @@ def complete_weeks(weeks: DataFrame) -> DataFrame:
 
 def with_reference_qty(complete: DataFrame, settings: Settings) -> DataFrame:
     """Add ``reference_qty``: the demand of the weeks that may set the ceiling, null in the others."""
-    is_settled = f"row_number() OVER (PARTITION BY sku ORDER BY week_start) > {settings.channel_fill_weeks}"
-    return complete.selectExpr(
-        "*", f"CASE WHEN {is_settled} AND {is_well_stocked(settings)} THEN net_qty_unconstrained END AS reference_qty"
-    )
+    in_order = "OVER (PARTITION BY sku ORDER BY week_start)"
+    may_set = f"row_number() {in_order} > {settings.channel_fill_weeks} AND {is_well_stocked(settings)}"
+    if settings.ceiling_blind_weeks:
+        may_set += f" AND lead(week_start, {settings.ceiling_blind_weeks}) {in_order} IS NOT NULL"
+    return complete.selectExpr("*", f"CASE WHEN {may_set} THEN net_qty_unconstrained END AS reference_qty")
 
 
 def reference_quantile(fraction: float, *, exact: bool = True) -> str:

@@ -24,6 +24,17 @@ WINNER_EXTREME_RATE = "winner_extreme_weeks / n_weeks_scored"
 
 
 def select_winners(metrics: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """The result of ``best_models`` with each SKU's quartile by demand as its ``sales_category``."""
+    by_volume = [F.expr(nine_decimals("total_actual")).desc(), "sku"]
+    leading = [*by, "sku", "selected_model", "total_actual"]
+    return with_quartile(best_models(metrics, settings, by), by_volume, by).selectExpr(
+        *leading,
+        f"elt(int(quartile), {literals(SALES_CATEGORIES)}) AS sales_category",
+        f"* EXCEPT (quartile, {', '.join(leading)})",
+    )
+
+
+def best_models(metrics: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Give each SKU the model with the fewest extreme misses, provided that it beats the naive benchmark.
 
     Ties go to the smaller error of the total, then of the weeks; the latter alone does not unseat the
@@ -49,13 +60,11 @@ def select_winners(metrics: DataFrame, settings: Settings, by: Sequence[str] = (
     )
     beats_naive = """leader.extreme_weeks < naive.extreme_weeks
         OR leader.extreme_weeks = naive.extreme_weeks AND leader.ranked_total_err < naive.ranked_total_err"""
-    by_volume = [F.expr(nine_decimals("leader.total_actual")).desc(), "sku"]
-    return with_quartile(standings, by_volume, by).selectExpr(
+    return standings.selectExpr(
         *by,
         "sku",
         f"if({beats_naive}, leader.model, {literal(NAIVE)}) AS selected_model",
         "leader.total_actual",
-        f"elt(int(quartile), {literals(SALES_CATEGORIES)}) AS sales_category",
         "leader.extreme_weeks AS winner_extreme_weeks",
         "naive.extreme_weeks AS naive_extreme_weeks",
         "leader.n_weeks_scored",

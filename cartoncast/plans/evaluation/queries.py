@@ -15,6 +15,7 @@ from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import evaluation, winners
 from cartoncast.operators.checks import WINNER_CHECKS
 from cartoncast.plans.flow import EVALUATION, Contest
+from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def scored_weeks(spark: SparkSession, data_dir: str, settings: Settings = EVALUA
 
 def model_metrics(spark: SparkSession, data_dir: str, settings: Settings = EVALUATION) -> DataFrame:
     """Accuracy and interval quality per model and SKU."""
-    return evaluation.model_metrics(scored_weeks(spark, data_dir, settings))
+    return Contest(spark, data_dir, settings).metrics(settings)
 
 
 def model_winners(
@@ -44,8 +45,9 @@ def model_winners(
 ) -> DataFrame:
     """Rewrite the winner table from a contest of the delivered models and the naive benchmark."""
     contest = Contest(spark, data_dir, settings)
-    described = winners.describe_winners(contest.winners(settings), contest.labels)
-    return publish_checked(Warehouse(spark, output_dir), WINNER_CHECKS, described)
+    metrics, labels = side_by_side(spark, lambda: contest.metrics(settings), lambda: contest.labels)
+    chosen = winners.describe_winners(winners.select_winners(metrics, settings), labels)
+    return publish_checked(Warehouse(spark, output_dir), WINNER_CHECKS, chosen)
 
 
 def winner_history_snapshot(

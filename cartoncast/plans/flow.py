@@ -88,9 +88,9 @@ class Contest(Flow):
         """The latest vintages beside the weeks that they were for."""
         return evaluation.score_weeks(self.latest(run), self.weekly, run)
 
-    def winners(self, run: Settings) -> DataFrame:
-        """The winners that an evaluation would choose."""
-        return winners.select_winners(evaluation.model_metrics(self.scored(run)), run)
+    def metrics(self, run: Settings) -> DataFrame:
+        """Accuracy per model and SKU over those weeks."""
+        return evaluation.model_metrics(self.scored(run))
 
     @cached_property
     def current(self) -> DataFrame:

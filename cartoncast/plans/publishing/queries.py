@@ -13,6 +13,7 @@ from cartoncast.jobs.stock import fetched_snapshot
 from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import display, totals
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS
+from cartoncast.operators.winners import best_models
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Publication
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -112,7 +113,7 @@ def buyer_review_list(
 ) -> DataFrame:
     """SKUs to look at before ordering: the models disagree, or the best one often missed in the evaluation."""
     flow = Publication(spark, data_dir, settings)
-    return totals.buyer_review_list(flow.sku_totals, flow.winners(evaluation), settings)
+    return totals.buyer_review_list(flow.sku_totals, best_models(flow.metrics(evaluation), evaluation), settings)
 
 
 def demand_against_stock(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:

@@ -62,6 +62,16 @@ def demand_reconciliation(spark: SparkSession, data_dir: str, settings: Settings
     return audits.demand_reconciliation(inputs["order_lines"], categories, keys)
 
 
+def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's demand was settled only after the week, and so missed Monday's run."""
+    return audits.late_order_profile(Inputs(spark, data_dir)["order_lines"])
+
+
+def repeated_line_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and edited copies of order lines, which all count, inflate each SKU's demand."""
+    return audits.repeated_line_demand(Inputs(spark, data_dir)["order_lines"])
+
+
 def _checked_tables(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, tuple[checks.Suite, DataFrame]]:
     flow = Flow(spark, data_dir, settings)
     tables = (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.jobs.demand import in_scope
 from cartoncast.jobs.stock import sheet_rows
 from cartoncast.operators import backfill, daily, orders, stock, studies, weekly
-from cartoncast.plans.flow import PRODUCTION, Contest, Flow
+from cartoncast.operators.winners import winners_in_force
+from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Flow
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.scratch import materialize
@@ -60,6 +62,30 @@ def backfill_reimputation(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def holdout_leakage_study(spark: SparkSession, data_dir: str, settings: Settings = EVALUATION) -> DataFrame:
+    """Each SKU's ceiling and demand before and after the held-out weeks are kept from setting the ceiling."""
+    complete = materialize(Flow(spark, data_dir, settings).complete_weeks, "weeks")
+    blind = replace(settings, ceiling_blind_weeks=settings.holdout_weeks)
+    builds = weekly.weekly_demand(complete, settings), weekly.weekly_demand(complete, blind)
+    return studies.compare_weekly_builds(*builds).drop("low_days_before", "low_days_after")
+
+
+def calibration_gate_study(spark: SparkSession, data_dir: str, settings: Settings = EVALUATION) -> DataFrame:
+    """How the winners would shift if they also needed honest bands, as ordering by the upper bound would ask."""
+    return studies.calibration_gate_study(Contest(spark, data_dir, settings).metrics(settings), settings)
+
+
+def winner_payoff(spark: SparkSession, data_dir: str, settings: Settings = EVALUATION) -> DataFrame:
+    """Whether the winners in force do better on the held-out weeks than one model for all SKUs would."""
+    contest = Contest(spark, data_dir, settings)
+    return studies.winner_payoff(contest.scored(settings), winners_in_force(contest.inputs["winner_history"]), settings)
+
+
+def demand_patterns(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
+    """How often and how evenly each SKU sells, which tells where extreme misses cannot be avoided."""
+    return studies.demand_patterns(Flow(spark, data_dir, settings).weekly)
+
+
 def _daily_builds(inputs: Inputs, stockouts: Sequence[DataFrame], settings: Settings) -> list[DataFrame]:
     """Daily demand under each set of stock-outs, from a single pass over the order lines."""
     sales = orders.daily_sales(orders.demand_lines(inputs["order_lines"])).drop("n_lines")

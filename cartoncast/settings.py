@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import date
 from statistics import NormalDist
 
+from cartoncast.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,6 +23,8 @@ class Settings:
     max_low_stock_days: int = 3
     # A SKU's first weeks fill the sales channel and must not set its ceiling.
     channel_fill_weeks: int = 2
+    # Nor may this many of the last weeks. Set to the holdout, it keeps an evaluation from peeking.
+    ceiling_blind_weeks: int = 0
     # The quantile of weekly demand that counts as a typical strong week.
     ceiling_quantile: float = 0.75
     exact_ceilings: bool = True
@@ -67,6 +71,7 @@ class Settings:
         minimums = {
             "launch_weeks": 0,
             "channel_fill_weeks": 0,
+            "ceiling_blind_weeks": 0,
             "holdout_weeks": 0,
             "horizon_weeks": 1,
             "kalman_min_train_weeks": 3,
@@ -74,13 +79,13 @@ class Settings:
         }
         for name, minimum in minimums.items():
             if getattr(self, name) < minimum:
-                raise ValueError(f"{name} must be at least {minimum}")
+                raise SettingsError(f"{name} must be at least {minimum}")
         if not self.models or len(set(self.models)) < len(self.models):
-            raise ValueError("models must name at least one model, and none twice")
+            raise SettingsError("models must name at least one model, and none twice")
         if not 0 < self.confidence_level < 1:
-            raise ValueError("confidence_level must lie between 0 and 1")
+            raise SettingsError("confidence_level must lie between 0 and 1")
         if not 0 < self.ceiling_quantile <= 1:
-            raise ValueError("ceiling_quantile must be above 0 and at most 1")
+            raise SettingsError("ceiling_quantile must be above 0 and at most 1")
 
     @property
     def z_score(self) -> float:
