@@ -60,5 +60,7 @@ def synthetic_histories(spark: SparkSession, n_series: int = 4000, n_weeks: int
     mean = f"exp({log_mean}) * (1 + {launch} * exp(-week / 2))"
     demand = f"greatest(rint({mean} + ({mean} * 0.5 * {noise} + 2 * sqrt({mean})) * {normal}), 0D)"
     return spark.range(n_series).selectExpr(
-        "0L AS holdout_weeks", "string(id) AS sku", f"transform(sequence(0, {n_weeks - 1}), week -> {demand}) AS history"
+        "0L AS holdout_weeks",
+        "string(id) AS sku",
+        f"transform(sequence(0, {n_weeks - 1}), week -> {demand}) AS history",
     )

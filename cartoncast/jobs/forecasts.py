@@ -13,7 +13,7 @@ from cartoncast.errors import EmptyResultError
 from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.forecasters.training import training_histories
 from cartoncast.functions.literals import literal
-from cartoncast.operators.vintages import judge_deliveries
+from cartoncast.operators.vintages import IS_ACCEPTED, rejected_forecasts, sound_forecasts
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import as_vintage
@@ -59,11 +59,12 @@ def store_vintages(forecasts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse["forecast_vintages"].replace_partitions(as_vintage(forecasts))
 
 
-def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge outside forecasts, store the rejected ones with their verdict, and return them all."""
-    judged = materialize(judge_deliveries(as_vintage(deliveries)), "deliveries")
-    warehouse["rejected_forecasts"].replace_partitions(judged.where("verdict != 'accepted'"))
-    return judged
+def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Judge outside forecasts and return the accepted and the rejected rows. The latter are stored."""
+    deliveries = as_vintage(deliveries)
+    sound = materialize(sound_forecasts(deliveries), "deliveries")
+    rejected = warehouse["rejected_forecasts"].replace_partitions(rejected_forecasts(deliveries, sound))
+    return sound.where(IS_ACCEPTED), rejected
 
 
 def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
@@ -76,10 +77,10 @@ def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: da
         f"(model_name != {literal(model)} OR forecast_run_date >= DATE{literal(run)})"
         for model, run in newest_vintages(store.partitions(), run_date)
     ]
-    judged = sort_deliveries(deliveries.where(" AND ".join(is_open)), warehouse)
+    accepted, rejected = sort_deliveries(deliveries.where(" AND ".join(is_open)), warehouse)
     # A second delivery may contradict every row of a stored vintage, which then has to go.
-    contradicted = store.partitions_of(judged.where("verdict = 'conflict'"))
-    store.replace_partitions(judged.where("verdict = 'accepted'").select(*VINTAGE_COLUMNS), clear=contradicted)
+    contradicted = store.partitions_of(rejected.where("verdict = 'conflict'"))
+    store.replace_partitions(accepted.select(*VINTAGE_COLUMNS), clear=contradicted)
 
 
 def newest_vintages(vintages: Iterable[Partition], as_of: date = date.max) -> list[Partition]:

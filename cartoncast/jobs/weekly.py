@@ -98,7 +98,9 @@ def snapshot_winners(winners: DataFrame, inputs: Inputs, warehouse: Warehouse, s
     """Make these winners the history's only rows of the run date. A new history starts from the given one."""
     history = warehouse["winner_history"].create_if_missing(inputs.or_empty("winner_history"))
     snapshot = winners.selectExpr(
-        f"{literal(settings.run_date)} AS evaluation_run_date", f"bigint({settings.holdout_weeks}) AS holdout_weeks", "*"
+        f"{literal(settings.run_date)} AS evaluation_run_date",
+        f"bigint({settings.holdout_weeks}) AS holdout_weeks",
+        "*",
     )
     history.replace_partitions(snapshot, clear=[(settings.run_date.isoformat(),)])
 

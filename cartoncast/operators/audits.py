@@ -19,7 +19,11 @@ def negative_demand_rows(daily: DataFrame, weekly: DataFrame) -> DataFrame:
 
     def below_zero(rows: DataFrame, suite: Suite, grain: str) -> DataFrame:
         return suite.violations(rows, "non_negative").selectExpr(
-            f"{literal(grain)} AS grain", "sku", f"{suite.period} AS period_start", "net_qty_raw", "net_qty_unconstrained"
+            f"{literal(grain)} AS grain",
+            "sku",
+            f"{suite.period} AS period_start",
+            "net_qty_raw",
+            "net_qty_unconstrained",
         )
 
     return below_zero(daily, DAILY_CHECKS, "day").unionByName(below_zero(weekly, WEEKLY_CHECKS, "week"))

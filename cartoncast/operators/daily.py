@@ -75,9 +75,9 @@ def daily_demand(days: DataFrame, settings: Settings) -> DataFrame:
 
 def _selling_period(days: DataFrame) -> DataFrame:
     """Drop stock-outs before a SKU's first sale and after the last sale of any SKU, and add both dates."""
-    by_sku = days.repartition("sku")
-    # Worded with both columns so that none is pruned from the subquery. Its plan then equals the main
-    # one, and Spark reads the same shuffle twice instead of scanning the order lines twice.
+    # The subquery reads the main plan's shuffle instead of scanning the order lines again, as long as the two
+    # plans stay equal. So it uses every column, and the null filter that a later join would infer is here.
+    by_sku = days.where("sku IS NOT NULL").repartition("sku")
     sale_day = "CASE WHEN net_qty IS NOT NULL OR NOT is_low_stock THEN sales_date END"
     last_day = by_sku.selectExpr(f"max({sale_day})").scalar()
     return (

@@ -1,4 +1,4 @@
-"""Joining on a key with few values, such as a model or a date."""
+"""Joining a large table with a short summary, such as one row per model or per date."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ MAX_BROADCAST_ROWS = 100_000
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary of a large table, and mark it for broadcast if it does turn out small.
 
-    Spark estimates a summary by the size of its input. It would start to shuffle the other side by the few
-    key values before it learns better. A summary above the limit is returned as it is, for a shuffle join.
+    Spark estimates a summary by the size of its input, and would start to shuffle the other side, often by a
+    handful of hot keys, before it learns better. A summary above the limit is left to a shuffle join.
     """
     rows = summary.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:

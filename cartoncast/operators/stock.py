@@ -55,11 +55,12 @@ def inventory_snapshot(variants: DataFrame, levels: DataFrame, snapshot_date: da
     An item fetched twice counts once, under the SKU that it had first. An item without any level falls
     back on the old count in the product payload.
     """
+    item = "struct(fetch_order, variant_sku, product_title, sku_status, legacy_inventory_quantity)"
     items = (
         variants.where(f"variant_sku != {literal(MISSING_SKU)}")
         .selectExpr("struct(payload_id, variant_index) AS fetch_order", "*")
         .groupBy("inventory_item_id")
-        .agg(F.expr("min(struct(fetch_order, variant_sku, product_title, sku_status, legacy_inventory_quantity)) AS item"))
+        .agg(F.expr(f"min({item}) AS item"))
         .select("inventory_item_id", "item.*")
     )
     available = (

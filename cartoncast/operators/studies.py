@@ -221,7 +221,8 @@ def winner_payoff(scored: DataFrame, winners: DataFrame, settings: Settings) ->
 
     Only the SKU weeks that all three strategies forecast are counted, so the rows are comparable.
     """
-    strategies = f"map('winner', selected_model, 'fallback', {literal(settings.fallback_model)}, 'naive', {literal(NAIVE)})"
+    fallback = literal(settings.fallback_model)
+    strategies = f"map('winner', selected_model, 'fallback', {fallback}, 'naive', {literal(NAIVE)})"
     return (
         scored.join(winners, "sku")
         .selectExpr("*", f"explode({strategies}) AS (strategy, strategy_model)")

@@ -215,7 +215,7 @@ def buyer_review_list(totals: DataFrame, winners: DataFrame, settings: Settings)
             "forecast_total_qty",
             "model_divergence",
             "winner_extreme_rate",
-            f"CASE WHEN {is_hard} AND {is_disputed} THEN 'both' WHEN {is_hard} THEN 'hard' ELSE 'disputed' END AS reason",
+            f"if({is_hard}, if({is_disputed}, 'both', 'hard'), 'disputed') AS reason",
         )
     )
 

@@ -20,6 +20,7 @@ from cartoncast.sources.scratch import materialize
 
 VINTAGE_KEY = ["model_name", "forecast_run_date"]
 FORECAST_KEY = [*VINTAGE_KEY, "sku", "forecast_week_start"]
+IS_ACCEPTED = "verdict = 'accepted'"
 
 _VALUES = [name for name in VINTAGE_COLUMNS if name not in FORECAST_KEY]
 _IS_COMPLETE = " AND ".join(
@@ -32,44 +33,46 @@ _IS_ON_GRID = (
 _IS_SOUND = f"{_IS_COMPLETE} AND {_IS_ON_GRID}"
 
 
-def accepted_forecasts(deliveries: DataFrame) -> DataFrame:
-    """Each delivered forecast once, if it is complete, on the Monday grid and not contradicted."""
-    return _sound_forecasts(deliveries).where("NOT is_contradicted").select(*VINTAGE_COLUMNS)
+def sound_forecasts(deliveries: DataFrame, copies_per_row: str = "1") -> DataFrame:
+    """One row per forecast that has a complete version on the Monday grid, with ``n_copies`` and a ``verdict``.
 
+    That is 'accepted', or 'conflict' if such versions differ. Comparing extremes finds this in one
+    aggregation, whereas a window would put all versions of a much repeated forecast into one task.
+    """
+    differs = " OR ".join(f"min({name}) != max({name})" for name in _VALUES)
+    return (
+        deliveries.where(_IS_SOUND)
+        .groupBy(*FORECAST_KEY)
+        .agg(
+            *(F.expr(f"min({name}) AS {name}") for name in _VALUES),
+            F.expr(f"sum({copies_per_row}) AS n_copies"),
+            F.expr(f"if({differs}, 'conflict', 'accepted') AS verdict"),
+        )
+    )
 
-def count_copies(deliveries: DataFrame, copies_per_row: str = "1") -> DataFrame:
-    """The distinct delivered rows, each with its ``n_copies``."""
-    return deliveries.groupBy(*VINTAGE_COLUMNS).agg(F.expr(f"sum({copies_per_row}) AS n_copies"))
 
+def accepted_forecasts(deliveries: DataFrame) -> DataFrame:
+    """Each delivered forecast once, if it is complete, on the Monday grid and not contradicted."""
+    return sound_forecasts(deliveries).where(IS_ACCEPTED).select(*VINTAGE_COLUMNS)
 
-def judge_deliveries(deliveries: DataFrame, copies_per_row: str = "1") -> DataFrame:
-    """The distinct delivered rows with ``n_copies`` and a ``verdict``.
 
-    Contradictions are found by aggregation and joined back, because a window would put all versions of a
-    much repeated forecast into one task.
-    """
-    contradicted = _sound_forecasts(deliveries).where("is_contradicted").select(*FORECAST_KEY, "is_contradicted")
+def rejected_forecasts(deliveries: DataFrame, sound: DataFrame, copies_per_row: str = "1") -> DataFrame:
+    """All other distinct delivered rows with ``n_copies`` and a ``verdict``, given their ``sound_forecasts``."""
+    conflicts = sound.where(f"NOT {IS_ACCEPTED}").selectExpr(*FORECAST_KEY, "true AS is_contradicted")
     verdict = f"""CASE
         WHEN NOT ({_IS_COMPLETE}) THEN 'incomplete'
         WHEN NOT ({_IS_ON_GRID}) THEN 'off_grid'
-        WHEN is_contradicted THEN 'conflict'
-        ELSE 'accepted'
+        ELSE 'conflict'
     END"""
-    return (
-        count_copies(deliveries, copies_per_row)
-        .join(contradicted, FORECAST_KEY, "left")
-        .selectExpr(*VINTAGE_COLUMNS, "n_copies", f"{verdict} AS verdict")
+    rejected = deliveries.join(broadcast_if_small(conflicts), FORECAST_KEY, "left").where(
+        f"is_contradicted OR NOT ({_IS_SOUND})"
     )
+    return count_copies(rejected, copies_per_row).withColumn("verdict", F.expr(verdict))
 
 
-def _sound_forecasts(deliveries: DataFrame) -> DataFrame:
-    """One row per forecast that has a complete version on the grid, and whether such versions differ."""
-    differs = " OR ".join(f"min({name}) != max({name})" for name in _VALUES)
-    return (
-        deliveries.where(_IS_SOUND)
-        .groupBy(*FORECAST_KEY)
-        .agg(F.expr(f"{differs} AS is_contradicted"), *(F.expr(f"min({name}) AS {name}") for name in _VALUES))
-    )
+def count_copies(deliveries: DataFrame, copies_per_row: str = "1") -> DataFrame:
+    """The distinct delivered rows, each with its ``n_copies``."""
+    return deliveries.groupBy(*VINTAGE_COLUMNS).agg(F.expr(f"sum({copies_per_row}) AS n_copies"))
 
 
 def latest_vintages(forecasts: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ first_table AS MATERIALIZED (
 second_labels AS MATERIALIZED (
     WITH order_lines AS (
         SELECT * FROM all_lines
-        WHERE last_updated_at < TIMESTAMP '2026-03-04' AND last_updated_at > ALL (SELECT last_updated_at FROM first_table)
+        WHERE last_updated_at < TIMESTAMP '2026-03-04'
+            AND last_updated_at > ALL (SELECT last_updated_at FROM first_table)
     )
     SELECT * FROM $sku_labels
 ),

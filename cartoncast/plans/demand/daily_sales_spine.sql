@@ -1,6 +1,7 @@
 -- uses: scoped_daily_sales, low_stock_days
 WITH spans AS (
-    SELECT sku, min(sales_date) AS first_day, max(max(sales_date)) OVER () AS last_day FROM scoped_daily_sales GROUP BY sku
+    SELECT sku, min(sales_date) AS first_day, max(max(sales_date)) OVER () AS last_day
+    FROM scoped_daily_sales GROUP BY sku
 ),
 ages AS (SELECT sku, first_day, unnest(range(last_day - first_day + 1))::INTEGER AS age FROM spans),
 calendar AS (SELECT sku, first_day + age AS sales_date, age FROM ages)

@@ -1,4 +1,6 @@
-WITH cycles AS (SELECT sku, list(selected_model ORDER BY evaluation_run_date DESC) AS models FROM winner_history GROUP BY sku),
+WITH cycles AS (
+    SELECT sku, list(selected_model ORDER BY evaluation_run_date DESC) AS models FROM winner_history GROUP BY sku
+),
 counted AS (
     SELECT *,
         [age FOR age IN range(1, len(models)) IF models[age] != models[age + 1]] AS switches,

@@ -3,9 +3,11 @@ WITH flawed AS (
     SELECT *,
         CASE
             WHEN sku IS NULL OR forecast_week_start IS NULL OR train_end_week IS NULL OR (
-                isfinite(forecast_value) AND isfinite(lower_bound) AND isfinite(upper_bound) AND isfinite(confidence_level)
+                isfinite(forecast_value) AND isfinite(lower_bound) AND isfinite(upper_bound)
+                    AND isfinite(confidence_level)
             ) IS NOT TRUE THEN 'incomplete'
-            WHEN isodow(forecast_week_start) != 1 OR isodow(train_end_week) != 1 OR forecast_week_start <= train_end_week
+            WHEN isodow(forecast_week_start) != 1 OR isodow(train_end_week) != 1
+                OR forecast_week_start <= train_end_week
                 THEN 'off_grid'
         END AS flaw
     FROM (SELECT *, count(*) AS n_copies FROM forecast_vintages GROUP BY ALL)

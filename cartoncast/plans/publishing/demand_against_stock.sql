@@ -1,6 +1,7 @@
 -- uses: base_demand, inventory_snapshot
 WITH on_hand AS (
-    SELECT regexp_replace(regexp_replace(sku, '^90939', '91386'), '-LK\z', '') AS sku, sum(inventory_qty)::BIGINT AS on_hand_qty
+    SELECT regexp_replace(regexp_replace(sku, '^90939', '91386'), '-LK\z', '') AS sku,
+        sum(inventory_qty)::BIGINT AS on_hand_qty
     FROM inventory_snapshot GROUP BY 1
 )
 SELECT sku, forecast_total_qty, on_hand_qty,

@@ -15,5 +15,6 @@ SELECT model_name, sku, sku_description, selected_model, ds,
     units * winsor_cap_qty AS winsor_cap_qty, units * forecast_value AS forecast_value,
     units * lower_bound AS lower_bound, units * upper_bound AS upper_bound,
     unit_conversion, confidence_level, forecast_run_date, train_end_week,
-    if(week_start IS NULL, 'forecast only', if(forecast_week_start IS NULL, 'train (history)', 'test (holdout)')) AS period
+    if(week_start IS NULL, 'forecast only', if(forecast_week_start IS NULL, 'train (history)', 'test (holdout)'))
+        AS period
 FROM matched

@@ -7,7 +7,8 @@ WITH per_sku AS (
     )
     GROUP BY sku
 )
-SELECT sku, len(totals) AS n_models_comparable, list_min(totals) AS min_model_total, list_max(totals) AS max_model_total,
+SELECT sku, len(totals) AS n_models_comparable, list_min(totals) AS min_model_total,
+    list_max(totals) AS max_model_total,
     (max_model_total - min_model_total) / nullif(list_avg(totals), 0) AS divergence_ratio,
     CASE
         WHEN divergence_ratio IS NULL OR len(totals) < 2 THEN 'n/a (single model)'

@@ -1,6 +1,7 @@
 -- uses: screened_lines, scoped_daily_sales
 WITH spans AS (
-    SELECT sku, min(sales_date) AS first_day, max(max(sales_date)) OVER () AS last_day FROM scoped_daily_sales GROUP BY sku
+    SELECT sku, min(sales_date) AS first_day, max(max(sales_date)) OVER () AS last_day
+    FROM scoped_daily_sales GROUP BY sku
 )
 SELECT date_trunc('month', order_date)::DATE AS order_month,
     CASE

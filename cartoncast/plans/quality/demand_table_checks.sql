@@ -22,7 +22,8 @@ rules AS (
         ('weekly_demand', ['not_null', 'unique', 'no_gaps', 'non_negative', 'monday_start'])
     ) AS suites (table_name, checks)
 )
-SELECT table_name, check_name, coalesce(sizes.n, 0) AS n_rows, coalesce(found.n, 0) AS n_violations, found.n IS NULL AS passed
+SELECT table_name, check_name, coalesce(sizes.n, 0) AS n_rows, coalesce(found.n, 0) AS n_violations,
+    found.n IS NULL AS passed
 FROM rules
 LEFT JOIN (SELECT table_name, count(*) AS n FROM checked GROUP BY ALL) AS sizes USING (table_name)
 LEFT JOIN (SELECT *, count(*) AS n FROM violations GROUP BY ALL) AS found USING (table_name, check_name)

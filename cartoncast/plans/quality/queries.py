@@ -14,7 +14,7 @@ from cartoncast.sources.inputs import Inputs
 
 def demand_table_checks(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """The outcome of every check that guards the models' input; ``check_violations`` shows the offenders."""
-    summaries = (suite.summary(rows) for suite, rows in _checked_tables(spark, data_dir, settings).values())
+    summaries = (suite.summary(rows) for suite, rows in _checked_tables(Flow(spark, data_dir, settings)).values())
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -22,7 +22,7 @@ def check_violations(
     spark: SparkSession, data_dir: str, table_name: str, check_name: str, settings: Settings = PRODUCTION
 ) -> DataFrame:
     """The rows, keys or series behind one row of ``demand_table_checks``."""
-    suite, rows = _checked_tables(spark, data_dir, settings)[table_name]
+    suite, rows = _checked_tables(Flow(spark, data_dir, settings))[table_name]
     return suite.violations(rows, check_name)
 
 
@@ -35,7 +35,7 @@ def negative_demand_rows(spark: SparkSession, data_dir: str, settings: Settings
 def source_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw tables have missing, repeated or unexpected values in the columns that matter."""
     inputs = Inputs(spark, data_dir)
-    results = (checks.check_column(inputs[table], table, column, check) for table, column, check in checks.SOURCE_CHECKS)
+    results = (checks.check_column(inputs[table], table, *rule) for table, *rule in checks.SOURCE_CHECKS)
     return reduce(DataFrame.unionByName, results)
 
 
@@ -72,8 +72,7 @@ def repeated_line_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_line_demand(Inputs(spark, data_dir)["order_lines"])
 
 
-def _checked_tables(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, tuple[checks.Suite, DataFrame]]:
-    flow = Flow(spark, data_dir, settings)
+def _checked_tables(flow: Flow) -> dict[str, tuple[checks.Suite, DataFrame]]:
     tables = (
         (checks.LABEL_CHECKS, flow.labels),
         (checks.LOW_STOCK_CHECKS, stock.low_stock_days(flow.inputs["stock_history"])),

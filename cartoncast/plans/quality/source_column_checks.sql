@@ -8,8 +8,10 @@ WITH cells AS (
     UNION ALL SELECT 'forecast_vintages', 'sku', sku FROM forecast_vintages
 ),
 rules (table_name, column_name, check_name) AS (VALUES
-    ('order_lines', 'sku', 'not_null'), ('order_lines', 'order_date', 'not_null'), ('order_lines', 'net_qty', 'not_null'),
-    ('order_lines', 'line_id', 'unique'), ('product_categories', 'sku', 'not_null'), ('product_categories', 'sku', 'unique'),
+    ('order_lines', 'sku', 'not_null'), ('order_lines', 'order_date', 'not_null'),
+    ('order_lines', 'net_qty', 'not_null'),
+    ('order_lines', 'line_id', 'unique'), ('product_categories', 'sku', 'not_null'),
+    ('product_categories', 'sku', 'unique'),
     ('stock_history', 'sku_status', 'accepted_values'), ('forecast_vintages', 'sku', 'not_null')
 ),
 judged AS (

@@ -10,7 +10,8 @@ counted AS (
     SELECT model_name, forecast_run_date, sku, len(weeks) AS n_rows,
         len([w FOR w IN weeks IF isodow(w) != 1]) AS n_not_monday,
         len([n FOR n IN copies IF n > 1]) AS n_repeated_weeks,
-        coalesce(len(generate_series(list_min(mondays), list_max(mondays), INTERVAL 7 DAY)) - len(mondays), 0) AS n_missing_weeks
+        coalesce(len(generate_series(list_min(mondays), list_max(mondays), INTERVAL 7 DAY)) - len(mondays), 0)
+            AS n_missing_weeks
     FROM series
 )
 SELECT * FROM counted WHERE n_not_monday > 0 OR n_repeated_weeks > 0 OR n_missing_weeks > 0

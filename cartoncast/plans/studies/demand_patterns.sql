@@ -1,5 +1,6 @@
 -- uses: weekly_demand
-SELECT sku, count(*) AS n_weeks, count(sold) AS n_selling_weeks, n_weeks / nullif(n_selling_weeks, 0) AS demand_interval,
+SELECT sku, count(*) AS n_weeks, count(sold) AS n_selling_weeks,
+    n_weeks / nullif(n_selling_weeks, 0) AS demand_interval,
     (stddev_pop(sold) / avg(sold)) ** 2 AS squared_variation,
     CASE
         WHEN n_selling_weeks = 0 THEN 'no demand'

@@ -1,6 +1,7 @@
 -- uses: weekly_demand
 WITH origins AS (
-    SELECT sku, week_start AS train_end_week, 3 * winsor_ref_p75 AS cap, avg(net_qty_unconstrained) OVER last_four AS mean
+    SELECT sku, week_start AS train_end_week, 3 * winsor_ref_p75 AS cap,
+        avg(net_qty_unconstrained) OVER last_four AS mean
     FROM weekly_demand
     WINDOW last_four AS (PARTITION BY sku ORDER BY week_start ROWS 3 PRECEDING)
     QUALIFY count(*) OVER last_four = 4

@@ -9,6 +9,7 @@ A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells w
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -62,13 +63,15 @@ class Table:
         self.path = f"{root}/{spec.name}"
 
     def last_commit(self) -> Commit:
-        commits = Location(self.spark, self.path).glob("_commits/*.json")
-        if not commits:
-            return Commit()
-        return Commit(**json.loads(Location(self.spark, f"{self.path}/{commits[-1]}").read_text()))
+        """The current state. Commits are numbered without gaps, so a few lookups find it among any number."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        number = bisect(range(1, beyond), False, lo=beyond // 2, key=lambda n: not self._commit_file(n).exists())
+        return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit()
 
     def exists(self) -> bool:
-        return self.last_commit().number > 0
+        return self._commit_file(1).exists()
 
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows, known without reading any."""
@@ -125,12 +128,7 @@ class Table:
         Only folders that hold such rows are rewritten, so the first write of a day merely adds a folder.
         """
         previous = self.last_commit()
-        write_name = "regexp_extract(_metadata.file_path, '.*/(write-[0-9a-f]+)/')"
-        matches = self.read(within).where(condition)
-        found = set()
-        if matches.inputFiles():
-            found = set(matches.selectExpr(write_name, *self._partition_names()).distinct().collect())
-        hit = [folder for folder in previous.folders if (folder.split("/")[0], *_partition_of(folder)) in found]
+        hit = self._folders_holding(self.read(within).where(condition), previous)
         kept = [folder for folder in previous.folders if folder not in hit]
         if hit:
             kept += self._write(self._load(hit, previous.columns).where(f"({condition}) IS NOT TRUE"))[0]
@@ -184,6 +182,13 @@ class Table:
     def _partition_names(self) -> list[str]:
         return [f"coalesce(string({value}), '')" for value in self.spec.partition_by.values()]
 
+    def _folders_holding(self, stored: DataFrame, commit: Commit) -> list[str]:
+        if not stored.inputFiles():
+            return []
+        write_name = "regexp_extract(_metadata.file_path, '.*/(write-[0-9a-f]+)/')"
+        found = set(stored.selectExpr(write_name, *self._partition_names()).distinct().collect())
+        return [folder for folder in commit.folders if (folder.split("/")[0], *_partition_of(folder)) in found]
+
     def _folders_of(self, write_id: str) -> list[str]:
         pattern = "/".join([f"write-{write_id}", *(f"{level}=*" for level in self.spec.partition_by)])
         return Location(self.spark, self.path).glob(pattern)
@@ -198,7 +203,10 @@ class Table:
     def _commit(self, previous: Commit, folders: list[str], columns: list[dict], progress: str | None) -> None:
         columns = list({column["name"]: column for column in columns}.values())
         commit = Commit(previous.number + 1, self.spec.description, columns, folders, progress or previous.progress)
-        Location(self.spark, f"{self.path}/_commits/{commit.number:012d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
 
 
 def _partition_of(folder: str) -> Partition:

@@ -30,7 +30,7 @@ _SPECS = (
     ),
     TableSpec("rejected_forecasts", "Delivered forecast rows that were refused, and why.", _FORECAST_KEY, _BY_VINTAGE),
     TableSpec("forecast_vintages", "The uncapped forecasts of every model and run date.", _FORECAST_KEY, _BY_VINTAGE),
-    TableSpec("scored_weeks", "Forecasts beside the held-out weeks they were for.", ("model_name", "sku", "week_start")),
+    TableSpec("scored_weeks", "Forecasts beside their held-out weeks.", ("model_name", "sku", "week_start")),
     TableSpec("model_metrics", "Accuracy and interval quality per model and SKU.", ("model_name", "sku")),
     TableSpec("model_winners", "The model that each SKU was given by the latest evaluation.", ("sku",)),
     TableSpec(

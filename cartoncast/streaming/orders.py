@@ -42,7 +42,8 @@ def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:
 def live_stock_cover(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Days of cover of the run date's stock. Each date is a stream of its own, with its own table."""
     table = context.warehouse.for_day("live_stock_cover", context.settings.run_date)
-    stock = materialize(fetched_snapshot(context.inputs, context.settings.run_date).select("sku", "inventory_qty"), "snapshot")
+    snapshot = fetched_snapshot(context.inputs, context.settings.run_date)
+    stock = materialize(snapshot.select("sku", "inventory_qty"), "snapshot")
 
     def merge(sales: DataFrame, progress: str | None) -> None:
         # The first batch also enters the SKUs that have not sold.

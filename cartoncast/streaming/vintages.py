@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartoncast.jobs.forecasts import newest_vintages
-from cartoncast.operators.vintages import count_copies, judge_deliveries
+from cartoncast.operators.vintages import IS_ACCEPTED, count_copies, rejected_forecasts, sound_forecasts
 from cartoncast.sources.inputs import as_vintage
 from cartoncast.sources.schemas import VINTAGE_COLUMNS
+from cartoncast.sources.scratch import materialized
 from cartoncast.sources.tables import Table
 from cartoncast.streaming.live import LiveTable, StreamContext
 
@@ -24,7 +25,9 @@ def live_deliveries(deliveries: DataFrame, context: StreamContext) -> LiveTable:
         if table.exists():
             touched = table.partitions_of(rows.selectExpr("*", "explode(array('accepted', 'conflict')) AS verdict"))
             rows = rows.unionByName(table.read(touched).drop("verdict"))
-        table.replace_partitions(judge_deliveries(rows, "n_copies"), clear=touched, progress=progress)
+        with materialized(table.spark, sound_forecasts(rows, "n_copies"), "deliveries") as sound:
+            judged = rejected_forecasts(rows, sound, "n_copies").unionByName(sound.where(IS_ACCEPTED))
+            table.replace_partitions(judged, clear=touched, progress=progress)
 
     return LiveTable(table, as_vintage(deliveries), merge, summarise=count_copies)
 

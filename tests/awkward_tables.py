@@ -30,6 +30,7 @@ TITLES += [None, "Coffee", "RMA 7", "Karma", "Marketing"]
 CUSTOMERS = ["Kiosk"] * 20 + [None, "VYRNO 1", "vyrno", "Staff Account"]
 CELLS = ["0", "-1", "2.5", "3.5", "0.5", "-0.5", " 4\t", "1e1", "1,200", "", "inf", None]
 MODELS = ["ext_foundation", "ext_other", "naive_4wk_avg", "a/b é", ""]
+FORECAST_VALUES = [[7.0], [10.5], [14.0], [0.0], [0.025, 5.0, -1.0, 1e12], [21.0] * 9 + [nan, inf, None]]
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
@@ -132,7 +133,7 @@ def _forecasts(rng: Random) -> Iterator[tuple]:
     for model in MODELS:
         for run_date, train_end in rng.sample(runs, 3):
             for sku in rng.sample([*SKUS, "unsold", None], 28):
-                values = rng.choice([[7.0], [10.5], [14.0], [0.0], [0.025, 5.0, -1.0, 1e12], [21.0] * 9 + [nan, inf, None]])
+                values = rng.choice(FORECAST_VALUES)
                 for step in rng.choice([range(1, 11), range(14), range(11, 14)]):
                     week = _sometimes_null(rng, train_end + timedelta(7 * step - (rng.random() < 0.03)))
                     for _ in range(rng.choice([0] + [1] * 12 + [2])):

@@ -34,7 +34,9 @@ def test_deliveries_are_judged_by_their_first_flaw(spark):
         forecast(sku="mended", forecast_value=-1.0),
     ]
     deliveries = frame(spark, "forecast_vintages", rows)
-    assert tuples(vintages.judge_deliveries(deliveries), "sku", "verdict", "n_copies") == [
+    sound = vintages.sound_forecasts(deliveries)
+    judged = sound.where(vintages.IS_ACCEPTED).unionByName(vintages.rejected_forecasts(deliveries, sound))
+    assert tuples(judged, "sku", "verdict", "n_copies") == [
         (None, "incomplete", 1),
         ("copied", "accepted", 2),
         ("infinite", "incomplete", 1),
@@ -50,7 +52,8 @@ def test_deliveries_are_judged_by_their_first_flaw(spark):
 
 
 @pytest.mark.parametrize(
-    "columns", [["* EXCEPT (sku)"], ["*", "1 AS extra"], ["* EXCEPT (upper_bound)", "float(upper_bound) AS upper_bound"]]
+    "columns",
+    [["* EXCEPT (sku)"], ["*", "1 AS extra"], ["* EXCEPT (upper_bound)", "float(upper_bound) AS upper_bound"]],
 )
 def test_delivery_of_another_shape_is_refused(spark, columns):
     with pytest.raises(SchemaMismatchError):
@@ -95,7 +98,7 @@ def test_scoring_at_its_boundaries(spark):
         "zero_large": (5.0, 0.0, 0),
         "zero_small": (4.99, 0.0, 0),
     }
-    forecasts = frame(spark, "forecast_vintages", [forecast(sku=s, forecast_value=case[0]) for s, case in cases.items()])
+    forecasts = frame(spark, "forecast_vintages", [forecast(sku=s, forecast_value=cases[s][0]) for s in cases])
     weekly = frame(spark, WEEKLY, [(sku, week(1), actual, low) for sku, (_, actual, low) in cases.items()])
     scored = evaluation.score_weeks(forecasts, weekly, SETTINGS)
     assert tuples(scored, "sku", "is_extreme_week", "in_interval", "round(ape, 2)", "rel_interval_width IS NULL") == [

@@ -20,7 +20,7 @@ from tests.support import SETTINGS, frame, tuples, week
 MODELS = [NAIVE, kalman.KALMAN, arima.ARIMA, POOLED, pretrained.PRETRAINED]
 RNG = np.random.default_rng(7)
 TRENDING = {
-    f"trend{n}": 80 + np.cumsum(RNG.normal(0, n % 3, size) + np.cumsum(RNG.normal(0, 0.1, size))) + RNG.normal(0, 2, size)
+    f"trend{n}": 80 + (RNG.normal(0, n % 3, size) + RNG.normal(0, 0.1, size).cumsum()).cumsum() + RNG.normal(0, 2, size)
     for n, size in enumerate([8, 9, 15, 30, 45, 60, 60, 60, 70, 70])
 }
 ODD = {
@@ -37,8 +37,8 @@ ODD = {
 
 
 def weekly_of(spark, series):
-    rows = [(sku, week(n + 1 - len(values)), float(qty)) for sku, values in series.items() for n, qty in enumerate(values)]
-    weekly = frame(spark, "sku string, week_start date, net_qty_unconstrained double", reversed(rows))
+    rows = [(sku, week(-age), float(qty)) for sku, values in series.items() for age, qty in enumerate(values[::-1])]
+    weekly = frame(spark, "sku string, week_start date, net_qty_unconstrained double", rows)
     return weekly.selectExpr("*", "true AS has_min_history", "true AS is_active")
 
 
@@ -49,7 +49,8 @@ def histories_of(spark, series):
 def bands(forecasts) -> dict[str, np.ndarray]:
     """Per SKU, the rows (lower, value, upper) over the weeks ahead."""
     rows = forecasts.toPandas().sort_values("forecast_week_start")
-    return {sku: group[["lower_bound", "forecast_value", "upper_bound"]].to_numpy().T for sku, group in rows.groupby("sku")}
+    columns = ["lower_bound", "forecast_value", "upper_bound"]
+    return {sku: group[columns].to_numpy().T for sku, group in rows.groupby("sku")}
 
 
 def trend_covariance(n_weeks, noise, level, slope):
@@ -126,8 +127,8 @@ def test_trend_states_use_no_later_week(spark):
     states = kalman.trend_states(histories_of(spark, TRENDING), SETTINGS, variances).collect()
     assert len(states) == sum(len(values) - 1 for values in TRENDING.values())
     for state in states:
-        values = TRENDING[state.sku]
-        (first, second), _ = dense_prediction(values[: len(values) - (week(0) - state.week_start).days // 7], variances, 2)
+        n_known = len(TRENDING[state.sku]) - (week(0) - state.week_start).days // 7
+        (first, second), _ = dense_prediction(TRENDING[state.sku][:n_known], variances, 2)
         assert_allclose(state[2:], [2 * first - second, second - first, first], atol=1e-6)
 
 
@@ -196,8 +197,8 @@ def test_nothing_is_stored_when_no_trend_can_be_fitted(spark, warehouse):
 
 def test_own_forecaster_can_join(spark, warehouse):
     def best_week(histories, settings):
-        peak = "array_max(history)"
-        return as_forecasts(with_steps(histories, settings), settings, model="'peak'", value=peak, lower=peak, upper=peak)
+        steps, peak = with_steps(histories, settings), "array_max(history)"
+        return as_forecasts(steps, settings, model="'peak'", value=peak, lower=peak, upper=peak)
 
     register_forecaster("peak", Forecaster(best_week))
     stored = run_models(weekly_of(spark, {"A": [1, 9, 2]}), warehouse, replace(SETTINGS, models=("peak",)))

@@ -75,7 +75,8 @@ def test_near_halves_go_away_from_zero(spark):
 
 
 def test_literals_come_back_unchanged(spark):
-    values = ["it's", "a\\b", "${spark.app.name}", "", 0.1, 1e-12, 7, date(2025, 1, 2), datetime(2025, 3, 9, 2, 30, 0, 1)]
+    values = ["it's", "a\\b", "${spark.app.name}", "", 0.1, 1e-12, 7]
+    values += [date(2025, 1, 2), datetime(2025, 3, 9, 2, 30, 0, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 

@@ -42,6 +42,11 @@ def test_weekly_demand_reads_the_orders_once_and_never_shuffles_dense_days(large
     assert "Exchange" not in plan[: plan.index("Generate explode(sequence")]
 
 
+def test_joining_weekly_demand_does_not_read_the_orders_again(large, data_dir, plan_of):
+    flow = Flow(large, data_dir, PRODUCTION)
+    assert len(order_scans(plan_of(flow.weekly.join(flow.inputs["winner_history"], "sku")))) == 1
+
+
 def test_order_lines_are_summed_before_their_first_shuffle(large, data_dir, plan_of):
     flow = Flow(large, data_dir, PRODUCTION)
     for plan in (plan_of(flow.daily), plan_of(flow.labels)):
@@ -51,7 +56,8 @@ def test_order_lines_are_summed_before_their_first_shuffle(large, data_dir, plan
 
 
 def test_sales_window_reaches_the_scan(large, data_dir, plan_of):
-    (scan,) = order_scans(plan_of(recent_sales(Inputs(large, data_dir)["order_lines"], PRODUCTION.run_date, PRODUCTION)))
+    sales = recent_sales(Inputs(large, data_dir)["order_lines"], PRODUCTION.run_date, PRODUCTION)
+    (scan,) = order_scans(plan_of(sales))
     assert "GreaterThanOrEqual(order_date,2026-02-18)" in scan and "LessThan(order_date,2026-03-04)" in scan
 
 

@@ -40,8 +40,8 @@ def sku_totals(spark, choices):
 
 
 def test_total_comes_from_the_winner_the_fallback_or_the_run_rate(sku_totals):
-    columns = "sku", "selected_model", "is_fallback_model", "n_forecast_weeks", "forecast_total_qty", "forecast_total_unit"
-    assert tuples(sku_totals, *columns) == [
+    columns = "sku", "selected_model", "is_fallback_model", "n_forecast_weeks", "forecast_total_qty"
+    assert tuples(sku_totals, *columns, "forecast_total_unit") == [
         ("A", "best", False, 2, 10.0, 20.0),
         ("A-LK", "outside", True, 1, 10.0, 30.0),
         ("B-LK", "outside", True, 1, 10.0, None),

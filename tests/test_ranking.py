@@ -26,4 +26,5 @@ def test_positions_within_groups(rows):
 @pytest.mark.parametrize(("by", "partition"), [([], ""), (["team"], "PARTITION BY team")])
 def test_quartiles(rows, by, partition):
     ranked = with_quartile(rows, [F.desc("score"), "id"], by)
-    assert tuples(ranked, "id", "quartile") == tuples(rows, "id", f"ntile(4) OVER ({partition} ORDER BY score DESC, id)")
+    window = f"ntile(4) OVER ({partition} ORDER BY score DESC, id)"
+    assert tuples(ranked, "id", "quartile") == tuples(rows, "id", window)

@@ -108,7 +108,11 @@ def test_backfill_adds_the_worst_reading_of_missing_dates_once(spark, warehouse,
     paths = {name: str(tmp_path / name) for name in sheets}
     inputs = Inputs(spark, stock_history=frame(spark, "stock_history", [(day(1), "other", None, 5)]))
 
-    added = [(day(0), "007", None, 4, None, None), (day(0), "A", "TRUE", 2, None, 1.5), (day(0), "B", None, -1, None, 0)]
+    added = [
+        (day(0), "007", None, 4, None, None),
+        (day(0), "A", "TRUE", 2, None, 1.5),
+        (day(0), "B", None, -1, None, 0),
+    ]
     assert tuples(jobs.run_backfill(inputs, warehouse, paths)) == added
     assert "{'no_date': 1, 'no_quantity': 1, 'no_sku': 1}" in caplog.text
     history = warehouse["stock_history"]

@@ -16,7 +16,8 @@ LABELS = "sku string, sku_description string"
 
 def test_rerun_replaces_only_its_own_vintage(spark, warehouse):
     table = warehouse["forecast_vintages"]
-    first = [forecast(), forecast(forecast_week_start=week(2)), forecast(model_name="b"), forecast(forecast_run_date=day(1))]
+    first = [forecast(), forecast(forecast_week_start=week(2))]
+    first += [forecast(model_name="b"), forecast(forecast_run_date=day(1))]
     table.replace_partitions(frame(spark, "forecast_vintages", first))
     others = [("b", str(day(7))), ("outside", str(day(1)))]
     files_of_others = sorted(table.read(others).inputFiles())
