@@ -5,8 +5,8 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
@@ -25,16 +25,11 @@ _Job = Callable[[Namespace, Inputs, Warehouse, Settings], None]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A job that refuses to go on ends with its reason and status 1."""
-    parser = _build_parser()
-    options = parser.parse_args(arguments)
-    try:
-        settings = _settings_from(options)
-    except ValueError as error:
-        parser.error(str(error))
+    options = _build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session()
     try:
+        settings, spark = _settings_from(options), build_session()
         options.run(options, Inputs(spark, options.data), Warehouse(spark, options.output), settings)
     except CartoncastError as error:
         raise SystemExit(f"{options.job} stopped: {error}") from error
@@ -48,7 +43,7 @@ def _build_parser() -> ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.add_argument("--data", required=True, help="folder of the raw tables")
         job.add_argument("--output", required=True, help="folder of the tables that the jobs keep")
-        _add_settings(job)
+        _add_settings(job, defaults)
         job.set_defaults(run=run, **defaults)
         return job
 
@@ -79,19 +74,19 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("--interval", help="such as '1 minute'; default: stop after the files present")
     job.add_argument("--files-per-batch", type=int)
 
-    job = add_job("query", _query, "run a ready-made query and keep its result under reports/NAME")
+    job = add_job("query", _query, "run a ready-made query, on its own default settings, into reports/NAME")
     job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
-def _add_settings(job: ArgumentParser) -> None:
+def _add_settings(job: ArgumentParser, defaults: Mapping[str, object]) -> None:
     group = job.add_argument_group("settings")
     group.add_argument("--run-date", type=date.fromisoformat, help="default: today in the shop's time zone")
     for setting in fields(Settings):
         if setting.name != "run_date":
-            shape = {"nargs": "+"} if isinstance(setting.default, tuple) else {"type": _parser_for(setting.default)}
-            flag = "--" + setting.name.replace("_", "-")
-            group.add_argument(flag, default=setting.default, metavar="X", help="default: %(default)s", **shape)
+            default = defaults.get(setting.name, setting.default)
+            shape = {"nargs": "+"} if isinstance(default, tuple) else {"type": _parser_for(default)}
+            group.add_argument("--" + setting.name.replace("_", "-"), metavar="X", help=f"default: {default}", **shape)
 
 
 def _parser_for(default: object) -> Callable[[str], object]:
@@ -101,10 +96,14 @@ def _parser_for(default: object) -> Callable[[str], object]:
     return boolean if isinstance(default, bool) else type(default)
 
 
+def _given_settings(options: Namespace) -> dict[str, object]:
+    values = ((setting.name, getattr(options, setting.name)) for setting in fields(Settings))
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values if value is not None}
+
+
 def _settings_from(options: Namespace) -> Settings:
-    values = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
-    values["run_date"] = options.run_date or datetime.now(ZoneInfo(options.shop_time_zone)).date()
-    return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+    today = datetime.now(ZoneInfo(options.shop_time_zone or Settings.shop_time_zone)).date()
+    return Settings(**{"run_date": today, **_given_settings(options)})
 
 
 def _weekly(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
@@ -139,6 +138,7 @@ def _stream(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings:
 
 def _query(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     query = all_queries()[options.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    result = query(inputs.spark, options.data, **({"settings": settings} if takes_settings else {}))
+    own_settings = inspect.signature(query).parameters.get("settings")
+    arguments = {"settings": replace(own_settings.default, **_given_settings(options))} if own_settings else {}
+    result = query(inputs.spark, options.data, **arguments)
     warehouse.report(options.name).replace(result).show()

@@ -39,7 +39,11 @@ def refresh_labels_once(inputs: Inputs, warehouse: Warehouse, *, full_refresh: b
     would end with other labels than an unbroken one.
     """
     table = warehouse["sku_labels"]
-    last_change = inputs["order_lines"].selectExpr("string(max(last_updated_at))").first()[0]
-    if not full_refresh and last_change and table.last_commit().progress == last_change:
+    lines = inputs["order_lines"]
+    seen_until = None if full_refresh else table.last_commit().progress
+    if seen_until:
+        lines = lines.where(f"last_updated_at > TIMESTAMP_NTZ{literal(seen_until)}")
+    last_change = lines.selectExpr("string(max(last_updated_at))").first()[0]
+    if seen_until and not last_change:
         return table.read()
     return refresh_labels(inputs, warehouse, full_refresh=full_refresh, progress=last_change)

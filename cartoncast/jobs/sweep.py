@@ -17,7 +17,7 @@ from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.forecasters.training import training_histories
 from cartoncast.functions.literals import literal
 from cartoncast.jobs.demand import build_demand_tables
-from cartoncast.operators.evaluation import model_metrics, score_weeks
+from cartoncast.operators.evaluation import held_out_weeks, model_metrics, score_weeks
 from cartoncast.operators.winners import select_winners, sweep_summary
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -48,7 +48,8 @@ def run_sweep(inputs: Inputs, warehouse: Warehouse, settings: Settings, holdouts
     weekly = build_demand_tables(inputs, warehouse, settings).weekly
     histories = materialize(training_histories(weekly, holdouts), "histories")
     forecasts = [forecaster_named(name)(histories, settings) for name in settings.models]
-    scored = score_weeks(reduce(DataFrame.unionByName, forecasts), weekly, settings, BY_HOLDOUT)
+    actuals = held_out_weeks(weekly, max(holdouts))
+    scored = score_weeks(reduce(DataFrame.unionByName, forecasts), actuals, settings, BY_HOLDOUT)
     metrics = warehouse["sweep_metrics"].replace(tagged(model_metrics(scored, BY_HOLDOUT)))
     winners = warehouse["sweep_winners"].replace(tagged(select_winners(metrics, settings, BY_HOLDOUT)))
     for holdout, model, n_skus, _, pct_volume in sorted(sweep_summary(winners).collect()):

@@ -20,6 +20,12 @@ from cartoncast.sources.scratch import materialize
 WAPE = "try_divide(sum(abs_err), sum(actual))"
 
 
+def held_out_weeks(weekly: DataFrame, holdout_weeks: int) -> DataFrame:
+    """The last weeks of a stored weekly table. Cutting it to these keeps the history out of the scoring join."""
+    train_end_week = weekly.selectExpr(f"max(week_start) - {7 * holdout_weeks}").scalar()
+    return weekly.where(F.col("week_start") > train_end_week)
+
+
 def score_weeks(forecasts: DataFrame, weekly: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Each forecast, capped, beside the demand of its week.
 

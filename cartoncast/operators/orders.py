@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartoncast.functions.dates import week_start
 from cartoncast.functions.literals import literal, literals
 from cartoncast.functions.products import current_flavour, current_sku
 from cartoncast.functions.text import contains_any
@@ -94,3 +95,9 @@ def demand_lines(lines: DataFrame) -> DataFrame:
 def daily_sales(sold: DataFrame) -> DataFrame:
     """Cartons and lines per SKU and day. Tasks sum before the shuffle, which flattens a hot SKU."""
     return sold.groupBy("sku", "sales_date").agg(F.expr("sum(net_qty) AS net_qty"), F.expr("count(*) AS n_lines"))
+
+
+def weekly_sales(sold: DataFrame) -> DataFrame:
+    """Cartons per SKU and week, partial weeks included."""
+    week = F.expr(f"{week_start('sales_date')} AS week_start")
+    return sold.groupBy("sku", week).agg(F.expr("sum(net_qty) AS sold_qty"))

@@ -86,9 +86,10 @@ def latest_accepted_vintages(deliveries: DataFrame) -> DataFrame:
     Those are judged only if a model's newest vintage is contradicted in every row.
     """
     newest = _newest_runs(deliveries.where(_IS_SOUND))
-    accepted = materialize(accepted_forecasts(deliveries.join(newest, VINTAGE_KEY, "left_semi")), "latest")
-    if accepted.select("model_name").distinct().count() == newest.count():
-        return accepted
+    sound = materialize(sound_forecasts(deliveries.join(newest, VINTAGE_KEY, "left_semi")), "latest")
+    per_model = sound.groupBy("model_name").agg(F.expr(f"count_if({IS_ACCEPTED}) AS n_accepted"))
+    if per_model.where("n_accepted = 0").isEmpty():
+        return sound.where(IS_ACCEPTED).select(*VINTAGE_COLUMNS)
     return latest_vintages(accepted_forecasts(deliveries))
 
 
@@ -106,6 +107,19 @@ def freshest_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def track_forecasts(freshest: DataFrame, weekly_sales: DataFrame) -> DataFrame:
+    """The ``freshest_forecasts`` whose week has sales, and whether those have broken through the band."""
+    return freshest.join(weekly_sales, ["sku", "week_start"]).selectExpr(
+        "model_name",
+        "sku",
+        "week_start",
+        "sold_qty",
+        "forecast_value",
+        "upper_bound",
+        "sold_qty > upper_bound AS above_band",
+    )
+
+
 def with_typical_week(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:
     """Add the SKU's ``winsor_ref_p75``, null for a SKU without one."""
     typical = weekly.groupBy("sku").agg(F.expr("max(winsor_ref_p75) AS winsor_ref_p75"))

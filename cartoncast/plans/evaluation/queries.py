@@ -95,7 +95,7 @@ def baseline_sweep_winners(
     """The winners at every holdout among three trailing means: the yardstick for the fitted models."""
     weekly = Contest(spark, data_dir, settings).weekly
     forecasts = trailing_mean_forecasts(training_histories(weekly, holdouts), settings, BASELINES)
-    scored = evaluation.score_weeks(forecasts, weekly, settings, BY_HOLDOUT)
+    scored = evaluation.score_weeks(forecasts, evaluation.held_out_weeks(weekly, max(holdouts)), settings, BY_HOLDOUT)
     return winners.select_winners(evaluation.model_metrics(scored, BY_HOLDOUT), settings, BY_HOLDOUT)
 
 

@@ -9,6 +9,7 @@ A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells w
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from cartoncast.errors import StorageError
 from cartoncast.sources.descriptions import COLUMN_DESCRIPTIONS
 from cartoncast.sources.files import Location, escape_glob
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[str, ...]
 # Sees the rows as written, before they become visible, and raises to keep them out.
 Audit = Callable[[DataFrame], object]
@@ -204,6 +207,7 @@ class Table:
         columns = list({column["name"]: column for column in columns}.values())
         commit = Commit(previous.number + 1, self.spec.description, columns, folders, progress or previous.progress)
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+        log.info("%s is now at version %d", self.path, commit.number)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")

@@ -66,6 +66,12 @@ _SPECS = (
         ("sku", "sales_date"),
         {"month": month_start("sales_date")},
     ),
+    TableSpec(
+        "live_weekly_sales",
+        "Weekly sales per SKU, in scope or not, behind the forecast tracking.",
+        ("sku", "week_start"),
+        {"month": month_start("week_start")},
+    ),
     TableSpec("live_stock_cover", "Today's days of cover, kept current from the order stream.", ("sku",)),
     TableSpec("live_stockout_state", "Whether and since when each SKU is sold out.", ("sku",)),
     TableSpec(
@@ -78,7 +84,7 @@ _SPECS = (
         "live_forecast_tracking",
         "Weekly sales so far beside the delivered forecasts for that week.",
         ("model_name", "sku", "week_start"),
-        {"week": "week_start"},
+        {"month": month_start("week_start")},
     ),
 )
 TABLES = {spec.name: spec for spec in _SPECS}

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartoncast.errors import StorageError
 from cartoncast.settings import Settings
 from cartoncast.sources.files import Location, escape_glob
 from cartoncast.sources.inputs import Inputs
@@ -70,18 +70,14 @@ class LiveTable:
         return self.table
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        last_stored = int(self.table.last_commit().progress or -1)
+        if batch_id - last_stored not in (0, 1):
+            raise StorageError(f"{self.table.path} is at batch {last_stored}, but its checkpoint at {batch_id}")
         # The batch is computed even when it is a replay, because that is what advances the state store.
         # It is read back through the table's session, where adaptive execution is available.
         with materialized(self.table.spark, self._changes(batch), "batch") as changes:
-            if self.table.last_commit().progress != str(batch_id):
+            if batch_id > last_stored:
                 self.merge(changes, str(batch_id))
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         return self.summarise(batch) if self.summarise else batch
-
-
-def add_to_totals(table: Table, changes: DataFrame, progress: str | None, totals: list[str]) -> None:
-    """Regroup the changes with the stored rows of the partitions that they touch, by the table's key."""
-    if table.exists():
-        changes = changes.unionByName(table.read(table.partitions_of(changes)).select(*changes.columns))
-    table.replace_partitions(changes.groupBy(*table.spec.key).agg(*map(F.expr, totals)), progress=progress)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartoncast.functions.dates import week_start
 from cartoncast.jobs.demand import in_scope
 from cartoncast.jobs.stock import fetched_snapshot
 from cartoncast.operators.labels import label_skus, latest_lines
-from cartoncast.operators.orders import daily_sales, demand_lines
+from cartoncast.operators.orders import daily_sales, demand_lines, weekly_sales
 from cartoncast.operators.scope import stage_product_categories
 from cartoncast.operators.stock import recent_sales, with_cover
-from cartoncast.operators.vintages import accepted_forecasts, freshest_forecasts
+from cartoncast.operators.vintages import accepted_forecasts, freshest_forecasts, track_forecasts
 from cartoncast.sources.scratch import materialize
-from cartoncast.streaming.live import LiveTable, StreamContext, add_to_totals
+from cartoncast.sources.tables import Table
+from cartoncast.streaming.live import LiveTable, StreamContext
 
 
 def live_sku_labels(lines: DataFrame, context: StreamContext) -> LiveTable:
@@ -33,8 +33,7 @@ def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:
     table = context.warehouse["live_daily_sales"]
 
     def merge(sales: DataFrame, progress: str | None) -> None:
-        totals = ["sum(net_qty) AS net_qty", "sum(n_lines) AS n_lines"]
-        add_to_totals(table, in_scope(sales, context.inputs, context.settings), progress, totals)
+        _add_to_totals(table, in_scope(sales, context.inputs, context.settings), progress)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=daily_sales)
 
@@ -54,21 +53,27 @@ def live_stock_cover(lines: DataFrame, context: StreamContext) -> LiveTable:
 
 
 def live_forecast_tracking(lines: DataFrame, context: StreamContext) -> LiveTable:
-    """Each week's sales so far beside its delivered forecasts, flagged while above the upper bound."""
-    table = context.warehouse["live_forecast_tracking"]
-    forecasts = materialize(freshest_forecasts(accepted_forecasts(context.inputs["forecast_vintages"])), "forecasts")
+    """Each week's sales so far beside its delivered forecasts, flagged while above the upper bound.
 
-    def weekly_sales(sold: DataFrame) -> DataFrame:
-        week = F.expr(f"{week_start('sales_date')} AS week_start")
-        return sold.groupBy("sku", week).agg(F.expr("sum(net_qty) AS sold_qty"))
+    The forecasts are those delivered when the stream starts. Sales have a table of their own, so a forecast
+    that is new after a restart still meets all sales of its week.
+    """
+    table, sales_table = context.warehouse["live_forecast_tracking"], context.warehouse["live_weekly_sales"]
+    forecasts = materialize(freshest_forecasts(accepted_forecasts(context.inputs["forecast_vintages"])), "forecasts")
 
     def merge(sales: DataFrame, progress: str | None) -> None:
-        totals = [
-            "sum(sold_qty) AS sold_qty",
-            "max(forecast_value) AS forecast_value",
-            "max(upper_bound) AS upper_bound",
-            "sum(sold_qty) > max(upper_bound) AS above_band",
-        ]
-        add_to_totals(table, forecasts.join(sales, ["sku", "week_start"]), progress, totals)
+        touched_weeks = _add_to_totals(sales_table, sales, progress)
+        table.replace_partitions(track_forecasts(forecasts, touched_weeks), progress=progress)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=weekly_sales)
+
+
+def _add_to_totals(table: Table, changes: DataFrame, progress: str | None) -> DataFrame:
+    """Add a batch's sums to the stored ones, unless that is done, and return the partitions that it touches."""
+    if table.exists():
+        stored = table.read(table.partitions_of(changes))
+        if table.last_commit().progress == progress:
+            return stored
+        sums = [F.expr(f"sum({column}) AS {column}") for column in changes.columns if column not in table.spec.key]
+        changes = changes.unionByName(stored).groupBy(*table.spec.key).agg(*sums)
+    return table.replace_partitions(changes, progress=progress)

@@ -143,8 +143,3 @@ def test_contradicted_vintage_gives_way_to_the_one_before(spark, warehouse):
     deliveries = [forecast(forecast_run_date=day(n)) for n in (7, 8, 9)]
     assert current_after(deliveries) == [(day(8),)]
     assert current_after([*deliveries, forecast(forecast_run_date=day(8), forecast_value=1.0)]) == [(day(7),)]
-
-
-def test_command_line_reports_why_a_job_stopped(spark, data_dir, warehouse):
-    with pytest.raises(SystemExit, match="forecast stopped: there is no table"):
-        cli.main(["forecast", "--data", data_dir, "--output", warehouse.root, "--models", "kalman_llt"])

@@ -14,7 +14,7 @@ from cartoncast.plans.flow import PRODUCTION
 from cartoncast.streaming.catalog import LIVE_TABLES
 from cartoncast.streaming.live import LiveTable, StreamContext, read_arrivals
 from cartoncast.streaming.vintages import latest_accepted
-from tests.support import assert_same_table, day, forecast, frame, tuples
+from tests.support import assert_same_table, day, forecast, frame, order_line, tuples
 
 STATEMENTS = {
     "live_sku_labels": "stream_sku_labels",
@@ -83,6 +83,32 @@ def test_later_deliveries_displace_and_contradict_earlier_ones(spark, tmp_path):
     assert tuples(live.table.read([("rejected", "outside", str(day(8)))]), "verdict") == [("conflict",)] * 2
 
 
+def test_tracking_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
+    inputs = Inputs(spark, forecast_vintages=frame(spark, "forecast_vintages", [forecast()]))
+    live = watch("live_forecast_tracking", inputs, tmp_path)
+
+    def arrives(net_qty):
+        lines = frame(spark, "order_lines", [order_line(order_date=day(8), net_qty=net_qty)])
+        pq.write_table(lines.toArrow(), tmp_path / "arrivals" / f"{net_qty}.parquet")
+
+    arrives(16)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live.table, "replace_partitions", None)
+        live.catch_up()
+    assert tuples(live.catch_up().read(), "sold_qty", "above_band") == [(16, True)]
+    arrives(-1)
+    assert tuples(live.catch_up().read(), "sold_qty", "above_band") == [(15, False)]
+
+
+def test_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+    live = watch("live_deliveries", Inputs(spark), tmp_path)
+    deliveries = frame(spark, "forecast_vintages", [forecast()])
+    live.merge(deliveries.selectExpr("*", "1L AS n_copies"), "7")
+    pq.write_table(deliveries.toArrow(), tmp_path / "arrivals" / "0.parquet")
+    with pytest.raises(StreamingQueryException, match="is at batch 7"):
+        live.catch_up()
+
+
 def test_cover_lists_every_sku_before_any_order_arrives(spark, data_dir, sql, tmp_path):
     cover = watch("live_stock_cover", Inputs(spark, data_dir), tmp_path).catch_up().read()
     assert tuples(cover, "avg_daily_sales_14d", "stock_in_days") == [(0.0, None)] * sql["inventory_snapshot"].num_rows
