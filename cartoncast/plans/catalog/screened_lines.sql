@@ -5,6 +5,7 @@ SELECT
     if(line.sku LIKE '90939%', '91386' || line.sku[6:], line.sku) AS sku,
     replace(product_title, 'SOUR PEACH ICE', 'TANGY PEACH ICE') AS title,
     replace(sku_variant_title, 'SOUR PEACH ICE', 'TANGY PEACH ICE') AS variant_title,
+    -- The patterns are the titles, codes and customers that are not demand.
     CASE
         WHEN cancel_at IS NOT NULL THEN 'cancelled'
         WHEN regexp_matches(lower(product_title), 'excise|tax|fee|custom item|flavour menu|\brma\b|return variance')

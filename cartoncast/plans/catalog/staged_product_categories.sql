@@ -1,5 +1,6 @@
 WITH renamed AS (
     SELECT * REPLACE (if(sku LIKE '90939%', '91386' || sku[6:], sku) AS sku),
+        -- Not part of a brand's name: a listing prefix, bracketed notes and stray closing brackets.
         regexp_replace(brand, '^LK|\([^)]*\)|\[[^\]]*\]|\)', '', 'g') AS bare_brand
     FROM product_categories
 )

@@ -221,5 +221,5 @@ def _partition_of(folder: str) -> Partition:
 def _described(rows: DataFrame) -> DataFrame:
     """The rows with each column's description as its comment, which Parquet files keep too."""
     return rows.select(
-        [F.expr(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS.get(name, "")}) for name in rows.columns]
+        [rows[name].alias(name, metadata={"comment": COLUMN_DESCRIPTIONS.get(name, "")}) for name in rows.columns]
     )
