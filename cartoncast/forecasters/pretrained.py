@@ -1,8 +1,8 @@
 """Forecasting with frozen weights: nothing is fitted, and one week of history is enough.
 
-This is the pooled regression, learned beforehand from other series; it is not a large foundation model.
-The packaged weights come from ``synthetic_histories`` alone, so they have seen no real SKU. Forecasts of
-a hosted model enter the contest as delivered vintages instead.
+The packaged model is the pooled regression, learned from ``synthetic_histories`` alone. It has seen no real
+SKU, and is not a large foundation model. One of those can take its place as an ONNX file or, if it is
+hosted elsewhere, enter the contest with delivered vintages.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from importlib import resources
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartoncast.forecasters.exported import exported_forecast
 from cartoncast.forecasters.pooled import apply_pooled, fit_pooled
 from cartoncast.functions.literals import literal
 from cartoncast.settings import Settings
@@ -30,6 +31,8 @@ _MODEL_SCHEMA = pa.schema(
 def pretrained_forecast(histories: DataFrame, settings: Settings) -> DataFrame:
     """Forecast with the model file that the settings name, or with the packaged one."""
     spark, path = histories.sparkSession, settings.pretrained_model_path
+    if path.endswith(".onnx"):
+        return exported_forecast(histories, settings, path)
     cells = json.loads((Location(spark, path) if path else PACKAGED_MODEL).read_text())
     model = spark.createDataFrame(pa.Table.from_pylist(cells, _MODEL_SCHEMA)).selectExpr(
         "*", f"transform(band, side -> side * {literal(settings.z_score)}) AS error_quantiles"

@@ -29,6 +29,8 @@ class Forecaster:
     fit: Step | None = None
     # Whether a run stops when the fit succeeds for no SKU at all.
     must_fit: bool = False
+    # How often it reads the histories.
+    n_passes: int = 1
 
     def __call__(self, histories: DataFrame, settings: Settings) -> DataFrame:
         return self.forecast(self.fit(histories, settings) if self.fit else histories, settings)
@@ -38,7 +40,7 @@ _FORECASTERS = {
     **{name: Forecaster(partial(trailing_mean_forecasts, models={name: n})) for name, n in BASELINES.items()},
     KALMAN: Forecaster(forecast_trends, fit_trends, must_fit=True),
     ARIMA: Forecaster(forecast_arima, fit_arima),
-    POOLED: Forecaster(pooled_forecast),
+    POOLED: Forecaster(pooled_forecast, n_passes=3),
     PRETRAINED: Forecaster(pretrained_forecast),
 }
 

@@ -32,7 +32,9 @@ def run_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> D
 
 def train_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Retrain the run's models, replace their stored per-SKU fits, and return their forecasts."""
-    histories = materialize(training_histories(weekly, [settings.holdout_weeks]), "histories")
+    histories = training_histories(weekly, [settings.holdout_weeks])
+    if sum(forecaster_named(name).n_passes for name in settings.models) > 1:
+        histories = materialize(histories, "histories")
     trainings = [partial(_train, name, histories, warehouse, settings) for name in settings.models]
     return reduce(DataFrame.unionByName, side_by_side(warehouse.spark, *trainings))
 
@@ -42,15 +44,13 @@ def _train(name: str, histories: DataFrame, warehouse: Warehouse, settings: Sett
     if not forecaster.fit:
         return as_vintage(forecaster(histories, settings).drop("holdout_weeks"))
     table = warehouse.models(name)
-
-    def report_failures(models: DataFrame) -> None:
-        n_fitted, n_failed = models.selectExpr("count_if(is_fitted)", "count_if(NOT is_fitted)").first()
-        if n_failed:
-            log.warning("%s skips %d SKUs whose fit failed; see is_fitted in %s", name, n_failed, table.path)
-        if forecaster.must_fit and not n_fitted:
-            raise EmptyResultError(f"{name} could not be fitted to any SKU")
-
-    models = table.replace(forecaster.fit(histories, settings), audit=report_failures)
+    models = materialize(forecaster.fit(histories, settings), "models")
+    n_fitted, n_failed = models.selectExpr("count_if(is_fitted)", "count_if(NOT is_fitted)").first()
+    if forecaster.must_fit and not n_fitted:
+        raise EmptyResultError(f"{name} could not be fitted to any SKU; {n_failed} fits failed")
+    if n_failed:
+        log.warning("%s skips %d SKUs whose fit failed; see is_fitted in %s", name, n_failed, table.path)
+    table.replace(models)
     return as_vintage(forecaster.forecast(models, settings).drop("holdout_weeks"))
 
 

@@ -43,7 +43,7 @@ class Settings:
     # The models that the weekly run trains itself; delivered vintages compete as well.
     models: tuple[str, ...] = ("naive_4wk_avg", "kalman_llt", "arima_plus")
     kalman_min_train_weeks: int = 8
-    # A file written by ``pretrain``, to use in place of the packaged pretrained model.
+    # An ONNX file, or the result of ``pretrain``, to use in place of the packaged pretrained model.
     pretrained_model_path: str = ""
 
     # A miss is extreme above this relative error or, in a week without demand, from this size.

@@ -189,10 +189,10 @@ def test_failed_fit_is_reported_and_skipped(spark, warehouse, caplog):
     assert tuples(warehouse.models(arima.ARIMA).read(), "sku", "is_fitted") == [("fine", True), ("overflowing", False)]
 
 
-def test_nothing_is_stored_when_no_trend_can_be_fitted(spark, warehouse):
+def test_nothing_is_stored_when_no_trend_can_be_fitted(spark, warehouse, tmp_path):
     with pytest.raises(EmptyResultError):
         run_models(weekly_of(spark, {"seven": ODD["seven"]}), warehouse, replace(SETTINGS, models=(kalman.KALMAN,)))
-    assert not warehouse["forecast_vintages"].exists() and not warehouse.models(kalman.KALMAN).exists()
+    assert not list(tmp_path.iterdir())
 
 
 def test_own_forecaster_can_join(spark, warehouse):
