@@ -29,7 +29,7 @@ _RIDGE = 10.0
 # Outcomes are clipped to this many volatilities, so that spikes do not steer the regression.
 _MAX_OUTCOME = 5.0
 # Errors are counted in bins of this width up to this size, which bounds each histogram.
-_BIN_WIDTH, _MAX_ERROR = 0.01, 50.0
+_BIN_WIDTH, _MAX_ERROR = 0.05, 50.0
 # With fewer training errors than this, the band comes from the normal distribution.
 _MIN_ERRORS = 30
 
@@ -48,7 +48,7 @@ def pooled_forecast(histories: DataFrame, settings: Settings) -> DataFrame:
 
 def fit_pooled(histories: DataFrame, settings: Settings) -> DataFrame:
     """The model: ``weights`` and ``error_quantiles`` per holdout, age band and step."""
-    examples = _examples(spread_evenly(histories), settings)
+    examples = _examples(histories, settings)
     weights = F.broadcast(_solve_regressions(examples))
     error_bin = f"rint({_clipped(f'outcome - ({_CORRECTION})', _MAX_ERROR)} / {literal(_BIN_WIDTH)})"
     tails = literals([(1 - settings.confidence_level) / 2, (1 + settings.confidence_level) / 2])
@@ -66,7 +66,7 @@ def fit_pooled(histories: DataFrame, settings: Settings) -> DataFrame:
 def apply_pooled(histories: DataFrame, model: DataFrame, settings: Settings, model_name: str) -> DataFrame:
     """Forecast with a learned model. One without ``holdout_weeks`` serves every holdout."""
     cell = [column for column in _CELL if column in model.columns]
-    latest = _with_running_sums(histories).selectExpr("*", "size(history) AS n_known")
+    latest = _with_running_sums(histories).selectExpr("*", "n_weeks AS n_known")
     steps = (
         with_steps(_with_features(latest), settings)
         .join(F.broadcast(model), cell, "left")
@@ -84,12 +84,25 @@ def apply_pooled(histories: DataFrame, model: DataFrame, settings: Settings, mod
 
 
 def _with_running_sums(histories: DataFrame) -> DataFrame:
-    """Add ``sums`` and ``squares``, whose n-th elements cover the first n weeks. Any mean is then two lookups."""
+    """Add ``sums`` and ``squares``, whose n-th elements cover the first n weeks. Any mean is then two lookups.
+
+    A SKU's histories differ only in where they end, so all holdouts share the arrays of the longest one,
+    and each may use the first ``n_weeks`` of them.
+    """
 
     def running(term: str) -> str:
         return f"aggregate(history, array(0D), (totals, qty) -> concat(totals, array(element_at(totals, -1) + {term})))"
 
-    return histories.selectExpr("*", f"{running('qty')} AS sums", f"{running('qty * qty')} AS squares")
+    return (
+        spread_evenly(histories)
+        .groupBy("sku")
+        .agg(
+            F.expr("max_by(history, size(history)) AS history"),
+            F.expr("collect_list(struct(holdout_weeks, train_end_week, size(history) AS n_weeks)) AS holdouts"),
+        )
+        .selectExpr("*", f"{running('qty')} AS sums", f"{running('qty * qty')} AS squares")
+        .selectExpr("*", "inline(holdouts)")
+    )
 
 
 def _with_features(summed: DataFrame) -> DataFrame:
@@ -111,11 +124,11 @@ def _with_features(summed: DataFrame) -> DataFrame:
 def _examples(histories: DataFrame, settings: Settings) -> DataFrame:
     """One row per past week and step: the features as they were then, and the ``outcome`` that followed."""
     pasts = _with_running_sums(histories.where("size(history) > 1")).selectExpr(
-        "*", "explode(sequence(1, size(history) - 1)) AS n_known"
+        "*", "explode(sequence(1, n_weeks - 1)) AS n_known"
     )
     return (
         _with_features(pasts)
-        .selectExpr("*", f"explode(sequence(1, least({settings.horizon_weeks}, size(history) - n_known))) AS step")
+        .selectExpr("*", f"explode(sequence(1, least({settings.horizon_weeks}, n_weeks - n_known))) AS step")
         .selectExpr(*_CELL, *_FEATURES, "(history[n_known + step - 1] - base) / volatility AS outcome")
     )
 

@@ -65,5 +65,6 @@ def synthetic_histories(spark: SparkSession, n_series: int = 4000, n_weeks: int
     return spark.range(n_series).selectExpr(
         "0L AS holdout_weeks",
         "string(id) AS sku",
+        "date(NULL) AS train_end_week",
         f"transform(sequence(0, {n_weeks - 1}), week -> {demand}) AS history",
     )
