@@ -82,10 +82,9 @@ def run_backfill(inputs: Inputs, warehouse: Warehouse, csv_paths: Mapping[str, s
     log.log(logging.WARNING if any(defects) else logging.INFO, "unusable sheet rows: %s", defects.asDict())
 
     missing = materialize(readings_of_missing_dates(rows, history.read()), "backfill")
-    if missing.isEmpty():
-        log.info("the history has every date of the sheets already")
-        return missing
-    return history.append(missing)
+    n_missing = missing.count()
+    log.info("the sheets hold %d rows of dates that the history lacks", n_missing)
+    return history.append(missing) if n_missing else missing
 
 
 def sheet_rows(inputs: Inputs) -> DataFrame:

@@ -9,6 +9,8 @@ from cartoncast.errors import SchemaMismatchError
 from cartoncast.sources.files import escape_glob
 from cartoncast.sources.schemas import RAW_TABLES
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_sheet(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """Read a sheet as the raw table of that name: all cells as text, numbered in file order.
@@ -17,7 +19,7 @@ def read_sheet(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     in front. Cells may span lines, so each file is read by one task; a folder of files is read in parallel.
     """
     cells = spark.read.csv(escape_glob(str(path)), header=True, multiLine=True, escape='"')
-    headers = ["_".join(header.lower().split()) for header in cells.columns]
+    headers = ["_".join(header.lstrip(_BYTE_ORDER_MARK).lower().split()) for header in cells.columns]
     _, *columns = StructType.fromDDL(RAW_TABLES[table_name]).names
     return cells.toDF(*(f"cell_{position}" for position in range(len(headers)))).selectExpr(
         "monotonically_increasing_id() AS line_no",

@@ -104,7 +104,7 @@ def test_backfill_adds_the_worst_reading_of_missing_dates_once(spark, warehouse,
         "house_log": ["Recording_date,OUR SKU,Product Title,qty_merged,STOCK_IN_DAYS", f'{day(3)}AM,D,Pod,"1,200",0'],
     }
     for name, lines in sheets.items():
-        (tmp_path / name).write_text("\n".join(lines))
+        (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
     paths = {name: str(tmp_path / name) for name in sheets}
     inputs = Inputs(spark, stock_history=frame(spark, "stock_history", [(day(1), "other", None, 5)]))
 
