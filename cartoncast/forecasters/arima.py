@@ -158,7 +158,7 @@ def _undo_ma(series: np.ndarray, ma: np.ndarray) -> np.ndarray:
 
 
 def _is_stable(weights: np.ndarray) -> np.ndarray:
-    """Whether a recursion with these lag weights dies out, judged by its reflection coefficients."""
+    """Whether a recursion with these lag weights dies out, measured by its reflection coefficients."""
     stable = np.ones(weights.shape[1], dtype=bool)
     while len(weights):
         rest, reflection = weights[:-1], weights[-1]

@@ -60,7 +60,7 @@ def store_vintages(forecasts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Judge outside forecasts and return the accepted and the rejected rows. The latter are stored."""
+    """Vet outside forecasts and return the accepted and the rejected rows. The latter are stored."""
     deliveries = as_vintage(deliveries)
     sound = materialize(sound_forecasts(deliveries), "deliveries")
     rejected = warehouse["rejected_forecasts"].replace_partitions(rejected_forecasts(deliveries, sound))
@@ -70,7 +70,7 @@ def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> tuple[DataFr
 def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
     """Enter what was delivered up to the run date into the vintage store.
 
-    Vintages older than a model's newest stored one are settled, and are not judged or written again.
+    Vintages older than a model's newest stored one are settled, and are not vetted or written again.
     """
     store = warehouse["forecast_vintages"]
     is_open = [f"forecast_run_date <= {literal(run_date)}"] + [
@@ -88,7 +88,8 @@ def newest_vintages(vintages: Iterable[Partition], as_of: date = date.max) -> li
     return list({model: run for model, run in sorted(vintages) if run <= as_of.isoformat()}.items())
 
 
-def current_vintages(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Each model's latest stored vintage as of the run date, uncapped. Older folders are not opened."""
+def current_vintages(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Each competing model's latest stored vintage as of the run date, uncapped. No other folder is opened."""
     store = warehouse["forecast_vintages"]
-    return store.read(newest_vintages(store.partitions(), run_date))
+    competing = [(model, run) for model, run in store.partitions() if model not in settings.retired_models]
+    return store.read(newest_vintages(competing, settings.run_date))

@@ -6,6 +6,7 @@ again therefore ends with the tables of an unbroken run.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 from enum import StrEnum
@@ -22,14 +23,17 @@ from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS, WINNER_CHECKS
 from cartoncast.operators.display import forecast_display
 from cartoncast.operators.evaluation import model_metrics, score_weeks
-from cartoncast.operators.totals import choose_models, merge_listings, model_totals, sku_demand_totals
+from cartoncast.operators.totals import choose_models, dropped_skus, merge_listings, model_totals, sku_demand_totals
 from cartoncast.operators.vintages import cap_forecasts
 from cartoncast.operators.winners import describe_winners, select_winners, winners_in_force
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
+from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Mode(StrEnum):
     """What a run of the weekly job is for."""
@@ -85,7 +89,7 @@ def forecast(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, setting
 
 def evaluate(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Rewrite the scored weeks, metrics and winners, add the winners to their history, and return them."""
-    forecasts = current_vintages(warehouse, settings.run_date)
+    forecasts = current_vintages(warehouse, settings)
     scored = warehouse["scored_weeks"].replace(score_weeks(forecasts, demand.weekly, settings))
     metrics = warehouse["model_metrics"].replace(model_metrics(scored))
     chosen = describe_winners(select_winners(metrics, settings), demand.labels)
@@ -113,10 +117,14 @@ def stored_winners(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Write base demand, register the view ``forecast_display`` over it, and return base demand."""
-    current = cap_forecasts(current_vintages(warehouse, settings.run_date), demand.weekly, settings)
-    choices = choose_models(model_totals(current, settings), winners, settings)
+    current = cap_forecasts(current_vintages(warehouse, settings), demand.weekly, settings)
+    choices = materialize(choose_models(model_totals(current, settings), winners, settings), "choices")
     totals = sku_demand_totals(choices, demand.sku_histories, demand.labels, settings)
-    base_demand = publish_checked(warehouse, BASE_DEMAND_CHECKS, merge_listings(totals))
+    base_demand, _ = side_by_side(
+        warehouse.spark,
+        lambda: publish_checked(warehouse, BASE_DEMAND_CHECKS, merge_listings(totals)),
+        lambda: _report_dropped(choices, warehouse),
+    )
     display = open_display(warehouse, settings)
     if settings.store_display:
         warehouse["forecast_display"].replace(display)
@@ -126,12 +134,19 @@ def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, sett
 def open_display(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Register and return the dashboard view, in any session. It caps on reading, by these settings."""
     weekly, labels, base_demand = (warehouse[name].read() for name in ("weekly_demand", "sku_labels", "base_demand"))
-    current = cap_forecasts(current_vintages(warehouse, settings.run_date), weekly, settings)
+    current = cap_forecasts(current_vintages(warehouse, settings), weekly, settings)
     display = forecast_display(current, weekly, labels, base_demand)
     display.createOrReplaceTempView("forecast_display")
     return display
 
 
+def _report_dropped(choices: DataFrame, warehouse: Warehouse) -> None:
+    table = warehouse["dropped_skus"]
+    n_dropped = table.replace(dropped_skus(choices)).count()
+    if n_dropped:
+        log.warning("%d SKUs get no figure because their model has no forecast; see %s", n_dropped, table.path)
+
+
 def _check_settings(mode: Mode, settings: Settings) -> None:
     """Refuse an unknown model or an unsuitable holdout before any table is touched."""
     for name in settings.models:

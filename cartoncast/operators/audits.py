@@ -107,7 +107,7 @@ def demand_reconciliation(lines: DataFrame, staged_categories: DataFrame, keys:
         WHEN order_date IS NULL THEN 'no_date'
         WHEN in_scope IS NULL THEN 'out_of_scope'
     END"""
-    judged = materialize(
+    vetted = materialize(
         with_scope_key(days, staged_categories)
         .join(keys.distinct().withColumn("in_scope", F.lit(True)), "scope_key", "left")
         .selectExpr("sku", "order_date", "n_lines", "net_qty", f"{exclusion} AS exclusion")
@@ -118,7 +118,7 @@ def demand_reconciliation(lines: DataFrame, staged_categories: DataFrame, keys:
     )
     is_partial = f"starts_midweek OR {week_start('order_date')} + 6 > last_day"
     return (
-        judged.withColumn("last_day", judged.where("exclusion IS NULL").selectExpr("max(order_date)").scalar())
+        vetted.withColumn("last_day", vetted.where("exclusion IS NULL").selectExpr("max(order_date)").scalar())
         .withColumn("outcome", F.expr(f"coalesce(exclusion, if({is_partial}, 'partial_week', 'in_weekly'))"))
         .groupBy(F.expr(f"{month_start('order_date')} AS order_month"), "outcome")
         .agg(*counts)

@@ -1,4 +1,4 @@
-"""Forecast vintages: judging deliveries, picking the latest, and the cap that applies to all models.
+"""Forecast vintages: vetting deliveries, picking the latest, and the cap that applies to all models.
 
 A vintage is one model's forecasts of one run date.
 """
@@ -83,7 +83,7 @@ def latest_vintages(forecasts: DataFrame) -> DataFrame:
 def latest_accepted_vintages(deliveries: DataFrame) -> DataFrame:
     """``latest_vintages`` of the accepted rows, without shuffling the ever-growing pile of older vintages.
 
-    Those are judged only if a model's newest vintage is contradicted in every row.
+    Those are vetted only if a model's newest vintage is contradicted in every row.
     """
     newest = _newest_runs(deliveries.where(_IS_SOUND))
     sound = materialize(sound_forecasts(deliveries.join(newest, VINTAGE_KEY, "left_semi")), "latest")
@@ -130,7 +130,7 @@ def cap_forecasts(forecasts: DataFrame, weekly: DataFrame, settings: Settings) -
     """Keep every forecast between 0 and a multiple of its SKU's typical strong week.
 
     The cap is applied on reading, so no model escapes it and another multiple needs no model run. Bounds
-    stay as the model gave them, since calibration is judged by them.
+    stay as the model gave them, since calibration is measured by them.
     """
     value = capped("forecast_value", literal(settings.output_cap_multiple))
     return with_typical_week(forecasts, weekly).withColumn("forecast_value", F.expr(value)).select(*forecasts.columns)

@@ -1,4 +1,4 @@
-"""Choosing each SKU's model, and judging how far those choices can be trusted."""
+"""Choosing each SKU's model, and measuring how far those choices can be trusted."""
 
 from __future__ import annotations
 

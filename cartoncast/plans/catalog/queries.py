@@ -60,6 +60,10 @@ def sku_label_refresh(
     return refresh_labels(inputs, warehouse)
 
 
-def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where daily refreshes have led away from a full rebuild, which tells when one is due."""
-    return labels.label_drift(sku_label_refresh(spark, data_dir), Flow(spark, data_dir, PRODUCTION).labels)
+def label_drift(spark: SparkSession, data_dir: str, kept_in: str | None = None) -> DataFrame:
+    """Where daily refreshes have led away from a full rebuild, which tells when one is due.
+
+    ``kept_in`` is the output folder of the daily job. Without one, its last refreshes are replayed.
+    """
+    kept = Warehouse(spark, kept_in)["sku_labels"].read() if kept_in else sku_label_refresh(spark, data_dir)
+    return labels.label_drift(kept, Flow(spark, data_dir, PRODUCTION).labels)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.forecasters.baselines import NAIVE, naive_forecast
 from cartoncast.forecasters.training import training_histories
-from cartoncast.functions.literals import literal
+from cartoncast.functions.literals import literal, literals
 from cartoncast.jobs.demand import scoped_days
 from cartoncast.operators import daily, evaluation, labels, scope, totals, vintages, weekly, winners
 from cartoncast.session import side_by_side
@@ -104,10 +104,12 @@ class Contest(Flow):
         return totals.choose_models(totals.model_totals(self.current, self.settings), in_force, self.settings)
 
     def _deliveries(self, run: Settings) -> DataFrame:
-        """What had been delivered by the run date, except the vintage that the run makes itself."""
+        """What competing models had delivered by the run date, except the vintage that the run makes itself."""
         run_date = literal(run.run_date)
-        is_replaced = f"{_IS_NAIVE} AND forecast_run_date = {run_date}"
-        return self.inputs["forecast_vintages"].where(f"forecast_run_date <= {run_date} AND NOT ({is_replaced})")
+        left_out = f"forecast_run_date > {run_date} OR {_IS_NAIVE} AND forecast_run_date = {run_date}"
+        if run.retired_models:
+            left_out += f" OR model_name IN ({literals(run.retired_models)})"
+        return self.inputs["forecast_vintages"].where(f"NOT ({left_out})")
 
 
 class Publication(Contest):

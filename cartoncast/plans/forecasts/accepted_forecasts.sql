@@ -1,2 +1,2 @@
--- uses: judged_deliveries
-SELECT * EXCLUDE (n_copies, verdict) FROM judged_deliveries WHERE verdict = 'accepted'
+-- uses: vetted_deliveries
+SELECT * EXCLUDE (n_copies, verdict) FROM vetted_deliveries WHERE verdict = 'accepted'

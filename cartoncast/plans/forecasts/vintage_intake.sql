@@ -1,2 +1,2 @@
--- uses: judged_deliveries
-SELECT model_name, forecast_run_date, sku, forecast_week_start, n_copies, verdict FROM judged_deliveries
+-- uses: vetted_deliveries
+SELECT model_name, forecast_run_date, sku, forecast_week_start, n_copies, verdict FROM vetted_deliveries

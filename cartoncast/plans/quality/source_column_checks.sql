@@ -14,7 +14,7 @@ rules (table_name, column_name, check_name) AS (VALUES
     ('product_categories', 'sku', 'unique'),
     ('stock_history', 'sku_status', 'accepted_values'), ('forecast_vintages', 'sku', 'not_null')
 ),
-judged AS (
+vetted AS (
     SELECT *,
         CASE check_name
             WHEN 'not_null' THEN cell IS NULL
@@ -25,5 +25,5 @@ judged AS (
 )
 SELECT table_name, column_name, check_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (is_bad), 0)::BIGINT AS n_bad_rows, count(cell) FILTER (is_bad) AS n_bad_values
-FROM judged
+FROM vetted
 GROUP BY ALL

@@ -42,6 +42,8 @@ class Settings:
     confidence_level: float = 0.9
     # The models that the weekly run trains itself; delivered vintages compete as well.
     models: tuple[str, ...] = ("naive_4wk_avg", "kalman_llt", "arima_plus")
+    # Models whose stored vintages no longer compete; any other keeps its last one however old.
+    retired_models: tuple[str, ...] = ()
     kalman_min_train_weeks: int = 8
     # An ONNX file, or the result of ``pretrain``, to use in place of the packaged pretrained model.
     pretrained_model_path: str = ""

@@ -87,6 +87,8 @@ COLUMN_DESCRIPTIONS = {
     "sku_raw": "The listed SKUs merged into this business SKU.",
     "n_merged_skus": "Number of those listings.",
     "is_fallback_model": "No evaluation chose the model.",
+    "chosen_model": "The SKU's winner, or else the fallback.",
+    "available_models": "The models that do have forecasts for the SKU.",
     "window_start_week": "First week of the order window.",
     "window_end_week": "Last week of the order window.",
     "n_forecast_weeks": "Weeks summed into the total.",

@@ -40,6 +40,7 @@ _SPECS = (
         {"run": "evaluation_run_date"},
     ),
     TableSpec("base_demand", "Normal demand per business SKU over the order window; not a purchase order.", ("sku",)),
+    TableSpec("dropped_skus", "SKUs missing from base demand because their model has no forecast.", ("sku",)),
     TableSpec(
         "forecast_display",
         "Weekly actuals beside every model's current forecasts, in single units, for dashboards.",

@@ -16,7 +16,7 @@ from cartoncast.streaming.live import LiveTable, StreamContext
 def live_deliveries(deliveries: DataFrame, context: StreamContext) -> LiveTable:
     """All distinct delivered rows with their verdicts.
 
-    A later row can contradict an accepted one, so each vintage that a batch touches is judged anew.
+    A later row can contradict an accepted one, so each vintage that a batch touches is vetted anew.
     """
     table = context.warehouse["live_deliveries"]
 
@@ -26,8 +26,8 @@ def live_deliveries(deliveries: DataFrame, context: StreamContext) -> LiveTable:
             touched = table.partitions_of(rows.selectExpr("*", "explode(array('accepted', 'conflict')) AS verdict"))
             rows = rows.unionByName(table.read(touched).drop("verdict"))
         with materialized(table.spark, sound_forecasts(rows, "n_copies"), "deliveries") as sound:
-            judged = rejected_forecasts(rows, sound, "n_copies").unionByName(sound.where(IS_ACCEPTED))
-            table.replace_partitions(judged, clear=touched, progress=progress)
+            vetted = rejected_forecasts(rows, sound, "n_copies").unionByName(sound.where(IS_ACCEPTED))
+            table.replace_partitions(vetted, clear=touched, progress=progress)
 
     return LiveTable(table, as_vintage(deliveries), merge, summarise=count_copies)
 

@@ -20,7 +20,7 @@ METRICS = (
 )
 
 
-def test_deliveries_are_judged_by_their_first_flaw(spark):
+def test_deliveries_are_vetted_by_their_first_flaw(spark):
     rows = [
         *[forecast(sku="copied")] * 2,
         *[forecast(sku="nan", upper_bound=nan)] * 2,
@@ -35,8 +35,8 @@ def test_deliveries_are_judged_by_their_first_flaw(spark):
     ]
     deliveries = frame(spark, "forecast_vintages", rows)
     sound = vintages.sound_forecasts(deliveries)
-    judged = sound.where(vintages.IS_ACCEPTED).unionByName(vintages.rejected_forecasts(deliveries, sound))
-    assert tuples(judged, "sku", "verdict", "n_copies") == [
+    vetted = sound.where(vintages.IS_ACCEPTED).unionByName(vintages.rejected_forecasts(deliveries, sound))
+    assert tuples(vetted, "sku", "verdict", "n_copies") == [
         (None, "incomplete", 1),
         ("copied", "accepted", 2),
         ("infinite", "incomplete", 1),

@@ -18,7 +18,17 @@ from cartoncast.plans.evaluation.queries import holdout_sweep_job, weekly_evalua
 from cartoncast.plans.flow import EVALUATION, PRODUCTION
 from cartoncast.plans.publishing.queries import scope_change_run, weekly_production_run
 from cartoncast.sources.warehouse import TABLES
-from tests.support import SETTINGS, SqlTables, assert_same_table, day, forecast, frame, selected_queries, tuples
+from tests.support import (
+    SETTINGS,
+    SqlTables,
+    assert_same_table,
+    day,
+    forecast,
+    frame,
+    order_line,
+    selected_queries,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -41,7 +51,7 @@ def test_production_publishes_and_leaves_the_evaluation_alone(query, runs, sql,
     result, warehouse = runs[query], runs.warehouse(query)
     expected = sql_with_fitted_models(data_dir, sql, warehouse)
     assert_same_table(result, expected["base_demand"].select(result.column_names))
-    published = {"sku_labels", "daily_demand", "weekly_demand", "base_demand"}
+    published = {"sku_labels", "daily_demand", "weekly_demand", "base_demand", "dropped_skus"}
     assert stored_tables(warehouse) == published | {"rejected_forecasts", "forecast_vintages"}
     for name in published:
         assert_same_table(warehouse[name].read().toArrow(), expected[name])
@@ -138,8 +148,28 @@ def test_saving_winners_again_replaces_the_whole_day(spark, warehouse):
 def test_contradicted_vintage_gives_way_to_the_one_before(spark, warehouse):
     def current_after(deliveries):
         take_in_deliveries(frame(spark, "forecast_vintages", deliveries), warehouse, day(8))
-        return tuples(current_vintages(warehouse, day(8)), "forecast_run_date")
+        return tuples(current_vintages(warehouse, SETTINGS), "forecast_run_date")
 
     deliveries = [forecast(forecast_run_date=day(n)) for n in (7, 8, 9)]
     assert current_after(deliveries) == [(day(8),)]
     assert current_after([*deliveries, forecast(forecast_run_date=day(8), forecast_value=1.0)]) == [(day(7),)]
+
+
+def test_retired_model_leaves_the_contest(spark, warehouse):
+    take_in_deliveries(frame(spark, "forecast_vintages", [forecast(), forecast(model_name="old")]), warehouse, day(8))
+    current = current_vintages(warehouse, replace(SETTINGS, retired_models=("old",)))
+    assert tuples(current, "model_name") == [("outside",)]
+
+
+def test_new_installation_runs_on_its_own_stock_history_and_models(spark, warehouse):
+    warehouse["stock_history"].replace(frame(spark, "stock_history", [(day(95), "A", None, 0)]))
+    lines = [order_line(order_date=day(n), net_qty=2) for n in range(98) if n != 95]
+    inputs = Inputs(
+        spark,
+        order_lines=frame(spark, "order_lines", lines),
+        product_categories=frame(spark, "product_categories", [("A", "Foo", "Pods")]),
+        forecast_scope=frame(spark, "forecast_scope", [("FOO_PODS",)]),
+    )
+    base_demand = weekly.run("production", inputs, warehouse, replace(SETTINGS, fallback_model="kalman_llt"))
+    columns = "sku", "selected_model", "forecast_total_qty", "n_oos_days_total", "n_models_comparable"
+    assert tuples(base_demand, *columns) == [("A", "kalman_llt", 140.0, 1, 3)]
