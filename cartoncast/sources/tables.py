@@ -13,6 +13,7 @@ import logging
 from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -43,6 +44,9 @@ class TableSpec:
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    # For unpartitioned tables that change often: this many upserts only add their own rows, which displace
+    # older ones on reading, before the next one rewrites the table.
+    deferred_upserts: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,8 @@ class Table:
         if not commit.number:
             raise StorageError(f"there is no table at {self.path}")
         folders = commit.folders
+        if self.spec.deferred_upserts:
+            return _newest_by_key([self._load([folder], commit.columns) for folder in folders], self.spec.key)
         if partitions is not None:
             wanted = set(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
@@ -143,26 +149,25 @@ class Table:
         return self._add(rows, previous, previous.folders)
 
     def upsert(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
-        """Add rows, each displacing the stored row with its key, and return the whole table."""
-        if self.exists():
-            newest_first = f"rank() OVER (PARTITION BY {', '.join(self.spec.key)} ORDER BY is_stored)"
-            rows = (
-                rows.withColumn("is_stored", F.lit(False))
-                .unionByName(self.read().withColumn("is_stored", F.lit(True)))
-                .withColumn("place", F.expr(newest_first))
-                .where("place = 1")
-                .drop("is_stored", "place")
-            )
-        return self.replace(rows, audit=audit, progress=progress)
+        """Add rows, each displacing the stored row with its key, and return the whole table.
+
+        An audit is shown the whole table, so an audited upsert is never deferred.
+        """
+        previous = self.last_commit()
+        if not audit and len(previous.folders) <= self.spec.deferred_upserts:
+            self._add(rows, previous, previous.folders, progress)
+            return self.read()
+        layers = [self.read(), rows] if previous.number else [rows]
+        return self.replace(_newest_by_key(layers, self.spec.key), audit=audit, progress=progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or broken-off writes, for the storage's retention policy."""
         unused = set(self._folders_of("*")) - set(self.last_commit().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _add(self, rows: DataFrame, previous: Commit, kept: list[str]) -> DataFrame:
+    def _add(self, rows: DataFrame, previous: Commit, kept: list[str], progress: str | None = None) -> DataFrame:
         folders, columns = self._write(rows)
-        self._commit(previous, kept + folders, previous.columns + columns, progress=None)
+        self._commit(previous, kept + folders, previous.columns + columns, progress)
         return self._load(folders, columns)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], list[dict]]:
@@ -218,6 +223,18 @@ def _partition_of(folder: str) -> Partition:
     return tuple("" if value == _NAME_OF_EMPTY_VALUE else value for value in values)
 
 
+def _newest_by_key(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
+    """For each key, its rows in the last of the layers that has it."""
+    if len(layers) == 1:
+        return layers[0]
+    return (
+        reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
+        .withColumn("place", F.expr(f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY layer DESC)"))
+        .where("place = 1")
+        .drop("layer", "place")
+    )
+
+
 def _described(rows: DataFrame) -> DataFrame:
     """The rows with each column's description as its comment, which Parquet files keep too."""
     return rows.select(

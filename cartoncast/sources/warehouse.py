@@ -13,6 +13,8 @@ from cartoncast.sources.tables import Table, TableSpec
 
 _BY_VINTAGE = {"model": "model_name", "run": "forecast_run_date"}
 _FORECAST_KEY = ("model_name", "forecast_run_date", "sku", "forecast_week_start")
+# A streaming batch should cost by its own size, not by that of the catalogue.
+_STREAMED = {"key": ("sku",), "deferred_upserts": 30}
 
 _SPECS = (
     TableSpec("sku_labels", "Description, units per carton and product range of each SKU.", ("sku",)),
@@ -60,7 +62,7 @@ _SPECS = (
         {"month": month_start("snapshot_date")},
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
-    TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", ("sku",)),
+    TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", **_STREAMED),
     TableSpec(
         "live_daily_sales",
         "Daily sales per SKU in scope, kept current from the order stream.",
@@ -73,8 +75,8 @@ _SPECS = (
         ("sku", "week_start"),
         {"month": month_start("week_start")},
     ),
-    TableSpec("live_stock_cover", "Today's days of cover, kept current from the order stream.", ("sku",)),
-    TableSpec("live_stockout_state", "Whether and since when each SKU is sold out.", ("sku",)),
+    TableSpec("live_stock_cover", "Today's days of cover, kept current from the order stream.", **_STREAMED),
+    TableSpec("live_stockout_state", "Whether and since when each SKU is sold out.", **_STREAMED),
     TableSpec(
         "live_deliveries",
         "Each distinct forecast row that has arrived, by vintage, with rejected rows kept apart.",

@@ -9,6 +9,7 @@ from cartoncast import Warehouse
 from cartoncast.errors import StorageError
 from cartoncast.sources.files import Location
 from cartoncast.sources.scratch import materialize, materialized, scratch_folder
+from cartoncast.sources.tables import Table, TableSpec
 from tests.support import day, forecast, frame, tuples, week
 
 LABELS = "sku string, sku_description string"
@@ -77,6 +78,17 @@ def test_upsert_displaces_rows_by_key(spark, warehouse):
     assert tuples(before) == [("A", "old"), ("B", "old")]
 
 
+def test_deferred_upserts_write_only_their_own_rows_until_they_are_merged(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableSpec("labels", "", ("sku",), deferred_upserts=2))
+    expected, n_folders = {}, []
+    for batch, skus in enumerate(["AB", "BC", "B", "D", "A"]):
+        rows = dict.fromkeys(skus, str(batch))
+        expected |= rows
+        assert tuples(table.upsert(frame(spark, LABELS, rows.items()))) == sorted(expected.items())
+        n_folders.append(len(table.last_commit().folders))
+    assert n_folders == [1, 2, 3, 1, 2]
+
+
 def test_descriptions_are_stored_with_the_table(spark, warehouse):
     table = warehouse["sku_labels"]
     files = table.replace(frame(spark, LABELS, [("A", "a")])).inputFiles()
