@@ -14,10 +14,11 @@ from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,8 +45,9 @@ class TableSpec:
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    # For unpartitioned tables that change often: this many upserts only add their own rows, which displace
-    # older ones on reading, before the next one rewrites the table.
+    # Whether an upserted row is added to the stored one, column by column, instead of displacing it.
+    is_additive: bool = False
+    # This many upserts write only their own rows, to be merged on reading, before one rewrites the table.
     deferred_upserts: int = 0
 
 
@@ -94,12 +96,11 @@ class Table:
         if not commit.number:
             raise StorageError(f"there is no table at {self.path}")
         folders = commit.folders
-        if self.spec.deferred_upserts:
-            return _newest_by_key([self._load([folder], commit.columns) for folder in folders], self.spec.key)
         if partitions is not None:
             wanted = set(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._load(folders, commit.columns)
+        layers = _by_write(folders) if self.spec.deferred_upserts and folders else [folders]
+        return _merged([self._load(layer, commit.columns) for layer in layers], self.spec)
 
     def create_if_missing(self, rows: DataFrame) -> Table:
         """Start the table with these rows, unless it exists."""
@@ -149,16 +150,16 @@ class Table:
         return self._add(rows, previous, previous.folders)
 
     def upsert(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
-        """Add rows, each displacing the stored row with its key, and return the whole table.
+        """Merge rows with the stored ones by key, and return the whole table.
 
         An audit is shown the whole table, so an audited upsert is never deferred.
         """
         previous = self.last_commit()
-        if not audit and len(previous.folders) <= self.spec.deferred_upserts:
+        if not audit and len(_by_write(previous.folders)) <= self.spec.deferred_upserts:
             self._add(rows, previous, previous.folders, progress)
             return self.read()
         layers = [self.read(), rows] if previous.number else [rows]
-        return self.replace(_newest_by_key(layers, self.spec.key), audit=audit, progress=progress)
+        return self.replace(_merged(layers, self.spec), audit=audit, progress=progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or broken-off writes, for the storage's retention policy."""
@@ -195,7 +196,7 @@ class Table:
             return []
         write_name = "regexp_extract(_metadata.file_path, '.*/(write-[0-9a-f]+)/')"
         found = set(stored.selectExpr(write_name, *self._partition_names()).distinct().collect())
-        return [folder for folder in commit.folders if (folder.split("/")[0], *_partition_of(folder)) in found]
+        return [folder for folder in commit.folders if (_write_of(folder), *_partition_of(folder)) in found]
 
     def _folders_of(self, write_id: str) -> list[str]:
         pattern = "/".join([f"write-{write_id}", *(f"{level}=*" for level in self.spec.partition_by)])
@@ -223,16 +224,24 @@ def _partition_of(folder: str) -> Partition:
     return tuple("" if value == _NAME_OF_EMPTY_VALUE else value for value in values)
 
 
-def _newest_by_key(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """For each key, its rows in the last of the layers that has it."""
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _by_write(folders: list[str]) -> list[list[str]]:
+    return [list(group) for _, group in groupby(folders, _write_of)]
+
+
+def _merged(layers: list[DataFrame], spec: TableSpec) -> DataFrame:
+    """For each key, its sums over the layers or, if the table is not additive, its rows in the last one."""
     if len(layers) == 1:
         return layers[0]
-    return (
-        reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
-        .withColumn("place", F.expr(f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY layer DESC)"))
-        .where("place = 1")
-        .drop("layer", "place")
-    )
+    rows = reduce(DataFrame.unionByName, (layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers)))
+    if spec.is_additive:
+        sums = [F.sum(column).alias(column) for column in layers[0].columns if column not in spec.key]
+        return rows.groupBy(*spec.key).agg(*sums)
+    place = F.rank().over(Window.partitionBy(*spec.key).orderBy(F.desc("layer")))
+    return rows.withColumn("place", place).where("place = 1").drop("layer", "place")
 
 
 def _described(rows: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from cartoncast.sources.tables import Table, TableSpec
 
 _BY_VINTAGE = {"model": "model_name", "run": "forecast_run_date"}
 _FORECAST_KEY = ("model_name", "forecast_run_date", "sku", "forecast_week_start")
-# A streaming batch should cost by its own size, not by that of the catalogue.
-_STREAMED = {"key": ("sku",), "deferred_upserts": 30}
+# Lets a streaming batch cost by its own size rather than by that of its table.
+_BATCHES_BETWEEN_REWRITES = 30
 
 _SPECS = (
     TableSpec("sku_labels", "Description, units per carton and product range of each SKU.", ("sku",)),
@@ -62,33 +62,52 @@ _SPECS = (
         {"month": month_start("snapshot_date")},
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
-    TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", **_STREAMED),
+    TableSpec(
+        "live_sku_labels",
+        "SKU labels, kept current from the order stream.",
+        ("sku",),
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
+    ),
     TableSpec(
         "live_daily_sales",
         "Daily sales per SKU in scope, kept current from the order stream.",
         ("sku", "sales_date"),
         {"month": month_start("sales_date")},
+        is_additive=True,
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
     ),
     TableSpec(
         "live_weekly_sales",
         "Weekly sales per SKU, in scope or not, behind the forecast tracking.",
         ("sku", "week_start"),
         {"month": month_start("week_start")},
+        is_additive=True,
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
+    ),
+    TableSpec(
+        "live_forecast_tracking",
+        "Weekly sales so far beside the delivered forecasts for that week.",
+        ("model_name", "sku", "week_start"),
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
+    ),
+    TableSpec(
+        "live_stock_cover",
+        "Today's days of cover, kept current from the order stream.",
+        ("sku",),
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
+    ),
+    TableSpec(
+        "live_stockout_state",
+        "Whether and since when each SKU is sold out.",
+        ("sku",),
+        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
     ),
-    TableSpec("live_stock_cover", "Today's days of cover, kept current from the order stream.", **_STREAMED),
-    TableSpec("live_stockout_state", "Whether and since when each SKU is sold out.", **_STREAMED),
     TableSpec(
         "live_deliveries",
         "Each distinct forecast row that has arrived, by vintage, with rejected rows kept apart.",
         _FORECAST_KEY,
         {"outcome": "if(verdict = 'accepted', 'accepted', 'rejected')", **_BY_VINTAGE},
     ),
-    TableSpec(
-        "live_forecast_tracking",
-        "Weekly sales so far beside the delivered forecasts for that week.",
-        ("model_name", "sku", "week_start"),
-        {"month": month_start("week_start")},
-    ),
 )
 TABLES = {spec.name: spec for spec in _SPECS}
 

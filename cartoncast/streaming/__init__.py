@@ -1,6 +1,5 @@
 """Tables that Structured Streaming keeps current while files arrive.
 
 Rows count however late they come, so there are no watermarks. What needs one row of state per SKU is
-aggregated in Spark's state store. What would grow with every day is merged into its stored table instead,
-where a batch rewrites only the partitions that it touches.
+aggregated in Spark's state store. What would grow with every day is merged into its stored table instead.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartoncast.jobs.demand import in_scope
 from cartoncast.jobs.stock import fetched_snapshot
@@ -13,7 +12,6 @@ from cartoncast.operators.scope import stage_product_categories
 from cartoncast.operators.stock import recent_sales, with_cover
 from cartoncast.operators.vintages import accepted_forecasts, freshest_forecasts, track_forecasts
 from cartoncast.sources.scratch import materialize
-from cartoncast.sources.tables import Table
 from cartoncast.streaming.live import LiveTable, StreamContext
 
 
@@ -33,7 +31,7 @@ def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:
     table = context.warehouse["live_daily_sales"]
 
     def merge(sales: DataFrame, progress: str | None) -> None:
-        _add_to_totals(table, in_scope(sales, context.inputs, context.settings), progress)
+        table.upsert(in_scope(sales, context.inputs, context.settings), progress=progress)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=daily_sales)
 
@@ -62,18 +60,10 @@ def live_forecast_tracking(lines: DataFrame, context: StreamContext) -> LiveTabl
     forecasts = materialize(freshest_forecasts(accepted_forecasts(context.inputs["forecast_vintages"])), "forecasts")
 
     def merge(sales: DataFrame, progress: str | None) -> None:
-        touched_weeks = _add_to_totals(sales_table, sales, progress)
-        table.replace_partitions(track_forecasts(forecasts, touched_weeks), progress=progress)
+        # A stop between the two writes must not add the sales twice.
+        if not sales_table.exists() or sales_table.last_commit().progress != progress:
+            sales_table.upsert(sales, progress=progress)
+        totals = sales_table.read(sales_table.partitions_of(sales)).join(sales, ["sku", "week_start"], "left_semi")
+        table.upsert(track_forecasts(forecasts, totals), progress=progress)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=weekly_sales)
-
-
-def _add_to_totals(table: Table, changes: DataFrame, progress: str | None) -> DataFrame:
-    """Add a batch's sums to the stored ones, unless that is done, and return the partitions that it touches."""
-    if table.exists():
-        stored = table.read(table.partitions_of(changes))
-        if table.last_commit().progress == progress:
-            return stored
-        sums = [F.expr(f"sum({column}) AS {column}") for column in changes.columns if column not in table.spec.key]
-        changes = changes.unionByName(stored).groupBy(*table.spec.key).agg(*sums)
-    return table.replace_partitions(changes, progress=progress)

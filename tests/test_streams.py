@@ -93,7 +93,7 @@ def test_tracking_survives_a_stop_between_its_two_tables(spark, tmp_path, monkey
 
     arrives(16)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(live.table, "replace_partitions", None)
+        patch.setattr(live.table, "upsert", None)
         live.catch_up()
     assert tuples(live.catch_up().read(), "sold_qty", "above_band") == [(16, True)]
     arrives(-1)

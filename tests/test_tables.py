@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from cartoncast.errors import StorageError
 from cartoncast.sources.files import Location
 from cartoncast.sources.scratch import materialize, materialized, scratch_folder
 from cartoncast.sources.tables import Table, TableSpec
+from cartoncast.sources.warehouse import TABLES
 from tests.support import day, forecast, frame, tuples, week
 
 LABELS = "sku string, sku_description string"
@@ -89,6 +91,14 @@ def test_deferred_upserts_write_only_their_own_rows_until_they_are_merged(spark,
     assert n_folders == [1, 2, 3, 1, 2]
 
 
+def test_additive_table_sums_its_upserts_before_and_after_a_rewrite(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(TABLES["live_daily_sales"], deferred_upserts=1))
+    rows = frame(spark, "sku string, sales_date date, net_qty bigint", [("A", day(0), 2), ("A", day(40), -1)])
+    for n in (1, 2, 3, 4):
+        assert tuples(table.upsert(rows)) == [("A", day(0), 2 * n), ("A", day(40), -n)]
+    assert tuples(table.read([("2025-02-01",)])) == [("A", day(40), -4)]
+
+
 def test_descriptions_are_stored_with_the_table(spark, warehouse):
     table = warehouse["sku_labels"]
     files = table.replace(frame(spark, LABELS, [("A", "a")])).inputFiles()
