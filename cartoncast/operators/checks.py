@@ -27,27 +27,32 @@ class Check:
 
 
 def not_null(*columns: str) -> Check:
+    """No row lacks one of these columns."""
     return Check("not_null", "row", " OR ".join(f"{column} IS NULL" for column in columns))
 
 
 def accepted_values(column: str, values: Iterable[str]) -> Check:
+    """The column holds one of the values, or null."""
     return Check("accepted_values", "row", f"{column} NOT IN ({literals(values)})")
 
 
 def monday_start(column: str) -> Check:
+    """Every week starts on a Monday."""
     return Check("monday_start", "row", f"NOT {is_monday(column)}")
 
 
 def non_negative(column: str) -> Check:
-    """Not blocking, because returns can really outweigh sales."""
+    """No value is below 0. Not blocking, because returns can really outweigh sales."""
     return Check("non_negative", "row", f"{column} < 0 AND {nine_decimals(column)} < 0", blocking=False)
 
 
 def unique() -> Check:
+    """No key occurs twice."""
     return Check("unique", "key", "n_rows > n_keys")
 
 
 def no_gaps(step_days: int) -> Check:
+    """Each series has as many rows as there are periods from its first to its last."""
     return Check("no_gaps", "series", f"n_rows != datediff(last_period, first_period) DIV {step_days} + 1")
 
 

@@ -46,7 +46,7 @@ class LiveTable:
 
     table: Table
     stream: DataFrame
-    # Takes a batch's changes and its id, and commits both to the table together.
+    # Takes a batch's changes and its id, as the table's progress, and commits both together.
     merge: Callable[[DataFrame, str | None], object]
     # Shrinks a raw batch to its changes.
     summarise: Callable[[DataFrame], DataFrame] | None = None
