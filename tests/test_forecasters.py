@@ -15,6 +15,7 @@ from cartoncast.forecasters.pooled import POOLED
 from cartoncast.forecasters.registry import Forecaster, forecaster_named, register_forecaster
 from cartoncast.forecasters.training import as_forecasts, training_histories, with_steps
 from cartoncast.jobs.forecasts import run_models
+from tests.dense_trend import dense_likelihood, dense_prediction
 from tests.support import SETTINGS, frame, tuples, week
 
 MODELS = [NAIVE, kalman.KALMAN, arima.ARIMA, POOLED, pretrained.PRETRAINED]
@@ -53,30 +54,6 @@ def bands(forecasts) -> dict[str, np.ndarray]:
     return {sku: group[columns].to_numpy().T for sku, group in rows.groupby("sku")}
 
 
-def trend_covariance(n_weeks, noise, level, slope):
-    """Covariance of a local linear trend's weeks about the line through its starting level and slope."""
-    lag = np.subtract.outer(np.arange(n_weeks), np.arange(n_weeks))
-    by_level, by_slope = (lag > 0) * 1.0, np.maximum(lag - 1, 0)
-    return noise * np.eye(n_weeks) + level * by_level @ by_level.T + slope * by_slope @ by_slope.T
-
-
-def dense_likelihood(values, variances):
-    """The density of the second differences, which do not depend on the start."""
-    difference = np.diff(np.eye(len(values)), 2, axis=0)
-    covariance, changes = difference @ trend_covariance(len(values), *variances) @ difference.T, difference @ values
-    return -0.5 * (np.linalg.slogdet(2 * np.pi * covariance)[1] + changes @ np.linalg.solve(covariance, changes))
-
-
-def dense_prediction(values, variances, n_ahead):
-    """Mean and variance of the next weeks by generalised least squares, with no filter."""
-    n = len(values)
-    covariance, line = trend_covariance(n + n_ahead, *variances), np.vander(np.arange(n + n_ahead), 2)
-    system = np.block([[covariance[:n, :n], line[:n]], [line[:n].T, np.zeros((2, 2))]])
-    targets = np.vstack([covariance[:n, n:], line[n:].T])
-    weights = np.linalg.solve(system, targets)
-    return values @ weights[:n], np.diag(covariance[n:, n:] - weights.T @ targets)
-
-
 @pytest.fixture(scope="module")
 def forecasts(spark):
     histories = histories_of(spark, TRENDING | ODD | {"twin": TRENDING["trend5"]})
@@ -216,3 +193,22 @@ def test_another_pretrained_model_can_be_named(spark, tmp_path):
     path.write_text(json.dumps([{"age_band": 0, "step": 1, "weights": [1, 0, 0, 0], "band": [0, 0]}]))
     settings = replace(SETTINGS, pretrained_model_path=str(path), horizon_weeks=1)
     assert_allclose(bands(pretrained.pretrained_forecast(histories_of(spark, {"A": [1, 9]}), settings))["A"], 9)
+
+
+@pytest.mark.parametrize("model", [kalman.KALMAN, arima.ARIMA])
+def test_odd_series_are_fitted_regardless_of_their_neighbours(spark, model):
+    rng = np.random.default_rng(3)
+    shapes = [
+        lambda n: rng.poisson(0.1, n),
+        lambda n: np.eye(n)[rng.integers(n)],
+        lambda n: np.arange(n) >= rng.integers(n),
+        lambda n: np.arange(n) % 2,
+        lambda n: np.arange(n) ** 2,
+        lambda n: rng.standard_cauchy(n),
+    ]
+    series = {str(k): shapes[k % 6](rng.integers(8, 80)) * 10.0 ** rng.integers(-3, 10) for k in range(1200)}
+    few = {sku: series[sku] for sku in list(series)[::7]}
+    among_all, among_few = (bands(forecaster_named(model)(histories_of(spark, s), SETTINGS)) for s in (series, few))
+    assert among_all.keys() == series.keys() and np.isfinite(list(among_all.values())).all()
+    for sku, band in among_few.items():
+        assert_allclose(band, among_all[sku], rtol=1e-6, atol=1e-6 * np.abs(series[sku]).max())
