@@ -33,10 +33,15 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM. A ``local-cluster`` has real executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for work that takes far longer per byte than Spark assumes when it merges shuffle partitions."""
     n_cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if is_one_process(spark):
         return n_cores
     # A cluster may still be growing, and shorter tasks lose less work with an executor.
     return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

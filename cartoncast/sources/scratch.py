@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.errors import StorageError
+from cartoncast.session import is_one_process
 from cartoncast.sources.files import OwnFolder, escape_glob
 
 
@@ -46,7 +47,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_one_process(spark):
         raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartoncast-"))
     return context.getCheckpointDir()
