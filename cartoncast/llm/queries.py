@@ -16,13 +16,7 @@ from cartoncast.llm.quality_rules import judge_documents
 from cartoncast.llm.secret_scan import BASE_RULES, scan_secrets
 from cartoncast.llm.sharding import assign_shards
 from cartoncast.llm.simhash import near_duplicate_groups
-from cartoncast.llm.tokenization import (
-    ID_BYTES,
-    decode_documents,
-    encode_documents,
-    encode_with_library,
-    tokenizer_file,
-)
+from cartoncast.llm.tokenization import ID_BYTES, encode_with_library, round_trip, tokenizer_file
 from cartoncast.llm.training import in_fold
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,7 +58,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return decode_documents(encode_documents(read_documents(spark, data_dir), path), path).selectExpr(
+    return round_trip(read_documents(spark, data_dir), path).selectExpr(
         "doc_id",
         f"length(ids) DIV {ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

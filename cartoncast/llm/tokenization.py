@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cartoncast.llm.bpe import StreamDecoder, StreamEncoder, Vocabulary, require_plain_byte_bpe
-from cartoncast.llm.workers import Batches, byte_buffers, from_byte_buffers, map_documents, per_worker, regroup
+from cartoncast.llm.workers import Batches, byte_buffers, from_byte_buffers, per_worker, regroup
 from cartoncast.sources.files import Location
 
 ID_BYTES = 4
 
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 _BATCH_BYTES = 2 << 20
 _IDS_PER_STEP = 1 << 16
 _WORDS_PER_CALL = 64
-_CACHED_WORDS = 680_000
+_CACHED_WORDS = 340_000
 _CACHED_WORD_BYTES = 32
 
 # Takes UTF-8 words, and gives the packed ids of each.
@@ -41,25 +43,25 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     becomes that token. Rows are independent, so repeated rows and null ids pass; other columns are ignored, and
     an empty table gives no rows.
     """
-    return _encode(docs, tokenizer_path, streaming_word_encoder)
+    return _texts(docs).mapInArrow(_encoding(docs.sparkSession, tokenizer_path, streaming_word_encoder), _ENCODED)
 
 
 def encode_with_library(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Like ``encode_documents``, with each new word encoded by the ``tokenizers`` library."""
-    return _encode(docs, tokenizer_path, library_word_encoder)
+    return _texts(docs).mapInArrow(_encoding(docs.sparkSession, tokenizer_path, library_word_encoder), _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and decoded ``text``; see ``StreamDecoder``. Null ids give an empty text."""
-    spec = _read_tokenizer(encoded.sparkSession, tokenizer_path)
-    decoder = per_worker(encoded.sparkSession, lambda spec: StreamDecoder(Vocabulary(spec), readable), spec)
+    """Each row's ``doc_id``, ``ids`` and decoded ``text``; see ``StreamDecoder``. Null ids count as none."""
+    rows = encoded.selectExpr("CAST(doc_id AS BIGINT)", "coalesce(ids, X'') AS ids")
+    return rows.mapInArrow(_decoding(encoded.sparkSession, tokenizer_path, readable), _DECODED)
 
-    def decode(packed: bytes | None) -> tuple[str]:
-        ids, feed = np.frombuffer(packed or b"", "<u4"), decoder().feed
-        parts = [feed(ids[at : at + _IDS_PER_STEP].tolist()) for at in range(0, len(ids), _IDS_PER_STEP)]
-        return ("".join(parts) + feed([], last=True),)
 
-    return map_documents(encoded, decode, ["ids"], "text string", keep=["doc_id", "ids"])
+def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, in one Python worker per task instead of two."""
+    encode = _encoding(docs.sparkSession, tokenizer_path, streaming_word_encoder)
+    decode = _decoding(docs.sparkSession, tokenizer_path, readable)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)
 
 
 def streaming_word_encoder(spec: str) -> WordEncoder:
@@ -131,16 +133,33 @@ def _byte_table(characters: Iterable[str]) -> np.ndarray:
     return np.isin(np.arange(256), list(map(ord, characters)))
 
 
-def _encode(docs: DataFrame, tokenizer_path: str, word_encoder: Callable[[str], WordEncoder]) -> DataFrame:
-    spec = _read_tokenizer(docs.sparkSession, tokenizer_path)
-    encoder = per_worker(docs.sparkSession, lambda spec: CachingEncoder(spec, word_encoder(spec)), spec)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY) AS data")
+
+
+def _encoding(spark: SparkSession, path: str, word_encoder: Callable[[str], WordEncoder]) -> Callable:
+    encoder = per_worker(spark, lambda spec: CachingEncoder(spec, word_encoder(spec)), _read_tokenizer(spark, path))
 
     def encode(batches: Batches) -> Batches:
         for batch in regroup(batches, _BATCH_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder().encode(batch["data"])})
 
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY) AS data")
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary")
+    return encode
+
+
+def _decoding(spark: SparkSession, path: str, readable: bool) -> Callable:
+    decoder = per_worker(spark, lambda spec: StreamDecoder(Vocabulary(spec), readable), _read_tokenizer(spark, path))
+
+    def text_of(packed: bytes) -> str:
+        ids, feed = np.frombuffer(packed, "<u4"), decoder().feed
+        parts = [feed(ids[at : at + _IDS_PER_STEP].tolist()) for at in range(0, len(ids), _IDS_PER_STEP)]
+        return "".join(parts) + feed([], last=True)
+
+    def decode(batches: Batches) -> Batches:
+        for batch in regroup(batches, _BATCH_BYTES, "ids"):
+            yield batch.append_column("text", pa.array(list(map(text_of, batch["ids"].to_pylist())), pa.string()))
+
+    return decode
 
 
 def _read_tokenizer(spark: SparkSession, path: str) -> str:

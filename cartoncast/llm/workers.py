@@ -67,12 +67,12 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any)
     return get
 
 
-def regroup(batches: Batches, n_bytes: int) -> Batches:
-    """The same rows in order, in batches whose binary column ``data`` just reaches the size."""
+def regroup(batches: Batches, n_bytes: int, column: str = "data") -> Batches:
+    """The same rows in order, in batches in which that binary column just reaches the size."""
     held, room = [], n_bytes
     for batch in batches:
         while batch.num_rows:
-            sizes = byte_buffers(batch["data"])[1]
+            sizes = byte_buffers(batch[column])[1]
             n_rows = min(int(sizes.searchsorted(room)), batch.num_rows)
             held.append(batch.slice(0, n_rows))
             batch, room = batch.slice(n_rows), room - sizes[n_rows]

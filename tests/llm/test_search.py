@@ -47,4 +47,5 @@ def test_awkward_rows(spark):
     vectors = quantize(table.selectExpr("*", "1 AS weights"))
     index, queries = build_block_index(vectors), vectors.where("vec_id = 0")
     assert sorted(top_k(index, queries).collect()) == [(0, 1, 7, 2**63 - 1), (0, 2, 5, 32768), (0, 3, 6, 0)]
-    assert top_k(index, vectors.limit(0)).collect() == top_k(build_block_index(vectors.limit(0)), queries).collect() == []
+    assert top_k(index, vectors.limit(0)).collect() == []
+    assert top_k(build_block_index(vectors.limit(0)), queries).collect() == []

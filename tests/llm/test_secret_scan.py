@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from cartoncast.llm.queries import secret_report
 from cartoncast.llm.secret_scan import BASE_RULES, RULES, Rule, redact_secrets, scan_secrets
 from cartoncast.llm.trigrams import Clause, build_trigram_index, candidate_blocks, trigram_query
