@@ -15,7 +15,11 @@ DOC = f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}) AS doc"
 VARIANT = "xxhash64(coalesce(text, '')) AS variant"
 ROW_KEY = ["doc", "variant"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while an intermediate table is written. Rows hold whole texts, so Arrow batches are bounded by bytes.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,12 +52,14 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
 def checkpoint_table(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that led to them."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            conf.set(name, value)
         return materialize(rows, label)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def broadcast_within(table: DataFrame, n_bytes: int, max_bytes: int = 64 << 20) -> DataFrame:
