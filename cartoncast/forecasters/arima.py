@@ -1,7 +1,8 @@
 """Non-seasonal ARIMA with an automatically chosen order.
 
 Follows Hyndman and Khandakar, Automatic Time Series Forecasting (2008): KPSS tests decide how often to
-difference, every order is fitted by conditional least squares, and the lowest AICc wins.
+difference, every order is fitted by conditional least squares, and the lowest AICc wins. A series that is
+differenced once is fitted with and without drift, which is then its ``mean``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ MAX_TERMS = 3
 MAX_DIFFERENCES = 2
 
 _MODEL_SCHEMA = (
-    "n_weeks bigint, is_fitted boolean, p bigint, d bigint, q bigint, mean double, ar array<double>, "
-    "ma array<double>, noise_variance double, aicc double, last_values array<double>, last_shocks array<double>"
+    "n_weeks bigint, is_fitted boolean, d bigint, last_values array<double>, p bigint, q bigint, mean double, "
+    "ar array<double>, ma array<double>, noise_variance double, aicc double, last_shocks array<double>"
 )
 _N_LAGS = MAX_TERMS + MAX_DIFFERENCES
 # The 5% critical value of the KPSS test of a stationary level.
@@ -37,23 +38,43 @@ def fit_arima(histories: DataFrame, settings: Settings) -> DataFrame:
 
 def forecast_arima(models: DataFrame, settings: Settings) -> DataFrame:
     """Run fitted models forward. The variance sums the squared responses to the shocks still to come."""
-    horizon = settings.horizon_weeks
+    steps = with_steps(_with_paths(models, settings.horizon_weeks), settings).selectExpr(
+        "*",
+        "path[step - 1] AS expected",
+        "noise_variance * aggregate(slice(responses, 1, step - 1), 1D, (total, r) -> total + r * r) AS variance",
+    )
+    return as_normal_forecasts(steps, ARIMA, settings)
+
+
+def describe_models(models: DataFrame) -> DataFrame:
+    """Each fitted model's order, drift and coefficients as plain columns, and its unfloored value ten weeks on."""
+    return _with_paths(models, 10).selectExpr(
+        "sku",
+        "n_weeks",
+        "p",
+        "d",
+        "q",
+        "d = 1 AND mean != 0 AS has_drift",
+        "mean AS series_mean",
+        *(f"{terms}[{lag}] AS {terms}_{lag + 1}" for terms in ("ar", "ma") for lag in range(MAX_TERMS)),
+        "noise_variance",
+        "path[9] AS week_10_value",
+    )
+
+
+def _with_paths(models: DataFrame, n_steps: int) -> DataFrame:
+    """Add the expected ``path`` of the next weeks, and the ``responses`` of those weeks to one shock."""
     unit_shock = f"array(1D{', 0D' * (_N_LAGS - 1)})"
-    paths = (
+    intercept = f"mean * (1 - {' - '.join(f'ar[{lag}]' for lag in range(MAX_TERMS))})"
+    return (
         models.where("is_fitted")
         .selectExpr("*", f"array({', '.join(_lag_weight(lag) for lag in range(1, _N_LAGS + 1))}) AS lag_weights")
         .selectExpr(
             "*",
-            f"{_run_forward('transform(last_values, qty -> qty - mean)', 'last_shocks', horizon)} AS path",
-            f"{_run_forward(unit_shock, unit_shock, horizon)} AS responses",
+            f"{_run_forward('last_values', 'last_shocks', intercept, n_steps)} AS path",
+            f"{_run_forward(unit_shock, unit_shock, '0D', n_steps)} AS responses",
         )
     )
-    steps = with_steps(paths, settings).selectExpr(
-        "*",
-        "mean + path[step - 1] AS expected",
-        "noise_variance * aggregate(slice(responses, 1, step - 1), 1D, (total, r) -> total + r * r) AS variance",
-    )
-    return as_normal_forecasts(steps, ARIMA, settings)
 
 
 def _lag_weight(lag: int) -> str:
@@ -65,9 +86,9 @@ def _lag_weight(lag: int) -> str:
     return f"{ar(lag)} - d * {ar(lag - 1)} + int(d = 2) * {ar(lag - 2)}"
 
 
-def _run_forward(values: str, shocks: str, n_steps: int) -> str:
+def _run_forward(values: str, shocks: str, intercept: str, n_steps: int) -> str:
     """The next values, nearest first, after the given newest-first values and shocks and with no new shock."""
-    terms = [f"lag_weights[{back}] * past[{back}]" for back in range(_N_LAGS)]
+    terms = [intercept, *(f"lag_weights[{back}] * past[{back}]" for back in range(_N_LAGS))]
     terms += [f"coalesce(get(ma, step - 1 + {back}), 0D) * {shocks}[{back}]" for back in range(MAX_TERMS)]
     return (
         f"aggregate(sequence(1, {n_steps}), {values}, (past, step) -> concat(array({' + '.join(terms)}), past), "
@@ -78,7 +99,7 @@ def _run_forward(values: str, shocks: str, n_steps: int) -> str:
 def _fit(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
     padding = ((_N_LAGS, 0), (0, 0))
     demand, observed = np.pad(demand, padding), np.pad(observed, padding)
-    n_weeks, skus = observed.sum(axis=0), np.arange(demand.shape[1])
+    n_weeks = observed.sum(axis=0)
 
     series, d = demand, np.zeros_like(n_weeks)
     for _ in range(MAX_DIFFERENCES):
@@ -86,30 +107,39 @@ def _fit(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
         observed = np.where(wanders, _lagged(observed, 1), observed)
         series = np.where(wanders, series - _lagged(series, 1), series) * observed
         d += wanders
-    n = n_weeks - d
-    mean = np.where(d == 0, series.sum(axis=0) / n, 0.0)
+
+    models = _fit_best_order(series, observed, has_mean=d == 0)
+    once = np.flatnonzero(d == 1)
+    if len(once):
+        drifting = _fit_best_order(series[:, once], observed[:, once], has_mean=np.ones(len(once), bool))
+        is_better = drifting["aicc"] < models["aicc"][once]
+        for name, values in drifting.items():
+            models[name][once[is_better]] = values[is_better]
+    is_fitted = np.isfinite(models["noise_variance"])
+    return {"n_weeks": n_weeks, "is_fitted": is_fitted, "d": d, "last_values": demand[::-1][:_N_LAGS].T, **models}
+
+
+def _fit_best_order(series: np.ndarray, observed: np.ndarray, has_mean: np.ndarray) -> dict[str, np.ndarray]:
+    """Fit every order to differenced series, around their mean or around 0, and keep the lowest AICc."""
+    n, skus = observed.sum(axis=0), np.arange(series.shape[1])
+    mean = np.where(has_mean, series.sum(axis=0) / n, 0.0)
     series = (series - mean) * observed
 
     orders = np.array([(p, terms - p) for terms in range(MAX_TERMS + 1) for p in range(terms + 1)])
     ar, ma, shocks = map(np.array, zip(*(_fit_order(series, p, q) for p, q in orders)))
     squares = (shocks**2).sum(axis=1)
-    n_coefficients = orders.sum(axis=1)[:, None] + (d == 0)
+    n_coefficients = orders.sum(axis=1)[:, None] + has_mean
     penalty = 2 * (n_coefficients + 1) * n / np.maximum(n - n_coefficients - 2, 0)
     aicc = n * (np.log(2 * np.pi * np.maximum(squares / n, 1e-18)) + 1) + penalty
     best = aicc.argmin(axis=0)
-    noise_variance = squares[best, skus] / (n - n_coefficients[best, skus])
     return {
-        "n_weeks": n_weeks,
-        "is_fitted": np.isfinite(noise_variance),
         "p": orders[best, 0],
-        "d": d,
         "q": orders[best, 1],
         "mean": mean,
         "ar": ar[best, :, skus],
         "ma": ma[best, :, skus],
-        "noise_variance": noise_variance,
+        "noise_variance": squares[best, skus] / (n - n_coefficients[best, skus]),
         "aicc": aicc[best, skus],
-        "last_values": demand[::-1][:_N_LAGS].T,
         "last_shocks": shocks[best, ::-1, skus][:, :MAX_TERMS],
     }
 

@@ -2,11 +2,16 @@
 
 The forecast is the mean of the last quarter, corrected by how far shorter and longer means lie from it.
 The corrections are ridge regressions, one per age band and week ahead, trained on every past week of every
-SKU in units of that SKU's own volatility. Bands are quantiles of the training errors.
+SKU in units of that SKU's own volatility. Bands are quantiles of the training errors, shrunk towards the
+normal distribution's by the same rule however many errors there are.
+
+Examples are summed by the week of their outcome, and an error is taken with the weights as of that week.
+Neither depends on the holdout, so a sweep builds each example once and only accumulates those sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from cartoncast.forecasters.training import as_forecasts, spread_evenly, with_steps
 from cartoncast.functions.literals import literal, literals
 from cartoncast.settings import Settings
+from cartoncast.sources.scratch import materialize
 
 POOLED = "pooled_ar"
 
@@ -26,18 +32,14 @@ _FEATURES = tuple(f"gap_{n_weeks}" for n_weeks in _FEATURE_WEEKS)
 # Weeks of history at which a SKU enters the next age band.
 _AGE_BANDS = (4, 13)
 _RIDGE = 10.0
-# Outcomes are clipped to this many volatilities, so that spikes do not steer the regression.
-_MAX_OUTCOME = 5.0
-# Errors are counted in bins of this width up to this size, which bounds each histogram.
-_BIN_WIDTH, _MAX_ERROR = 0.05, 50.0
-# With fewer training errors than this, the band comes from the normal distribution.
-_MIN_ERRORS = 30
-
-# The model has one row per holdout, age band and step, however many SKUs there are.
+# Errors are counted in bins of this width near 0, which widen in proportion further out.
+_BIN_WIDTH = 0.02
+# The normal distribution's band weighs as much as this many training errors.
+_PRIOR_ERRORS = 30
+
+# The model has one row per holdout, age band and step, however many SKUs there are. An example's holdout is the
+# longest that still sees its outcome.
 _CELL = ["holdout_weeks", "age_band", "step"]
-_WEIGHTS_SCHEMA = pa.schema(
-    {"holdout_weeks": pa.int64(), "age_band": pa.int32(), "step": pa.int32(), "weights": pa.list_(pa.float64())}
-)
 _CORRECTION = " + ".join(f"weights[{index}] * {feature}" for index, feature in enumerate(_FEATURES))
 
 
@@ -47,106 +49,118 @@ def pooled_forecast(histories: DataFrame, settings: Settings) -> DataFrame:
 
 
 def fit_pooled(histories: DataFrame, settings: Settings) -> DataFrame:
-    """The model: ``weights`` and ``error_quantiles`` per holdout, age band and step."""
-    examples = _examples(histories, settings)
-    weights = F.broadcast(_solve_regressions(examples))
-    error_bin = f"rint({_clipped(f'outcome - ({_CORRECTION})', _MAX_ERROR)} / {literal(_BIN_WIDTH)})"
+    """The model: ``weights`` and ``error_quantiles`` for every holdout, age band and step."""
+    holdouts = histories.selectExpr("collect_set(holdout_weeks)").first()[0] or [0]
+    examples = training_examples(histories.where(f"holdout_weeks = {min(holdouts)}"), settings)
+    weights = _solve_regressions(examples, max(holdouts), settings)
+
+    width = literal(_BIN_WIDTH)
     tails = literals([(1 - settings.confidence_level) / 2, (1 + settings.confidence_level) / 2])
-    quantiles = f"percentile(error_bin * {literal(_BIN_WIDTH)}, array({tails}), n_errors)"
-    return (
-        examples.join(weights, _CELL)
-        .groupBy(*_CELL, F.expr(f"int({error_bin}) AS error_bin"))
-        .agg(F.expr("count(*) AS n_errors"))
+    errors = (
+        examples.join(F.broadcast(weights), _CELL)
+        .withColumn("holdout_weeks", F.expr(f"least(holdout_weeks, {max(holdouts)})"))
+        .groupBy(*_CELL, F.expr(f"int(rint(asinh(outcome - ({_CORRECTION})) / {width})) AS error_bin"))
+        .count()
+        .withColumn("holdout_weeks", F.expr(f"explode(filter(array({literals(holdouts)}), h -> h <= holdout_weeks))"))
         .groupBy(*_CELL)
-        .agg(F.expr(f"CASE WHEN sum(n_errors) >= {_MIN_ERRORS} THEN {quantiles} END AS error_quantiles"))
-        .join(weights, _CELL)
+        .agg(F.expr("sum(count) AS n"), F.expr(f"percentile(sinh(error_bin * {width}), array({tails}), count) AS seen"))
+    )
+    shrunk = (
+        f"(coalesce(n * seen[{side}], 0) + {literal(_PRIOR_ERRORS * normal)}) / (coalesce(n, 0) + {_PRIOR_ERRORS})"
+        for side, normal in enumerate([-settings.z_score, settings.z_score])
     )
+    cells = weights.where(f"holdout_weeks IN ({literals(holdouts)})").join(errors, _CELL, "left")
+    return cells.selectExpr(*_CELL, "weights", f"array({', '.join(shrunk)}) AS error_quantiles")
 
 
 def apply_pooled(histories: DataFrame, model: DataFrame, settings: Settings, model_name: str) -> DataFrame:
     """Forecast with a learned model. One without ``holdout_weeks`` serves every holdout."""
+
+    def total(term: str, n_weeks: int) -> str:
+        weeks = f"slice(history, greatest(n_known - {n_weeks}, 0) + 1, {n_weeks})"
+        return f"aggregate({weeks}, 0D, (total, qty) -> total + {term})"
+
     cell = [column for column in _CELL if column in model.columns]
-    latest = _with_running_sums(histories).selectExpr("*", "n_weeks AS n_known")
+    no_weights = f"raise_error(concat({literal(model_name)}, ' has no weights for age band ', age_band))"
     steps = (
-        with_steps(_with_features(latest), settings)
+        with_steps(_with_features(histories.selectExpr("*", "size(history) AS n_known"), total), settings)
         .join(F.broadcast(model), cell, "left")
-        .withColumn("expected", F.expr(f"base + volatility * coalesce({_CORRECTION}, 0)"))
+        .withColumn("expected", F.expr(f"if(weights IS NULL, {no_weights}, base + volatility * ({_CORRECTION}))"))
     )
-    z_score = literal(settings.z_score)
     return as_forecasts(
         steps,
         settings,
         model=literal(model_name),
         value="expected",
-        lower=f"expected + volatility * least(coalesce(error_quantiles[0], -{z_score}), 0)",
-        upper=f"expected + volatility * greatest(coalesce(error_quantiles[1], {z_score}), 0)",
+        lower="expected + volatility * least(error_quantiles[0], 0)",
+        upper="expected + volatility * greatest(error_quantiles[1], 0)",
     )
 
 
-def _with_running_sums(histories: DataFrame) -> DataFrame:
-    """Add ``sums`` and ``squares``, whose n-th elements cover the first n weeks. Any mean is then two lookups.
+def training_examples(histories: DataFrame, settings: Settings) -> DataFrame:
+    """From one history per SKU, a row per past week and step: the features of the time and the ``outcome``."""
+    in_order = "PARTITION BY sku ORDER BY n_known"
+    running = {"qty": "sums", "qty * qty": "squares"}
 
-    A SKU's histories differ only in where they end, so all holdouts share the arrays of the longest one,
-    and each may use the first ``n_weeks`` of them.
-    """
+    def total(term: str, n_weeks: int) -> str:
+        return f"({running[term]} - lag({running[term]}, {n_weeks}, 0D) OVER ({in_order}))"
 
-    def running(term: str) -> str:
-        return f"aggregate(history, array(0D), (totals, qty) -> concat(totals, array(element_at(totals, -1) + {term})))"
-
-    return (
+    next_weeks = ", ".join(f"lead(qty, {step + 1}) OVER ({in_order})" for step in range(settings.horizon_weeks))
+    weeks = (
         spread_evenly(histories)
-        .groupBy("sku")
-        .agg(
-            F.expr("max_by(history, size(history)) AS history"),
-            F.expr("collect_list(struct(holdout_weeks, train_end_week, size(history) AS n_weeks)) AS holdouts"),
+        .selectExpr("sku", "holdout_weeks + size(history) AS n_weeks", "posexplode(history) AS (week, qty)")
+        .selectExpr("*", "week + 1 AS n_known")
+        .selectExpr(
+            "*",
+            *(f"sum({term}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for term, name in running.items()),
+            f"array({next_weeks}) AS next_weeks",
         )
-        .selectExpr("*", f"{running('qty')} AS sums", f"{running('qty * qty')} AS squares")
-        .selectExpr("*", "inline(holdouts)")
     )
-
-
-def _with_features(summed: DataFrame) -> DataFrame:
-    """Add ``base``, ``volatility`` and the gaps as of week ``n_known``. A young SKU's volatility leans on its level."""
-
-    def mean(totals: str, n_weeks: int) -> str:
-        return f"({totals}[n_known] - {totals}[greatest(n_known - {n_weeks}, 0)]) / least(n_known, {n_weeks})"
-
-    n_base = f"least(n_known, {_BASE_WEEKS})"
-    variance = f"greatest({mean('squares', _BASE_WEEKS)} - base * base, 0) * {n_base} / greatest({n_base} - 1, 1)"
-    age_band = " + ".join(f"int(n_known >= {n_weeks})" for n_weeks in _AGE_BANDS)
+    weeks = _with_features(weeks, total).selectExpr(
+        "n_weeks - n_known AS n_later", "age_band", "base", "volatility", *_FEATURES, "next_weeks"
+    )
     return (
-        summed.selectExpr("*", f"{mean('sums', _BASE_WEEKS)} AS base", f"{age_band} AS age_band")
-        .selectExpr("*", f"sqrt({variance} + base * base / (4 * {n_base}) + 1) AS volatility")
-        .selectExpr("*", *(f"({mean('sums', n)} - base) / volatility AS gap_{n}" for n in _FEATURE_WEEKS))
+        materialize(weeks, "pooled-weeks")
+        .selectExpr("*", "posexplode(next_weeks) AS (ahead, qty)")
+        .where("qty IS NOT NULL")
+        .selectExpr("*", "n_later - ahead - 1 AS holdout_weeks", "ahead + 1 AS step")
+        .selectExpr(*_CELL, *_FEATURES, "(qty - base) / volatility AS outcome")
     )
 
 
-def _examples(histories: DataFrame, settings: Settings) -> DataFrame:
-    """One row per past week and step: the features as they were then, and the ``outcome`` that followed."""
-    pasts = _with_running_sums(histories.where("size(history) > 1")).selectExpr(
-        "*", "explode(sequence(1, n_weeks - 1)) AS n_known"
-    )
+def _with_features(rows: DataFrame, total: Callable[[str, int], str]) -> DataFrame:
+    """Add ``base``, ``volatility`` and the gaps as of week ``n_known``. A young SKU's volatility leans on its level.
+
+    ``total`` gives the SQL for the sum of a term in ``qty`` over that many last weeks.
+    """
+    means = [f"{total('qty', n)} / least(n_known, {n}) AS mean_{n}" for n in (_BASE_WEEKS, *_FEATURE_WEEKS)]
+    n_base, base = f"least(n_known, {_BASE_WEEKS})", f"mean_{_BASE_WEEKS}"
+    variance = f"greatest(mean_square - {base} * {base}, 0) * {n_base} / greatest({n_base} - 1, 1)"
+    age_band = " + ".join(f"int(n_known >= {n_weeks})" for n_weeks in _AGE_BANDS)
     return (
-        _with_features(pasts)
-        .selectExpr("*", f"explode(sequence(1, least({settings.horizon_weeks}, n_weeks - n_known))) AS step")
-        .selectExpr(*_CELL, *_FEATURES, "(history[n_known + step - 1] - base) / volatility AS outcome")
+        rows.selectExpr("*", *means, f"{total('qty * qty', _BASE_WEEKS)} / {n_base} AS mean_square")
+        .selectExpr("*", f"{base} AS base", f"sqrt({variance} + {base} * {base} / (4 * {n_base}) + 1) AS volatility")
+        .selectExpr("*", f"{age_band} AS age_band")
+        .selectExpr("*", *(f"(mean_{n} - base) / volatility AS gap_{n}" for n in _FEATURE_WEEKS))
     )
 
 
-def _solve_regressions(examples: DataFrame) -> DataFrame:
-    """Spark sums the normal equations; only those few numbers per cell are collected and solved."""
-    terms = (*_FEATURES, _clipped("outcome", _MAX_OUTCOME))
+def _solve_regressions(examples: DataFrame, longest_holdout: int, settings: Settings) -> DataFrame:
+    """The weights as of every week. Spark sums the normal equations; only those few numbers per cell are collected."""
+    limit = literal(settings.pooled_outcome_limit)
+    terms = (*_FEATURES, f"greatest(least(outcome, {limit}), -{limit})")
     sums = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))
-    solved = []
-    for cell in examples.groupBy(*_CELL).agg(F.expr(f"array({sums}) AS sums")).collect():
-        moments = np.zeros((len(terms), len(terms)))
-        moments[np.triu_indices(len(terms))] = cell.sums
-        moments += np.triu(moments, 1).T
-        weights = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(_FEATURES)), moments[:-1, -1])
-        # Rounding removes the trace of the order in which the tasks' sums were added.
-        solved.append({**cell.asDict(), "weights": weights.round(6)})
-    return examples.sparkSession.createDataFrame(pa.Table.from_pylist(solved, _WEIGHTS_SCHEMA))
-
-
-def _clipped(value: str, limit: float) -> str:
-    return f"greatest(least({value}, {literal(limit)}), {literal(-limit)})"
+    cells = examples.groupBy(*_CELL).agg(F.expr(f"array({sums}) AS sums")).collect()
+
+    n_weeks = max([longest_holdout, *(cell.holdout_weeks for cell in cells)]) + 1
+    moments = np.zeros((n_weeks, len(_AGE_BANDS) + 1, settings.horizon_weeks, len(terms), len(terms)))
+    upper = np.triu_indices(len(terms))
+    for holdout, age_band, step, values in cells:
+        matrix = moments[holdout, age_band, step - 1]
+        matrix[upper] = matrix.T[upper] = values
+    moments = moments[::-1].cumsum(axis=0)[::-1]
+    weights = np.linalg.solve(moments[..., :-1, :-1] + _RIDGE * np.eye(len(_FEATURES)), moments[..., :-1, -1:])
+    holdouts, age_bands, steps = np.indices(moments.shape[:3]).reshape(3, -1)
+    # Rounding removes the trace of the order in which the tasks' sums were added.
+    columns = [holdouts, age_bands, steps + 1, weights.reshape(-1, len(_FEATURES)).round(6).tolist()]
+    return examples.sparkSession.createDataFrame(pa.table(columns, names=[*_CELL, "weights"]))

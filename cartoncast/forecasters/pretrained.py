@@ -13,6 +13,7 @@ from importlib import resources
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartoncast.errors import SettingsError
 from cartoncast.forecasters.exported import exported_forecast
 from cartoncast.forecasters.pooled import apply_pooled, fit_pooled
 from cartoncast.functions.literals import literal
@@ -29,11 +30,14 @@ _MODEL_SCHEMA = pa.schema(
 
 
 def pretrained_forecast(histories: DataFrame, settings: Settings) -> DataFrame:
-    """Forecast with the model file that the settings name, or with the packaged one."""
+    """Forecast with the model file that the settings name, or the packaged one. It must cover the horizon."""
     spark, path = histories.sparkSession, settings.pretrained_model_path
     if path.endswith(".onnx"):
         return exported_forecast(histories, settings, path)
     cells = json.loads((Location(spark, path) if path else PACKAGED_MODEL).read_text())
+    known = {(cell["age_band"], cell["step"]) for cell in cells}
+    if not known or any((band, step + 1) not in known for band, _ in known for step in range(settings.horizon_weeks)):
+        raise SettingsError(f"the pretrained model has no weights for a horizon of {settings.horizon_weeks} weeks")
     model = spark.createDataFrame(pa.Table.from_pylist(cells, _MODEL_SCHEMA)).selectExpr(
         "*", f"transform(band, side -> side * {literal(settings.z_score)}) AS error_quantiles"
     )

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.forecasters import kalman
-from cartoncast.forecasters.arima import ARIMA
+from cartoncast.forecasters.arima import ARIMA, describe_models
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.forecasters.pooled import POOLED
 from cartoncast.forecasters.pretrained import PRETRAINED
@@ -44,6 +44,15 @@ def arima_forecast_job(
     return _run_model(ARIMA, spark, data_dir, output_dir, settings)
 
 
+def arima_model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
+) -> DataFrame:
+    """Run the ARIMA job and show each SKU's stored model, with the drift that carries a trend forward."""
+    warehouse = Warehouse(spark, output_dir)
+    _run_model(ARIMA, spark, data_dir, warehouse.root, settings)
+    return describe_models(warehouse.models(ARIMA).read())
+
+
 def pooled_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EVALUATION
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from cartoncast.errors import SettingsError
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of a run. No operator reads the clock, so any past run can be repeated."""
+    """Parameters of a run. No operator reads the clock; to repeat a past run, give it the inputs of that time."""
 
     run_date: date
 
@@ -45,6 +45,8 @@ class Settings:
     # Models whose stored vintages no longer compete; any other keeps its last one however old.
     retired_models: tuple[str, ...] = ()
     kalman_min_train_weeks: int = 8
+    # The pooled regression counts a week as at most this many volatilities off, so that spikes do not steer it.
+    pooled_outcome_limit: float = 5.0
     # An ONNX file, or the result of ``pretrain``, to use in place of the packaged pretrained model.
     pretrained_model_path: str = ""
 
@@ -68,6 +70,8 @@ class Settings:
     # Days of sales behind the stock cover, and the zone in which a stock day is dated.
     sales_window_days: int = 14
     shop_time_zone: str = "America/Toronto"
+    # The hour, in that zone, at which the weekly run starts.
+    weekly_run_hour: int = 8
 
     def __post_init__(self) -> None:
         minimums = {
@@ -86,6 +90,8 @@ class Settings:
             raise SettingsError("models must name at least one model, and none twice")
         if not 0 < self.confidence_level < 1:
             raise SettingsError("confidence_level must lie between 0 and 1")
+        if not 0 <= self.weekly_run_hour < 24 or self.pooled_outcome_limit <= 0:
+            raise SettingsError("weekly_run_hour must be 0 to 23, and pooled_outcome_limit positive")
         if not 0 < self.ceiling_quantile <= 1:
             raise SettingsError("ceiling_quantile must be above 0 and at most 1")
 

@@ -6,11 +6,12 @@ import inspect
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,11 @@ def week(offset: int) -> date:
     return day(7 * offset)
 
 
+def stamp(offset: int, hour: int) -> datetime:
+    """An hour of that day, in UTC."""
+    return datetime.combine(day(offset), time(hour))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A small frame with a raw table's or the given schema. Columns that a row leaves out are null."""
     struct = StructType.fromDDL(RAW_TABLES.get(schema, schema))
@@ -66,6 +72,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.selectExpr(*columns or "*").collect()), key=_sort_key)
 
 
+def approx_rows(*rows: tuple) -> list:
+    """Expected rows whose numbers may differ by rounding."""
+    return [pytest.approx(row) for row in rows]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any row order; floats may differ by the tolerance."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from cartoncast.errors import EmptyResultError
-from cartoncast.forecasters import arima, kalman, pretrained
+from cartoncast.errors import EmptyResultError, SettingsError
+from cartoncast.forecasters import arima, kalman, pooled, pretrained
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.forecasters.pooled import POOLED
 from cartoncast.forecasters.registry import Forecaster, forecaster_named, register_forecaster
@@ -143,6 +143,60 @@ def test_arima_recovers_simulated_processes(spark):
     assert_allclose(fits.toPandas().groupby("kind").median(), [[0, 0.5, 1], [1, -0.5, 1], [2, 0, 1]], atol=0.08)
 
 
+@pytest.mark.parametrize("noise", [0, 0.5, 2])
+def test_arima_drift_continues_noisy_lines(spark, noise):
+    lines = np.arange(1, 53) + np.random.default_rng(2).normal(0, noise, (200, 52))
+    histories = histories_of(spark, {str(n): values for n, values in enumerate(lines)})
+    report = arima.describe_models(arima.fit_arima(histories, SETTINGS)).toPandas()
+    assert report.week_10_value.mean() == pytest.approx(62, rel=0.03) and report.has_drift.mean() > 0.8
+
+
+def test_arima_gives_few_random_walks_a_drift(spark):
+    walks = 500 + np.random.default_rng(4).normal(size=(100, 70)).cumsum(axis=1)
+    histories = histories_of(spark, {str(n): values for n, values in enumerate(walks)})
+    assert arima.describe_models(arima.fit_arima(histories, SETTINGS)).where("has_drift").count() < 35
+
+
+def test_pooled_band_moves_smoothly_from_the_normal_one_to_the_errors_seen(spark):
+    # Constant series make no errors. Of 45 weeks, 32 are outcomes in the last age band, less those held out.
+    histories = training_histories(weekly_of(spark, {"A": [5] * 45}), [0, 1, 2, 3, 4, 32])
+    model = pooled.fit_pooled(histories, SETTINGS).where("age_band = 2 AND step = 1")
+    uppers = [upper for _, upper in tuples(model, "holdout_weeks", "error_quantiles[1]")]
+    assert_allclose(uppers, [SETTINGS.z_score * 30 / (30 + n_errors) for n_errors in (32, 31, 30, 29, 28, 0)])
+
+
+def test_pooled_band_follows_errors_of_any_size(spark):
+    histories = histories_of(spark, {str(n): [0, 1000] for n in range(270)})
+    (cell,) = pooled.fit_pooled(histories, SETTINGS).where("age_band = 0 AND step = 1").collect()
+    assert cell.error_quantiles[1] == pytest.approx(900, rel=0.02)
+
+
+def test_a_sweep_builds_no_more_pooled_examples_than_its_shortest_holdout(spark, monkeypatch):
+    n_examples, solve = [], pooled._solve_regressions
+
+    def counting_solve(examples, *arguments):
+        n_examples.append(examples.count())
+        return solve(examples, *arguments)
+
+    monkeypatch.setattr(pooled, "_solve_regressions", counting_solve)
+    for holdouts in ([2], range(2, 10)):
+        pooled.fit_pooled(training_histories(weekly_of(spark, TRENDING), holdouts), SETTINGS)
+    assert n_examples[0] == n_examples[1] > 0
+
+
+def test_pretrained_model_refuses_a_horizon_beyond_its_weights(spark):
+    histories = histories_of(spark, {"A": [1, 9]})
+    assert pretrained.pretrained_forecast(histories, replace(SETTINGS, horizon_weeks=13)).count() == 13
+    with pytest.raises(SettingsError, match="horizon of 14"):
+        pretrained.pretrained_forecast(histories, replace(SETTINGS, horizon_weeks=14))
+
+
+def test_back_dated_run_is_refused_before_anything_is_stored(spark, warehouse, tmp_path):
+    with pytest.raises(SettingsError, match="may not train"):
+        run_models(weekly_of(spark, TRENDING), warehouse, replace(SETTINGS, run_date=week(-1)))
+    assert not list(tmp_path.iterdir())
+
+
 def test_young_sku_learns_from_the_launches_of_others(spark):
     launches = {f"old{n}": [100 + n] + [10] * 20 for n in range(60)}
     histories = histories_of(spark, launches | {"young": [130, 10]})
