@@ -12,6 +12,7 @@ from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.tables import Table
 from cartoncast.sources.warehouse import Warehouse
+from cartoncast.streaming.buffer import BufferedTable
 from cartoncast.streaming.catalog import live_table
 from cartoncast.streaming.vintages import latest_accepted
 
@@ -52,5 +53,5 @@ def stream_latest_vintages(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _caught_up(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = PRODUCTION
-) -> Table:
+) -> Table | BufferedTable:
     return live_table(name, Inputs(spark, data_dir), Warehouse(spark, output_dir), settings).catch_up()

@@ -111,6 +111,12 @@ COLUMN_DESCRIPTIONS = {
     "source": "The raw table that the payload came from.",
     "payload_id": "Position in the fetch.",
     "body": "The payload as fetched.",
+    "origin": "Where the reading is from: the given history, the backfill or the daily job.",
+    "run_date": "Day of the run that published the row.",
+    "month": "First day of the month.",
+    "n_rows": "Number of rows, repeats included.",
+    "checksum": "Sum of the rows' hashes, which does not depend on their order.",
+    "batch_id": "The streaming batch that brought the change.",
     "last_reading_date": "Day of the SKU's latest stock reading.",
     "last_qty": "Smallest reading of that day.",
     "n_low_days": "Days on which the SKU was out of stock.",

@@ -31,6 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def qualified(self) -> str:
+        """The path in a form that means the same from any working folder."""
+        return self._fs.makeQualified(self._path).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match, relative to it and sorted."""
         depth = pattern.count("/") + 1
@@ -56,15 +60,23 @@ class Location:
             raise StorageError(f"another job wrote {self.path} first")
 
 
-class OwnFolder(Location):
-    """A new, uniquely named folder that goes when the application ends: the only thing ever removed here."""
+class NewFolder(Location):
+    """A uniquely named folder that this run makes. Nothing else is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+class OwnFolder(NewFolder):
+    """A new folder that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

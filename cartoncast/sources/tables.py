@@ -3,7 +3,7 @@
 Overwriting Parquet in place deletes the old rows before the new ones are safe. Here each write goes to a
 folder of its own, and only afterwards a small numbered file lists the folders that make up the table. A
 job that stops midway thus leaves the table as it was, and a table can be rebuilt from its own rows.
-A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells what may be.
+A table has one writer at a time. What an earlier run wrote is never deleted; ``unused_folders`` tells what may be.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ import logging
 from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import reduce
-from itertools import groupby
+from datetime import date
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartoncast.errors import StorageError
 from cartoncast.sources.descriptions import COLUMN_DESCRIPTIONS
-from cartoncast.sources.files import Location, escape_glob
+from cartoncast.sources.files import Location, NewFolder, escape_glob
+from cartoncast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,6 @@ class TableSpec:
     key: tuple[str, ...]
     # Folder levels, each with the SQL expression that names a row's folder.
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    # Whether an upserted row is added to the stored one, column by column, instead of displacing it.
-    is_additive: bool = False
-    # This many upserts write only their own rows, to be merged on reading, before one rewrites the table.
-    deferred_upserts: int = 0
 
 
 @dataclass(frozen=True)
@@ -62,14 +57,20 @@ class Commit:
     # How far the writer had got in its input, so that a restart can tell what is done already.
     progress: str | None = None
 
+    def folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
+        """The folders of some partitions, or else all."""
+        wanted = None if partitions is None else set(partitions)
+        return [folder for folder in self.folders if wanted is None or _partition_of(folder) in wanted]
+
 
 class Table:
-    """A stored table at ``<root>/<name>``."""
+    """A stored table at ``<root>/<name>``. The folders that it makes are added to ``written``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, written: list[NewFolder]) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self._written = written
 
     def last_commit(self) -> Commit:
         """The current state. Commits are numbered without gaps, so a few lookups find it among any number."""
@@ -95,12 +96,12 @@ class Table:
         commit = self.last_commit()
         if not commit.number:
             raise StorageError(f"there is no table at {self.path}")
-        folders = commit.folders
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        layers = _by_write(folders) if self.spec.deferred_upserts and folders else [folders]
-        return _merged([self._load(layer, commit.columns) for layer in layers], self.spec)
+        return self._load(commit.folders_of(partitions), commit.columns)
+
+    def read_months(self, first_day: date, last_day: date = date.max) -> DataFrame:
+        """Only the folders of the months that hold these days."""
+        level, first = list(self.spec.partition_by).index("month"), first_day.replace(day=1)
+        return self.read(each for each in self.partitions() if str(first) <= each[level] <= str(last_day))
 
     def create_if_missing(self, rows: DataFrame) -> Table:
         """Start the table with these rows, unless it exists."""
@@ -150,32 +151,36 @@ class Table:
         return self._add(rows, previous, previous.folders)
 
     def upsert(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
-        """Merge rows with the stored ones by key, and return the whole table.
-
-        An audit is shown the whole table, so an audited upsert is never deferred.
-        """
-        previous = self.last_commit()
-        if not audit and len(_by_write(previous.folders)) <= self.spec.deferred_upserts:
-            self._add(rows, previous, previous.folders, progress)
-            return self.read()
-        layers = [self.read(), rows] if previous.number else [rows]
-        return self.replace(_merged(layers, self.spec), audit=audit, progress=progress)
+        """Let these rows displace the stored ones with the same key, and return the whole table."""
+        if self.exists():
+            rows = materialize(rows, "upsert")
+            rows = rows.unionByName(self.read().join(rows, list(self.spec.key), "left_anti"))
+        return self.replace(rows, audit=audit, progress=progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or broken-off writes, for the storage's retention policy."""
-        unused = set(self._folders_of("*")) - set(self.last_commit().folders)
+        unused = set(self._folders_of("write-*")) - set(self.last_commit().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _add(self, rows: DataFrame, previous: Commit, kept: list[str], progress: str | None = None) -> DataFrame:
+    def release_superseded(self, is_needed: Callable[[str], bool]) -> None:
+        """Remove the writes of this run that the table no longer uses, unless a reader needs the one of that name."""
+        live = set(map(_write_of, self.last_commit().folders))
+        for folder in list(self._written):
+            if folder.path == f"{self.path}/{folder.name}" and folder.name not in live and not is_needed(folder.name):
+                folder.discard()
+                self._written.remove(folder)
+
+    def _add(self, rows: DataFrame, previous: Commit, kept: list[str]) -> DataFrame:
         folders, columns = self._write(rows)
-        self._commit(previous, kept + folders, previous.columns + columns, progress)
+        self._commit(previous, kept + folders, previous.columns + columns, progress=None)
         return self._load(folders, columns)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], list[dict]]:
         """Write the rows to a new folder that is not yet part of the table."""
-        rows, write_id = _described(rows), uuid4().hex
-        self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/write-{write_id}")
-        return self._folders_of(write_id), rows.schema.toNullable().jsonValue()["fields"]
+        rows, folder = _described(rows), NewFolder(self.spark, self.path, "write")
+        self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(folder.path)
+        self._written.append(folder)
+        return self._folders_of(folder.name), rows.schema.toNullable().jsonValue()["fields"]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large one, so no task gets it whole."""
@@ -198,8 +203,8 @@ class Table:
         found = set(stored.selectExpr(write_name, *self._partition_names()).distinct().collect())
         return [folder for folder in commit.folders if (_write_of(folder), *_partition_of(folder)) in found]
 
-    def _folders_of(self, write_id: str) -> list[str]:
-        pattern = "/".join([f"write-{write_id}", *(f"{level}=*" for level in self.spec.partition_by)])
+    def _folders_of(self, write_name: str) -> list[str]:
+        pattern = "/".join([write_name, *(f"{level}=*" for level in self.spec.partition_by)])
         return Location(self.spark, self.path).glob(pattern)
 
     def _load(self, folders: list[str], columns: list[dict]) -> DataFrame:
@@ -228,22 +233,6 @@ def _write_of(folder: str) -> str:
     return folder.split("/")[0]
 
 
-def _by_write(folders: list[str]) -> list[list[str]]:
-    return [list(group) for _, group in groupby(folders, _write_of)]
-
-
-def _merged(layers: list[DataFrame], spec: TableSpec) -> DataFrame:
-    """For each key, its sums over the layers or, if the table is not additive, its rows in the last one."""
-    if len(layers) == 1:
-        return layers[0]
-    rows = reduce(DataFrame.unionByName, (layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers)))
-    if spec.is_additive:
-        sums = [F.sum(column).alias(column) for column in layers[0].columns if column not in spec.key]
-        return rows.groupBy(*spec.key).agg(*sums)
-    place = F.rank().over(Window.partitionBy(*spec.key).orderBy(F.desc("layer")))
-    return rows.withColumn("place", place).where("place = 1").drop("layer", "place")
-
-
 def _described(rows: DataFrame) -> DataFrame:
     """The rows with each column's description as its comment, which Parquet files keep too."""
     return rows.select(

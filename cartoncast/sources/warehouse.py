@@ -8,13 +8,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cartoncast.functions.dates import month_start
+from cartoncast.sources.catalog import Catalog
+from cartoncast.sources.files import NewFolder
 from cartoncast.sources.scratch import scratch_folder
 from cartoncast.sources.tables import Table, TableSpec
 
-_BY_VINTAGE = {"model": "model_name", "run": "forecast_run_date"}
+# A delivery may call its model anything, so only a plain name is used for a folder as it stands.
+_MODEL_FOLDER = "if(model_name RLIKE '^[a-z][a-z0-9_]{0,59}\\\\z', model_name, sha2(model_name, 256))"
+_BY_VINTAGE = {"model": _MODEL_FOLDER, "run": "forecast_run_date"}
 _FORECAST_KEY = ("model_name", "forecast_run_date", "sku", "forecast_week_start")
-# Lets a streaming batch cost by its own size rather than by that of its table.
-_BATCHES_BETWEEN_REWRITES = 30
 
 _SPECS = (
     TableSpec("sku_labels", "Description, units per carton and product range of each SKU.", ("sku",)),
@@ -32,6 +34,7 @@ _SPECS = (
     ),
     TableSpec("rejected_forecasts", "Delivered forecast rows that were refused, and why.", _FORECAST_KEY, _BY_VINTAGE),
     TableSpec("forecast_vintages", "The uncapped forecasts of every model and run date.", _FORECAST_KEY, _BY_VINTAGE),
+    TableSpec("vetted_deliveries", "Size and checksum of each delivered vintage when last vetted.", _FORECAST_KEY[:2]),
     TableSpec("scored_weeks", "Forecasts beside their held-out weeks.", ("model_name", "sku", "week_start")),
     TableSpec("model_metrics", "Accuracy and interval quality per model and SKU.", ("model_name", "sku")),
     TableSpec("model_winners", "The model that each SKU was given by the latest evaluation.", ("sku",)),
@@ -42,6 +45,7 @@ _SPECS = (
         {"run": "evaluation_run_date"},
     ),
     TableSpec("base_demand", "Normal demand per business SKU over the order window; not a purchase order.", ("sku",)),
+    TableSpec("replayed_demand", "The base demand of each replayed run.", ("run_date", "sku"), {"run": "run_date"}),
     TableSpec("dropped_skus", "SKUs missing from base demand because their model has no forecast.", ("sku",)),
     TableSpec(
         "forecast_display",
@@ -57,51 +61,33 @@ _SPECS = (
     TableSpec("daily_stock", "The latest day's stock per SKU.", ("sku",)),
     TableSpec(
         "stock_history",
-        "Stock, sales rate and days of cover per SKU and day.",
+        "Stock, sales rate and days of cover per SKU and day: the history given at the start, and what the jobs added.",
         ("snapshot_date", "sku"),
-        {"month": month_start("snapshot_date")},
+        {"source": "origin", "month": month_start("snapshot_date")},
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
-    TableSpec(
-        "live_sku_labels",
-        "SKU labels, kept current from the order stream.",
-        ("sku",),
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
-    ),
+    TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", ("sku",)),
     TableSpec(
         "live_daily_sales",
         "Daily sales per SKU in scope, kept current from the order stream.",
         ("sku", "sales_date"),
         {"month": month_start("sales_date")},
-        is_additive=True,
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
     ),
     TableSpec(
         "live_weekly_sales",
         "Weekly sales per SKU, in scope or not, behind the forecast tracking.",
         ("sku", "week_start"),
         {"month": month_start("week_start")},
-        is_additive=True,
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
     ),
     TableSpec(
         "live_forecast_tracking",
         "Weekly sales so far beside the delivered forecasts for that week.",
         ("model_name", "sku", "week_start"),
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
-    ),
-    TableSpec(
-        "live_stock_cover",
-        "Today's days of cover, kept current from the order stream.",
-        ("sku",),
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
-    ),
-    TableSpec(
-        "live_stockout_state",
-        "Whether and since when each SKU is sold out.",
-        ("sku",),
-        deferred_upserts=_BATCHES_BETWEEN_REWRITES,
+        {"month": month_start("week_start")},
     ),
+    TableSpec("tracked_months", "Size and checksum of each month's forecasts when last tracked.", ("month",)),
+    TableSpec("live_stock_cover", "Today's days of cover, kept current from the order stream.", ("sku",)),
+    TableSpec("live_stockout_state", "Whether and since when each SKU is sold out.", ("sku",)),
     TableSpec(
         "live_deliveries",
         "Each distinct forecast row that has arrived, by vintage, with rejected rows kept apart.",
@@ -118,31 +104,64 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark, "warehouse").path
+        self.catalog = Catalog(spark, f"{self.root}/catalog")
+        self._written: list[NewFolder] = []
+        self._opened: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, self.root, TABLES[name])
+        return self._table(TABLES[name])
 
     def for_day(self, name: str, day: date) -> Table:
         """The instance of a table that starts afresh every day."""
-        return Table(self.spark, self.root, replace(TABLES[name], name=f"{name}/{day}"))
+        return self._table(replace(TABLES[name], name=f"{name}/{day}"))
+
+    def pending(self, table: Table) -> Table:
+        """The streamed changes of a table that are not yet folded into it."""
+        spec, description = table.spec, f"Changes that wait to be folded into {table.spec.name}."
+        levels = {"batch": "batch_id", **spec.partition_by}
+        return self._table(TableSpec(f"pending/{spec.name}", description, spec.key, levels))
 
     def models(self, model_name: str) -> Table:
         """The per-SKU models from the latest fit of the named forecaster."""
         description = f"Parameters and final state of each SKU's latest {model_name} model."
-        return Table(self.spark, self.root, TableSpec(f"models/{model_name}", description, ("sku",)))
+        return self._table(TableSpec(f"models/{model_name}", description, ("sku",)))
 
     def report(self, query_name: str) -> Table:
         """The latest kept result of a ready-made query."""
-        return Table(self.spark, self.root, TableSpec(f"reports/{query_name}", f"The result of {query_name}.", ()))
+        return self._table(TableSpec(f"reports/{query_name}", f"The result of {query_name}.", ()))
 
     def violations(self, table_name: str) -> Table:
         """What broke a data check when the named table was last built."""
         description = f"The rows, keys or series of {table_name} that broke a data check."
-        return Table(self.spark, self.root, TableSpec(f"violations/{table_name}", description, ("check_name",)))
+        return self._table(TableSpec(f"violations/{table_name}", description, ("check_name",)))
 
     def register_views(self) -> list[str]:
-        """Make every stored table available to ``spark.sql`` under its name, and return the names."""
+        """Make every stored table and published view available to ``spark.sql``, and return the names.
+
+        What the last weekly run published appears as that run left it, so its tables and views agree.
+        """
         names = [name for name in TABLES if self[name].exists()]
         for name in names:
             self[name].read().createOrReplaceTempView(name)
-        return names
+        return list(dict.fromkeys([*names, *self.catalog.register()]))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of any run that neither a table nor the last publication uses, for the storage's retention policy."""
+        published = self.catalog.script()
+        tables = {name: self[name] for name in TABLES}
+        tables |= {f"pending/{name}": self.pending(table) for name, table in tables.items()} | self._opened
+        return [
+            folder
+            for table in tables.values()
+            for folder in table.unused_folders()
+            if folder.removeprefix(f"{table.path}/") not in published
+        ]
+
+    def release_superseded(self) -> None:
+        """Remove the copies that were written through this object and since replaced. Call it between writes."""
+        published = self.catalog.script()
+        for table in list(self._opened.values()):
+            table.release_superseded(is_needed=lambda write_name: write_name in published)
+
+    def _table(self, spec: TableSpec) -> Table:
+        return self._opened.setdefault(spec.name, Table(self.spark, self.root, spec, self._written))

@@ -16,6 +16,7 @@ from cartoncast.sources.schemas import RAW_TABLES
 from cartoncast.sources.scratch import materialized
 from cartoncast.sources.tables import Table
 from cartoncast.sources.warehouse import Warehouse
+from cartoncast.streaming.buffer import BufferedTable, last_batch
 
 
 def read_arrivals(spark: SparkSession, path: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,20 +40,28 @@ class StreamContext:
     warehouse: Warehouse
     settings: Settings
 
+    def buffered(self, name: str, *, additive: bool = False) -> BufferedTable:
+        """The warehouse's table of that name, with its pending changes."""
+        return BufferedTable(self.warehouse, self.warehouse[name], additive=additive)
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, and how its batches change a table."""
 
-    table: Table
+    table: Table | BufferedTable
     stream: DataFrame
     # Takes a batch's changes and its id, as the table's progress, and commits both together.
     merge: Callable[[DataFrame, str | None], object]
     # Shrinks a raw batch to its changes.
     summarise: Callable[[DataFrame], DataFrame] | None = None
+    # Runs before each start, for static tables that may have changed meanwhile.
+    prepare: Callable[[], None] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files at an interval such as '1 minute' or, without one, stop after those present."""
+        if self.prepare:
+            self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
@@ -62,15 +71,17 @@ class LiveTable:
             .start()
         )
 
-    def catch_up(self) -> Table:
-        """Take in all files that have arrived since the last run, and return the table."""
+    def catch_up(self) -> Table | BufferedTable:
+        """Take in all files that have arrived since the last run, leave nothing pending, and return the table."""
         self.start().awaitTermination()
         if not self.table.exists():
             self.merge(self._changes(self.table.spark.createDataFrame([], self.stream.schema)), None)
+        if isinstance(self.table, BufferedTable):
+            self.table.fold()
         return self.table
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        last_stored = int(self.table.last_commit().progress or -1)
+        last_stored = last_batch(self.table.last_commit())
         if batch_id - last_stored not in (0, 1):
             raise StorageError(f"{self.table.path} is at batch {last_stored}, but its checkpoint at {batch_id}")
         # The batch is computed even when it is a replay, because that is what advances the state store.

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartoncast.jobs.demand import in_scope
+from cartoncast.functions.dates import month_start
+from cartoncast.jobs.demand import run_scope
 from cartoncast.jobs.stock import fetched_snapshot
+from cartoncast.operators.checksums import checksums
 from cartoncast.operators.labels import label_skus, latest_lines
 from cartoncast.operators.orders import daily_sales, demand_lines, weekly_sales
 from cartoncast.operators.scope import stage_product_categories
 from cartoncast.operators.stock import recent_sales, with_cover
 from cartoncast.operators.vintages import accepted_forecasts, freshest_forecasts, track_forecasts
 from cartoncast.sources.scratch import materialize
+from cartoncast.streaming.buffer import BufferedTable
 from cartoncast.streaming.live import LiveTable, StreamContext
 
 
 def live_sku_labels(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Labels that always equal a full rebuild: the state remembers each SKU's latest line."""
-    table = context.warehouse["live_sku_labels"]
+    table = context.buffered("live_sku_labels")
     categories = stage_product_categories(context.inputs["product_categories"])
 
     def merge(latest: DataFrame, progress: str | None) -> None:
@@ -28,17 +31,17 @@ def live_sku_labels(lines: DataFrame, context: StreamContext) -> LiveTable:
 
 def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Daily sales of the SKUs in scope; a late line corrects the day on which it was ordered."""
-    table = context.warehouse["live_daily_sales"]
+    table, scope = context.buffered("live_daily_sales", additive=True), run_scope(context.inputs, context.settings)
 
     def merge(sales: DataFrame, progress: str | None) -> None:
-        table.upsert(in_scope(sales, context.inputs, context.settings), progress=progress)
+        table.upsert(scope.keep(sales), progress=progress)
 
     return LiveTable(table, demand_lines(lines), merge, summarise=daily_sales)
 
 
 def live_stock_cover(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Days of cover of the run date's stock. Each date is a stream of its own, with its own table."""
-    table = context.warehouse.for_day("live_stock_cover", context.settings.run_date)
+    table = BufferedTable(context.warehouse, context.warehouse.for_day("live_stock_cover", context.settings.run_date))
     snapshot = fetched_snapshot(context.inputs, context.settings.run_date)
     stock = materialize(snapshot.select("sku", "inventory_qty"), "snapshot")
 
@@ -53,17 +56,29 @@ def live_stock_cover(lines: DataFrame, context: StreamContext) -> LiveTable:
 def live_forecast_tracking(lines: DataFrame, context: StreamContext) -> LiveTable:
     """Each week's sales so far beside its delivered forecasts, flagged while above the upper bound.
 
-    The forecasts are those delivered when the stream starts. Sales have a table of their own, so a forecast
-    that is new after a restart still meets all sales of its week.
+    The forecasts are those delivered when the stream starts. Sales have a table of their own, from which each
+    start tracks anew the months whose forecasts have changed.
     """
-    table, sales_table = context.warehouse["live_forecast_tracking"], context.warehouse["live_weekly_sales"]
+    table = context.buffered("live_forecast_tracking")
+    sales_table, tracked = context.buffered("live_weekly_sales", additive=True), context.warehouse["tracked_months"]
     forecasts = materialize(freshest_forecasts(accepted_forecasts(context.inputs["forecast_vintages"])), "forecasts")
 
+    def track_changed_months() -> None:
+        current = checksums(forecasts, f"{month_start('week_start')} AS month")
+        if table.exists():
+            changed = current.exceptAll(tracked.read()).union(tracked.read().exceptAll(current))
+            if not (months := table.folded.partitions_of(changed.selectExpr("month AS week_start"))):
+                return
+            table.fold()
+            table.folded.replace_partitions(track_forecasts(forecasts, sales_table.read(months)), clear=months)
+        tracked.replace(current)
+
     def merge(sales: DataFrame, progress: str | None) -> None:
         # A stop between the two writes must not add the sales twice.
         if not sales_table.exists() or sales_table.last_commit().progress != progress:
             sales_table.upsert(sales, progress=progress)
-        totals = sales_table.read(sales_table.partitions_of(sales)).join(sales, ["sku", "week_start"], "left_semi")
+        totals = sales_table.read(sales_table.folded.partitions_of(sales))
+        totals = totals.join(sales, ["sku", "week_start"], "left_semi")
         table.upsert(track_forecasts(forecasts, totals), progress=progress)
 
-    return LiveTable(table, demand_lines(lines), merge, summarise=weekly_sales)
+    return LiveTable(table, demand_lines(lines), merge, summarise=weekly_sales, prepare=track_changed_months)

@@ -10,5 +10,5 @@ from cartoncast.streaming.live import LiveTable, StreamContext
 
 def live_stockout_state(readings: DataFrame, context: StreamContext) -> LiveTable:
     """Per SKU, whether it is sold out and since when. Each batch yields only the SKUs that it has readings of."""
-    table = context.warehouse["live_stockout_state"]
+    table = context.buffered("live_stockout_state")
     return LiveTable(table, stockout_state(readings), lambda states, progress: table.upsert(states, progress=progress))

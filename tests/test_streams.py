@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from cartoncast import Inputs, Warehouse
 from cartoncast.plans.flow import PRODUCTION
+from cartoncast.streaming import buffer
 from cartoncast.streaming.catalog import LIVE_TABLES
 from cartoncast.streaming.live import LiveTable, StreamContext, read_arrivals
 from cartoncast.streaming.vintages import latest_accepted
-from tests.support import assert_same_table, day, forecast, frame, order_line, tuples
+from tests.support import assert_same_table, day, forecast, frame, order_line, tuples, week
 
 STATEMENTS = {
     "live_sku_labels": "stream_sku_labels",
@@ -28,7 +29,7 @@ STATEMENTS = {
 
 def watch(name: str, inputs: Inputs, folder: Path) -> LiveTable:
     source, define = LIVE_TABLES[name]
-    (folder / "arrivals").mkdir()
+    (folder / "arrivals").mkdir(exist_ok=True)
     arrivals = read_arrivals(inputs.spark, str(folder / "arrivals"), source, files_per_batch=1)
     return define(arrivals, StreamContext(inputs, Warehouse(inputs.spark, folder / "tables"), PRODUCTION))
 
@@ -44,14 +45,14 @@ def run_with_stops(name: str, rows: pa.Table, inputs: Inputs, folder: Path) -> p
 
     def stop_after_second(changes, progress):
         live.merge(changes, progress)
-        if live.table.last_commit().number == 2:
+        if live.table.last_commit().progress == "1":
             raise ConnectionError("stopped")
 
     for merge in (stop_before, stop_after_second):
         with pytest.raises(StreamingQueryException, match="stopped"):
             replace(live, merge=merge).catch_up()
     table = live.catch_up()
-    assert table.last_commit().number == 3
+    assert table.last_commit().progress == "2"
     return (latest_accepted(table) if name == "live_deliveries" else table.read()).toArrow()
 
 
@@ -100,6 +101,52 @@ def test_tracking_survives_a_stop_between_its_two_tables(spark, tmp_path, monkey
     assert tuples(live.catch_up().read(), "sold_qty", "above_band") == [(15, False)]
 
 
+def test_changed_forecasts_meet_the_old_sales_after_a_restart(spark, tmp_path):
+    def start_with(*forecasts):
+        inputs = Inputs(spark, forecast_vintages=frame(spark, "forecast_vintages", forecasts))
+        return watch("live_forecast_tracking", inputs, tmp_path)
+
+    march, withdrawn = forecast(forecast_week_start=week(9)), forecast(forecast_week_start=week(5))
+    live = start_with(forecast(), withdrawn, march)
+    lines = frame(spark, "order_lines", [order_line(order_date=week(n), net_qty=16) for n in (1, 5, 9)])
+    pq.write_table(lines.toArrow(), tmp_path / "arrivals" / "0.parquet")
+    files_of_march = live.catch_up().read([("2025-03-01",)]).inputFiles()
+
+    revised = forecast(forecast_run_date=day(8), upper_bound=50.0)
+    table = start_with(forecast(), march, revised, forecast(model_name="new")).catch_up()
+    assert tuples(table.read(), "model_name", "week_start", "above_band") == [
+        ("new", week(1), True),
+        ("outside", week(1), False),
+        ("outside", week(9), True),
+    ]
+    assert table.read([("2025-03-01",)]).inputFiles() == files_of_march
+
+
+def test_a_fold_leaves_months_without_changes_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buffer, "BATCHES_PER_FOLD", 2)
+    table, january = buffer.BufferedTable(warehouse, warehouse["live_daily_sales"], additive=True), [("2025-01-01",)]
+    sales = frame(spark, "sku string, sales_date date, net_qty bigint", [("A", day(0), 2), ("A", day(40), -1)])
+    table.upsert(sales, progress="0")
+    files_of_january, n_folds = table.read(january).inputFiles(), []
+    for batch in range(1, 6):
+        table.upsert(sales.where("net_qty < 0"), progress=str(batch))
+        assert tuples(table.read()) == [("A", day(0), 2), ("A", day(40), -1 - batch)]
+        n_folds.append(table.folded.last_commit().number - 1)
+    assert n_folds == [0, 1, 1, 2, 2] and table.pending.partitions() == [("5", "2025-02-01")]
+    assert table.read(january).inputFiles() == files_of_january
+    assert "Exchange" not in table.read(january)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_latest_change_displaces_a_row_before_and_after_a_fold(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buffer, "BATCHES_PER_FOLD", 3)
+    table, expected = buffer.BufferedTable(warehouse, warehouse["live_sku_labels"]), {}
+    for batch, skus in enumerate(["AB", "BC", "B", "D", "A"]):
+        rows = dict.fromkeys(skus, None if batch == 2 else str(batch))
+        expected |= rows
+        table.upsert(frame(spark, "sku string, sku_description string", rows.items()), progress=str(batch))
+        assert tuples(table.read()) == sorted(expected.items())
+
+
 def test_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     live = watch("live_deliveries", Inputs(spark), tmp_path)
     deliveries = frame(spark, "forecast_vintages", [forecast()])

@@ -1,6 +1,5 @@
 """Stored tables change all at once or not at all."""
 
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +7,9 @@ import pytest
 
 from cartoncast import Warehouse
 from cartoncast.errors import StorageError
+from cartoncast.sources.catalog import table_statement
 from cartoncast.sources.files import Location
 from cartoncast.sources.scratch import materialize, materialized, scratch_folder
-from cartoncast.sources.tables import Table, TableSpec
-from cartoncast.sources.warehouse import TABLES
 from tests.support import day, forecast, frame, tuples, week
 
 LABELS = "sku string, sku_description string"
@@ -34,12 +32,21 @@ def test_rerun_replaces_only_its_own_vintage(spark, warehouse):
 
 
 def test_any_model_name_and_folder_name_will_do(spark, tmp_path):
-    names = ["", "007", "7", "a/b=c", "50% [x]{y}*", "it's é", "_hidden"]
-    table = Warehouse(spark, tmp_path / "out [1]")["forecast_vintages"]
-    table.replace_partitions(frame(spark, "forecast_vintages", [forecast(model_name=name) for name in names]))
-    assert table.partitions() == sorted((name, str(day(7))) for name in names)
+    names = ["", "007", "7", "a/b=c", "50% [x]{y}*", "it's é", "_hidden", "x" * 300, "x" * 301, "a\n", "a\0", "a,b"]
+    warehouse = Warehouse(spark, tmp_path / "it's out [1]")
+    table, labels = warehouse["forecast_vintages"], warehouse["sku_labels"]
+    rows = frame(spark, "forecast_vintages", [forecast(model_name=name) for name in names])
+    table.replace_partitions(rows)
+    assert table.partitions() == sorted(table.partitions_of(rows)) and len(table.partitions()) == len(names)
     assert tuples(table.read(), "model_name") == [(name,) for name in sorted(names)]
 
+    labels.replace(frame(spark, LABELS, [("A", "a")]))
+    warehouse.catalog.publish([table_statement(table), table_statement(labels), table_statement(table, "nothing", [])])
+    reader = spark.newSession()
+    Warehouse(reader, warehouse.root).catalog.register()
+    assert tuples(reader.table("forecast_vintages")) == tuples(rows) and reader.table("sku_labels").count() == 1
+    assert reader.table("nothing").dtypes == rows.dtypes and reader.table("nothing").isEmpty()
+
 
 def test_write_that_breaks_off_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse["sku_labels"]
@@ -54,10 +61,11 @@ def test_write_that_breaks_off_leaves_the_table_as_it_was(spark, warehouse):
 
 def test_replacing_a_day_rewrites_only_folders_that_hold_it(spark, warehouse):
     table = warehouse["stock_history"]
-    imported = table.replace(frame(spark, "stock_history", [(day(0), "old"), (day(1), "old")])).inputFiles()
+    readings = "snapshot_date date, sku string, origin string"
+    imported = table.replace(frame(spark, readings, [(day(0), "old"), (day(1), "old")])).inputFiles()
 
     def replace_day(n, sku):
-        rows = frame(spark, "stock_history", [(day(n), sku)])
+        rows = frame(spark, readings, [(day(n), sku)])
         table.replace_where(rows, f"snapshot_date = '{day(n)}'", within=table.partitions_of(rows))
 
     for n, sku in [(2, "first"), (2, "rerun"), (40, "next month")]:
@@ -80,23 +88,26 @@ def test_upsert_displaces_rows_by_key(spark, warehouse):
     assert tuples(before) == [("A", "old"), ("B", "old")]
 
 
-def test_deferred_upserts_write_only_their_own_rows_until_they_are_merged(spark, tmp_path):
-    table = Table(spark, str(tmp_path), TableSpec("labels", "", ("sku",), deferred_upserts=2))
-    expected, n_folders = {}, []
-    for batch, skus in enumerate(["AB", "BC", "B", "D", "A"]):
-        rows = dict.fromkeys(skus, str(batch))
-        expected |= rows
-        assert tuples(table.upsert(frame(spark, LABELS, rows.items()))) == sorted(expected.items())
-        n_folders.append(len(table.last_commit().folders))
-    assert n_folders == [1, 2, 3, 1, 2]
+def test_release_frees_only_its_own_superseded_and_unpublished_copies(spark, warehouse):
+    def write(through: Warehouse, description: str) -> Path:
+        (file, *_) = through["sku_labels"].replace(frame(spark, LABELS, [("A", description)])).inputFiles()
+        return Path(file.removeprefix("file://")).parent
+
+    earlier_run = write(Warehouse(spark, warehouse.root), "earlier run")
+    superseded, published = write(warehouse, "superseded"), write(warehouse, "published")
+    warehouse.catalog.publish([table_statement(warehouse["sku_labels"])])
+    live = write(warehouse, "live")
+    assert set(map(Path, warehouse.unused_folders())) == {earlier_run, superseded}
+    warehouse.release_superseded()
+    assert [folder.exists() for folder in (earlier_run, superseded, published, live)] == [True, False, True, True]
 
 
-def test_additive_table_sums_its_upserts_before_and_after_a_rewrite(spark, tmp_path):
-    table = Table(spark, str(tmp_path), replace(TABLES["live_daily_sales"], deferred_upserts=1))
-    rows = frame(spark, "sku string, sales_date date, net_qty bigint", [("A", day(0), 2), ("A", day(40), -1)])
-    for n in (1, 2, 3, 4):
-        assert tuples(table.upsert(rows)) == [("A", day(0), 2 * n), ("A", day(40), -n)]
-    assert tuples(table.read([("2025-02-01",)])) == [("A", day(40), -4)]
+def test_a_date_range_opens_only_its_months(spark, warehouse):
+    table = warehouse["weekly_demand"]
+    table.replace(frame(spark, "sku string, week_start date", [("A", week(n)) for n in (0, 4, 5, 9)]))
+    february = table.read_months(week(5), week(6))
+    assert {Path(file).parent.name for file in february.inputFiles()} == {"month=2025-02-01"}
+    assert tuples(table.read_months(week(5)), "week_start") == [(week(4),), (week(5),), (week(9),)]
 
 
 def test_descriptions_are_stored_with_the_table(spark, warehouse):
