@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from cartoncast.errors import EmptyResultError, SettingsError
 from cartoncast.functions.literals import literal
 from cartoncast.operators.backfill import DEFECTS, LAYOUTS, legacy_log_rows, readings_of_missing_dates
-from cartoncast.operators.stock import inventory_snapshot, product_variants, recent_sales, stock_cover
+from cartoncast.operators.joins import broadcast_if_small
+from cartoncast.operators.stock import (
+    HISTORY_COLUMNS,
+    inventory_snapshot,
+    product_variants,
+    recent_sales,
+    stock_cover,
+    stocked_items,
+)
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -26,24 +34,40 @@ from cartoncast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The ``origin`` of a stored reading.
+GIVEN, BACKFILL, DAILY = "given", "backfill", "daily"
+
 
 def run_daily_stock(inputs: Inputs, warehouse: Warehouse, run_instant: datetime, settings: Settings) -> DataFrame:
     """Record the fetched stock and its cover under the shop's current date, and return that date's rows."""
     if run_instant.tzinfo is None:
         raise SettingsError("the run instant needs a time zone")
     snapshot_date = run_instant.astimezone(ZoneInfo(settings.shop_time_zone)).date()
-    snapshot = materialize(fetched_snapshot(inputs, snapshot_date), "snapshot")
-    if snapshot.isEmpty():
+    items = materialize(fetched_items(inputs), "items")
+    if not count_and_warn(items):
         raise EmptyResultError("the payloads hold no SKU, so the fetch must have failed")
-    history, _, _ = side_by_side(
+    history, snapshot, _ = side_by_side(
         inputs.spark,
         lambda: _history_table(inputs, warehouse),
-        lambda: warehouse["daily_stock"].replace(snapshot),
+        lambda: warehouse["daily_stock"].replace(inventory_snapshot(items, snapshot_date)),
         lambda: report_unreadable(inputs, warehouse, *PAYLOAD_BODIES),
     )
     cover = stock_cover(snapshot, recent_sales(inputs["order_lines"], snapshot_date, settings), settings)
-    month = (snapshot_date.replace(day=1).isoformat(),)
-    return history.replace_where(cover, f"snapshot_date = {literal(snapshot_date)}", within=[month])
+    month = [(origin, snapshot_date.replace(day=1).isoformat()) for origin in (GIVEN, BACKFILL, DAILY)]
+    stored = history.replace_where(_from(DAILY, cover), f"snapshot_date = {literal(snapshot_date)}", within=month)
+    return stored.drop("origin")
+
+
+def known_stock_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The given readings as they are now, and those that the stock jobs added. The daily job's replace their date."""
+    table = warehouse["stock_history"]
+    if not table.exists():
+        return inputs["stock_history"]
+    partitions = table.partitions()
+    backfilled, fetched = (table.read(each for each in partitions if each[0] == origin) for origin in (BACKFILL, DAILY))
+    others = inputs.or_empty("stock_history").select(*HISTORY_COLUMNS).unionByName(backfilled.drop("origin"))
+    others = others.join(broadcast_if_small(fetched.select("snapshot_date").distinct()), "snapshot_date", "left_anti")
+    return others.unionByName(fetched.drop("origin"))
 
 
 def parsed(inputs: Inputs, source: str) -> DataFrame:
@@ -53,8 +77,20 @@ def parsed(inputs: Inputs, source: str) -> DataFrame:
 
 def fetched_snapshot(inputs: Inputs, snapshot_date: date) -> DataFrame:
     """Stock per SKU according to the fetched payloads."""
-    variants = product_variants(parsed(inputs, "product_payloads"))
-    return inventory_snapshot(variants, parsed(inputs, "level_payloads"), snapshot_date)
+    return inventory_snapshot(fetched_items(inputs), snapshot_date)
+
+
+def fetched_items(inputs: Inputs) -> DataFrame:
+    """The items of the fetched products, each with its fetched levels."""
+    return stocked_items(product_variants(parsed(inputs, "product_payloads")), parsed(inputs, "level_payloads"))
+
+
+def count_and_warn(items: DataFrame) -> int:
+    """Return the number of items, with a warning if no level came for any of them."""
+    n_items, n_covered = items.selectExpr("count(*)", "count(available)").first()
+    if n_items and not n_covered:
+        log.warning("no stock level came for any of the %d items; all stock rests on the unreliable old count", n_items)
+    return n_items
 
 
 def report_unreadable(inputs: Inputs, warehouse: Warehouse, *sources: str) -> None:
@@ -81,10 +117,10 @@ def run_backfill(inputs: Inputs, warehouse: Warehouse, csv_paths: Mapping[str, s
     defects, history = side_by_side(inputs.spark, counts.first, lambda: _history_table(inputs, warehouse))
     log.log(logging.WARNING if any(defects) else logging.INFO, "unusable sheet rows: %s", defects.asDict())
 
-    missing = materialize(readings_of_missing_dates(rows, history.read()), "backfill")
+    missing = materialize(readings_of_missing_dates(rows, known_stock_history(inputs, warehouse)), "backfill")
     n_missing = missing.count()
     log.info("the sheets hold %d rows of dates that the history lacks", n_missing)
-    return history.append(missing) if n_missing else missing
+    return history.append(_from(BACKFILL, missing)).drop("origin") if n_missing else missing
 
 
 def sheet_rows(inputs: Inputs) -> DataFrame:
@@ -94,4 +130,8 @@ def sheet_rows(inputs: Inputs) -> DataFrame:
 
 def _history_table(inputs: Inputs, warehouse: Warehouse) -> Table:
     """The warehouse's stock history, which starts as a copy of the given one."""
-    return warehouse["stock_history"].create_if_missing(inputs.or_empty("stock_history"))
+    return warehouse["stock_history"].create_if_missing(_from(GIVEN, inputs.or_empty("stock_history")))
+
+
+def _from(origin: str, readings: DataFrame) -> DataFrame:
+    return readings.selectExpr(*HISTORY_COLUMNS, f"{literal(origin)} AS origin")

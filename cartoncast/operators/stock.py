@@ -49,13 +49,12 @@ def product_variants(products: DataFrame) -> DataFrame:
     )
 
 
-def inventory_snapshot(variants: DataFrame, levels: DataFrame, snapshot_date: date) -> DataFrame:
-    """Stock per SKU over all its variants and locations.
+def stocked_items(variants: DataFrame, levels: DataFrame) -> DataFrame:
+    """One row per item with what is ``available`` over all locations, null if no level came for it.
 
-    An item fetched twice counts once, under the SKU that it had first. An item without any level falls
-    back on the old count in the product payload.
+    An item fetched twice counts once, under the SKU that it had first.
     """
-    item = "struct(fetch_order, variant_sku, product_title, sku_status, legacy_inventory_quantity)"
+    item = "struct(fetch_order, variant_sku AS sku, product_title, sku_status, legacy_inventory_quantity)"
     items = (
         variants.where(f"variant_sku != {literal(MISSING_SKU)}")
         .selectExpr("struct(payload_id, variant_index) AS fetch_order", "*")
@@ -68,9 +67,13 @@ def inventory_snapshot(variants: DataFrame, levels: DataFrame, snapshot_date: da
         .groupBy("inventory_item_id")
         .agg(F.expr("sum(coalesce(available, 0)) AS available"))
     )
+    return items.join(available, "inventory_item_id", "left")
+
+
+def inventory_snapshot(items: DataFrame, snapshot_date: date) -> DataFrame:
+    """Stock per SKU of ``stocked_items``. An item without any level falls back on the product payload's old count."""
     return (
-        items.join(available, "inventory_item_id", "left")
-        .groupBy(F.expr("variant_sku AS sku"))
+        items.groupBy("sku")
         .agg(
             F.expr("min_by(product_title, fetch_order) FILTER (WHERE product_title IS NOT NULL) AS product_title"),
             F.expr("min_by(sku_status, fetch_order) FILTER (WHERE sku_status IS NOT NULL) AS sku_status"),
@@ -80,6 +83,19 @@ def inventory_snapshot(variants: DataFrame, levels: DataFrame, snapshot_date: da
     )
 
 
+def level_coverage(items: DataFrame) -> DataFrame:
+    """Per SKU, how much of its stock rests on levels and on the old count, and how wrong that is where both exist."""
+    source = "CASE count(available) WHEN count(*) THEN 'levels' WHEN 0 THEN 'old_count' ELSE 'mixed' END"
+    return items.groupBy("sku").agg(
+        F.expr("count(*) AS n_variants"),
+        F.expr("count(available) AS n_covered"),
+        F.expr("coalesce(sum(available), 0) AS level_qty"),
+        F.expr("coalesce(sum(legacy_inventory_quantity) FILTER (WHERE available IS NULL), 0) AS old_count_qty"),
+        F.expr(f"{source} AS stock_source"),
+        F.expr("sum(abs(available - legacy_inventory_quantity)) AS old_count_error"),
+    )
+
+
 def recent_sales(lines: DataFrame, snapshot_date: date, settings: Settings) -> DataFrame:
     """``sold_qty`` per SKU, as the shop codes it, over the sales window before the snapshot date.
 

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.jobs import stock as stock_jobs
 from cartoncast.operators import stock
-from cartoncast.plans.flow import PRODUCTION
+from cartoncast.plans.flow import FETCHED_AT, PRODUCTION
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
+from cartoncast.sources.scratch import materialize
 from cartoncast.sources.warehouse import Warehouse
 
-# When the payloads were fetched: the evening of the production run date in the shop's time zone.
-FETCHED_AT = datetime(2026, 3, 5, 2, 30, tzinfo=UTC)
-
 
 def daily_stock_job(
     spark: SparkSession,
@@ -48,6 +46,13 @@ def inventory_snapshot(spark: SparkSession, data_dir: str, settings: Settings =
     return stock_jobs.fetched_snapshot(Inputs(spark, data_dir), settings.run_date)
 
 
+def stock_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which SKUs' stock rests on the unreliable old count. Warns when no level came at all."""
+    items = materialize(stock_jobs.fetched_items(Inputs(spark, data_dir)), "items")
+    stock_jobs.count_and_warn(items)
+    return stock.level_coverage(items)
+
+
 def legacy_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three retired sheets in one typed form, with the usable ones marked."""
     return stock_jobs.sheet_rows(Inputs(spark, data_dir))

@@ -12,11 +12,14 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '
 def parse_payloads(payloads: DataFrame, body_type: str) -> DataFrame:
     """Add ``content``: the body read as the declared struct type, or null if any part of it is unreadable.
 
-    Spark's parser stops at the end of the first JSON value. The body is therefore read inside an envelope,
-    whose last field is reached only when nothing follows the value.
+    Spark's parser stops at the end of the first JSON value. A body is a single value only if, put in a list
+    before its own hash, it makes a list of two that ends in that hash, which no body can contain.
     """
-    envelope = """concat('{"content":', body, ',"is_whole":true}')"""
-    envelope_type = literal(f"content {body_type}, is_whole boolean, damage string")
-    return payloads.selectExpr("*", f"from_json({envelope}, {envelope_type}, {_STRICT_JSON}) AS parsed").selectExpr(
-        "payload_id", "body", "CASE WHEN parsed.is_whole AND parsed.damage IS NULL THEN parsed.content END AS content"
-    )
+    mark = "sha2(body, 256)"
+    listed = f"""from_json(concat('[', body, ',"', {mark}, '"]'), 'array<string>', {_STRICT_JSON}) AS listed"""
+    # As a field, the body must be an object; at the top, the parser would also take a list of one.
+    envelope_type = literal(f"content {body_type}, damage string")
+    parsed = f"""from_json(concat('{{"content":', body, '}}'), {envelope_type}, {_STRICT_JSON}) AS parsed"""
+    is_readable = f"size(listed) = 2 AND get(listed, 1) = {mark} AND parsed.damage IS NULL"
+    content = f"CASE WHEN {is_readable} THEN parsed.content END AS content"
+    return payloads.selectExpr("*", listed, parsed).selectExpr("payload_id", "body", content)

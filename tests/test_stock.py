@@ -39,6 +39,7 @@ def test_unreadable_payload_gives_no_rows_and_is_reported(spark, warehouse, capl
     broken = [None, "", "null", "7", "<html>", good[:-1], good[:-3], f"[{good}]", good + "x", good + "}", good + good]
     broken += [good.replace('"', "'"), '{"variants": {"sku": "A"}}', '{"variants": ""}']
     broken += [product(("A", 1, 2), ("B", wrong, 2)) for wrong in ("1", 1.5, True, [1], 2**63)]
+    broken += [good + tail for tail in (',"x":1', ',"is_whole":true} <html>', ',"content":' + good, ',"mark"] <html>')]
     inputs = payload_inputs(spark, [f" {good}\n", "{}", product(), *broken])
 
     variants = stock.product_variants(jobs.parsed(inputs, "product_payloads"))
@@ -72,13 +73,38 @@ def test_daily_job_replaces_only_its_date_and_can_be_rerun(spark, warehouse):
     for _ in range(2):
         jobs.run_daily_stock(inputs, warehouse, RUN_INSTANT, SETTINGS)
     assert tuples(warehouse["stock_history"].read()) == [
-        (day(19), "A", None, 1, None, None),
-        (day(20), "A", "active", 10, 2.0, 5.0),
-        (day(20), "B", "active", 5, 0.0, None),
+        (day(19), "A", None, 1, None, None, "given"),
+        (day(20), "A", "active", 10, 2.0, 5.0, "daily"),
+        (day(20), "B", "active", 5, 0.0, None, "daily"),
     ]
     assert tuples(warehouse["daily_stock"].read(), "sku") == [("A",), ("B",)]
 
 
+def test_later_given_readings_count_except_on_the_daily_jobs_dates(spark, warehouse):
+    inputs = payload_inputs(spark, [product(("A", 1, 10))], order_lines=[], stock_history=[(day(19), "A", None, 1)])
+    jobs.run_daily_stock(inputs, warehouse, RUN_INSTANT, SETTINGS)
+    later = frame(spark, "stock_history", [(day(n), "A", None, 0) for n in (19, 20, 21)])
+    known = jobs.known_stock_history(inputs.replacing(stock_history=later), warehouse)
+    assert tuples(known, "snapshot_date", "inventory_qty") == [(day(19), 0), (day(20), 10), (day(21), 0)]
+
+
+@pytest.mark.parametrize(("levels", "warns"), [([], True), (["<html>", level(7, 1)], True), ([level(1, None)], False)])
+def test_daily_job_warns_and_goes_on_when_no_level_came(spark, warehouse, caplog, levels, warns):
+    inputs = payload_inputs(spark, [product(("A", 1, 10), ("B", 2, 5))], levels, order_lines=[])
+    assert jobs.run_daily_stock(inputs, warehouse, RUN_INSTANT, SETTINGS).count() == 2
+    assert ("no stock level came" in caplog.text) == warns
+
+
+def test_coverage_splits_stock_into_levels_and_old_counts(spark):
+    variants = [("all", 1, 9), ("all", 2, None), ("some", 3, 2), ("some", 4, -3), ("old", None, 6), ("old", 5, None)]
+    levels = [level(1, 5), level(1, -1), level(2, 7), level(3, None), level(None, 8)]
+    assert tuples(stock.level_coverage(jobs.fetched_items(payload_inputs(spark, [product(*variants)], levels)))) == [
+        ("all", 2, 2, 11, 0, "levels", 5),
+        ("old", 2, 0, 0, 6, "old_count", None),
+        ("some", 2, 1, 0, -3, "mixed", 2),
+    ]
+
+
 def test_daily_job_writes_nothing_when_the_fetch_is_empty(spark, warehouse, tmp_path):
     with pytest.raises(EmptyResultError):
         jobs.run_daily_stock(payload_inputs(spark, ["<html>"]), warehouse, RUN_INSTANT, SETTINGS)
@@ -106,7 +132,8 @@ def test_backfill_adds_the_worst_reading_of_missing_dates_once(spark, warehouse,
     for name, lines in sheets.items():
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
     paths = {name: str(tmp_path / name) for name in sheets}
-    inputs = Inputs(spark, stock_history=frame(spark, "stock_history", [(day(1), "other", None, 5)]))
+    given = (day(1), "other", None, 5)
+    inputs = Inputs(spark, stock_history=frame(spark, "stock_history", [given]))
 
     added = [
         (day(0), "007", None, 4, None, None),
@@ -119,7 +146,7 @@ def test_backfill_adds_the_worst_reading_of_missing_dates_once(spark, warehouse,
     commit = history.last_commit()
     assert jobs.run_backfill(inputs, warehouse, paths).count() == 0
     assert history.last_commit() == commit and not history.unused_folders()
-    assert tuples(history.read()) == [*added, (day(1), "other", None, 5, None, None)]
+    assert tuples(history.read()) == [*((*row, "backfill") for row in added), (*given, None, None, "given")]
 
 
 def test_sheet_without_a_needed_column_is_refused(spark, tmp_path):
