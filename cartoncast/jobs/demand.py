@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cartoncast.jobs.labels import refresh_labels_once
+from cartoncast.jobs.stock import known_stock_history
 from cartoncast.jobs.validation import publish_checked, validate
 from cartoncast.operators.checks import DAILY_CHECKS, LOW_STOCK_CHECKS, WEEKLY_CHECKS
 from cartoncast.operators.daily import daily_demand, eventful_days
-from cartoncast.operators.orders import demand_lines
-from cartoncast.operators.scope import keep_in_scope, scope_keys, stage_product_categories
+from cartoncast.operators.orders import daily_sales, demand_lines
+from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import low_stock_days, stockout_readings
 from cartoncast.operators.weekly import calendar_weeks, complete_weeks, sku_histories, weekly_demand
 from cartoncast.session import side_by_side
@@ -30,38 +31,54 @@ class DemandTables:
     sku_histories: DataFrame
 
 
-def in_scope(rows: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
-    """The rows whose SKU the run forecasts."""
-    categories = stage_product_categories(inputs["product_categories"])
-    return keep_in_scope(rows, categories, scope_keys(inputs["forecast_scope"], settings))
+def run_scope(inputs: Inputs, settings: Settings) -> Scope:
+    """The SKUs that the run forecasts."""
+    return Scope(stage_product_categories(inputs["product_categories"]), scope_keys(inputs["forecast_scope"], settings))
+
+
+def scoped_sales(inputs: Inputs, settings: Settings) -> DataFrame:
+    """Cartons per SKU in scope and day."""
+    return run_scope(inputs, settings).summed(daily_sales, demand_lines(inputs["order_lines"])).drop("n_lines")
 
 
 def scoped_days(inputs: Inputs, settings: Settings) -> DataFrame:
     """The days with a sale or a stock-out of every SKU in scope."""
-    days = eventful_days(demand_lines(inputs["order_lines"]), stockout_readings(inputs["stock_history"]))
-    return in_scope(days, inputs, settings)
+    sources = demand_lines(inputs["order_lines"]), stockout_readings(inputs["stock_history"])
+    return run_scope(inputs, settings).summed(eventful_days, *sources)
 
 
 def build_demand_tables(
-    inputs: Inputs, warehouse: Warehouse, settings: Settings, *, full_refresh: bool = False
+    inputs: Inputs,
+    warehouse: Warehouse,
+    settings: Settings,
+    *,
+    full_refresh: bool = False,
+    labels: DataFrame | None = None,
 ) -> DemandTables:
     """Upsert the labels and rewrite daily and weekly demand. A table that fails its checks is not published.
 
-    Once the stock jobs keep a history in this warehouse, it takes the place of the given one.
+    Stock-outs come from the given history together with what the stock jobs have added in this warehouse.
+    Given ``labels`` are used as they are, and a SKU without one is left out.
     """
-    if warehouse["stock_history"].exists():
-        inputs = inputs.replacing(stock_history=warehouse["stock_history"].read())
+    inputs = inputs.replacing(stock_history=known_stock_history(inputs, warehouse))
 
     def rewrite_demand() -> tuple[DataFrame, DataFrame]:
-        daily = publish_checked(warehouse, DAILY_CHECKS, daily_demand(scoped_days(inputs, settings), settings))
-        weeks = materialize(calendar_weeks(daily), "weeks")
+        days = scoped_days(inputs, settings)
+        days = materialize(days if labels is None else days.join(labels, "sku", "left_semi"), "days")
+        # The weeks are summed in the tasks that generate the days, so only the checks read the stored days.
+        daily = daily_demand(days, settings)
+        _, weeks = side_by_side(
+            inputs.spark,
+            lambda: publish_checked(warehouse, DAILY_CHECKS, daily),
+            lambda: materialize(calendar_weeks(daily), "weeks"),
+        )
         weekly = publish_checked(warehouse, WEEKLY_CHECKS, weekly_demand(complete_weeks(weeks), settings))
         return weekly, sku_histories(weeks, settings)
 
-    (weekly, histories), labels, _ = side_by_side(
+    (weekly, histories), run_labels, _ = side_by_side(
         inputs.spark,
         rewrite_demand,
-        lambda: refresh_labels_once(inputs, warehouse, full_refresh=full_refresh),
+        lambda: refresh_labels_once(inputs, warehouse, full_refresh=full_refresh) if labels is None else labels,
         lambda: validate(warehouse, LOW_STOCK_CHECKS, low_stock_days(inputs["stock_history"])),
     )
-    return DemandTables(labels, weekly, histories)
+    return DemandTables(run_labels, weekly, histories)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from cartoncast.errors import DataCheckError
 from cartoncast.functions.literals import literal
 from cartoncast.operators.checks import Check, Suite
+from cartoncast.sources.scratch import materialize
 from cartoncast.sources.tables import Audit
 from cartoncast.sources.warehouse import Warehouse
 
@@ -17,12 +18,27 @@ log = logging.getLogger(__name__)
 
 
 def validate(warehouse: Warehouse, suite: Suite, rows: DataFrame) -> None:
-    """Run the checks, store and report what breaks them, and raise if a blocking one is among them."""
-    passed = {row.check_name: row.passed for row in suite.summary(rows, quick=True).collect()}
+    """Run the checks, store and report what breaks them, and raise if a blocking one is among them.
+
+    Unless one is, the rows are read once.
+    """
+    if suite.tolerant_checks:
+        digest = materialize(suite.digest(rows), "check-digest")
+        summary = suite.digest_summary(digest)
+    else:
+        summary = suite.summary(rows, quick=True)
+
+    def offenders(check: Check) -> DataFrame:
+        name = f"{literal(check.name)} AS check_name"
+        if check in suite.tolerant_checks:
+            return digest.selectExpr(name, f"explode(array_repeat(tolerated_row, int(n_{check.name}))) AS violation")
+        return suite.violations(rows, check.name).selectExpr(name, "to_json(struct(*)) AS violation")
+
+    passed = {row.check_name: row.passed for row in summary.collect()}
     failed = [check for check in suite.checks if not passed[check.name]]
     violations = warehouse.violations(suite.table_name)
     if failed:
-        violations.replace(reduce(DataFrame.unionByName, (_as_json(suite, check, rows) for check in failed)))
+        violations.replace(reduce(DataFrame.unionByName, map(offenders, failed)))
     elif violations.exists():
         violations.replace(violations.read().where("false"))
     for check in failed:
@@ -40,9 +56,3 @@ def checked_by(warehouse: Warehouse, suite: Suite) -> Audit:
 def publish_checked(warehouse: Warehouse, suite: Suite, rows: DataFrame) -> DataFrame:
     """Replace the suite's table with the rows if they pass, and return them as stored."""
     return warehouse[suite.table_name].replace(rows, audit=checked_by(warehouse, suite))
-
-
-def _as_json(suite: Suite, check: Check, rows: DataFrame) -> DataFrame:
-    return suite.violations(rows, check.name).selectExpr(
-        f"{literal(check.name)} AS check_name", "to_json(struct(*)) AS violation"
-    )

@@ -14,6 +14,8 @@ from cartoncast.functions.literals import literal, literals
 from cartoncast.functions.numbers import nine_decimals
 from cartoncast.operators.winners import SALES_CATEGORIES
 
+_SPAN = ("min(first_period) AS first_period", "max(last_period) AS last_period")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -71,7 +73,40 @@ class Suite:
         With ``quick``, 64 days of a series are shuffled as one bitmap instead of key by key. The outcomes
         are the same, but repeated keys within such a block count as one violation.
         """
-        groups = self._blocks(rows) if quick and self.period else self._keys(rows)
+        return self.digest_summary(self.digest(rows)) if quick and self.period else self._summary(self._keys(rows))
+
+    def violations(self, rows: DataFrame, check_name: str) -> DataFrame:
+        """The rows, keys or series that break the named check."""
+        check = {check.name: check for check in self.checks}[check_name]
+        if check.level != "row":
+            rows = self._keys(rows) if check.level == "key" else self._series(self._keys(rows))
+        return rows.where(check.fails).drop("n_keys", *(f"n_{other.name}" for other in self.checks))
+
+    def digest(self, rows: DataFrame) -> DataFrame:
+        """All that a passing table's checks need, from one read: counts and a bitmap per 64 days of a series.
+
+        Rows that break a check without blocking are kept apart, as JSON in ``tolerated_row``.
+        """
+        day = f"unix_date({self.period})"
+        is_tolerated = " OR ".join(["false", *(check.fails for check in self.tolerant_checks)])
+        rows = rows.selectExpr("*", f"if({is_tolerated}, to_json(struct(*)), NULL) AS tolerated_row")
+        span = [f"min({self.period}) AS first_period", f"max({self.period}) AS last_period"]
+        days = f"bit_or(shiftleft(1L, pmod({day}, 64))) AS days"
+        by = [self.series, f"shiftright({day}, 6) AS block", "tolerated_row"]
+        return self._roll_up(rows, "row", by, [days, *span])
+
+    def digest_summary(self, digest: DataFrame) -> DataFrame:
+        """The quick ``summary`` of the rows behind a digest."""
+        n_keys = "coalesce(bit_count(bit_or(days)), 1) AS n_keys"
+        blocks = self._roll_up(digest.repartition(self.series), "block", [self.series, "block"], [n_keys, *_SPAN])
+        return self._summary(blocks)
+
+    @property
+    def tolerant_checks(self) -> list[Check]:
+        """The checks whose offenders a digest keeps."""
+        return [check for check in self.checks if self.period and check.level == "row" and not check.blocking]
+
+    def _summary(self, groups: DataFrame) -> DataFrame:
         totals = self._roll_up(self._series(groups), "series") if self.period else self._roll_up(groups, "key")
         counts = ", ".join(f"{literal(check.name)}, coalesce(n_{check.name}, 0)" for check in self.checks)
         return totals.selectExpr("n_rows", f"explode(map({counts})) AS (check_name, n_violations)").selectExpr(
@@ -82,28 +117,14 @@ class Suite:
             "n_violations = 0 AS passed",
         )
 
-    def violations(self, rows: DataFrame, check_name: str) -> DataFrame:
-        """The rows, keys or series that break the named check."""
-        check = {check.name: check for check in self.checks}[check_name]
-        if check.level != "row":
-            rows = self._keys(rows) if check.level == "key" else self._series(self._keys(rows))
-        return rows.where(check.fails).drop("n_keys", *(f"n_{other.name}" for other in self.checks))
-
     def _keys(self, rows: DataFrame) -> DataFrame:
         if not self.period:
             return self._roll_up(rows, "row", [self.series], ["1 AS n_keys"])
         span = [f"{self.period} AS first_period", f"{self.period} AS last_period"]
         return self._roll_up(rows, "row", [self.series, self.period], ["1 AS n_keys", *span])
 
-    def _blocks(self, rows: DataFrame) -> DataFrame:
-        day = f"unix_date({self.period})"
-        n_keys = f"coalesce(bit_count(bit_or(shiftleft(1L, pmod({day}, 64)))), 1) AS n_keys"
-        span = [f"min({self.period}) AS first_period", f"max({self.period}) AS last_period"]
-        return self._roll_up(rows, "row", [self.series, f"shiftright({day}, 6)"], [n_keys, *span])
-
     def _series(self, groups: DataFrame) -> DataFrame:
-        span = ["min(first_period) AS first_period", "max(last_period) AS last_period"]
-        return self._roll_up(groups, "key", [self.series], span)
+        return self._roll_up(groups, "key", [self.series], _SPAN)
 
     def _roll_up(self, rows: DataFrame, level: str, by: Iterable[str] = (), extra: Iterable[str] = ()) -> DataFrame:
         """Group one level, counting its own violations and carrying on the counts from the levels below."""

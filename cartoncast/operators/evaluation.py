@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def held_out_weeks(weekly: DataFrame, holdout_weeks: int) -> DataFrame:
     return weekly.where(F.col("week_start") > train_end_week)
 
 
+def first_forecast_week(forecasts: DataFrame) -> date:
+    """The earliest week that any of the forecasts is for; without forecasts, a day after all data."""
+    return forecasts.selectExpr("min(forecast_week_start)").first()[0] or date.max
+
+
+def weeks_from(weekly: DataFrame, first_week: date) -> DataFrame:
+    """The weeks that forecasts can meet. As a literal, the bound reaches the scan and spares the scoring join."""
+    return weekly.where(f"week_start >= {literal(first_week)}")
+
+
 def score_weeks(forecasts: DataFrame, weekly: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Each forecast, capped, beside the demand of its week.
 

@@ -15,7 +15,13 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     Spark estimates a summary by the size of its input, and would start to shuffle the other side, often by a
     handful of hot keys, before it learns better. A summary above the limit is left to a shuffle join.
     """
+    small = small_copy(summary, max_rows)
+    return summary if small is None else small
+
+
+def small_copy(summary: DataFrame, max_rows: int) -> DataFrame | None:
+    """The computed rows marked for broadcast, or None if there are more than the limit."""
     rows = summary.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
-        return summary
+        return None
     return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))

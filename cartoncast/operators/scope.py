@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartoncast.functions.literals import literal, literals
 from cartoncast.functions.products import UNKNOWN_KEY, brand_category_key, current_sku
+from cartoncast.operators.joins import small_copy
 from cartoncast.operators.orders import customer_lines, screen_order_lines
 from cartoncast.settings import Settings
 
+# One short code each, so some tens of megabytes at most.
+MAX_BROADCAST_SKUS = 1_000_000
+
 
 def stage_product_categories(categories: DataFrame) -> DataFrame:
     """One row per current SKU with its product range. Of conflicting rows the first in sort order stays."""
@@ -42,9 +48,31 @@ def with_scope_key(rows: DataFrame, staged_categories: DataFrame) -> DataFrame:
     return rows.join(keys, "sku", "left").withColumn("scope_key", F.expr(f"coalesce(scope_key, {unknown})"))
 
 
-def keep_in_scope(rows: DataFrame, staged_categories: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose SKU belongs to a range in scope."""
-    return with_scope_key(rows, staged_categories).join(keys, "scope_key", "left_semi").drop("scope_key")
+class Scope:
+    """The SKUs whose range is in scope, as a filter on rows.
+
+    If the unknown range is in scope, so is every SKU without a category, and the filter lists those to leave out.
+    """
+
+    def __init__(self, staged_categories: DataFrame, keys: DataFrame, max_skus: int = MAX_BROADCAST_SKUS) -> None:
+        lists_kept = keys.where(f"scope_key = {literal(UNKNOWN_KEY.upper())}").isEmpty()
+        self._join = "left_semi" if lists_kept else "left_anti"
+        self._skus = staged_categories.join(keys, F.expr("upper(brand_category_key) = scope_key"), self._join)
+        self._few_skus = small_copy(self._skus.select("sku"), max_skus)
+
+    def summed(self, total: Callable[..., DataFrame], *sources: DataFrame) -> DataFrame:
+        """The rows in scope of ``total(*sources)``, which sums raw rows per SKU and day.
+
+        A list that can be broadcast is applied first, so that other SKUs are never shuffled. A longer one is
+        joined to the sums, where it meets no hot key.
+        """
+        if self._few_skus is None:
+            return self.keep(total(*sources))
+        return total(*map(self.keep, sources))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose SKU is in scope."""
+        return rows.join(self._skus if self._few_skus is None else self._few_skus, "sku", self._join)
 
 
 def scope_coverage(lines: DataFrame, staged_categories: DataFrame, keys: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.forecasters import training
-from cartoncast.jobs.demand import in_scope
-from cartoncast.operators import daily, orders, weekly
+from cartoncast.jobs.demand import scoped_sales
+from cartoncast.operators import daily, weekly
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Flow
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -17,9 +17,7 @@ from cartoncast.sources.warehouse import Warehouse
 
 def scoped_daily_sales(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
     """Cartons ordered per SKU in scope and day, after all exclusions."""
-    inputs = Inputs(spark, data_dir)
-    sales = orders.daily_sales(orders.demand_lines(inputs["order_lines"]))
-    return in_scope(sales, inputs, settings).select("sku", "sales_date", "net_qty")
+    return scoped_sales(Inputs(spark, data_dir), settings)
 
 
 def daily_sales_spine(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from cartoncast.sources.scratch import materialize
 # The runs that the ready-made queries describe unless they are given other settings.
 PRODUCTION = Settings(run_date=date(2026, 3, 4))
 EVALUATION = Settings(run_date=date(2026, 3, 3), holdout_weeks=10)
+# When the payloads were fetched: the evening of the production run date in the shop's time zone.
+FETCHED_AT = datetime(2026, 3, 5, 2, 30, tzinfo=UTC)
 
 _IS_NAIVE = f"model_name = {literal(NAIVE)}"
 
@@ -86,7 +88,12 @@ class Contest(Flow):
 
     def scored(self, run: Settings) -> DataFrame:
         """The latest vintages beside the weeks that they were for."""
-        return evaluation.score_weeks(self.latest(run), self.weekly, run)
+        return self.score(self.latest(run), run)
+
+    def score(self, forecasts: DataFrame, run: Settings) -> DataFrame:
+        """Any forecasts beside the weeks that they were for."""
+        actuals = evaluation.weeks_from(self.weekly, evaluation.first_forecast_week(forecasts))
+        return evaluation.score_weeks(forecasts, actuals, run)
 
     def metrics(self, run: Settings) -> DataFrame:
         """Accuracy per model and SKU over those weeks."""

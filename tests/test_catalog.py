@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from cartoncast import Inputs
-from cartoncast.jobs.demand import in_scope
+from cartoncast.jobs.demand import run_scope
 from cartoncast.jobs.labels import refresh_labels, refresh_labels_once
 from cartoncast.operators import labels, orders, scope
 from tests.support import SETTINGS, day, frame, order_line, tuples
@@ -59,8 +59,8 @@ def test_scope_matches_whole_keys_in_any_case_and_never_doubles(spark):
         forecast_scope=frame(spark, "forecast_scope", [("FOO_PODS",), ("foo_pods",)]),
     )
     skus = frame(spark, "sku string", [("A",), ("B",), ("C",)])
-    assert tuples(in_scope(skus, inputs, SETTINGS)) == [("A",)]
-    assert tuples(in_scope(skus, inputs, replace(SETTINGS, extra_scope=("Unknown",)))) == [("A",), ("C",)]
+    assert tuples(run_scope(inputs, SETTINGS).keep(skus)) == [("A",)]
+    assert tuples(run_scope(inputs, replace(SETTINGS, extra_scope=("Unknown",))).keep(skus)) == [("A",), ("C",)]
 
 
 def test_label_comes_from_the_latest_valid_line_with_nulls_last(spark):

@@ -1,15 +1,22 @@
 """The physical plans have the properties that large tables depend on."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from cartoncast import Inputs
+from cartoncast import Inputs, Warehouse
+from cartoncast.forecasters.baselines import NAIVE
+from cartoncast.jobs import weekly
+from cartoncast.jobs.demand import build_demand_tables
 from cartoncast.operators.joins import broadcast_if_small
+from cartoncast.operators.orders import daily_sales, demand_lines
+from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import recent_sales
 from cartoncast.plans.evaluation.queries import baseline_sweep_winners
-from cartoncast.plans.flow import PRODUCTION, Flow
+from cartoncast.plans.flow import EVALUATION, PRODUCTION, Flow
 from cartoncast.plans.publishing.queries import forecast_display
+from tests.support import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +80,35 @@ def test_summary_is_broadcast_only_within_its_limit(large, plan_of, max_rows, is
     joined = large.range(100).join(broadcast_if_small(large.range(10), max_rows), "id")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize("extra_scope", [(), ("unknown",)])
+def test_scope_applies_before_the_first_shuffle_if_it_is_small_enough(large, data_dir, plan_of, extra_scope):
+    inputs = Inputs(large, data_dir)
+    categories = stage_product_categories(inputs["product_categories"])
+    keys = scope_keys(inputs["forecast_scope"], replace(PRODUCTION, extra_scope=extra_scope))
+    lines = demand_lines(inputs["order_lines"])
+    early, late = (Scope(categories, keys, max_skus).summed(daily_sales, lines) for max_skus in (10**6, 1))
+    plan = plan_of(early)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert "Broadcast" not in plan_of(late)
+    assert_same_table(early.toArrow(), late.toArrow())
+
+
+def test_stored_path_reads_the_days_once_and_only_the_scored_months(large, data_dir, tmp_path):
+    def scans_of(table: str) -> list[str]:
+        """The scans of a stored table in all that the application has run, by Spark's own record of the plans."""
+        large.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = large._jsparkSession.sharedState().statusStore().executionsList()
+        plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+        return [scan for plan in plans for scan in re.findall(f"Location: .*{tmp_path}/{table}/.*\\n.*", plan)]
+
+    inputs, warehouse = Inputs(large, data_dir), Warehouse(large, tmp_path)
+    settings = replace(EVALUATION, models=(NAIVE,))
+    demand = build_demand_tables(inputs, warehouse, settings)
+    assert warehouse.violations("daily_demand").exists() and len(scans_of("daily_demand")) == 1
+
+    weekly.forecast(demand, inputs, warehouse, settings)
+    weekly.evaluate(demand, inputs, warehouse, settings)
+    (scan,) = (scan for scan in scans_of("weekly_demand") if "GreaterThanOrEqual(week_start," in scan)
+    assert scan.count("month=") < len(warehouse["weekly_demand"].partitions()) / 2
