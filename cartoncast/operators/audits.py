@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cartoncast.functions.dates import is_monday, month_start, week_start
 from cartoncast.functions.literals import literal
@@ -11,6 +12,7 @@ from cartoncast.functions.products import current_sku
 from cartoncast.operators.checks import DAILY_CHECKS, WEEKLY_CHECKS, Suite
 from cartoncast.operators.orders import customer_lines, screen_order_lines
 from cartoncast.operators.scope import with_scope_key
+from cartoncast.settings import Settings
 from cartoncast.sources.scratch import materialize
 
 
@@ -125,23 +127,25 @@ def demand_reconciliation(lines: DataFrame, staged_categories: DataFrame, keys:
     )
 
 
-def late_order_profile(lines: DataFrame) -> DataFrame:
-    """Per order week, the demand lines that were last changed after the week had ended, and how long after.
+def late_order_profile(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Per order week, the demand lines whose last change came too late for the next Monday's run, and by how long.
 
-    A run on the following Monday lacks those changes in its most recent week.
+    The run starts at ``weekly_run_hour`` in the shop's time zone, and sees the lines stamped before that.
     """
+    local_start = f"to_timestamp_ntz(week_start + 7) + INTERVAL {settings.weekly_run_hour} HOURS"
+    run_start = f"convert_timezone({literal(settings.shop_time_zone)}, 'UTC', {local_start})"
     return (
         screen_order_lines(customer_lines(lines).where("order_date IS NOT NULL"))
         .where("verdict = 'demand'")
         .selectExpr("net_qty", "last_updated_at", f"{week_start('order_date')} AS week_start")
-        .withColumn("days_late", F.expr("datediff(date(last_updated_at), week_start + 6)"))
+        .withColumn("days_late", F.expr(f"timestampdiff(MICROSECOND, {run_start}, last_updated_at) / 86400e6"))
         .groupBy("week_start")
         .agg(
             F.expr("count(*) AS n_lines"),
             F.expr("sum(net_qty) AS total_qty"),
-            F.expr("count_if(days_late > 0) AS n_late_lines"),
-            F.expr("sum(if(days_late > 0, net_qty, 0)) AS late_qty"),
-            F.expr("avg(days_late) FILTER (WHERE days_late > 0) AS mean_days_late"),
+            F.expr("count_if(days_late >= 0) AS n_late_lines"),
+            F.expr("sum(if(days_late >= 0, net_qty, 0)) AS late_qty"),
+            F.expr("avg(days_late) FILTER (WHERE days_late >= 0) AS mean_days_late"),
         )
         .withColumn("late_share", F.expr("try_divide(late_qty, total_qty)"))
     )
@@ -166,3 +170,18 @@ def repeated_line_demand(lines: DataFrame) -> DataFrame:
         )
         .where("n_repeated_lines > 0")
     )
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column, from one pass: the rows, its nulls, its total if it is a number, and its description."""
+    columns = (
+        f"""struct(
+            {literal(field.name)} AS column_name,
+            count(*) AS n_rows,
+            count_if({field.name} IS NULL) AS n_nulls,
+            sum(double({field.name if isinstance(field.dataType, NumericType) else "NULL"})) AS total,
+            nullif({literal(field.metadata.get("comment", ""))}, '') AS description
+        )"""
+        for field in rows.schema
+    )
+    return rows.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")

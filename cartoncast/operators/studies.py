@@ -216,23 +216,43 @@ def calibration_gate_study(metrics: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def winner_payoff(scored: DataFrame, winners: DataFrame, settings: Settings) -> DataFrame:
+def winner_payoff(scored: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
     """Following the stored winners against always using the fallback or the benchmark.
 
-    Only the SKU weeks that all three strategies forecast are counted, so the rows are comparable.
+    Each week is judged with the winners of the last evaluation before it, which cannot have seen that week. Only
+    the SKU weeks that all three strategies forecast are counted, so the rows are comparable. ``n_skus_left_out``
+    counts the scored SKUs without any such week.
     """
-    fallback = literal(settings.fallback_model)
-    strategies = f"map('winner', selected_model, 'fallback', {fallback}, 'naive', {literal(NAIVE)})"
+    cycles = history.selectExpr("collect_set(evaluation_run_date)").scalar()
+    next_cycle = "array_min(filter(cycles, cycle -> cycle > evaluation_run_date))"
+    terms = history.withColumn("cycles", cycles).selectExpr(
+        "sku AS winner_for", "selected_model", "evaluation_run_date AS since", f"{next_cycle} AS until"
+    )
+    in_force = F.expr("sku = winner_for AND week_start > since AND (until IS NULL OR week_start <= until)")
+    strategies = {"winner": "selected_model", "fallback": literal(settings.fallback_model), "naive": literal(NAIVE)}
+    outcomes = ", ".join(
+        f"""struct({literal(strategy)} AS strategy,
+            min(struct(abs_err, actual, is_extreme_week)) FILTER (WHERE model_name = {model}) AS outcome)"""
+        for strategy, model in strategies.items()
+    )
     return (
-        scored.join(winners, "sku")
-        .selectExpr("*", f"explode({strategies}) AS (strategy, strategy_model)")
-        .where("model_name = strategy_model")
-        .withColumn("n_strategies", F.expr("count(*) OVER (PARTITION BY sku, week_start)"))
-        .where("n_strategies = 3")
+        scored.join(terms, in_force, "left")
+        .groupBy("sku", "week_start")
+        .agg(F.expr(f"array({outcomes}) AS outcomes"))
+        .selectExpr("sku", "forall(outcomes, each -> each.outcome IS NOT NULL) AS is_compared", "inline(outcomes)")
+        .groupBy("sku", "strategy")
+        .agg(
+            F.expr("count_if(is_compared) AS n_compared"),
+            F.expr("count_if(is_compared AND outcome.is_extreme_week) AS n_extreme"),
+            F.expr("sum(outcome.abs_err) FILTER (WHERE is_compared) AS abs_err"),
+            F.expr("sum(outcome.actual) FILTER (WHERE is_compared) AS actual"),
+        )
         .groupBy("strategy")
         .agg(
-            F.expr("count(*) AS n_weeks"),
-            F.expr("count_if(is_extreme_week) / count(*) AS extreme_week_rate"),
+            F.expr("count_if(n_compared > 0) AS n_skus"),
+            F.expr("count_if(n_compared = 0) AS n_skus_left_out"),
+            F.expr("sum(n_compared) AS n_weeks"),
+            F.expr("try_divide(sum(n_extreme), sum(n_compared)) AS extreme_week_rate"),
             F.expr(f"{WAPE} AS wape"),
         )
     )

@@ -62,9 +62,9 @@ def demand_reconciliation(spark: SparkSession, data_dir: str, settings: Settings
     return audits.demand_reconciliation(inputs["order_lines"], categories, keys)
 
 
-def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each week's demand was settled only after the week, and so missed Monday's run."""
-    return audits.late_order_profile(Inputs(spark, data_dir)["order_lines"])
+def late_order_profile(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
+    """How much of each week's demand was settled only after the next Monday's run had started."""
+    return audits.late_order_profile(Inputs(spark, data_dir)["order_lines"], settings)
 
 
 def repeated_line_demand(spark: SparkSession, data_dir: str) -> DataFrame:

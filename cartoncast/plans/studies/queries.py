@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartoncast.jobs.demand import in_scope
+from cartoncast.forecasters.registry import forecaster_named
+from cartoncast.forecasters.training import training_histories
+from cartoncast.functions.literals import literals
+from cartoncast.jobs.demand import scoped_sales
 from cartoncast.jobs.stock import sheet_rows
-from cartoncast.operators import backfill, daily, orders, stock, studies, weekly
-from cartoncast.operators.winners import winners_in_force
+from cartoncast.operators import backfill, daily, stock, studies, weekly
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Flow
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -76,9 +79,13 @@ def calibration_gate_study(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def winner_payoff(spark: SparkSession, data_dir: str, settings: Settings = EVALUATION) -> DataFrame:
-    """Whether the winners in force do better on the held-out weeks than one model for all SKUs would."""
+    """Whether the winners in force in each held-out week did better than one model for all SKUs would have."""
     contest = Contest(spark, data_dir, settings)
-    return studies.winner_payoff(contest.scored(settings), winners_in_force(contest.inputs["winner_history"]), settings)
+    histories = materialize(training_histories(contest.weekly, [settings.holdout_weeks]), "histories")
+    own = (forecaster_named(name)(histories, settings).drop("holdout_weeks") for name in settings.models)
+    others = contest.latest(settings).where(f"model_name NOT IN ({literals(settings.models)})")
+    forecasts = materialize(reduce(DataFrame.unionByName, own, others), "forecasts")
+    return studies.winner_payoff(contest.score(forecasts, settings), contest.inputs["winner_history"], settings)
 
 
 def demand_patterns(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION) -> DataFrame:
@@ -88,6 +95,5 @@ def demand_patterns(spark: SparkSession, data_dir: str, settings: Settings = PRO
 
 def _daily_builds(inputs: Inputs, stockouts: Sequence[DataFrame], settings: Settings) -> list[DataFrame]:
     """Daily demand under each set of stock-outs, from a single pass over the order lines."""
-    sales = orders.daily_sales(orders.demand_lines(inputs["order_lines"])).drop("n_lines")
-    sales = materialize(in_scope(sales, inputs, settings), "sales")
+    sales = materialize(scoped_sales(inputs, settings), "sales")
     return [daily.daily_demand(daily.eventful_days(sales, readings), settings) for readings in stockouts]
