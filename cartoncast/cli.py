@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 
 from cartoncast.errors import CartoncastError
 from cartoncast.jobs import forecasts, stock, sweep, weekly
+from cartoncast.jobs.replay import replay_schedule
 from cartoncast.operators.backfill import LAYOUTS
 from cartoncast.plans.directory import all_queries
 from cartoncast.session import build_session
@@ -74,6 +75,13 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("--interval", help="such as '1 minute'; default: stop after the files present")
     job.add_argument("--files-per-batch", type=int)
 
+    job = add_job("replay", _replay, "run earlier weeks on the inputs of their time, and then the run date")
+    job.add_argument("--dates", type=date.fromisoformat, nargs="+", required=True, help="the earlier run dates")
+    job.add_argument("--run-instant", type=datetime.fromisoformat, help="when the stock was fetched; default: now")
+    job.add_argument("--release", action="store_true", help="free the table copies that the replay itself supersedes")
+
+    add_job("unused", _unused, "list the folders that no table and no published view needs any more")
+
     job = add_job("query", _query, "run a ready-made query, on its own default settings, into reports/NAME")
     job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
@@ -133,7 +141,20 @@ def _backfill(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings
 
 def _stream(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     live = live_table(options.table, inputs, warehouse, settings, options.files_per_batch)
-    live.start(options.interval).awaitTermination()
+    if options.interval:
+        live.start(options.interval).awaitTermination()
+    else:
+        live.catch_up()
+
+
+def _replay(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
+    fetched_at = options.run_instant or datetime.now(UTC)
+    replay_schedule(inputs, warehouse, settings, options.dates, fetched_at, release_superseded=options.release)
+
+
+def _unused(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _query(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:

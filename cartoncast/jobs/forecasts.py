@@ -9,11 +9,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from cartoncast.errors import EmptyResultError
+from cartoncast.errors import EmptyResultError, SettingsError
 from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.forecasters.training import training_histories
-from cartoncast.functions.literals import literal
-from cartoncast.operators.vintages import IS_ACCEPTED, rejected_forecasts, sound_forecasts
+from cartoncast.functions.literals import literal, literals
+from cartoncast.operators.checksums import checksums
+from cartoncast.operators.joins import broadcast_if_small
+from cartoncast.operators.vintages import IS_ACCEPTED, VINTAGE_KEY, rejected_forecasts, sound_forecasts
 from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import as_vintage
@@ -31,10 +33,13 @@ def run_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> D
 
 
 def train_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Retrain the run's models, replace their stored per-SKU fits, and return their forecasts."""
-    histories = training_histories(weekly, [settings.holdout_weeks])
-    if sum(forecaster_named(name).n_passes for name in settings.models) > 1:
-        histories = materialize(histories, "histories")
+    """Retrain the run's models, replace their stored per-SKU fits, and return their forecasts.
+
+    A back-dated run is refused, since its vintage would know the future and replace that day's true one.
+    """
+    histories = materialize(training_histories(weekly, [settings.holdout_weeks]), "histories")
+    if late := histories.where(f"train_end_week > {literal(settings.run_date)}").select("train_end_week").first():
+        raise SettingsError(f"a run dated {settings.run_date} may not train on the week of {late.train_end_week}")
     trainings = [partial(_train, name, histories, warehouse, settings) for name in settings.models]
     return reduce(DataFrame.unionByName, side_by_side(warehouse.spark, *trainings))
 
@@ -59,37 +64,53 @@ def store_vintages(forecasts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse["forecast_vintages"].replace_partitions(as_vintage(forecasts))
 
 
-def sort_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Vet outside forecasts and return the accepted and the rejected rows. The latter are stored."""
+def sort_deliveries(
+    deliveries: DataFrame, warehouse: Warehouse, vintages: Iterable[Partition] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Vet outside forecasts and return the accepted and the rejected rows.
+
+    The latter are stored, in place of any earlier rejects of the named vintages.
+    """
     deliveries = as_vintage(deliveries)
     sound = materialize(sound_forecasts(deliveries), "deliveries")
-    rejected = warehouse["rejected_forecasts"].replace_partitions(rejected_forecasts(deliveries, sound))
+    rejected = warehouse["rejected_forecasts"].replace_partitions(rejected_forecasts(deliveries, sound), clear=vintages)
     return sound.where(IS_ACCEPTED), rejected
 
 
 def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
     """Enter what was delivered up to the run date into the vintage store.
 
-    Vintages older than a model's newest stored one are settled, and are not vetted or written again.
+    Every vintage that is new or has changed is vetted, whatever its age. The others are only checksummed.
     """
-    store = warehouse["forecast_vintages"]
-    is_open = [f"forecast_run_date <= {literal(run_date)}"] + [
-        f"(model_name != {literal(model)} OR forecast_run_date >= DATE{literal(run)})"
-        for model, run in newest_vintages(store.partitions(), run_date)
-    ]
-    accepted, rejected = sort_deliveries(deliveries.where(" AND ".join(is_open)), warehouse)
+    store, vetted = warehouse["forecast_vintages"], warehouse["vetted_deliveries"]
+    deliveries = as_vintage(deliveries).where(f"forecast_run_date <= {literal(run_date)}")
+    changed = checksums(deliveries, *VINTAGE_KEY)
+    changed = broadcast_if_small(changed.exceptAll(vetted.read()) if vetted.exists() else changed)
+    vintages = store.partitions_of(changed)
+    if not vintages:
+        return
+    accepted, rejected = sort_deliveries(deliveries.join(changed, VINTAGE_KEY, "left_semi"), warehouse, vintages)
     # A second delivery may contradict every row of a stored vintage, which then has to go.
     contradicted = store.partitions_of(rejected.where("verdict = 'conflict'"))
     store.replace_partitions(accepted.select(*VINTAGE_COLUMNS), clear=contradicted)
+    # Last, so that a run that stops before this vets the same vintages again.
+    vetted.upsert(changed)
+
+
+def newest_vintages(vintages: Iterable[Partition]) -> list[Partition]:
+    """Of the (model, run date) pairs, each model's latest one."""
+    return list(dict(sorted(vintages)).items())
 
 
-def newest_vintages(vintages: Iterable[Partition], as_of: date = date.max) -> list[Partition]:
-    """Of the (model, run date) pairs, each model's latest one up to a day."""
-    return list({model: run for model, run in sorted(vintages) if run <= as_of.isoformat()}.items())
+def competing_vintages(warehouse: Warehouse, settings: Settings) -> list[Partition]:
+    """The stored vintages up to the run date, except those of retired models."""
+    store, retired = warehouse["forecast_vintages"], set()
+    if settings.retired_models:
+        names = f"explode(array({literals(settings.retired_models)})) AS model_name, NULL AS forecast_run_date"
+        retired = {model for model, _ in store.partitions_of(warehouse.spark.sql(f"SELECT {names}"))}
+    return [(model, run) for model, run in store.partitions() if model not in retired and run <= str(settings.run_date)]
 
 
 def current_vintages(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Each competing model's latest stored vintage as of the run date, uncapped. No other folder is opened."""
-    store = warehouse["forecast_vintages"]
-    competing = [(model, run) for model, run in store.partitions() if model not in settings.retired_models]
-    return store.read(newest_vintages(competing, settings.run_date))
+    return warehouse["forecast_vintages"].read(newest_vintages(competing_vintages(warehouse, settings)))

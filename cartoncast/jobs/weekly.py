@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from cartoncast.errors import SettingsError
 from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.functions.literals import literal
+from cartoncast.jobs.dashboard import publish_catalog
 from cartoncast.jobs.demand import DemandTables, build_demand_tables
 from cartoncast.jobs.forecasts import current_vintages, store_vintages, take_in_deliveries, train_models
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS, WINNER_CHECKS
 from cartoncast.operators.display import forecast_display
-from cartoncast.operators.evaluation import model_metrics, score_weeks
+from cartoncast.operators.evaluation import first_forecast_week, model_metrics, score_weeks, weeks_from
 from cartoncast.operators.totals import choose_models, dropped_skus, merge_listings, model_totals, sku_demand_totals
 from cartoncast.operators.vintages import cap_forecasts
 from cartoncast.operators.winners import describe_winners, select_winners, winners_in_force
@@ -90,7 +91,9 @@ def forecast(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, setting
 def evaluate(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Rewrite the scored weeks, metrics and winners, add the winners to their history, and return them."""
     forecasts = current_vintages(warehouse, settings)
-    scored = warehouse["scored_weeks"].replace(score_weeks(forecasts, demand.weekly, settings))
+    first_week = first_forecast_week(forecasts)
+    actuals = weeks_from(warehouse["weekly_demand"].read_months(first_week), first_week)
+    scored = warehouse["scored_weeks"].replace(score_weeks(forecasts, actuals, settings))
     metrics = warehouse["model_metrics"].replace(model_metrics(scored))
     chosen = describe_winners(select_winners(metrics, settings), demand.labels)
     winners = publish_checked(warehouse, WINNER_CHECKS, chosen)
@@ -116,7 +119,7 @@ def stored_winners(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Write base demand, register the view ``forecast_display`` over it, and return base demand."""
+    """Write base demand, publish it with the run's other tables and views, and return base demand."""
     current = cap_forecasts(current_vintages(warehouse, settings), demand.weekly, settings)
     choices = materialize(choose_models(model_totals(current, settings), winners, settings), "choices")
     totals = sku_demand_totals(choices, demand.sku_histories, demand.labels, settings)
@@ -125,19 +128,17 @@ def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, sett
         lambda: publish_checked(warehouse, BASE_DEMAND_CHECKS, merge_listings(totals)),
         lambda: _report_dropped(choices, warehouse),
     )
-    display = open_display(warehouse, settings)
     if settings.store_display:
-        warehouse["forecast_display"].replace(display)
+        warehouse["forecast_display"].replace(open_display(warehouse, settings))
+    publish_catalog(warehouse, settings)
     return base_demand
 
 
 def open_display(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Register and return the dashboard view, in any session. It caps on reading, by these settings."""
+    """The dashboard rows from the stored tables under any settings, such as another cap multiple."""
     weekly, labels, base_demand = (warehouse[name].read() for name in ("weekly_demand", "sku_labels", "base_demand"))
     current = cap_forecasts(current_vintages(warehouse, settings), weekly, settings)
-    display = forecast_display(current, weekly, labels, base_demand)
-    display.createOrReplaceTempView("forecast_display")
-    return display
+    return forecast_display(current, weekly, labels, base_demand)
 
 
 def _report_dropped(choices: DataFrame, warehouse: Warehouse) -> None:

@@ -1,12 +1,34 @@
-"""The dashboard table: actuals and every model's forecasts on one time axis."""
+"""The dashboard view: actuals and every model's forecasts on one time axis.
+
+It is written as SQL text, so that a run can publish the definition itself.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartoncast.functions.products import business_sku
 
+DISPLAY_COLUMNS = {
+    "model_name": "model_name",
+    "sku": "sku",
+    "sku_description": "sku_description",
+    "selected_model": "selected_model",
+    "ds": "week_start",
+    "actual": "try_multiply(net_qty_raw, units)",
+    "actual_unconstrained": "net_qty_unconstrained * units",
+    "low_stock_days": "low_stock_days",
+    "winsor_cap_qty": "winsor_cap_qty * units",
+    "forecast_value": "forecast.forecast_value * units",
+    "lower_bound": "forecast.lower_bound * units",
+    "upper_bound": "forecast.upper_bound * units",
+    "unit_conversion": "unit_conversion",
+    "confidence_level": "forecast.confidence_level",
+    "forecast_run_date": "forecast.forecast_run_date",
+    "train_end_week": "forecast.train_end_week",
+    "period": "if(net_qty_raw IS NULL, 'forecast only', if(forecast IS NULL, 'train (history)', 'test (holdout)'))",
+}
+
 
 def forecast_display(
     current: DataFrame,
@@ -18,46 +40,37 @@ def forecast_display(
 ) -> DataFrame:
     """One row per model, SKU and week, in single units. Actuals are repeated for every model.
 
+    A second listing has no row of its own in base demand; with ``match_business_sku`` it shows the selected
+    model of its base SKU.
+    """
+    query = display_query("{current}", "{weekly}", "{labels}", "{base_demand}", match_business_sku=match_business_sku)
+    return current.sparkSession.sql(query, current=current, weekly=weekly, labels=labels, base_demand=base_demand)
+
+
+def display_query(current: str, weekly: str, labels: str, base_demand: str, *, match_business_sku: bool = False) -> str:
+    """``forecast_display`` over the tables of those names.
+
     A week's forecasts travel as one map by model, so the joins see each SKU week once and the rows are
-    multiplied by the models only at the very end. A second listing has no row of its own in base demand;
-    with ``match_business_sku`` it shows the selected model of its base SKU.
+    multiplied by the models only at the very end.
     """
-    forecast = "struct(forecast_value, lower_bound, upper_bound, confidence_level, forecast_run_date, train_end_week)"
-    forecasts = current.groupBy("sku", F.expr("forecast_week_start AS week_start")).agg(
-        F.expr(f"map_from_entries(collect_list(struct(model_name, {forecast}))) AS forecast_by_model")
-    )
-    all_models = current.selectExpr("collect_set(model_name)").scalar()
-    selected = base_demand.selectExpr("sku AS selected_for", "selected_model")
-    period = """CASE
-        WHEN net_qty_raw IS NULL THEN 'forecast only'
-        WHEN forecast IS NULL THEN 'train (history)'
-        ELSE 'test (holdout)'
-    END"""
-    return (
-        weekly.join(forecasts, ["sku", "week_start"], "full")
-        .join(labels, "sku", "left")
-        .withColumn("selected_for", F.expr(business_sku("sku") if match_business_sku else "sku"))
-        .join(selected, "selected_for", "left")
-        .withColumns({"all_models": all_models, "units": F.expr("coalesce(unit_conversion, 1)")})
-        .selectExpr("*", "explode(if(net_qty_raw IS NULL, map_keys(forecast_by_model), all_models)) AS model_name")
-        .withColumn("forecast", F.expr("try_element_at(forecast_by_model, model_name)"))
-        .selectExpr(
-            "model_name",
-            "sku",
-            "sku_description",
-            "selected_model",
-            "week_start AS ds",
-            "try_multiply(net_qty_raw, units) AS actual",
-            "net_qty_unconstrained * units AS actual_unconstrained",
-            "low_stock_days",
-            "winsor_cap_qty * units AS winsor_cap_qty",
-            "forecast.forecast_value * units AS forecast_value",
-            "forecast.lower_bound * units AS lower_bound",
-            "forecast.upper_bound * units AS upper_bound",
-            "unit_conversion",
-            "forecast.confidence_level",
-            "forecast.forecast_run_date",
-            "forecast.train_end_week",
-            f"{period} AS period",
-        )
-    )
+    columns = ",\n    ".join(f"{value} AS {name}" for name, value in DISPLAY_COLUMNS.items())
+    return f"""WITH forecasts AS (
+    SELECT sku, forecast_week_start AS week_start, map_from_entries(collect_list(struct(model_name, struct(
+        forecast_value, lower_bound, upper_bound, confidence_level, forecast_run_date, train_end_week
+    )))) AS by_model
+    FROM {current}
+    GROUP BY sku, forecast_week_start
+), weeks AS (
+    SELECT *, coalesce(unit_conversion, 1) AS units, (SELECT collect_set(model_name) FROM {current}) AS all_models
+    FROM {weekly}
+    FULL JOIN forecasts USING (sku, week_start)
+    LEFT JOIN {labels} USING (sku)
+    LEFT JOIN (SELECT sku AS selected_for, selected_model FROM {base_demand})
+        ON selected_for = {business_sku("sku") if match_business_sku else "sku"}
+), model_weeks AS (
+    SELECT *, try_element_at(by_model, model_name) AS forecast
+    FROM weeks LATERAL VIEW explode(if(net_qty_raw IS NULL, map_keys(by_model), all_models)) AS model_name
+)
+SELECT
+    {columns}
+FROM model_weeks"""

@@ -31,6 +31,7 @@ _IS_ON_GRID = (
     f"{is_monday('forecast_week_start')} AND {is_monday('train_end_week')} AND forecast_week_start > train_end_week"
 )
 _IS_SOUND = f"{_IS_COMPLETE} AND {_IS_ON_GRID}"
+_TYPICAL = "max(winsor_ref_p75) AS winsor_ref_p75"
 
 
 def sound_forecasts(deliveries: DataFrame, copies_per_row: str = "1") -> DataFrame:
@@ -122,7 +123,7 @@ def track_forecasts(freshest: DataFrame, weekly_sales: DataFrame) -> DataFrame:
 
 def with_typical_week(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:
     """Add the SKU's ``winsor_ref_p75``, null for a SKU without one."""
-    typical = weekly.groupBy("sku").agg(F.expr("max(winsor_ref_p75) AS winsor_ref_p75"))
+    typical = weekly.groupBy("sku").agg(F.expr(_TYPICAL))
     return forecasts.join(typical, "sku", "left")
 
 
@@ -136,6 +137,14 @@ def cap_forecasts(forecasts: DataFrame, weekly: DataFrame, settings: Settings) -
     return with_typical_week(forecasts, weekly).withColumn("forecast_value", F.expr(value)).select(*forecasts.columns)
 
 
+def capped_query(forecasts: str, weekly: str, settings: Settings) -> str:
+    """``cap_forecasts`` over the tables of those names, as SQL text for a published view."""
+    value = capped("forecast_value", literal(settings.output_cap_multiple))
+    columns = ", ".join(f"{value} AS {name}" if name == "forecast_value" else name for name in VINTAGE_COLUMNS)
+    typical = f"SELECT sku, {_TYPICAL} FROM {weekly} GROUP BY sku"
+    return f"SELECT {columns}\nFROM {forecasts} LEFT JOIN ({typical}) USING (sku)"
+
+
 def vintage_inventory(forecasts: DataFrame) -> DataFrame:
     """One row per vintage with its size, the end of its training and its total."""
     return forecasts.groupBy(*VINTAGE_KEY).agg(

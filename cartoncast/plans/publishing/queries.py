@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import weekly as weekly_job
+from cartoncast.jobs.dashboard import describe_dashboard
+from cartoncast.jobs.replay import replay_schedule
 from cartoncast.jobs.stock import fetched_snapshot
 from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import display, totals
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS
 from cartoncast.operators.winners import best_models
-from cartoncast.plans.flow import EVALUATION, PRODUCTION, Contest, Publication
+from cartoncast.plans.flow import EVALUATION, FETCHED_AT, PRODUCTION, Contest, Publication
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.warehouse import Warehouse
 
 # The product ranges that are about to be taken into the scope.
 NEW_RANGES = ("MOSSVANE_E-LIQUID", "ZEMBRY 7K_DISPOSABLES", "VYRNO_DEVICES")
+# The Mondays that are replayed before the production run.
+EARLIER_RUN_DATES = (date(2026, 1, 26), date(2026, 2, 23))
+
+_MAIN_COLUMNS = (
+    "sku",
+    "sku_raw",
+    "n_merged_skus",
+    "selected_model",
+    "is_fallback_model",
+    "forecast_total_qty",
+    "forecast_total_unit",
+    "first_sale_date",
+    "n_oos_days_total",
+    "model_divergence",
+)
 
 
 def weekly_production_run(
@@ -28,18 +46,32 @@ def weekly_production_run(
 ) -> DataFrame:
     """Run the whole weekly job, fitted models included, and return the main columns of base demand."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    return weekly_job.run(weekly_job.Mode.PRODUCTION, inputs, warehouse, settings).select(
-        "sku",
-        "sku_raw",
-        "n_merged_skus",
-        "selected_model",
-        "is_fallback_model",
-        "forecast_total_qty",
-        "forecast_total_unit",
-        "first_sale_date",
-        "n_oos_days_total",
-        "model_divergence",
+    return weekly_job.run(weekly_job.Mode.PRODUCTION, inputs, warehouse, settings).select(*_MAIN_COLUMNS)
+
+
+def scheduled_operations_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = PRODUCTION,
+    earlier_dates: Sequence[date] = EARLIER_RUN_DATES,
+    release_superseded: bool = False,
+) -> DataFrame:
+    """Operate the stock feeds and weekly runs over several weeks on one folder, and return what each run published."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    published = replay_schedule(
+        inputs, warehouse, settings, earlier_dates, FETCHED_AT, release_superseded=release_superseded
     )
+    return published.select("run_date", *_MAIN_COLUMNS)
+
+
+def dashboard_publish_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PRODUCTION
+) -> DataFrame:
+    """Publish from the delivered models and the benchmark, and list the columns that a dashboard then finds."""
+    warehouse = Warehouse(spark, output_dir)
+    weekly_job.run(weekly_job.Mode.PRODUCTION, Inputs(spark, data_dir), warehouse, replace(settings, models=(NAIVE,)))
+    return describe_dashboard(warehouse)
 
 
 def scope_change_run(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.errors import SchemaMismatchError
+from cartoncast.functions.literals import literal
 from cartoncast.sources.files import Location, escape_glob
 from cartoncast.sources.schemas import RAW_TABLES, VINTAGE_COLUMNS
 
@@ -31,6 +34,16 @@ class Inputs:
         """The same inputs with some tables exchanged."""
         return Inputs(self.spark, self._data_dir, **{**self._tables, **tables})
 
+    def as_known_at(self, instant: datetime) -> Inputs:
+        """The inputs as a past run saw them: lines stamped before the instant, and dated rows through its own day."""
+        stamp, day = literal(instant.astimezone(UTC).replace(tzinfo=None)), literal(instant.date())
+        return self.replacing(
+            order_lines=self["order_lines"].where(f"last_updated_at < {stamp}"),
+            stock_history=self.or_empty("stock_history").where(f"snapshot_date <= {day}"),
+            forecast_vintages=self.or_empty("forecast_vintages").where(f"forecast_run_date <= {day}"),
+            winner_history=self.or_empty("winner_history").where(f"evaluation_run_date <= {day}"),
+        )
+
     def path(self, name: str) -> str:
         if self._data_dir is None:
             raise ValueError(f"there is no data folder to read {name} from")

@@ -13,10 +13,11 @@ from cartoncast.errors import DataCheckError
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import demand, weekly
 from cartoncast.jobs.forecasts import current_vintages, take_in_deliveries
-from cartoncast.jobs.sweep import SWEEP_MODELS
+from cartoncast.jobs.sweep import SWEEP_MODELS, run_sweep
 from cartoncast.plans.evaluation.queries import holdout_sweep_job, weekly_evaluation_run
 from cartoncast.plans.flow import EVALUATION, PRODUCTION
 from cartoncast.plans.publishing.queries import scope_change_run, weekly_production_run
+from cartoncast.plans.studies.queries import winner_payoff
 from cartoncast.sources.warehouse import TABLES
 from tests.support import (
     SETTINGS,
@@ -52,7 +53,7 @@ def test_production_publishes_and_leaves_the_evaluation_alone(query, runs, sql,
     expected = sql_with_fitted_models(data_dir, sql, warehouse)
     assert_same_table(result, expected["base_demand"].select(result.column_names))
     published = {"sku_labels", "daily_demand", "weekly_demand", "base_demand", "dropped_skus"}
-    assert stored_tables(warehouse) == published | {"rejected_forecasts", "forecast_vintages"}
+    assert stored_tables(warehouse) == published | {"rejected_forecasts", "forecast_vintages", "vetted_deliveries"}
     for name in published:
         assert_same_table(warehouse[name].read().toArrow(), expected[name])
     assert_same_table(weekly.open_display(warehouse, PRODUCTION).toArrow(), expected["forecast_display"])
@@ -97,6 +98,22 @@ def test_sweep_winners_beat_the_benchmark_on_the_same_weeks(query, runs, sql):
     assert stored_tables(runs.warehouse(query)) == demand_tables | {"sweep_metrics", "sweep_winners"}
 
 
+@pytest.mark.parametrize("query", [holdout_sweep_job])
+def test_one_holdout_of_a_sweep_equals_a_sweep_of_it_alone(query, runs, spark, data_dir, warehouse):
+    run_date = runs[query]["sweep_run_date"][0].as_py()
+    run_sweep(Inputs(spark, data_dir), warehouse, replace(PRODUCTION, run_date=run_date, models=SWEEP_MODELS), [11])
+    for name in ("sweep_metrics", "sweep_winners"):
+        among_others = runs.warehouse(query)[name].read().where("holdout_weeks = 11")
+        assert_same_table(warehouse[name].read().toArrow(), among_others.toArrow())
+
+
+@pytest.mark.parametrize("query", [winner_payoff])
+def test_winner_payoff_includes_the_fitted_models(query, runs, sql, data_dir):
+    assert runs[weekly_evaluation_run].num_rows
+    expected = sql_with_fitted_models(data_dir, sql, runs.warehouse(weekly_evaluation_run))
+    assert_same_table(runs[query], expected["strategy_scores"])
+
+
 def test_run_restarted_from_the_command_line_equals_an_unbroken_one(runs, data_dir, warehouse, monkeypatch):
     def lose_the_cluster(*_):
         raise ConnectionError
@@ -156,13 +173,14 @@ def test_contradicted_vintage_gives_way_to_the_one_before(spark, warehouse):
 
 
 def test_retired_model_leaves_the_contest(spark, warehouse):
-    take_in_deliveries(frame(spark, "forecast_vintages", [forecast(), forecast(model_name="old")]), warehouse, day(8))
-    current = current_vintages(warehouse, replace(SETTINGS, retired_models=("old",)))
+    take_in_deliveries(frame(spark, "forecast_vintages", [forecast(), forecast(model_name="O/d")]), warehouse, day(8))
+    current = current_vintages(warehouse, replace(SETTINGS, retired_models=("O/d",)))
     assert tuples(current, "model_name") == [("outside",)]
 
 
 def test_new_installation_runs_on_its_own_stock_history_and_models(spark, warehouse):
-    warehouse["stock_history"].replace(frame(spark, "stock_history", [(day(95), "A", None, 0)]))
+    reading = frame(spark, "stock_history", [(day(95), "A", None, 0)])
+    warehouse["stock_history"].replace(reading.selectExpr("*", "'daily' AS origin"))
     lines = [order_line(order_date=day(n), net_qty=2) for n in range(98) if n != 95]
     inputs = Inputs(
         spark,
