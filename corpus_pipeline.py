@@ -7,6 +7,8 @@ and empty tables are treated as the stage's operator describes.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cartoncast.llm.queries import BYTE_TOKENIZER, THRESHOLD, quality_model
 from cartoncast.llm.secret_scan import redact_secrets
 from cartoncast.llm.simhash import drop_near_duplicates
 from cartoncast.llm.tokenization import encode_with_library, tokenizer_file
+from cartoncast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpoint_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
