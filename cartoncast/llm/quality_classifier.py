@@ -62,8 +62,8 @@ def fit_quality_model(
     labels: np.ndarray,
     bucket_bits: int = 18,
     dimensions: int = 8,
-    epochs: int = 5,
-    min_steps: int = 10_000,
+    epochs: int = 2,
+    min_steps: int = 8_000,
     learning_rate: float = 0.2,
 ) -> QualityModel:
     """Stochastic gradient descent, one document a step, with a rate that falls to zero. The seed is fixed."""
@@ -71,17 +71,17 @@ def fit_quality_model(
     vectors = np.zeros((1 << bucket_bits, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
     model = QualityModel(vectors, weights, np.zeros(2, np.float32))
-    bags = [(*_bag(text, hasher, len(vectors)), label) for text, label in zip(texts, labels)]
-    bags = [bag for bag in bags if len(bag[0])]
-    if not bags:
+    if not texts:
         return model
 
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(max(epochs, min_steps // len(bags)))])
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(max(epochs, min_steps // len(texts)))])
     whole_rows = vectors.view(f"V{vectors.strides[0]}")
-    for rate, (rows, shares, label) in zip(np.linspace(learning_rate, 0, len(order)), map(bags.__getitem__, order)):
+    for rate, example in zip(np.linspace(learning_rate, 0, len(order)), order):
+        # Features take several times the memory of their text, so they are hashed anew at each step.
+        rows, shares = _bag(texts[example], hasher, len(vectors))
         own = vectors.take(rows, axis=0)
         mean = shares @ own
-        error = (rate * (np.eye(2)[label] - model.probabilities(mean))).astype(np.float32)
+        error = (rate * (np.eye(2)[labels[example]] - model.probabilities(mean))).astype(np.float32)
         # Scaled so that a step moves the mean of a long document as far as that of a short one.
         own += np.outer(shares / (shares @ shares), error @ weights)
         whole_rows.put(rows, own.view(whole_rows.dtype))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +34,8 @@ def labelled_sample(
     texts = docs.select("doc_id", "text").where(f"octet_length(text) BETWEEN 1 AND {max_bytes}")
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.expr("min(text) AS text"))
     sample = checkpoint_table(sample, "training-sample")
-    sizes = sample.selectExpr("draw", "octet_length(text) AS size").toArrow().sort_by("draw")
-    n_rows = int(np.cumsum(sizes["size"].to_numpy()).searchsorted(max_bytes, "right"))
-    if not n_rows:
-        return [], np.empty(0, np.int32)
-    sample = sample.where(F.col("draw") <= sizes["draw"][n_rows - 1].as_py())
-    rows = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
-    return rows["text"].to_pylist(), rows["label"].to_numpy()
+    sizes = sorted(sample.selectExpr("draw", "octet_length(text) AS size").collect())
+    n_rows = bisect_right(list(accumulate(row.size for row in sizes)), max_bytes)
+    is_drawn = F.col("draw") <= sizes[n_rows - 1].draw if n_rows else F.lit(False)
+    rows = sorted(sample.where(is_drawn).withColumn("text", F.make_valid_utf8("text")).collect())
+    return [row.text for row in rows], np.array([row.label for row in rows], np.int32)
