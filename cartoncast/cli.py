@@ -74,6 +74,7 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("table", choices=LIVE_TABLES)
     job.add_argument("--interval", help="such as '1 minute'; default: stop after the files present")
     job.add_argument("--files-per-batch", type=int)
+    job.add_argument("--release", action="store_true", help="free the table copies that the stream itself supersedes")
 
     job = add_job("replay", _replay, "run earlier weeks on the inputs of their time, and then the run date")
     job.add_argument("--dates", type=date.fromisoformat, nargs="+", required=True, help="the earlier run dates")
@@ -141,6 +142,8 @@ def _backfill(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings
 
 def _stream(options: Namespace, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
     live = live_table(options.table, inputs, warehouse, settings, options.files_per_batch)
+    if options.release:
+        live = replace(live, after_batch=warehouse.release_superseded)
     if options.interval:
         live.start(options.interval).awaitTermination()
     else:

@@ -57,6 +57,8 @@ class LiveTable:
     summarise: Callable[[DataFrame], DataFrame] | None = None
     # Runs before each start, for static tables that may have changed meanwhile.
     prepare: Callable[[], None] | None = None
+    # Runs between batches, for instance to free the folders that the stream has superseded.
+    after_batch: Callable[[], None] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files at an interval such as '1 minute' or, without one, stop after those present."""
@@ -89,6 +91,8 @@ class LiveTable:
         with materialized(self.table.spark, self._changes(batch), "batch") as changes:
             if batch_id > last_stored:
                 self.merge(changes, str(batch_id))
+        if self.after_batch:
+            self.after_batch()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         return self.summarise(batch) if self.summarise else batch

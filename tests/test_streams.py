@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartoncast import Inputs, Warehouse
+from cartoncast import Inputs, Warehouse, cli
 from cartoncast.plans.flow import PRODUCTION
 from cartoncast.streaming import buffer
 from cartoncast.streaming.catalog import LIVE_TABLES
@@ -147,6 +147,19 @@ def test_the_latest_change_displaces_a_row_before_and_after_a_fold(spark, wareho
         assert tuples(table.read()) == sorted(expected.items())
 
 
+def test_a_stream_can_free_what_its_folds_supersede(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(buffer, "BATCHES_PER_FOLD", 1)
+    (tmp_path / "stock_history.parquet").mkdir()
+    for n in range(3):
+        reading = frame(spark, "stock_history", [(day(n), "A", None, 0)])
+        pq.write_table(reading.toArrow(), tmp_path / "stock_history.parquet" / f"{n}.parquet")
+    folders = ["--data", str(tmp_path), "--output", warehouse.root]
+    cli.main(["stream", "live_stockout_state", *folders, "--files-per-batch", "1", "--release"])
+    table = warehouse["live_stockout_state"]
+    assert tuples(table.read()) == [("A", day(2), 0, 3, day(0))]
+    assert table.last_commit().number == 3 and not warehouse.unused_folders()
+
+
 def test_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     live = watch("live_deliveries", Inputs(spark), tmp_path)
     deliveries = frame(spark, "forecast_vintages", [forecast()])
