@@ -76,8 +76,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, shard_bytes
 
 def _with_removals(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Each ``row`` with its ``removals``: byte ranges that may overlap, as start * 2^32 + end."""
-    if window < 1 or shard_bytes < 1:
-        raise SettingsError("min_length and shard_bytes must be positive")
+    if window < 2 or shard_bytes < 1:
+        raise SettingsError("min_length must be at least 2, and shard_bytes positive")
     # Longer anchors repeat less by chance, and shorter ones make longer runs.
     anchor_length = max(2 * window // 5, 1)
     n_tasks = task_count(docs.sparkSession)
@@ -188,7 +188,6 @@ class _Shard:
     def removed(self) -> pa.RecordBatch:
         """The byte ranges of the windows that have an earlier copy in this shard."""
         continues = np.concatenate([[False], self._is_later[1:] & self._is_later[:-1], [False]])
-        continues[self._offsets] = False
         first = np.flatnonzero(self._is_later & ~continues[:-1])
         end = np.flatnonzero(self._is_later & ~continues[1:]) + self._window
         return self._segments(np.zeros_like(first), first, end, pa.nulls(len(first), pa.binary()))
