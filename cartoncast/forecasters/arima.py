@@ -108,13 +108,13 @@ def _fit(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
         series = np.where(wanders, series - _lagged(series, 1), series) * observed
         d += wanders
 
-    models = _fit_best_order(series, observed, has_mean=d == 0)
-    once = np.flatnonzero(d == 1)
-    if len(once):
-        drifting = _fit_best_order(series[:, once], observed[:, once], has_mean=np.ones(len(once), bool))
-        is_better = drifting["aicc"] < models["aicc"][once]
-        for name, values in drifting.items():
-            models[name][once[is_better]] = values[is_better]
+    # The series differenced once are entered a second time, to be fitted with drift.
+    chosen, once = np.arange(len(d)), np.flatnonzero(d == 1)
+    entries = np.append(chosen, once)
+    fits = _fit_best_order(series.take(entries, 1), observed.take(entries, 1), np.append(d == 0, d[once] == 1))
+    drifting = np.flatnonzero(fits["aicc"][len(d) :] < fits["aicc"][once])
+    chosen[once[drifting]] = len(d) + drifting
+    models = {name: values[chosen] for name, values in fits.items()}
     is_fitted = np.isfinite(models["noise_variance"])
     return {"n_weeks": n_weeks, "is_fitted": is_fitted, "d": d, "last_values": demand[::-1][:_N_LAGS].T, **models}
 

@@ -15,7 +15,7 @@ from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import low_stock_days, stockout_readings
 from cartoncast.operators.weekly import calendar_weeks, complete_weeks, sku_histories, weekly_demand
-from cartoncast.session import side_by_side
+from cartoncast.session import meanwhile, side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.scratch import materialize
@@ -66,13 +66,17 @@ def build_demand_tables(
         days = scoped_days(inputs, settings)
         days = materialize(days if labels is None else days.join(labels, "sku", "left_semi"), "days")
         # The weeks are summed in the tasks that generate the days, so only the checks read the stored days.
+        # They become visible once both tables have passed.
         daily = daily_demand(days, settings)
-        _, weeks = side_by_side(
-            inputs.spark,
-            lambda: publish_checked(warehouse, DAILY_CHECKS, daily),
-            lambda: materialize(calendar_weeks(daily), "weeks"),
-        )
-        weekly = publish_checked(warehouse, WEEKLY_CHECKS, weekly_demand(complete_weeks(weeks), settings))
+        with meanwhile(inputs.spark, lambda: publish_checked(warehouse, DAILY_CHECKS, daily)) as published_days:
+
+            def audit(stored_weeks: DataFrame) -> None:
+                side_by_side(
+                    inputs.spark, published_days.result, lambda: validate(warehouse, WEEKLY_CHECKS, stored_weeks)
+                )
+
+            weeks = materialize(calendar_weeks(daily), "weeks")
+            weekly = warehouse["weekly_demand"].replace(weekly_demand(complete_weeks(weeks), settings), audit=audit)
         return weekly, sku_histories(weeks, settings)
 
     (weekly, histories), run_labels, _ = side_by_side(

@@ -64,37 +64,41 @@ def store_vintages(forecasts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse["forecast_vintages"].replace_partitions(as_vintage(forecasts))
 
 
-def sort_deliveries(
-    deliveries: DataFrame, warehouse: Warehouse, vintages: Iterable[Partition] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Vet outside forecasts and return the accepted and the rejected rows.
-
-    The latter are stored, in place of any earlier rejects of the named vintages.
-    """
+def sort_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vet outside forecasts and return the accepted and the rejected rows."""
     deliveries = as_vintage(deliveries)
     sound = materialize(sound_forecasts(deliveries), "deliveries")
-    rejected = warehouse["rejected_forecasts"].replace_partitions(rejected_forecasts(deliveries, sound), clear=vintages)
-    return sound.where(IS_ACCEPTED), rejected
+    return sound.where(IS_ACCEPTED), rejected_forecasts(deliveries, sound)
 
 
-def take_in_deliveries(deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
-    """Enter what was delivered up to the run date into the vintage store.
+class Intake:
+    """The deliveries up to a run date, vetted but not yet stored.
 
     Every vintage that is new or has changed is vetted, whatever its age. The others are only checksummed.
     """
-    store, vetted = warehouse["forecast_vintages"], warehouse["vetted_deliveries"]
-    deliveries = as_vintage(deliveries).where(f"forecast_run_date <= {literal(run_date)}")
-    changed = checksums(deliveries, *VINTAGE_KEY)
-    changed = broadcast_if_small(changed.exceptAll(vetted.read()) if vetted.exists() else changed)
-    vintages = store.partitions_of(changed)
-    if not vintages:
-        return
-    accepted, rejected = sort_deliveries(deliveries.join(changed, VINTAGE_KEY, "left_semi"), warehouse, vintages)
-    # A second delivery may contradict every row of a stored vintage, which then has to go.
-    contradicted = store.partitions_of(rejected.where("verdict = 'conflict'"))
-    store.replace_partitions(accepted.select(*VINTAGE_COLUMNS), clear=contradicted)
-    # Last, so that a run that stops before this vets the same vintages again.
-    vetted.upsert(changed)
+
+    def __init__(self, deliveries: DataFrame, warehouse: Warehouse, run_date: date) -> None:
+        self._warehouse, store, vetted = warehouse, warehouse["forecast_vintages"], warehouse["vetted_deliveries"]
+        deliveries = as_vintage(deliveries).where(f"forecast_run_date <= {literal(run_date)}")
+        current = checksums(deliveries, *VINTAGE_KEY)
+        self._changed = broadcast_if_small(current.exceptAll(vetted.read()) if vetted.exists() else current)
+        self._vintages = store.partitions_of(self._changed)
+        self._accepted, self._rejected = sort_deliveries(deliveries.join(self._changed, VINTAGE_KEY, "left_semi"))
+        # A second delivery may contradict every row of a stored vintage, which then has to go.
+        self._contradicted = store.partitions_of(self._rejected.where("verdict = 'conflict'")) if store.exists() else []
+
+    def store(self) -> None:
+        """Enter the accepted rows into the vintage store, and keep the rejected ones apart."""
+        if not self._vintages:
+            return
+        warehouse, accepted = self._warehouse, self._accepted.select(*VINTAGE_COLUMNS)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["forecast_vintages"].replace_partitions(accepted, clear=self._contradicted),
+            lambda: warehouse["rejected_forecasts"].replace_partitions(self._rejected, clear=self._vintages),
+        )
+        # Last, so that a run that stops before this vets the same vintages again.
+        warehouse["vetted_deliveries"].upsert(self._changed)
 
 
 def newest_vintages(vintages: Iterable[Partition]) -> list[Partition]:

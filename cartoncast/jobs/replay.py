@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from cartoncast.errors import SettingsError
 from cartoncast.functions.literals import literal
 from cartoncast.jobs import stock, weekly
-from cartoncast.jobs.demand import build_demand_tables
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -59,6 +58,5 @@ def _produce(inputs: Inputs, warehouse: Warehouse, settings: Settings, start: da
     labels, stamp = warehouse["sku_labels"], f"{start.astimezone(UTC):%F %T}"
     if (labels.last_commit().progress or "") < stamp:
         refresh_labels(inputs, warehouse, progress=stamp)
-    demand = build_demand_tables(inputs, warehouse, settings, labels=labels.read())
-    weekly.forecast(demand, inputs, warehouse, settings)
+    demand = weekly.build_and_forecast(inputs, warehouse, settings, labels=labels.read())
     return weekly.publish(demand, weekly.stored_winners(inputs, warehouse), warehouse, settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ from cartoncast.functions.literals import literal
 from cartoncast.jobs.demand import build_demand_tables
 from cartoncast.operators.evaluation import held_out_weeks, model_metrics, score_weeks
 from cartoncast.operators.winners import select_winners, sweep_summary
+from cartoncast.session import side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.scratch import materialize
@@ -47,7 +48,11 @@ def run_sweep(inputs: Inputs, warehouse: Warehouse, settings: Settings, holdouts
 
     weekly = build_demand_tables(inputs, warehouse, settings).weekly
     histories = materialize(training_histories(weekly, holdouts), "histories")
-    forecasts = [forecaster_named(name)(histories, settings) for name in settings.models]
+
+    def forecast_with(name: str) -> DataFrame:
+        return materialize(forecaster_named(name)(histories, settings), "forecasts")
+
+    forecasts = side_by_side(inputs.spark, *(partial(forecast_with, name) for name in settings.models))
     actuals = held_out_weeks(weekly, max(holdouts))
     scored = score_weeks(reduce(DataFrame.unionByName, forecasts), actuals, settings, BY_HOLDOUT)
     metrics = warehouse["sweep_metrics"].replace(tagged(model_metrics(scored, BY_HOLDOUT)))

@@ -18,7 +18,7 @@ from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.functions.literals import literal
 from cartoncast.jobs.dashboard import publish_catalog
 from cartoncast.jobs.demand import DemandTables, build_demand_tables
-from cartoncast.jobs.forecasts import current_vintages, store_vintages, take_in_deliveries, train_models
+from cartoncast.jobs.forecasts import Intake, current_vintages, store_vintages, train_models
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS, WINNER_CHECKS
@@ -58,8 +58,7 @@ def run(
     if mode is Mode.SKU_REFRESH:
         return refresh_labels(inputs, warehouse, full_refresh=full_refresh)
     _check_settings(mode, settings)
-    demand = build_demand_tables(inputs, warehouse, settings, full_refresh=full_refresh)
-    forecast(demand, inputs, warehouse, settings)
+    demand = build_and_forecast(inputs, warehouse, settings, full_refresh=full_refresh)
     if mode is Mode.PRODUCTION:
         return publish(demand, stored_winners(inputs, warehouse), warehouse, settings)
     winners = evaluate(demand, inputs, warehouse, settings)
@@ -71,21 +70,34 @@ def evaluate_then_publish(inputs: Inputs, warehouse: Warehouse, evaluation: Sett
     """Choose fresh winners and publish with them, as is due after a change of scope; return base demand."""
     _check_settings(Mode.EVALUATION, evaluation)
     production = replace(evaluation, run_date=publish_date, holdout_weeks=0)
-    demand = build_demand_tables(inputs, warehouse, evaluation)
-    forecast(demand, inputs, warehouse, evaluation)
+    demand = build_and_forecast(inputs, warehouse, evaluation)
     evaluate(demand, inputs, warehouse, evaluation)
-    forecast(demand, inputs, warehouse, production)
+    forecast(demand, _intake(inputs, warehouse, production), warehouse, production)
     return publish(demand, stored_winners(inputs, warehouse), warehouse, production)
 
 
-def forecast(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
-    """Store this run's vintages and any that were delivered from outside."""
-    own_forecasts, _ = side_by_side(
+def build_and_forecast(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    settings: Settings,
+    *,
+    full_refresh: bool = False,
+    labels: DataFrame | None = None,
+) -> DemandTables:
+    """Build the demand tables, vetting the deliveries meanwhile. Forecasts are stored only if the tables pass."""
+    demand, intake = side_by_side(
         inputs.spark,
-        lambda: train_models(demand.weekly, warehouse, settings),
-        lambda: take_in_deliveries(inputs.or_empty("forecast_vintages"), warehouse, settings.run_date),
+        lambda: build_demand_tables(inputs, warehouse, settings, full_refresh=full_refresh, labels=labels),
+        lambda: _intake(inputs, warehouse, settings),
     )
-    store_vintages(own_forecasts, warehouse)
+    forecast(demand, intake, warehouse, settings)
+    return demand
+
+
+def forecast(demand: DemandTables, intake: Intake, warehouse: Warehouse, settings: Settings) -> None:
+    """Store this run's vintages and any that were delivered from outside."""
+    own, _ = side_by_side(warehouse.spark, lambda: train_models(demand.weekly, warehouse, settings), intake.store)
+    store_vintages(own, warehouse)
 
 
 def evaluate(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -141,6 +153,10 @@ def open_display(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return forecast_display(current, weekly, labels, base_demand)
 
 
+def _intake(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> Intake:
+    return Intake(inputs.or_empty("forecast_vintages"), warehouse, settings.run_date)
+
+
 def _report_dropped(choices: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse["dropped_skus"]
     n_dropped = table.replace(dropped_skus(choices)).count()

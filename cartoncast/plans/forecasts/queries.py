@@ -86,7 +86,8 @@ def kalman_variance_fit(spark: SparkSession, data_dir: str, settings: Settings =
 
 def vintage_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The verdict on each distinct delivered forecast. Rejected rows are stored apart from accepted ones."""
-    accepted, rejected = sort_deliveries(Inputs(spark, data_dir)["forecast_vintages"], Warehouse(spark, output_dir))
+    accepted, rejected = sort_deliveries(Inputs(spark, data_dir)["forecast_vintages"])
+    rejected = Warehouse(spark, output_dir)["rejected_forecasts"].replace_partitions(rejected)
     return accepted.unionByName(rejected).select(*vintages.FORECAST_KEY, "n_copies", "verdict")
 
 

@@ -8,7 +8,6 @@ import pytest
 from cartoncast import Inputs, Warehouse
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import weekly
-from cartoncast.jobs.demand import build_demand_tables
 from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
@@ -105,10 +104,9 @@ def test_stored_path_reads_the_days_once_and_only_the_scored_months(large, data_
 
     inputs, warehouse = Inputs(large, data_dir), Warehouse(large, tmp_path)
     settings = replace(EVALUATION, models=(NAIVE,))
-    demand = build_demand_tables(inputs, warehouse, settings)
+    demand = weekly.build_and_forecast(inputs, warehouse, settings)
     assert warehouse.violations("daily_demand").exists() and len(scans_of("daily_demand")) == 1
 
-    weekly.forecast(demand, inputs, warehouse, settings)
     weekly.evaluate(demand, inputs, warehouse, settings)
     (scan,) = (scan for scan in scans_of("weekly_demand") if "GreaterThanOrEqual(week_start," in scan)
     assert scan.count("month=") < len(warehouse["weekly_demand"].partitions()) / 2

@@ -12,7 +12,7 @@ from cartoncast import Inputs, Warehouse, cli
 from cartoncast.errors import DataCheckError
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import demand, weekly
-from cartoncast.jobs.forecasts import current_vintages, take_in_deliveries
+from cartoncast.jobs.forecasts import Intake, current_vintages
 from cartoncast.jobs.sweep import SWEEP_MODELS, run_sweep
 from cartoncast.plans.evaluation.queries import holdout_sweep_job, weekly_evaluation_run
 from cartoncast.plans.flow import EVALUATION, PRODUCTION
@@ -164,7 +164,7 @@ def test_saving_winners_again_replaces_the_whole_day(spark, warehouse):
 
 def test_contradicted_vintage_gives_way_to_the_one_before(spark, warehouse):
     def current_after(deliveries):
-        take_in_deliveries(frame(spark, "forecast_vintages", deliveries), warehouse, day(8))
+        Intake(frame(spark, "forecast_vintages", deliveries), warehouse, day(8)).store()
         return tuples(current_vintages(warehouse, SETTINGS), "forecast_run_date")
 
     deliveries = [forecast(forecast_run_date=day(n)) for n in (7, 8, 9)]
@@ -173,7 +173,7 @@ def test_contradicted_vintage_gives_way_to_the_one_before(spark, warehouse):
 
 
 def test_retired_model_leaves_the_contest(spark, warehouse):
-    take_in_deliveries(frame(spark, "forecast_vintages", [forecast(), forecast(model_name="O/d")]), warehouse, day(8))
+    Intake(frame(spark, "forecast_vintages", [forecast(), forecast(model_name="O/d")]), warehouse, day(8)).store()
     current = current_vintages(warehouse, replace(SETTINGS, retired_models=("O/d",)))
     assert tuples(current, "model_name") == [("outside",)]
 
