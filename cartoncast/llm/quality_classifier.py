@@ -40,7 +40,8 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, column: str = "quality", max_rows: int = 8_000, max_bytes: int = 24 << 20
 ) -> QualityModel:
     """Fit on a sample of the labelled documents, of at most ``max_rows`` whole texts and ``max_bytes`` in all."""
-    return fit_quality_model(*labelled_sample(docs, labels, column, max_rows, max_bytes))
+    sample = labelled_sample(docs, labels, column, max_rows, max_bytes)
+    return fit_quality_model(sample.texts, sample.labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartoncast.functions.literals import literal, literals
 from cartoncast.llm import packing, search, toxicity
-from cartoncast.llm.corpus import checkpoint_table, read_documents, read_table
+from cartoncast.llm.corpus import read_documents, read_table
 from cartoncast.llm.passage_dedup import repeated_passages
 from cartoncast.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from cartoncast.llm.quality_rules import judge_documents
@@ -45,8 +45,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged by the common threshold (``predicted``) and by its language's (``flagged``)."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*TOXICITY_HOLDOUT)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scores = checkpoint_table(toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)), "toxicity")
-    rows = toxicity.flag_toxic(scores, toxicity.calibrate_thresholds(scores, labels, default=THRESHOLD), THRESHOLD)
+    rows = toxicity.detect_toxicity(docs, labels, default=THRESHOLD)
     return rows.select("doc_id", held_out.alias("held_out"), "score", F.expr(_PREDICTED), "threshold", "flagged")
 
 

@@ -7,17 +7,25 @@ as much in a long document as in a short one.
 
 from __future__ import annotations
 
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from cartoncast.errors import SettingsError
 from cartoncast.llm.corpus import broadcast_within, checkpoint_table
 from cartoncast.llm.features import SpanHasher, buckets, code_pieces, runs
-from cartoncast.llm.training import known_labels, labelled_sample
+from cartoncast.llm.training import Sample, known_labels, labelled_sample
 from cartoncast.llm.workers import document_udf, per_worker
+from cartoncast.session import meanwhile
+
+# The default bounds of the training sample.
+MAX_ROWS = 12_000
+MAX_BYTES = 32 << 20
 
 _PREFIX_LENGTHS = (4, 6)
 _WORDS_PER_STEP = 4096
@@ -63,12 +71,42 @@ class ToxicityModel(NamedTuple):
     def probability(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((pooled @ self.weights + self.bias[0]).astype(np.float64) / 2)
 
+    def score(self, text: str | None, hasher: SpanHasher) -> float:
+        return float(self.probability(self.pool(self.words(text, hasher))[0]))
+
+
+def detect_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str = "toxic",
+    default: float = 0.3,
+    max_rows: int = MAX_ROWS,
+    max_bytes: int = MAX_BYTES,
+    n_folds: int = 3,
+) -> DataFrame:
+    """Train as ``train_toxicity_model`` does, and return the rows of ``score_toxicity`` as ``flag_toxic`` marks them.
+
+    Thresholds rest on all labelled rows. A model is all but certain about the rows that it was fitted on, so
+    those count with their ``out_of_fold_scores``. Without labels, every language has the default threshold.
+    """
+    if n_folds < 2:
+        raise SettingsError("n_folds must be at least 2")
+    spark, sample = docs.sparkSession, labelled_sample(docs, labels, column, max_rows, max_bytes)
+    model = fit_toxicity_model(sample.texts, sample.labels)
+    with meanwhile(spark, lambda: checkpoint_table(score_toxicity(docs, model), "toxicity")) as scoring:
+        unseen = {"doc_id": pa.array(sample.doc_ids, pa.int64()), "unseen_score": out_of_fold_scores(sample, n_folds)}
+    scores = scoring.result()
+    unbiased = scores.join(F.broadcast(spark.createDataFrame(pa.table(unseen))), "doc_id", "left")
+    unbiased = unbiased.withColumn("score", F.coalesce("unseen_score", "score"))
+    return flag_toxic(scores, calibrate_thresholds(unbiased, labels, column, default), default)
+
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, column: str = "toxic", max_rows: int = 12_000, max_bytes: int = 32 << 20
+    docs: DataFrame, labels: DataFrame, column: str = "toxic", max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES
 ) -> ToxicityModel:
     """Fit on a sample of the labelled documents, of at most ``max_rows`` whole texts and ``max_bytes`` in all."""
-    return fit_toxicity_model(*labelled_sample(docs, labels, column, max_rows, max_bytes))
+    sample = labelled_sample(docs, labels, column, max_rows, max_bytes)
+    return fit_toxicity_model(sample.texts, sample.labels)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,11 +119,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(text: str | None) -> float:
         model, hasher = loaded()
-        return float(model.probability(model.pool(model.words(text, hasher))[0]))
+        return model.score(text, hasher)
 
     return docs.select("doc_id", "lang", document_udf(score, DoubleType())(F.make_valid_utf8("text")).alias("score"))
 
 
+def out_of_fold_scores(sample: Sample, n_folds: int) -> np.ndarray:
+    """The score of each text of the sample, by a model that was fitted on the other folds."""
+    folds, scores, hasher = np.arange(len(sample.texts)) % n_folds, np.zeros(len(sample.texts)), SpanHasher()
+    for fold in np.unique(folds):
+        is_out = folds == fold
+        model = fit_toxicity_model(list(compress(sample.texts, ~is_out)), sample.labels[~is_out])
+        scores[is_out] = [model.score(text, hasher) for text in compress(sample.texts, is_out)]
+    return scores
+
+
 def calibrate_thresholds(
     scores: DataFrame, labels: DataFrame, column: str = "toxic", default: float = 0.3, min_examples: int = 5
 ) -> DataFrame:

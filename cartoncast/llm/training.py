@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,14 @@ from pyspark.sql import functions as F
 from cartoncast.llm.corpus import checkpoint_table
 
 
+class Sample(NamedTuple):
+    """Whole texts with their 0/1 labels and their ids, in the order of the draw."""
+
+    texts: list[str]
+    labels: np.ndarray
+    doc_ids: list[int]
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether a row is in that fold, by the CRC-32 of its ``doc_id`` as text. A null id is in none."""
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {n_folds} <=> {fold}")
@@ -23,19 +32,19 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return rows.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.expr("max(label) AS label"))
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, column: str, max_rows: int, max_bytes: int
-) -> tuple[list[str], np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int, max_bytes: int) -> Sample:
     """Whole texts and their labels, drawn by a hash of the id, up to ``max_rows`` and ``max_bytes`` together.
 
     The sample does not depend on the partitioning. Null and empty texts teach nothing and are left out.
     """
     drawn = known_labels(labels, column).selectExpr("*", "xxhash64(doc_id) AS draw").orderBy("draw").limit(max_rows)
     texts = docs.select("doc_id", "text").where(f"octet_length(text) BETWEEN 1 AND {max_bytes}")
-    sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.expr("min(text) AS text"))
-    sample = checkpoint_table(sample, "training-sample")
+    sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "doc_id", "label")
+    sample = checkpoint_table(sample.agg(F.expr("min(text) AS text")), "training-sample")
     sizes = sorted(sample.selectExpr("draw", "octet_length(text) AS size").collect())
     n_rows = bisect_right(list(accumulate(row.size for row in sizes)), max_bytes)
     is_drawn = F.col("draw") <= sizes[n_rows - 1].draw if n_rows else F.lit(False)
     rows = sorted(sample.where(is_drawn).withColumn("text", F.make_valid_utf8("text")).collect())
-    return [row.text for row in rows], np.array([row.label for row in rows], np.int32)
+    return Sample(
+        [row.text for row in rows], np.array([row.label for row in rows], np.int32), [row.doc_id for row in rows]
+    )
