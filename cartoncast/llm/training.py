@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartoncast.llm.corpus import checkpoint_table
 
+_MIN_TEXTS_THAT_FIT = 10
+
 
 class Sample(NamedTuple):
     """Whole texts with their 0/1 labels and their ids, in the order of the draw."""
@@ -35,10 +37,11 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int, max_bytes: int) -> Sample:
     """Whole texts and their labels, drawn by a hash of the id, up to ``max_rows`` and ``max_bytes`` together.
 
-    The sample does not depend on the partitioning. Null and empty texts teach nothing and are left out.
+    The sample does not depend on the partitioning. Null and empty texts teach nothing and are left out. So is a
+    text of over a tenth of ``max_bytes``, which would crowd out the others.
     """
     drawn = known_labels(labels, column).selectExpr("*", "xxhash64(doc_id) AS draw").orderBy("draw").limit(max_rows)
-    texts = docs.select("doc_id", "text").where(f"octet_length(text) BETWEEN 1 AND {max_bytes}")
+    texts = docs.select("doc_id", "text").where(f"octet_length(text) BETWEEN 1 AND {max_bytes // _MIN_TEXTS_THAT_FIT}")
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "doc_id", "label")
     sample = checkpoint_table(sample.agg(F.expr("min(text) AS text")), "training-sample")
     sizes = sorted(sample.selectExpr("draw", "octet_length(text) AS size").collect())
