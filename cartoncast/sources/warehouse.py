@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from cartoncast.functions.dates import month_start
 from cartoncast.sources.catalog import Catalog
-from cartoncast.sources.files import NewFolder
+from cartoncast.sources.files import Location, NewFolder
 from cartoncast.sources.scratch import scratch_folder
 from cartoncast.sources.tables import Table, TableSpec
 
@@ -148,11 +148,9 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of any run that neither a table nor the last publication uses, for the storage's retention policy."""
         published = self.catalog.script()
-        tables = {name: self[name] for name in TABLES}
-        tables |= {f"pending/{name}": self.pending(table) for name, table in tables.items()} | self._opened
         return [
             folder
-            for table in tables.values()
+            for table in self._all_tables()
             for folder in table.unused_folders()
             if folder.removeprefix(f"{table.path}/") not in published
         ]
@@ -163,5 +161,17 @@ class Warehouse:
         for table in list(self._opened.values()):
             table.release_superseded(is_needed=lambda write_name: write_name in published)
 
+    def _all_tables(self) -> list[Table]:
+        """The fixed tables, and those that any run has named after a day, a model, a query or a check."""
+
+        def names(folder: str, pattern: str = "*") -> list[str]:
+            return Location(self.spark, f"{self.root}/{folder}").glob(pattern)
+
+        tables = [self[name] for name in TABLES]
+        tables += [self.for_day(name, date.fromisoformat(day)) for name in TABLES for day in names(name, "????-??-??")]
+        openers = {"models": self.models, "reports": self.report, "violations": self.violations}
+        named = [open_table(name) for folder, open_table in openers.items() for name in names(folder)]
+        return [*tables, *map(self.pending, tables), *named]
+
     def _table(self, spec: TableSpec) -> Table:
         return self._opened.setdefault(spec.name, Table(self.spark, self.root, spec, self._written))

@@ -102,6 +102,16 @@ def test_release_frees_only_its_own_superseded_and_unpublished_copies(spark, war
     assert [folder.exists() for folder in (earlier_run, superseded, published, live)] == [True, False, True, True]
 
 
+def test_a_later_run_lists_the_superseded_copies_of_every_kind_of_table(spark, warehouse):
+    cover = warehouse.for_day("live_stock_cover", day(3))
+    rows, superseded = frame(spark, LABELS, [("A", "a")]), set()
+    for table in (cover, warehouse.models("trend"), warehouse.report("labels"), warehouse.violations("sku_labels")):
+        table.replace(rows)
+        superseded |= {f"{table.path}/{folder}" for folder in table.last_commit().folders}
+        table.replace(rows)
+    assert set(Warehouse(spark, warehouse.root).unused_folders()) == superseded
+
+
 def test_a_date_range_opens_only_its_months(spark, warehouse):
     table = warehouse["weekly_demand"]
     table.replace(frame(spark, "sku string, week_start date", [("A", week(n)) for n in (0, 4, 5, 9)]))
