@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 
 from cartoncast.errors import SettingsError
 from cartoncast.forecasters.registry import forecaster_named
-from cartoncast.functions.literals import literal
+from cartoncast.functions.literals import literal, literals
 from cartoncast.jobs.dashboard import publish_catalog
 from cartoncast.jobs.demand import DemandTables, build_demand_tables
 from cartoncast.jobs.forecasts import Intake, current_vintages, store_vintages, train_models
 from cartoncast.jobs.labels import refresh_labels
-from cartoncast.jobs.validation import publish_checked
+from cartoncast.jobs.validation import checked_by, publish_checked
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS, WINNER_CHECKS
 from cartoncast.operators.display import forecast_display
 from cartoncast.operators.evaluation import first_forecast_week, model_metrics, score_weeks, weeks_from
@@ -71,9 +71,9 @@ def evaluate_then_publish(inputs: Inputs, warehouse: Warehouse, evaluation: Sett
     _check_settings(Mode.EVALUATION, evaluation)
     production = replace(evaluation, run_date=publish_date, holdout_weeks=0)
     demand = build_and_forecast(inputs, warehouse, evaluation)
-    evaluate(demand, inputs, warehouse, evaluation)
+    winners = evaluate(demand, inputs, warehouse, evaluation)
     forecast(demand, _intake(inputs, warehouse, production), warehouse, production)
-    return publish(demand, stored_winners(inputs, warehouse), warehouse, production)
+    return publish(demand, winners, warehouse, production)
 
 
 def build_and_forecast(
@@ -108,26 +108,32 @@ def evaluate(demand: DemandTables, inputs: Inputs, warehouse: Warehouse, setting
     scored = warehouse["scored_weeks"].replace(score_weeks(forecasts, actuals, settings))
     metrics = warehouse["model_metrics"].replace(model_metrics(scored))
     chosen = describe_winners(select_winners(metrics, settings), demand.labels)
-    winners = publish_checked(warehouse, WINNER_CHECKS, chosen)
+    audit = checked_by(warehouse, WINNER_CHECKS)
+    winners = warehouse["model_winners"].replace(chosen, audit=audit, progress=str(settings.run_date))
     snapshot_winners(winners, inputs, warehouse, settings)
     return winners
 
 
 def snapshot_winners(winners: DataFrame, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
-    """Make these winners the history's only rows of the run date. A new history starts from the given one."""
-    history = warehouse["winner_history"].create_if_missing(inputs.or_empty("winner_history"))
+    """Make these winners the history's only rows of the run date, and add the given cycles that it lacks."""
+    history, run_date = warehouse["winner_history"], str(settings.run_date)
+    known_dates = literals([run_date, *(cycle for (cycle,) in history.partitions())])
+    missing = inputs.or_empty("winner_history").where(f"nvl(string(evaluation_run_date), '') NOT IN ({known_dates})")
     snapshot = winners.selectExpr(
         f"{literal(settings.run_date)} AS evaluation_run_date",
         f"bigint({settings.holdout_weeks}) AS holdout_weeks",
         "*",
     )
-    history.replace_partitions(snapshot, clear=[(settings.run_date.isoformat(),)])
+    history.replace_partitions(missing.unionByName(snapshot, allowMissingColumns=True), clear=[(run_date,)])
 
 
 def stored_winners(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The winners of the warehouse's last evaluation or, before its first, the latest in the given history."""
-    table = warehouse["model_winners"]
-    return table.read() if table.exists() else winners_in_force(inputs.or_empty("winner_history"))
+    """The winners of the warehouse's last evaluation, unless the given history has a later one."""
+    table, given = warehouse["model_winners"], inputs.or_empty("winner_history")
+    evaluated_on = table.last_commit().progress or date.max
+    if table.exists() and given.where(f"evaluation_run_date > {literal(evaluated_on)}").isEmpty():
+        return table.read()
+    return winners_in_force(given)
 
 
 def publish(demand: DemandTables, winners: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:

@@ -69,6 +69,21 @@ def test_a_later_run_equals_a_fresh_one_and_a_third_changes_nothing(spark, tmp_p
     assert kept["rejected_forecasts"].last_commit() == vetted
 
 
+def test_winners_given_after_an_evaluation_count_if_they_are_later(spark, warehouse):
+    lines = [order_line(order_date=day(n), net_qty=3) for n in range(126)]
+    inputs, settings = shop(spark, order_lines=lines), replace(BENCHMARK_ONLY, run_date=day(126), holdout_weeks=10)
+    own = weekly.run("evaluation", inputs, warehouse, settings)
+
+    def with_cycles(*days: int) -> Inputs:
+        return inputs.replacing(winner_history=frame(spark, "winner_history", [("A", day(n), 8, "m") for n in days]))
+
+    assert tuples(weekly.stored_winners(with_cycles(100, 126), warehouse), "selected_model") == [(NAIVE,)]
+    assert tuples(weekly.stored_winners(with_cycles(100, 127), warehouse), "selected_model") == [("m",)]
+    weekly.snapshot_winners(own, with_cycles(100, 126, 127), warehouse, replace(settings, run_date=day(133)))
+    cycles = tuples(warehouse["winner_history"].read(), "evaluation_run_date", "selected_model")
+    assert cycles == [(day(100), "m"), (day(126), NAIVE), (day(127), "m"), (day(133), NAIVE)]
+
+
 def test_a_stopped_replay_resumes_without_upserting_the_labels_again(spark, warehouse, monkeypatch):
     lines = [order_line(order_date=day(n), net_qty=1, last_updated_at=stamp(n, 12)) for n in range(42)]
     # An old order that arrives late in the last week. A second upsert would take its title as the label.
