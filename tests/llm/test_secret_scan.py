@@ -15,7 +15,7 @@ HEX = "0123456789abcdef"
 
 def plain_spans(text: str, rules=RULES) -> list[tuple]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -68,10 +68,17 @@ def test_spans_of_every_rule(spark):
     ]
     found = scanned(documents(spark, [(61 * number - 70, text) for number, text in enumerate(texts)]))
     assert [spans for _, spans in sorted(found.items())] == list(map(plain_spans, texts))
-    assert found[-70] == [("assign", 15, 31), ("hex", 15, 31), ("access", 37, 55)] and found[-9] == []
+    assert found[-70] == [("assign", 3, 31), ("hex", 15, 31), ("access", 37, 55)] and found[-9] == []
     assert {kind for spans in found.values() for kind, _, _ in spans} == {rule.kind for rule in RULES}
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    documents(spark, [f"é token = '{HEX}' password=elevenchars"]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    assert tuple(row) == (0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_a_stored_index_decides_which_texts_are_verified(spark):
     docs = documents(spark, ["a key-17 here", "nothing", "key and ey- apart", "KEY-9"])
     index, rules = build_trigram_index(docs), [Rule("own", r"key-\d+")]
