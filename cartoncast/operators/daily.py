@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartoncast.functions.dates import trailing_sum
+from cartoncast.session import task_count_for
 from cartoncast.settings import Settings
 
 # Lost sales are estimated from the higher of two trailing rates, so a recent dip cannot understate them.
 ESTIMATE_WINDOWS_DAYS = (28, 56)
+# Stored order lines and readings per task that generates days. Sorted or grouped, those take many times as much.
+INPUT_BYTES_PER_TASK = 8 << 20
 
 
 def eventful_days(sales: DataFrame, stockouts: DataFrame) -> DataFrame:
@@ -73,11 +76,19 @@ def daily_demand(days: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def calendar_tasks(days: DataFrame) -> int:
+    """The number of tasks that share the SKUs, which grows with the input.
+
+    Left to itself, Spark merges tasks by the compressed size of the eventful days and overlooks the quiet ones.
+    """
+    return task_count_for(days, INPUT_BYTES_PER_TASK)
+
+
 def _selling_period(days: DataFrame) -> DataFrame:
     """Drop stock-outs before a SKU's first sale and after the last sale of any SKU, and add both dates."""
     # The subquery reads the main plan's shuffle instead of scanning the order lines again, as long as the two
     # plans stay equal. So it uses every column, and the null filter that a later join would infer is here.
-    by_sku = days.where("sku IS NOT NULL").repartition("sku")
+    by_sku = days.where("sku IS NOT NULL").repartition(calendar_tasks(days), "sku")
     sale_day = "CASE WHEN net_qty IS NOT NULL OR NOT is_low_stock THEN sales_date END"
     last_day = by_sku.selectExpr(f"max({sale_day})").scalar()
     return (

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cartoncast.sources.files import input_bytes
 
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
@@ -48,6 +51,12 @@ def task_count(spark: SparkSession) -> int:
     return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """The least multiple of ``task_count`` that leaves each task at most so many bytes of the rows' input files."""
+    n_tasks = task_count(rows.sparkSession)
+    return n_tasks * max(math.ceil(input_bytes(rows) / (n_tasks * bytes_per_task)), 1)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

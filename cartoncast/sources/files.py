@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.errors import StorageError
 
@@ -15,6 +16,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. A folder that holds several of them is measured whole, in one request."""
+    paths: dict[str, str] = {}
+    for file in map(unquote, rows.inputFiles()):
+        folder = file.rpartition("/")[0]
+        paths[folder] = folder if folder in paths else file
+    return sum(Location(rows.sparkSession, path).size() for path in paths.values())
+
+
 class Location:
     """A file or folder on the cluster's storage."""
 
@@ -31,6 +41,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The path in a form that means the same from any working folder."""
         return self._fs.makeQualified(self._path).toString()
