@@ -35,3 +35,8 @@ def tasks_of(spark, tmp_path, monkeypatch, capsys):
 def test_daily_and_weekly_checks_get_tasks_by_input_size(tasks_of):
     counts, needed = tasks_of("demand_table_checks")
     assert counts and min(counts) >= needed
+
+
+def test_negative_days_and_weeks_get_tasks_by_input_size(tasks_of):
+    counts, needed = tasks_of("negative_demand_rows")
+    assert counts and min(counts) >= needed
