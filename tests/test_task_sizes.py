@@ -40,3 +40,8 @@ def test_daily_and_weekly_checks_get_tasks_by_input_size(tasks_of):
 def test_negative_days_and_weeks_get_tasks_by_input_size(tasks_of):
     counts, needed = tasks_of("negative_demand_rows")
     assert counts and min(counts) >= needed
+
+
+def test_the_backtest_of_estimates_gets_tasks_by_input_size(tasks_of):
+    counts, needed = tasks_of("imputation_backtest")
+    assert counts and min(counts) >= needed
