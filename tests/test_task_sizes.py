@@ -45,3 +45,8 @@ def test_negative_days_and_weeks_get_tasks_by_input_size(tasks_of):
 def test_the_backtest_of_estimates_gets_tasks_by_input_size(tasks_of):
     counts, needed = tasks_of("imputation_backtest")
     assert counts and min(counts) >= needed
+
+
+def test_stockout_episodes_get_tasks_by_input_size(tasks_of):
+    counts, needed = tasks_of("stockout_episodes")
+    assert counts and min(counts) >= needed
