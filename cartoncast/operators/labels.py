@@ -21,14 +21,13 @@ _RECENCY = (
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """Each SKU's latest valid line, as the struct ``latest``; works on tables and on streams.
+    """Each SKU's latest valid line, as the struct ``latest``. Of two such structs, the smaller is the later line.
 
     Latest means by order day, then by last change; ties go to the first title and variant, nulls last.
     """
     dated = customer_lines(lines).selectExpr("sku", "product_title", "sku_variant_title", f"{_RECENCY} AS recency")
-    if not lines.isStreaming:
-        # A SKU has few titles, so the text rules and the sort below see a tiny share of the lines.
-        dated = dated.groupBy("sku", "product_title", "sku_variant_title").agg(F.expr("max(recency) AS recency"))
+    # A SKU has few titles, so the text rules and the sort below see a tiny share of the lines.
+    dated = dated.groupBy("sku", "product_title", "sku_variant_title").agg(F.expr("max(recency) AS recency"))
     precedence = """named_struct(
         'age', -recency,
         'is_untitled', product_title IS NULL, 'title', product_title,

@@ -6,6 +6,7 @@ COLUMN_DESCRIPTIONS = {
     "unit_conversion": "Single units per carton.",
     "brand_category_key": "Product range, BRAND_category, or 'unknown'.",
     "last_updated_at": "Last change, in UTC, of the order line that the label comes from.",
+    "latest": "Age, title and variant of the SKU's latest order line, in the order in which lines compete.",
     "sales_date": "Order day.",
     "week_start": "Monday of the week.",
     "net_qty": "Cartons ordered, net of returns.",

@@ -67,6 +67,7 @@ _SPECS = (
     ),
     TableSpec("unreadable_payloads", "Bodies of the latest fetch that could not be read.", ("source", "payload_id")),
     TableSpec("live_sku_labels", "SKU labels, kept current from the order stream.", ("sku",)),
+    TableSpec("live_latest_lines", "Each SKU's latest valid order line, behind the streamed labels.", ("sku",)),
     TableSpec(
         "live_daily_sales",
         "Daily sales per SKU in scope, kept current from the order stream.",

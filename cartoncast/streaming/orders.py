@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartoncast.functions.dates import month_start
 from cartoncast.jobs.demand import run_scope
@@ -19,14 +20,23 @@ from cartoncast.streaming.live import LiveTable, StreamContext
 
 
 def live_sku_labels(lines: DataFrame, context: StreamContext) -> LiveTable:
-    """Labels that always equal a full rebuild: the state remembers each SKU's latest line."""
-    table = context.buffered("live_sku_labels")
+    """Labels that always equal a full rebuild: a table of its own remembers each SKU's latest line.
+
+    A streaming aggregate could remember it too, but would make each task sort all the lines that it reads.
+    """
+    table, remembered = context.buffered("live_sku_labels"), context.buffered("live_latest_lines")
     categories = stage_product_categories(context.inputs["product_categories"])
 
     def merge(latest: DataFrame, progress: str | None) -> None:
+        if remembered.exists():
+            rivals = remembered.read().join(latest, "sku", "left_semi")
+            latest = latest.unionByName(rivals).groupBy("sku").agg(F.expr("min(latest) AS latest"))
+        # After a stop between the two writes, the lines are stored already and win again.
+        if not remembered.exists() or remembered.last_commit().progress != progress:
+            remembered.upsert(latest, progress=progress)
         table.upsert(label_skus(latest, categories), progress=progress)
 
-    return LiveTable(table, latest_lines(lines), merge)
+    return LiveTable(table, lines, merge, summarise=latest_lines)
 
 
 def live_daily_sales(lines: DataFrame, context: StreamContext) -> LiveTable:

@@ -84,6 +84,33 @@ def test_later_deliveries_displace_and_contradict_earlier_ones(spark, tmp_path):
     assert tuples(live.table.read([("rejected", "outside", str(day(8)))]), "verdict") == [("conflict",)] * 2
 
 
+def test_labels_need_no_sort_of_the_arriving_lines(spark, tmp_path, capsys):
+    live = watch("live_sku_labels", Inputs(spark, product_categories=frame(spark, "product_categories", [])), tmp_path)
+    pq.write_table(frame(spark, "order_lines", [order_line()]).toArrow(), tmp_path / "arrivals" / "0.parquet")
+    query = live.start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Sort" not in plan
+
+
+def test_labels_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
+    live = watch("live_sku_labels", Inputs(spark, product_categories=frame(spark, "product_categories", [])), tmp_path)
+
+    def arrives(title, offset):
+        lines = frame(spark, "order_lines", [order_line(order_date=day(offset), product_title=title)])
+        pq.write_table(lines.toArrow(), tmp_path / "arrivals" / f"{offset}.parquet")
+
+    assert live.catch_up().read().isEmpty()
+    arrives("NEW", 8)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live.table, "upsert", None)
+        live.catch_up()
+    assert tuples(live.catch_up().read(), "sku_description") == [("NEW",)]
+    arrives("OLD", 1)
+    assert tuples(live.catch_up().read(), "sku_description") == [("NEW",)]
+
+
 def test_tracking_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
     inputs = Inputs(spark, forecast_vintages=frame(spark, "forecast_vintages", [forecast()]))
     live = watch("live_forecast_tracking", inputs, tmp_path)
