@@ -7,6 +7,8 @@ differenced once is fitted with and without drift, which is then its ``mean``.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -162,28 +164,43 @@ def _kpss_statistic(series: np.ndarray, observed: np.ndarray) -> np.ndarray:
 def _fit_order(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """AR and MA coefficients and shocks by damped Gauss-Newton steps, each SKU keeping only those that help."""
     terms, shocks = np.zeros((p + q, series.shape[1])), series
-    damping = np.full(series.shape[1], 1e-3)
+    damping, squares = np.full(series.shape[1], 1e-3), (shocks**2).sum(axis=0)
     for _ in range(_GAUSS_NEWTON_STEPS if p + q else 0):
-        by_ar, by_ma = _undo_ma(series, terms[p:]), _undo_ma(shocks, terms[p:])
-        slopes = np.array([_lagged(by_ar, lag + 1) for lag in range(p)] + [_lagged(by_ma, lag + 1) for lag in range(q)])
-        curvature = np.einsum("iws,jws->sij", slopes, slopes)
+        sources = [(_undo_ma(values, terms[p:]), n_lags) for values, n_lags in ((series, p), (shocks, q)) if n_lags]
+        slopes = [(values, lag + 1) for values, n_lags in sources for lag in range(n_lags)]
+        curvature = np.empty((series.shape[1], p + q, p + q))
+        for i, j in combinations_with_replacement(range(p + q), 2):
+            curvature[:, i, j] = curvature[:, j, i] = _lagged_product(*slopes[i], *slopes[j])
         curvature += np.eye(p + q) * (curvature * damping[:, None, None] + 1e-12)
-        trial = terms + np.linalg.solve(curvature, np.einsum("iws,ws->si", slopes, shocks)[..., None])[..., 0].T
-        explained = sum(trial[lag] * _lagged(series, lag + 1) for lag in range(p))
-        trial_shocks = _undo_ma(series - explained, trial[p:])
-        helps = (trial_shocks**2).sum(axis=0) < (shocks**2).sum(axis=0)
-        helps &= _is_stable(trial[:p]) & _is_stable(-trial[p:])
+        gradient = np.column_stack([_lagged_product(*slope, shocks, 0) for slope in slopes])
+        trial = terms + np.linalg.solve(curvature, gradient[..., None])[..., 0].T
+        explained = np.zeros_like(series)
+        for lag, weight in enumerate(trial[:p], start=1):
+            explained[lag:] += weight * series[:-lag]
+        trial_shocks = _undo_ma(np.subtract(series, explained, out=explained), trial[p:])
+        trial_squares = (trial_shocks**2).sum(axis=0)
+        helps = (trial_squares < squares) & _is_stable(trial[:p]) & _is_stable(-trial[p:])
+        squares = np.where(helps, trial_squares, squares)
         terms, shocks = np.where(helps, trial, terms), np.where(helps, trial_shocks, shocks)
         damping = np.where(helps, damping / 4, np.maximum(damping * 4, 0.25))
     return np.pad(terms[:p], ((0, MAX_TERMS - p), (0, 0))), np.pad(terms[p:], ((0, MAX_TERMS - q), (0, 0))), shocks
 
 
+def _lagged_product(left: np.ndarray, left_lag: int, right: np.ndarray, right_lag: int) -> np.ndarray:
+    """Per SKU, the sum over all weeks of the product of two lagged series, without copying either."""
+    first, end = max(left_lag, right_lag), len(left)
+    return np.einsum("ws,ws->s", left[first - left_lag : end - left_lag], right[first - right_lag : end - right_lag])
+
+
 def _undo_ma(series: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """The shocks from which the moving-average terms would make this series."""
+    if not len(ma):
+        return series
     shocks = series.copy()
-    for week in range(len(ma), len(shocks)):
-        for lag, weight in enumerate(ma, start=1):
-            shocks[week] -= weight * shocks[week - lag]
+    weeks, weights = list(shocks), list(enumerate(ma, start=1))
+    for week in range(len(ma), len(weeks)):
+        for lag, weight in weights:
+            weeks[week] -= weight * weeks[week - lag]
     return shocks
 
 

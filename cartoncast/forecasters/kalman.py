@@ -121,16 +121,50 @@ def _filter(
         yield state
 
 
-def _profile_likelihood(demand: np.ndarray, n_weeks: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log likelihood at each point of the search, and the noise variance that maximises it there."""
-    n_errors = n_weeks[:, None] - 2
-    squares = log_variances = 0.0
-    for n_seen, state in enumerate(_filter(demand, 1.0, np.exp(points[..., 0]), np.exp(points[..., 1]))):
-        counts = n_seen <= n_errors
-        squares = squares + counts * state.error**2 / state.error_variance
-        log_variances = log_variances + counts * np.log(state.error_variance)
-    noise = squares / n_errors
-    return -0.5 * (n_errors * (np.log(2 * np.pi * noise) + 1) + log_variances), noise
+def _distinct_series(demand: np.ndarray, n_weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The series that are not just the start of the one before, and for every series the column that holds it.
+
+    In a sweep, a SKU's histories are cuts of its longest one, and one run of the filter passes through them all.
+    """
+    has_ended = np.arange(len(demand))[:, None] >= n_weeks[1:]
+    is_cut = (n_weeks[1:] <= n_weeks[:-1]) & (has_ended | (demand[:, 1:] == demand[:, :-1])).all(axis=0)
+    is_distinct = np.append(True, ~is_cut)
+    return demand.compress(is_distinct, axis=1), is_distinct.cumsum() - 1
+
+
+def _profile_likelihood(
+    demand: np.ndarray, columns: np.ndarray, n_weeks: np.ndarray, points: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Log likelihood at each point of the search, and the noise variance that maximises it there.
+
+    A series is the first ``n_weeks`` of one of the ``columns``. The search spends its time here, so this is
+    ``_filter`` done in place, on (candidate, column) matrices.
+    """
+    level_drift, slope_drift = (np.atleast_2d(np.exp(points[..., axis])).T.copy() for axis in (0, 1))
+    level, slope, error, change, squares = np.zeros((5, len(level_drift), demand.shape[1]))
+    final_squares, final_logs = np.zeros((2, len(level_drift), len(n_weeks)))
+    level += demand[1]
+    slope += demand[1] - demand[0]
+    # With a noise variance of 1, the gains are also the uncertainties of the level and of both together.
+    level_gain, slope_gain, slope_uncertainty, logs = 1.0, 1.0, 2.0 + level_drift + slope_drift, 0.0
+    for n_seen, week in enumerate(demand[2:], start=3):
+        joint = slope_gain + slope_uncertainty
+        uncertainty = level_gain + slope_gain + joint + level_drift
+        error_variance = uncertainty + 1.0
+        level_gain, slope_gain = uncertainty / error_variance, joint / error_variance
+        slope_uncertainty = slope_uncertainty + slope_drift - slope_gain * joint
+        logs = logs + np.log(error_variance)
+        level += slope
+        np.subtract(week, level, out=error)
+        level += np.multiply(level_gain, error, out=change)
+        slope += np.multiply(slope_gain, error, out=change)
+        squares += np.divide(np.square(error, out=error), error_variance, out=error)
+        if (ending := np.flatnonzero(n_weeks == n_seen)).size:
+            final_squares[:, ending] = squares[:, columns[ending]]
+            final_logs[:, ending] = np.broadcast_to(logs, squares.shape)[:, columns[ending]]
+    n_errors = n_weeks - 2
+    noise = final_squares / n_errors
+    return -0.5 * (n_errors * (np.log(2 * np.pi * noise) + 1) + final_logs).T, noise.T
 
 
 def _fit(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
@@ -139,10 +173,10 @@ def _fit(demand: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
     demand = _from_first_week(demand, observed)
 
     grid = np.array(list(product(_LEVEL_GRID, _SLOPE_GRID)))
-    best = grid[_profile_likelihood(demand, n_weeks, grid)[0].argmax(axis=1)]
+    best = grid[_profile_likelihood(*_distinct_series(demand, n_weeks), n_weeks, grid)[0].argmax(axis=1)]
     for step in _REFINEMENT_STEPS:
         nearby = best[:, None] + np.array(list(product((0, -step, step), repeat=2)))
-        likelihoods, noises = _profile_likelihood(demand, n_weeks, nearby)
+        likelihoods, noises = _profile_likelihood(demand, skus, n_weeks, nearby)
         chosen = skus, likelihoods.argmax(axis=1)
         best = nearby[chosen]
 

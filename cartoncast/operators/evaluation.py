@@ -84,9 +84,12 @@ def model_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     total_actual = "sum(if(in_order_window, actual, 0))"
     total_forecast = "sum(if(in_order_window, predicted, 0))"
-    return (
+    # A group has only a few weeks. Picking from their list is far cheaper than Spark's percentile of each group.
+    widths = "sort_array(collect_list(rel_interval_width))"
+    # Spark sorts these groups, and does so fastest if the first key tells them apart.
+    metrics = (
         scored.repartition("sku")
-        .groupBy(*by, "model_name", "sku")
+        .groupBy("sku", *by, "model_name")
         .agg(
             F.expr("count(*) AS n_weeks_scored"),
             F.expr("count_if(is_extreme_week) AS n_extreme_weeks"),
@@ -95,13 +98,15 @@ def model_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr(f"{total_forecast} AS total_forecast"),
             F.expr(f"try_divide(abs({total_forecast} - {total_actual}), {total_actual}) AS total_abs_pct_err"),
             F.expr("count_if(in_interval) / count(*) AS coverage_rate"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rel_interval_width) AS median_rel_interval_width"),
+            F.expr(f"get({widths}, int((count(rel_interval_width) - 1) DIV 2)) AS median_rel_interval_width"),
             F.expr(f"{WAPE} AS wape"),
             F.expr("avg(abs_err) AS mae"),
             F.expr("sqrt(avg(err * err)) AS rmse"),
             F.expr("avg(ape) FILTER (WHERE actual > 0) AS mape"),
         )
     )
+    key = [*by, "model_name", "sku"]
+    return metrics.select(*key, *metrics.columns[len(key) :])
 
 
 def accuracy_by_lead(forecasts: DataFrame, weekly: DataFrame, settings: Settings) -> DataFrame:

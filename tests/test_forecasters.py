@@ -266,3 +266,23 @@ def test_odd_series_are_fitted_regardless_of_their_neighbours(spark, model):
     assert among_all.keys() == series.keys() and np.isfinite(list(among_all.values())).all()
     for sku, band in among_few.items():
         assert_allclose(band, among_all[sku], rtol=1e-6, atol=1e-6 * np.abs(series[sku]).max())
+
+
+def test_holdouts_of_a_sku_share_the_grid_search_and_fit_as_they_would_alone(monkeypatch):
+    def fit(histories):
+        observed = np.arange(70, 0, -1)[:, None] <= np.array(list(map(len, histories)))
+        demand = np.zeros(observed.shape)
+        demand.T[observed.T] = np.concatenate(histories)
+        return kalman._fit(demand, observed)
+
+    cuts = [TRENDING[sku][:-n_hidden] for sku in ("trend9", "trend4", "trend5") for n_hidden in range(8, 16)]
+    alone, search, n_filtered = [fit([cut]) for cut in cuts], kalman._profile_likelihood, []
+
+    def counted_search(demand, *arguments):
+        n_filtered.append(demand.shape[1])
+        return search(demand, *arguments)
+
+    monkeypatch.setattr(kalman, "_profile_likelihood", counted_search)
+    for name, values in fit(cuts).items():
+        assert list(values) == [model[name][0] for model in alone]
+    assert n_filtered[0] == 3
