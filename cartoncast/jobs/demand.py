@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from cartoncast.functions.literals import literal
 from cartoncast.jobs.labels import refresh_labels_once
 from cartoncast.jobs.stock import known_stock_history
 from cartoncast.jobs.validation import publish_checked, validate
 from cartoncast.operators.checks import DAILY_CHECKS, LOW_STOCK_CHECKS, WEEKLY_CHECKS
 from cartoncast.operators.daily import daily_demand, eventful_days
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import low_stock_days, stockout_readings
@@ -29,6 +32,22 @@ class DemandTables:
     labels: DataFrame
     weekly: DataFrame
     sku_histories: DataFrame
+    # Cartons per SKU in scope and day, whether or not the SKU has a label.
+    sales: DataFrame
+
+
+@dataclass(frozen=True)
+class EarlierSales:
+    """The ``sales`` of a run with the same scope, which saw exactly the order lines stamped before ``until``."""
+
+    sales: DataFrame
+    until: datetime
+
+    def with_later_lines(self, lines: DataFrame) -> DataFrame:
+        """These sums, and the demand of the lines that they do not hold. A line without a stamp is among those."""
+        stamp = literal(self.until.astimezone(UTC).replace(tzinfo=None))
+        later = lines.where(f"last_updated_at >= {stamp} OR last_updated_at IS NULL")
+        return self.sales.unionByName(demand_lines(later))
 
 
 def run_scope(inputs: Inputs, settings: Settings) -> Scope:
@@ -41,10 +60,10 @@ def scoped_sales(inputs: Inputs, settings: Settings) -> DataFrame:
     return run_scope(inputs, settings).summed(daily_sales, demand_lines(inputs["order_lines"])).drop("n_lines")
 
 
-def scoped_days(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The days with a sale or a stock-out of every SKU in scope."""
-    sources = demand_lines(inputs["order_lines"]), stockout_readings(inputs["stock_history"])
-    return run_scope(inputs, settings).summed(eventful_days, *sources)
+def scoped_days(inputs: Inputs, settings: Settings, earlier: EarlierSales | None = None) -> DataFrame:
+    """The days with a sale or a stock-out of every SKU in scope. Lines summed earlier are not screened again."""
+    sales = earlier.with_later_lines(inputs["order_lines"]) if earlier else demand_lines(inputs["order_lines"])
+    return run_scope(inputs, settings).summed(eventful_days, sales, stockout_readings(inputs["stock_history"]))
 
 
 def build_demand_tables(
@@ -54,6 +73,7 @@ def build_demand_tables(
     *,
     full_refresh: bool = False,
     labels: DataFrame | None = None,
+    earlier: EarlierSales | None = None,
 ) -> DemandTables:
     """Upsert the labels and rewrite daily and weekly demand. A table that fails its checks is not published.
 
@@ -62,9 +82,13 @@ def build_demand_tables(
     """
     inputs = inputs.replacing(stock_history=known_stock_history(inputs, warehouse))
 
-    def rewrite_demand() -> tuple[DataFrame, DataFrame]:
-        days = scoped_days(inputs, settings)
-        days = materialize(days if labels is None else days.join(labels, "sku", "left_semi"), "days")
+    def rewrite_demand() -> tuple[DataFrame, DataFrame, DataFrame]:
+        days = materialize(scoped_days(inputs, settings, earlier), "days")
+        sales = days.where("net_qty IS NOT NULL").drop("is_low_stock")
+        if labels is not None:
+            # Few SKUs that sell lack a label, whereas a join with all labels would shuffle and sort the days.
+            unlabelled = sales.select("sku").distinct().join(labels, "sku", "left_anti")
+            days = days.join(broadcast_if_small(unlabelled), "sku", "left_anti")
         # The weeks are summed in the tasks that generate the days, so only the checks read the stored days.
         # They become visible once both tables have passed.
         daily = daily_demand(days, settings)
@@ -77,12 +101,12 @@ def build_demand_tables(
 
             weeks = materialize(calendar_weeks(daily), "weeks")
             weekly = warehouse["weekly_demand"].replace(weekly_demand(complete_weeks(weeks), settings), audit=audit)
-        return weekly, sku_histories(weeks, settings)
+        return weekly, sku_histories(weeks, settings), sales
 
-    (weekly, histories), run_labels, _ = side_by_side(
+    (weekly, histories, sales), run_labels, _ = side_by_side(
         inputs.spark,
         rewrite_demand,
         lambda: refresh_labels_once(inputs, warehouse, full_refresh=full_refresh) if labels is None else labels,
         lambda: validate(warehouse, LOW_STOCK_CHECKS, low_stock_days(inputs["stock_history"])),
     )
-    return DemandTables(run_labels, weekly, histories)
+    return DemandTables(run_labels, weekly, histories, sales)

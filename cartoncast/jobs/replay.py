@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cartoncast.errors import SettingsError
 from cartoncast.functions.literals import literal
 from cartoncast.jobs import stock, weekly
+from cartoncast.jobs.demand import EarlierSales
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -31,11 +32,13 @@ def replay_schedule(
 
     An earlier run sees only what had arrived when it started; the last sees everything. The backfill precedes
     the first run, and the daily stock job the last. After a stop, the runs that were completed are not repeated.
+    A run adds the order lines that have arrived since to the daily sales of this call's previous run, if there is one.
     With ``release_superseded``, each run frees the copies of rebuilt tables that this call wrote before it.
     """
     if settings.holdout_weeks or any(day >= settings.run_date for day in earlier_dates):
         raise SettingsError("a replay needs production settings, and dates before the run date")
     published, run_dates = warehouse["replayed_demand"], sorted({*earlier_dates, settings.run_date})
+    earlier = None
     for run_date in run_dates:
         if str(run_date) <= (published.last_commit().progress or ""):
             continue
@@ -45,7 +48,7 @@ def replay_schedule(
             stock.run_backfill(known, warehouse)
         if run_date == settings.run_date:
             stock.run_daily_stock(known, warehouse, fetched_at, settings)
-        base_demand = _produce(known, warehouse, replace(settings, run_date=run_date), start)
+        base_demand, earlier = _produce(known, warehouse, replace(settings, run_date=run_date), start, earlier)
         dated = base_demand.selectExpr(f"{literal(run_date)} AS run_date", "*")
         published.replace_partitions(dated, progress=str(run_date))
         if release_superseded:
@@ -53,10 +56,13 @@ def replay_schedule(
     return published.read((str(run_date),) for run_date in run_dates)
 
 
-def _produce(inputs: Inputs, warehouse: Warehouse, settings: Settings, start: datetime) -> DataFrame:
+def _produce(
+    inputs: Inputs, warehouse: Warehouse, settings: Settings, start: datetime, earlier: EarlierSales | None
+) -> tuple[DataFrame, EarlierSales]:
     """A production run on the labels as upserted exactly once for it, also if it has to be resumed."""
     labels, stamp = warehouse["sku_labels"], f"{start.astimezone(UTC):%F %T}"
     if (labels.last_commit().progress or "") < stamp:
         refresh_labels(inputs, warehouse, progress=stamp)
-    demand = weekly.build_and_forecast(inputs, warehouse, settings, labels=labels.read())
-    return weekly.publish(demand, weekly.stored_winners(inputs, warehouse), warehouse, settings)
+    demand = weekly.build_and_forecast(inputs, warehouse, settings, labels=labels.read(), earlier=earlier)
+    base_demand = weekly.publish(demand, weekly.stored_winners(inputs, warehouse), warehouse, settings)
+    return base_demand, EarlierSales(demand.sales, start)

@@ -17,7 +17,7 @@ from cartoncast.errors import SettingsError
 from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.functions.literals import literal, literals
 from cartoncast.jobs.dashboard import publish_catalog
-from cartoncast.jobs.demand import DemandTables, build_demand_tables
+from cartoncast.jobs.demand import DemandTables, EarlierSales, build_demand_tables
 from cartoncast.jobs.forecasts import Intake, current_vintages, store_vintages, train_models
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.jobs.validation import checked_by, publish_checked
@@ -83,11 +83,14 @@ def build_and_forecast(
     *,
     full_refresh: bool = False,
     labels: DataFrame | None = None,
+    earlier: EarlierSales | None = None,
 ) -> DemandTables:
     """Build the demand tables, vetting the deliveries meanwhile. Forecasts are stored only if the tables pass."""
     demand, intake = side_by_side(
         inputs.spark,
-        lambda: build_demand_tables(inputs, warehouse, settings, full_refresh=full_refresh, labels=labels),
+        lambda: build_demand_tables(
+            inputs, warehouse, settings, full_refresh=full_refresh, labels=labels, earlier=earlier
+        ),
         lambda: _intake(inputs, warehouse, settings),
     )
     forecast(demand, intake, warehouse, settings)

@@ -13,6 +13,7 @@ from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import stock, weekly
 from cartoncast.jobs.dashboard import DASHBOARD_TABLES, DASHBOARD_VIEWS
 from cartoncast.jobs.replay import replay_schedule
+from cartoncast.operators.orders import demand_lines
 from cartoncast.plans.flow import FETCHED_AT, PRODUCTION
 from cartoncast.plans.publishing.queries import EARLIER_RUN_DATES, dashboard_publish_job, scheduled_operations_run
 from cartoncast.plans.statements import statement
@@ -106,6 +107,32 @@ def test_a_stopped_replay_resumes_without_upserting_the_labels_again(spark, ware
     assert warehouse["forecast_vintages"].read().count() == 20
 
 
+def test_a_replay_screens_each_order_line_once_and_loses_none(spark, warehouse, monkeypatch):
+    lines = [order_line(order_date=day(n), last_updated_at=stamp(n, 12)) for n in range(42)]
+    # Old orders: one stamped just as the first run starts, a late return, and one without a stamp.
+    lines.append(order_line(order_date=day(20), net_qty=8, last_updated_at=stamp(35, 13)))
+    lines.append(order_line(order_date=day(21), net_qty=-1, last_updated_at=stamp(40, 9)))
+    lines.append(order_line(order_date=day(22), net_qty=4))
+    # The labels are already past these two stamps, so B gets its label only in the last run, and C never.
+    lines += [order_line(sku=sku, order_date=day(2), net_qty=6, last_updated_at=stamp(2, 9)) for sku in "BC"]
+    lines.append(order_line(sku="B", order_date=day(40), net_qty=2, last_updated_at=stamp(40, 9)))
+    weekly.run("sku_refresh", shop(spark, order_lines=lines[:5]), warehouse, BENCHMARK_ONLY)
+    n_screened = []
+
+    def counted(rows):
+        n_screened.append(rows.count())
+        return demand_lines(rows)
+
+    monkeypatch.setattr("cartoncast.jobs.demand.demand_lines", counted)
+    inputs = shop(spark, order_lines=lines, product_categories=[(sku, "Foo", "Pods") for sku in "ABC"])
+    published = replay_schedule(inputs, warehouse, replace(BENCHMARK_ONLY, run_date=day(42)), [day(35)], FETCHED_AT)
+    assert tuples(published, "run_date", "sku") == [(day(35), "A"), (day(42), "A"), (day(42), "B")]
+    sold = tuples(warehouse["daily_demand"].read().where("net_qty_raw != 0"), "sku", "sales_date", "net_qty_raw")
+    corrected = [("A", day(n), {20: 9, 22: 5}.get(n, 1)) for n in range(42) if n != 21]
+    assert sold == [*corrected, ("B", day(2), 6), ("B", day(40), 2)]
+    assert n_screened == [38, 10]
+
+
 @pytest.mark.parametrize("query", [scheduled_operations_run])
 def test_each_replayed_run_equals_sql_over_what_it_could_see(query, runs, sql):
     published, store = runs[query], runs.warehouse(query)["forecast_vintages"]
