Sort fewer rows per task in dashboard_publish_job

Symptom: dashboard_publish_job spills on large inputs, because single tasks sort millions of demand or forecast rows.
Evidence: Spark sized those tasks by compressed bytes. On 0.14 GB, one task held 123 MB to cap and total the forecasts, 101 MB to write the daily table, 93 MB for the capped view and 59 MB to write the vintages.
Fix: Demand tables and delivered vintages get a write task per 500,000 rows of a month or vintage, the weekly window gets tasks by input size, and the cap streams forecasts past one number per SKU instead of sorting them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2074 -> 2104 s, shuffle 6.85 -> 6.30 GB, spill 0.06 -> 0.00 GB, read 5.68 -> 5.30 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 9438 -> 9226 s, shuffle 47.54 -> 42.81 GB, spill 0.48 -> 0.14 GB, read 34.95 -> 31.89 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 960 MB; with hot keys, at 1 GB of input CPU 2197 -> 2065 s, shuffle 6.50 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.13 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +13,12 @@ from cartoncast.jobs.labels import refresh_labels_once
 from cartoncast.jobs.stock import known_stock_history
 from cartoncast.jobs.validation import publish_checked, validate
 from cartoncast.operators.checks import DAILY_CHECKS, LOW_STOCK_CHECKS, WEEKLY_CHECKS
-from cartoncast.operators.daily import daily_demand, eventful_days
+from cartoncast.operators.daily import calendar_tasks, daily_demand, eventful_days
 from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import low_stock_days, stockout_readings
-from cartoncast.operators.weekly import calendar_weeks, complete_weeks, sku_histories, weekly_demand
+from cartoncast.operators.weekly import calendar_sizes, calendar_weeks, complete_weeks, sku_histories, weekly_demand
 from cartoncast.session import meanwhile, side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
@@ -83,7 +84,9 @@ def build_demand_tables(
     inputs = inputs.replacing(stock_history=known_stock_history(inputs, warehouse))
 
     def rewrite_demand() -> tuple[DataFrame, DataFrame, DataFrame]:
-        days = materialize(scoped_days(inputs, settings, earlier), "days")
+        days = scoped_days(inputs, settings, earlier)
+        n_tasks = calendar_tasks(days)
+        days = materialize(days, "days")
         sales = days.where("net_qty IS NOT NULL").drop("is_low_stock")
         if labels is not None:
             # Few SKUs that sell lack a label, whereas a join with all labels would shuffle and sort the days.
@@ -92,15 +95,18 @@ def build_demand_tables(
         # The weeks are summed in the tasks that generate the days, so only the checks read the stored days.
         # They become visible once both tables have passed.
         daily = daily_demand(days, settings)
-        with meanwhile(inputs.spark, lambda: publish_checked(warehouse, DAILY_CHECKS, daily)) as published_days:
+        weeks = materialize(calendar_weeks(daily), "weeks")
+        day_sizes, week_sizes = calendar_sizes(weeks)
+        publish_days = partial(publish_checked, warehouse, DAILY_CHECKS, daily, sizes=day_sizes)
+        with meanwhile(inputs.spark, publish_days) as published_days:
 
             def audit(stored_weeks: DataFrame) -> None:
                 side_by_side(
                     inputs.spark, published_days.result, lambda: validate(warehouse, WEEKLY_CHECKS, stored_weeks)
                 )
 
-            weeks = materialize(calendar_weeks(daily), "weeks")
-            weekly = warehouse["weekly_demand"].replace(weekly_demand(complete_weeks(weeks), settings), audit=audit)
+            weekly = weekly_demand(complete_weeks(weeks).repartition(n_tasks, "sku"), settings)
+            weekly = warehouse["weekly_demand"].replace(weekly, audit=audit, sizes=week_sizes)
         return weekly, sku_histories(weeks, settings), sales
 
     (weekly, histories, sales), run_labels, _ = side_by_side(

@@ -92,9 +92,10 @@ class Intake:
         if not self._vintages:
             return
         warehouse, accepted = self._warehouse, self._accepted.select(*VINTAGE_COLUMNS)
+        store = warehouse["forecast_vintages"]
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["forecast_vintages"].replace_partitions(accepted, clear=self._contradicted),
+            lambda: store.replace_partitions(accepted, clear=self._contradicted, sizes=self._changed),
             lambda: warehouse["rejected_forecasts"].replace_partitions(self._rejected, clear=self._vintages),
         )
         # Last, so that a run that stops before this vets the same vintages again.

@@ -53,6 +53,6 @@ def checked_by(warehouse: Warehouse, suite: Suite) -> Audit:
     return partial(validate, warehouse, suite)
 
 
-def publish_checked(warehouse: Warehouse, suite: Suite, rows: DataFrame) -> DataFrame:
+def publish_checked(warehouse: Warehouse, suite: Suite, rows: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Replace the suite's table with the rows if they pass, and return them as stored."""
-    return warehouse[suite.table_name].replace(rows, audit=checked_by(warehouse, suite))
+    return warehouse[suite.table_name].replace(rows, audit=checked_by(warehouse, suite), sizes=sizes)

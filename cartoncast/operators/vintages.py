@@ -122,9 +122,13 @@ def track_forecasts(freshest: DataFrame, weekly_sales: DataFrame) -> DataFrame:
 
 
 def with_typical_week(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Add the SKU's ``winsor_ref_p75``, null for a SKU without one."""
+    """Add the SKU's ``winsor_ref_p75``, null for a SKU without one.
+
+    A task holds one number for each of its SKUs and streams the forecasts past them, where a merge join would
+    sort all of those.
+    """
     typical = weekly.groupBy("sku").agg(F.expr(_TYPICAL))
-    return forecasts.join(typical, "sku", "left")
+    return forecasts.join(typical.hint("shuffle_hash"), "sku", "left")
 
 
 def cap_forecasts(forecasts: DataFrame, weekly: DataFrame, settings: Settings) -> DataFrame:
@@ -142,7 +146,7 @@ def capped_query(forecasts: str, weekly: str, settings: Settings) -> str:
     value = capped("forecast_value", literal(settings.output_cap_multiple))
     columns = ", ".join(f"{value} AS {name}" if name == "forecast_value" else name for name in VINTAGE_COLUMNS)
     typical = f"SELECT sku, {_TYPICAL} FROM {weekly} GROUP BY sku"
-    return f"SELECT {columns}\nFROM {forecasts} LEFT JOIN ({typical}) USING (sku)"
+    return f"SELECT /*+ SHUFFLE_HASH(typical) */ {columns}\nFROM {forecasts} LEFT JOIN ({typical}) typical USING (sku)"
 
 
 def vintage_inventory(forecasts: DataFrame) -> DataFrame:

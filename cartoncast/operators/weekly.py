@@ -13,6 +13,7 @@ from cartoncast.functions.dates import week_start
 from cartoncast.functions.forecasts import is_well_stocked
 from cartoncast.functions.literals import literal
 from cartoncast.functions.numbers import round_half_away
+from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.settings import Settings
 
 IS_COMPLETE = "n_days = 7"
@@ -39,6 +40,15 @@ def complete_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
+def calendar_sizes(weeks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``calendar_weeks``, the ``n_rows`` of daily demand per day and of weekly demand per week."""
+    spans = broadcast_if_small(weeks.groupBy("first_day", "n_days").agg(F.expr("count(*) AS n_rows")))
+    return (
+        spans.selectExpr("explode(sequence(first_day, first_day + int(n_days - 1))) AS sales_date", "n_rows"),
+        spans.where(IS_COMPLETE).selectExpr("first_day AS week_start", "n_rows"),
+    )
+
+
 def with_reference_qty(complete: DataFrame, settings: Settings) -> DataFrame:
     """Add ``reference_qty``: the demand of the weeks that may set the ceiling, null in the others."""
     in_order = "OVER (PARTITION BY sku ORDER BY week_start)"

@@ -14,6 +14,7 @@ from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartoncast.errors import StorageError
+from cartoncast.functions.literals import literals
 from cartoncast.sources.descriptions import COLUMN_DESCRIPTIONS
 from cartoncast.sources.files import Location, NewFolder, escape_glob
 from cartoncast.sources.scratch import materialize
@@ -31,6 +33,9 @@ Partition = tuple[str, ...]
 # Sees the rows as written, before they become visible, and raises to keep them out.
 Audit = Callable[[DataFrame], object]
 
+# A write sorts each task's rows, and this many take under 100 MB.
+ROWS_PER_TASK = 500_000
+
 _NAME_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -109,9 +114,20 @@ class Table:
             self._commit(Commit(), *self._write(rows), progress=None)
         return self
 
-    def replace(self, rows: DataFrame, *, audit: Audit | None = None, progress: str | None = None) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        folders, columns = self._write(rows)
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        audit: Audit | None = None,
+        progress: str | None = None,
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Make these rows the whole table, and return them as stored.
+
+        ``sizes`` keeps the tasks of a large write small. It is a short summary with ``n_rows`` by the columns that
+        decide a row's partition. A wrong count changes only the size of tasks and files.
+        """
+        folders, columns = self._write(rows, sizes)
         stored = self._load(folders, columns)
         if audit:
             audit(stored)
@@ -119,15 +135,20 @@ class Table:
         return stored
 
     def replace_partitions(
-        self, rows: DataFrame, *, clear: Iterable[Partition] = (), progress: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        clear: Iterable[Partition] = (),
+        progress: str | None = None,
+        sizes: DataFrame | None = None,
     ) -> DataFrame:
         """Replace the partitions that these rows fall in, and return the rows as stored.
 
         Other partitions are not rewritten, and read null in columns that are new. Those in ``clear`` are
-        emptied even when no row falls in them.
+        emptied even when no row falls in them. ``sizes`` is as for ``replace``.
         """
         previous = self.last_commit()
-        folders, columns = self._write(rows)
+        folders, columns = self._write(rows, sizes)
         replaced = {*clear, *map(_partition_of, folders)}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
         self._commit(previous, kept + folders, previous.columns + columns, progress)
@@ -175,23 +196,41 @@ class Table:
         self._commit(previous, kept + folders, previous.columns + columns, progress=None)
         return self._load(folders, columns)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], list[dict]]:
+    def _write(self, rows: DataFrame, sizes: DataFrame | None = None) -> tuple[list[str], list[dict]]:
         """Write the rows to a new folder that is not yet part of the table."""
         rows, folder = _described(rows), NewFolder(self.spark, self.path, "write")
-        self._arranged(rows).write.partitionBy(*self.spec.partition_by).parquet(folder.path)
+        self._arranged(rows, sizes).write.partitionBy(*self.spec.partition_by).parquet(folder.path)
         self._written.append(folder)
         return self._folders_of(folder.name), rows.schema.toNullable().jsonValue()["fields"]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, sizes: DataFrame | None) -> DataFrame:
         """Bring each partition's rows together. Rebalancing splits a large one, so no task gets it whole."""
         levels = list(self.spec.partition_by)
         if not levels:
             return rows
-        return (
-            rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
-            .hint("rebalance", *levels)
-            .sortWithinPartitions(*levels, *self.spec.key)
-        )
+        rows = self._with_levels(rows)
+        dealt = rows.hint("rebalance", *levels) if sizes is None else self._dealt_by_size(rows, sizes)
+        return dealt.sortWithinPartitions(*levels, *self.spec.key)
+
+    def _dealt_by_size(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Give each partition as many tasks of its own as its rows need, and share its SKUs among them.
+
+        Rebalancing goes by compressed bytes, and narrow rows take up to ten times as much in a sort.
+        """
+        partition = f"hash({', '.join(self.spec.partition_by)})"
+        needed = F.expr(f"greatest(ceil(sum(n_rows) / {ROWS_PER_TASK}), 1)")
+        n_tasks = dict(self._with_levels(sizes).coalesce(1).groupBy(F.expr(partition)).agg(needed).collect())
+        if not n_tasks:
+            return rows
+
+        def of_partition(numbers: Iterable[int]) -> str:
+            return f"map_from_arrays(array({literals(n_tasks)}), array({literals(numbers)}))[{partition}]"
+
+        task = f"{of_partition(accumulate(n_tasks.values()))} - pmod(hash(sku), {of_partition(n_tasks.values())})"
+        return rows.repartitionById(sum(n_tasks.values()), F.expr(task))
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({level: F.expr(value) for level, value in self.spec.partition_by.items()})
 
     def _partition_names(self) -> list[str]:
         return [f"coalesce(string({value}), '')" for value in self.spec.partition_by.values()]

@@ -12,10 +12,11 @@ from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
 from cartoncast.operators.stock import recent_sales
+from cartoncast.operators.vintages import cap_forecasts, capped_query
 from cartoncast.plans.evaluation.queries import baseline_sweep_winners
 from cartoncast.plans.flow import EVALUATION, PRODUCTION, Flow
 from cartoncast.plans.publishing.queries import forecast_display
-from tests.support import assert_same_table
+from tests.support import assert_same_table, forecast, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,15 @@ def test_nothing_that_grows_is_broadcast_or_paired(build, large, data_dir, plan_
     assert all("LocalTableScan" in source for source in re.findall(r"- BroadcastExchange.*\n(.*)", plan))
 
 
+def test_capping_sorts_no_forecast_and_keeps_the_odd_ones(large, plan_of):
+    forecasts = frame(large, "forecast_vintages", [forecast(sku=sku) for sku in ("A", "A", "B", "C", None)])
+    weeks = frame(large, "sku string, winsor_ref_p75 double", [("A", 2.0), ("A", 2.0), ("B", None), (None, 1.0)])
+    view = large.sql(capped_query("{forecasts}", "{weeks}", PRODUCTION), forecasts=forecasts, weeks=weeks)
+    for capped in (cap_forecasts(forecasts, weeks, PRODUCTION), view):
+        assert not re.search("Sort|Broadcast", plan_of(capped))
+        assert tuples(capped, "sku", "forecast_value") == [(None, 10), ("A", 6), ("A", 6), ("B", 10), ("C", 10)]
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_summary_is_broadcast_only_within_its_limit(large, plan_of, max_rows, is_broadcast):
     joined = large.range(100).join(broadcast_if_small(large.range(10), max_rows), "id")

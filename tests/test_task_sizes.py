@@ -1,15 +1,20 @@
 """More input gives more tasks that generate and hold days, instead of larger ones. The order lines are made up."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from cartoncast.operators import daily
+from cartoncast import Inputs
+from cartoncast.jobs.demand import build_demand_tables
+from cartoncast.jobs.forecasts import Intake
+from cartoncast.operators import daily, weekly
 from cartoncast.plans.directory import all_queries
-from tests.support import day, frame, order_line
+from tests.support import SETTINGS, day, forecast, frame, order_line, tuples
 
 BYTES_PER_TASK = 64
+ROWS_PER_TASK = 300
 
 
 @pytest.fixture
@@ -50,3 +55,49 @@ def test_the_backtest_of_estimates_gets_tasks_by_input_size(tasks_of):
 def test_stockout_episodes_get_tasks_by_input_size(tasks_of):
     counts, needed = tasks_of("stockout_episodes")
     assert counts and min(counts) >= needed
+
+
+@pytest.fixture
+def file_sizes(monkeypatch):
+    """For a stored table, the number of rows in each file, which must be sorted by the table's key."""
+    monkeypatch.setattr("cartoncast.sources.tables.ROWS_PER_TASK", ROWS_PER_TASK)
+
+    def sizes(table) -> list[int]:
+        files = [pq.ParquetFile(file).read(list(table.spec.key)) for file in Path(table.path).rglob("*.parquet")]
+        assert all(file.equals(file.sort_by([(name, "ascending") for name in table.spec.key])) for file in files)
+        return sorted(file.num_rows for file in files)
+
+    return sizes
+
+
+def test_a_large_month_of_demand_is_sorted_in_several_small_tasks(spark, warehouse, file_sizes):
+    lines = [order_line(sku=str(n), order_date=day(offset)) for n in range(300) for offset in (0, 27)]
+    tables = {"order_lines": lines, "stock_history": [], "product_categories": [], "forecast_scope": [("unknown",)]}
+    inputs = Inputs(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
+    build_demand_tables(inputs, warehouse, SETTINGS)
+    for name, n_rows in (("daily_demand", 300 * 28), ("weekly_demand", 300 * 4)):
+        sizes = file_sizes(warehouse[name])
+        assert sum(sizes) == n_rows and max(sizes) < 2 * ROWS_PER_TASK
+
+
+def test_only_a_large_vintage_is_split(spark, warehouse, file_sizes):
+    deliveries = [forecast(sku=str(n), model_name="small" if n < 20 else "large") for n in range(1020)]
+    Intake(frame(spark, "forecast_vintages", deliveries), warehouse, day(8)).store()
+    small, *large = file_sizes(warehouse["forecast_vintages"])
+    assert small == 20 and len(large) == 4 and sum(large) == 1000
+
+
+@pytest.mark.parametrize("counts", [[], [(day(0), 0)], [(day(0), None)], [(day(0), 2_000_000), (None, 1)]])
+def test_wrong_sizes_lose_no_odd_row(spark, warehouse, counts):
+    days = [("A", day(0)), ("A", day(0)), (None, day(0)), ("B", day(40)), ("C", None)]
+    rows = frame(spark, "sku string, sales_date date", days)
+    stored = warehouse["daily_demand"].replace(rows, sizes=frame(spark, "sales_date date, n_rows bigint", counts))
+    assert tuples(stored) == tuples(rows)
+
+
+def test_calendar_sizes_count_partial_weeks_as_days_only(spark):
+    weeks = frame(spark, "first_day date, n_days bigint", [(day(5), 2), (day(7), 7), (day(7), 7), (day(13), 1)])
+    days, complete = weekly.calendar_sizes(weeks)
+    expected = [(day(5), 1), (day(6), 1), *((day(n), 2) for n in range(7, 13)), (day(13), 3)]
+    assert tuples(days.groupBy("sales_date").sum("n_rows")) == expected
+    assert tuples(complete) == [(day(7), 2)]
