@@ -22,7 +22,7 @@ from cartoncast.operators.weekly import calendar_sizes, calendar_weeks, complete
 from cartoncast.session import meanwhile, side_by_side
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
-from cartoncast.sources.scratch import materialize
+from cartoncast.sources.scratch import kept_on_disk, materialize
 from cartoncast.sources.warehouse import Warehouse
 
 
@@ -33,8 +33,10 @@ class DemandTables:
     labels: DataFrame
     weekly: DataFrame
     sku_histories: DataFrame
-    # Cartons per SKU in scope and day, whether or not the SKU has a label.
+    # Cartons per SKU in scope and day, whether or not the SKU has a label. Stored only by a run on given labels.
     sales: DataFrame
+    # The training histories at several holdouts, if runs share these tables.
+    training: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -86,27 +88,18 @@ def build_demand_tables(
     def rewrite_demand() -> tuple[DataFrame, DataFrame, DataFrame]:
         days = scoped_days(inputs, settings, earlier)
         n_tasks = calendar_tasks(days)
-        days = materialize(days, "days")
+        if labels is not None:
+            days = materialize(days, "days")
         sales = days.where("net_qty IS NOT NULL").drop("is_low_stock")
         if labels is not None:
             # Few SKUs that sell lack a label, whereas a join with all labels would shuffle and sort the days.
             unlabelled = sales.select("sku").distinct().join(labels, "sku", "left_anti")
             days = days.join(broadcast_if_small(unlabelled), "sku", "left_anti")
-        # The weeks are summed in the tasks that generate the days, so only the checks read the stored days.
-        # They become visible once both tables have passed.
-        daily = daily_demand(days, settings)
-        weeks = materialize(calendar_weeks(daily), "weeks")
-        day_sizes, week_sizes = calendar_sizes(weeks)
-        publish_days = partial(publish_checked, warehouse, DAILY_CHECKS, daily, sizes=day_sizes)
-        with meanwhile(inputs.spark, publish_days) as published_days:
-
-            def audit(stored_weeks: DataFrame) -> None:
-                side_by_side(
-                    inputs.spark, published_days.result, lambda: validate(warehouse, WEEKLY_CHECKS, stored_weeks)
-                )
-
+        with kept_on_disk(daily_demand(days, settings)) as daily:
+            # The days are still partitioned by SKU, so the weeks need no shuffle and no read of the stored days.
+            weeks = materialize(calendar_weeks(daily), "weeks")
             weekly = weekly_demand(complete_weeks(weeks).repartition(n_tasks, "sku"), settings)
-            weekly = warehouse["weekly_demand"].replace(weekly, audit=audit, sizes=week_sizes)
+            weekly = _publish_demand(warehouse, daily, weekly, *calendar_sizes(weeks))
         return weekly, sku_histories(weeks, settings), sales
 
     (weekly, histories, sales), run_labels, _ = side_by_side(
@@ -116,3 +109,16 @@ def build_demand_tables(
         lambda: validate(warehouse, LOW_STOCK_CHECKS, low_stock_days(inputs["stock_history"])),
     )
     return DemandTables(run_labels, weekly, histories, sales)
+
+
+def _publish_demand(
+    warehouse: Warehouse, daily: DataFrame, weekly: DataFrame, day_sizes: DataFrame, week_sizes: DataFrame
+) -> DataFrame:
+    """Write both tables and return the stored weeks, which become visible once both have passed."""
+    publish_days = partial(publish_checked, warehouse, DAILY_CHECKS, daily, sizes=day_sizes)
+    with meanwhile(warehouse.spark, publish_days) as published_days:
+
+        def audit(stored: DataFrame) -> None:
+            side_by_side(warehouse.spark, published_days.result, lambda: validate(warehouse, WEEKLY_CHECKS, stored))
+
+        return warehouse["weekly_demand"].replace(weekly, audit=audit, sizes=week_sizes)

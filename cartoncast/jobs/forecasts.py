@@ -32,12 +32,23 @@ def run_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     return store_vintages(train_models(weekly, warehouse, settings), warehouse)
 
 
-def train_models(weekly: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def gather_histories(weekly: DataFrame, *runs: Settings) -> DataFrame:
+    """The training histories of all these runs, from one read of the weeks."""
+    return materialize(training_histories(weekly, [run.holdout_weeks for run in runs]), "histories")
+
+
+def train_models(
+    weekly: DataFrame, warehouse: Warehouse, settings: Settings, gathered: DataFrame | None = None
+) -> DataFrame:
     """Retrain the run's models, replace their stored per-SKU fits, and return their forecasts.
 
+    The weeks are read only if the run's histories have not been ``gathered`` already.
     A back-dated run is refused, since its vintage would know the future and replace that day's true one.
     """
-    histories = materialize(training_histories(weekly, [settings.holdout_weeks]), "histories")
+    if gathered is None:
+        histories = gather_histories(weekly, settings)
+    else:
+        histories = gathered.where(f"holdout_weeks = {settings.holdout_weeks}")
     if late := histories.where(f"train_end_week > {literal(settings.run_date)}").select("train_end_week").first():
         raise SettingsError(f"a run dated {settings.run_date} may not train on the week of {late.train_end_week}")
     trainings = [partial(_train, name, histories, warehouse, settings) for name in settings.models]

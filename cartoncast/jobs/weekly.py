@@ -18,7 +18,7 @@ from cartoncast.forecasters.registry import forecaster_named
 from cartoncast.functions.literals import literal, literals
 from cartoncast.jobs.dashboard import publish_catalog
 from cartoncast.jobs.demand import DemandTables, EarlierSales, build_demand_tables
-from cartoncast.jobs.forecasts import Intake, current_vintages, store_vintages, train_models
+from cartoncast.jobs.forecasts import Intake, current_vintages, gather_histories, store_vintages, train_models
 from cartoncast.jobs.labels import refresh_labels
 from cartoncast.jobs.validation import checked_by, publish_checked
 from cartoncast.operators.checks import BASE_DEMAND_CHECKS, WINNER_CHECKS
@@ -70,9 +70,9 @@ def evaluate_then_publish(inputs: Inputs, warehouse: Warehouse, evaluation: Sett
     """Choose fresh winners and publish with them, as is due after a change of scope; return base demand."""
     _check_settings(Mode.EVALUATION, evaluation)
     production = replace(evaluation, run_date=publish_date, holdout_weeks=0)
-    demand = build_and_forecast(inputs, warehouse, evaluation)
+    demand = build_and_forecast(inputs, warehouse, evaluation, next_run=production)
     winners = evaluate(demand, inputs, warehouse, evaluation)
-    forecast(demand, _intake(inputs, warehouse, production), warehouse, production)
+    store_vintages(train_models(demand.weekly, warehouse, production, demand.training), warehouse)
     return publish(demand, winners, warehouse, production)
 
 
@@ -84,22 +84,32 @@ def build_and_forecast(
     full_refresh: bool = False,
     labels: DataFrame | None = None,
     earlier: EarlierSales | None = None,
+    next_run: Settings | None = None,
 ) -> DemandTables:
-    """Build the demand tables, vetting the deliveries meanwhile. Forecasts are stored only if the tables pass."""
+    """Build the demand tables, vetting the deliveries meanwhile. Forecasts are stored only if the tables pass.
+
+    A ``next_run`` on the same inputs gets its deliveries and training histories from the same pass. A run reads
+    the store only up to its own date, so the later deliveries do not compete in the earlier one.
+    """
+    last_run = next_run if next_run and next_run.run_date > settings.run_date else settings
     demand, intake = side_by_side(
         inputs.spark,
         lambda: build_demand_tables(
             inputs, warehouse, settings, full_refresh=full_refresh, labels=labels, earlier=earlier
         ),
-        lambda: _intake(inputs, warehouse, settings),
+        lambda: _intake(inputs, warehouse, last_run),
     )
+    if next_run:
+        demand = replace(demand, training=gather_histories(demand.weekly, settings, next_run))
     forecast(demand, intake, warehouse, settings)
     return demand
 
 
 def forecast(demand: DemandTables, intake: Intake, warehouse: Warehouse, settings: Settings) -> None:
     """Store this run's vintages and any that were delivered from outside."""
-    own, _ = side_by_side(warehouse.spark, lambda: train_models(demand.weekly, warehouse, settings), intake.store)
+    own, _ = side_by_side(
+        warehouse.spark, lambda: train_models(demand.weekly, warehouse, settings, demand.training), intake.store
+    )
     store_vintages(own, warehouse)
 
 

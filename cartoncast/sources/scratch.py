@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartoncast.errors import StorageError
@@ -36,6 +37,18 @@ def materialized(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[D
         folder.discard()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the readers in the block, on the executors' disks and with their partitioning intact.
+
+    What is lost with an executor is computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
