Stop shuffling the forecasts of sku_forecastability

Symptom: sku_forecastability writes 2.4 times its input to shuffles.
Evidence: Holdouts, models and weeks ahead turn 17,000 SKU histories into 3.9 million forecasts. These were shuffled to meet their actuals (49 MB) and again to be summed by SKU (82 MB).
Fix: The weekly rows are dealt out by SKU first, to a number of tasks that grows with their size. Each task then forecasts, scores and picks winners for its own SKUs. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1008 -> 946 s, shuffle 2.74 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 478 -> 336 MB; at 6 GB of input CPU 4186 -> 3535 s, shuffle 17.15 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 982 -> 880 s, shuffle 2.44 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 478 -> 243 MB.

@@ -37,11 +37,16 @@ def weeks_from(weekly: DataFrame, first_week: date) -> DataFrame:
     return weekly.where(f"week_start >= {literal(first_week)}")
 
 
-def score_weeks(forecasts: DataFrame, weekly: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+def score_weeks(
+    forecasts: DataFrame, weekly: DataFrame, settings: Settings, by: Sequence[str] = (), *, partitioned: bool = False
+) -> DataFrame:
     """Each forecast, capped, beside the demand of its week.
 
     Mostly out-of-stock weeks are left out: their demand is itself a trailing mean, which would hand the
     naive model easy wins. The weekly rows carry the cap, so forecasts need not be capped beforehand.
+
+    If both sides are already ``partitioned`` alike by SKU, they meet in place. Each forecast is then compared with
+    all weeks of its SKU, so pass only the held-out ones.
     """
     actuals = weekly.where(is_well_stocked(settings)).selectExpr(
         "sku",
@@ -52,10 +57,14 @@ def score_weeks(forecasts: DataFrame, weekly: DataFrame, settings: Settings, by:
         "winsor_ref_p75",
     )
     in_interval = f"{nine_decimals('actual')} BETWEEN {nine_decimals('lower_bound')} AND {nine_decimals('upper_bound')}"
+    if partitioned:
+        # With the week as a second join key, Spark would shuffle both sides again.
+        paired = forecasts.join(actuals.hint("shuffle_hash"), "sku")
+        paired = paired.where("datediff(forecast_week_start, week_start) = 0")
+    else:
+        paired = forecasts.withColumnRenamed("forecast_week_start", "week_start").join(actuals, ["sku", "week_start"])
     return (
-        forecasts.withColumnRenamed("forecast_week_start", "week_start")
-        .join(actuals, ["sku", "week_start"])
-        .withColumn("predicted", F.expr(capped("forecast_value", literal(settings.output_cap_multiple))))
+        paired.withColumn("predicted", F.expr(capped("forecast_value", literal(settings.output_cap_multiple))))
         .selectExpr(
             *by,
             "model_name",
@@ -76,11 +85,11 @@ def score_weeks(forecasts: DataFrame, weekly: DataFrame, settings: Settings, by:
     )
 
 
-def model_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def model_metrics(scored: DataFrame, by: Sequence[str] = (), *, partitioned: bool = False) -> DataFrame:
     """Accuracy and interval quality per model and SKU.
 
     A SKU has at most one scored row per contest, model and week. One shuffle by SKU therefore serves both
-    this step and the choice of winners.
+    this step and the choice of winners, and rows that are already ``partitioned`` by SKU need none.
     """
     total_actual = "sum(if(in_order_window, actual, 0))"
     total_forecast = "sum(if(in_order_window, predicted, 0))"
@@ -88,7 +97,7 @@ def model_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     widths = "sort_array(collect_list(rel_interval_width))"
     # Spark sorts these groups, and does so fastest if the first key tells them apart.
     metrics = (
-        scored.repartition("sku")
+        (scored if partitioned else scored.repartition("sku"))
         .groupBy("sku", *by, "model_name")
         .agg(
             F.expr("count(*) AS n_weeks_scored"),

@@ -15,12 +15,14 @@ from cartoncast.jobs.validation import publish_checked
 from cartoncast.operators import evaluation, winners
 from cartoncast.operators.checks import WINNER_CHECKS
 from cartoncast.plans.flow import EVALUATION, Contest
-from cartoncast.session import side_by_side
+from cartoncast.session import side_by_side, task_count_for
 from cartoncast.settings import Settings
 from cartoncast.sources.inputs import Inputs
 from cartoncast.sources.warehouse import Warehouse
 
 SWEEP = replace(EVALUATION, models=SWEEP_MODELS)
+# Stored weeks per task of a baseline sweep. Each SKU among them gets metrics for every holdout and model.
+WEEKLY_BYTES_PER_TASK = 1 << 20
 
 
 def weekly_evaluation_run(
@@ -92,11 +94,17 @@ def holdout_sweep_job(
 def baseline_sweep_winners(
     spark: SparkSession, data_dir: str, settings: Settings = EVALUATION, holdouts: Sequence[int] = HOLDOUTS
 ) -> DataFrame:
-    """The winners at every holdout among three trailing means: the yardstick for the fitted models."""
+    """The winners at every holdout among three trailing means: the yardstick for the fitted models.
+
+    The weeks are shuffled by SKU before holdouts, models and steps multiply them, so no forecast leaves its task.
+    """
     weekly = Contest(spark, data_dir, settings).weekly
-    forecasts = trailing_mean_forecasts(training_histories(weekly, holdouts), settings, BASELINES)
-    scored = evaluation.score_weeks(forecasts, evaluation.held_out_weeks(weekly, max(holdouts)), settings, BY_HOLDOUT)
-    return winners.select_winners(evaluation.model_metrics(scored, BY_HOLDOUT), settings, BY_HOLDOUT)
+    n_tasks = task_count_for(weekly, WEEKLY_BYTES_PER_TASK)
+    histories = training_histories(weekly.repartition(n_tasks, "sku"), holdouts)
+    actuals = evaluation.held_out_weeks(weekly, max(holdouts)).repartition(n_tasks, "sku")
+    forecasts = trailing_mean_forecasts(histories, settings, BASELINES)
+    scored = evaluation.score_weeks(forecasts, actuals, settings, BY_HOLDOUT, partitioned=True)
+    return winners.select_winners(evaluation.model_metrics(scored, BY_HOLDOUT, partitioned=True), settings, BY_HOLDOUT)
 
 
 def sweep_summary(

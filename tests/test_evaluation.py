@@ -88,6 +88,17 @@ def test_cap_lowers_then_floors_and_leaves_the_bounds(spark):
     ]
 
 
+@pytest.mark.parametrize(("kept", "n_scored"), [("true", 5), ("false", 0)])
+def test_scoring_in_place_treats_odd_rows_like_the_shuffled_join(spark, kept, n_scored):
+    keys = [("A", week(1)), ("A", week(1)), ("A", week(2)), ("A", None), (None, week(1))]
+    predicted = [forecast(sku=sku, forecast_week_start=start) for sku, start in [*keys, ("A", week(3)), ("B", week(1))]]
+    forecasts = frame(spark, "forecast_vintages", predicted).repartition(3, "sku")
+    weekly = frame(spark, WEEKLY, [(*key, 8.0, 0) for key in [*keys, ("C", week(1))]]).where(kept).repartition(3, "sku")
+    shuffled, in_place = (evaluation.score_weeks(forecasts, weekly, SETTINGS, partitioned=p) for p in (False, True))
+    assert tuples(in_place) == tuples(shuffled) and in_place.count() == n_scored
+    assert tuples(evaluation.model_metrics(in_place, partitioned=True)) == tuples(evaluation.model_metrics(shuffled))
+
+
 def test_scoring_at_its_boundaries(spark):
     cases = {
         "half_off": (15.0 + 1e-12, 10.0, 3),

@@ -8,6 +8,7 @@ import pytest
 from cartoncast import Inputs, Warehouse
 from cartoncast.forecasters.baselines import NAIVE
 from cartoncast.jobs import weekly
+from cartoncast.operators import winners
 from cartoncast.operators.joins import broadcast_if_small
 from cartoncast.operators.orders import daily_sales, demand_lines
 from cartoncast.operators.scope import Scope, scope_keys, stage_product_categories
@@ -75,6 +76,15 @@ def test_nothing_that_grows_is_broadcast_or_paired(build, large, data_dir, plan_
     assert all("LocalTableScan" in source for source in re.findall(r"- BroadcastExchange.*\n(.*)", plan))
 
 
+def test_baseline_sweep_shuffles_no_forecast_and_gets_tasks_by_size(large, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(winners, "select_winners", winners.best_models)
+    monkeypatch.setattr("cartoncast.plans.evaluation.queries.WEEKLY_BYTES_PER_TASK", 256)
+    plan = plan_of(baseline_sweep_winners(large, data_dir))
+    assert "Exchange" not in plan[: plan.rindex("Generate")] and "SortMergeJoin" not in plan
+    (n_tasks,) = set(re.findall(r"Exchange hashpartitioning\(sku#\d+, (\d+)\)", plan))
+    assert int(n_tasks) > large.sparkContext.defaultParallelism
+
+
 def test_capping_sorts_no_forecast_and_keeps_the_odd_ones(large, plan_of):
     forecasts = frame(large, "forecast_vintages", [forecast(sku=sku) for sku in ("A", "A", "B", "C", None)])
     weeks = frame(large, "sku string, winsor_ref_p75 double", [("A", 2.0), ("A", 2.0), ("B", None), (None, 1.0)])
